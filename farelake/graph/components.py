@@ -1,0 +1,61 @@
+"""Connected components by alternating star contractions.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. The number of passes
+grows with the logarithm of a component's size, not with the length of its longest chain, and the
+number of edges never grows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelake.sources.workspace import checkpoint
+
+
+def _smallest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand each node's children on to its smallest parent."""
+    grandparents = _smallest_parents(links).toDF("parent", "smallest")
+    return links.join(grandparents, "parent", "left").select(
+        "node", F.coalesce("smallest", "parent").alias("parent")
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Attach each node, and all its other parents, to its smallest parent."""
+    child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
+    return (
+        links.join(_smallest_parents(links), "node")
+        .select(child.alias("node"), F.col("smallest").alias("parent"))
+        .distinct()
+    )
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node with a parent has just that one link."""
+    ends = links.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
+    degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
+    return degrees.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` of undirected ``source``-``target`` edges to its ``component``.
+
+    A component is named after its smallest node, which itself gets no row. Nodes can be of any
+    type that Spark can order.
+    """
+    links = checkpoint(
+        edges.where(F.col("source") != F.col("target"))
+        .select(
+            F.greatest("source", "target").alias("node"),
+            F.least("source", "target").alias("parent"),
+        )
+        .distinct()
+    )
+    while not _only_stars(links):
+        links = checkpoint(_small_star(_large_star(links)))
+    return links.withColumnRenamed("parent", "component")

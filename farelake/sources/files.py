@@ -1,0 +1,119 @@
+"""Listing and marking files on whichever file system a path's scheme names."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+from urllib.parse import quote, unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_EMPTY_NAME = "%"
+
+
+def _open(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(settings), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as the file system reports it in listings."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def escape_glob(path: str) -> str:
+    """Protect a literal path from readers that treat brackets and stars as patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _glob(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    file_system, location = _open(spark, f"{escape_glob(root)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def any_matching(spark: SparkSession, root: str, pattern: str) -> bool:
+    """Whether any path under ``root``, hidden or not, matches a glob."""
+    return bool(_glob(spark, root, pattern))
+
+
+def list_matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The sorted paths under ``root`` that match a glob, relative to ``root``.
+
+    Names that start with a dot or an underscore are left out, as Spark's readers leave them out.
+    """
+    depth = pattern.count("/") + 1
+    tails = (path.split("/")[-depth:] for path in _glob(spark, root, pattern))
+    return sorted(
+        "/".join(names) for names in tails if not any(name.startswith((".", "_")) for name in names)
+    )
+
+
+def decode_uri(text: Column) -> Column:
+    """Undo the percent-encoding of the paths and names in a scan's ``_metadata`` column."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def list_files(
+    spark: SparkSession, folders: Iterable[str], pattern: str = "*", recursive: bool = False
+) -> DataFrame:
+    """A frame with the ``path`` of each file in the folders. No file is opened."""
+    reader = spark.read.format("binaryFile").options(
+        pathGlobFilter=pattern, recursiveFileLookup=recursive
+    )
+    return reader.load([escape_glob(folder) for folder in folders]).select("path")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, if they are missing."""
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that lasts until the application exits."""
+    file_system, location = _open(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, location = _open(spark, source)
+    if not file_system.rename(location, _open(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, unless the file exists."""
+    file_system, location = _open(spark, path)
+    file_system.createNewFile(location)
+
+
+def folder_name(value: str) -> str:
+    """Any text as one visible folder name; plain names like ``green-trip-data`` stay as they are."""
+    name = quote(value, safe=" ")
+    if name.startswith((".", "_")):
+        return f"%{ord(name[0]):02X}{name[1:]}"
+    return name or _EMPTY_NAME
+
+
+def folder_value(name: str) -> str:
+    """The inverse of :func:`folder_name`."""
+    return "" if name == _EMPTY_NAME else unquote(name)

@@ -1,0 +1,132 @@
+"""The four layouts in which trips are delivered, and the canonical columns they share."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+PICKUP = "pickup_datetime"
+DROPOFF = "dropoff_datetime"
+ROUTE = ["pulocationid", "dolocationid"]
+
+# Trips carry no id. These four columns stand in for one wherever duplicates matter.
+TRIP_KEY = [PICKUP, DROPOFF, *ROUTE]
+
+MEASURES = ["passenger_count", "trip_distance", "fare_amount", "extra", "tip_amount", "total_amount"]
+FARE_COMPONENTS = ["fare_amount", "extra", "tip_amount", "tolls_amount", "congestion_surcharge"]
+CANONICAL_COLUMNS = [*TRIP_KEY, "vendorid", *MEASURES]
+
+
+def _meter_columns(pickup: str, dropoff: str) -> dict[str, str]:
+    return {
+        "source_path": "string",
+        "vendorid": "bigint",
+        pickup: "timestamp_ntz",
+        dropoff: "timestamp_ntz",
+        "passenger_count": "double",
+        "trip_distance": "double",
+        "ratecodeid": "bigint",
+        "store_and_fwd_flag": "string",
+        "pulocationid": "bigint",
+        "dolocationid": "bigint",
+        "payment_type": "bigint",
+        **dict.fromkeys(FARE_COMPONENTS, "double"),
+        "total_amount": "double",
+    }
+
+
+# What every layout is brought into: a meter's columns, with unprefixed times.
+NORMAL_COLUMNS = _meter_columns(PICKUP, DROPOFF)
+
+
+def schema_text(columns: Mapping[str, str]) -> str:
+    """Names and types as a schema that Spark's readers accept."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+@dataclass(frozen=True, eq=False)
+class TripLayout:
+    """The schema of one kind of trip file, with the table and raw folder that hold that kind."""
+
+    table: str
+    vehicle_type: str
+    columns: Mapping[str, str]
+    pickup: str = PICKUP
+    dropoff: str = DROPOFF
+
+    @property
+    def schema(self) -> str:
+        """The columns as a schema for Spark's readers."""
+        return schema_text(self.columns)
+
+    @property
+    def key(self) -> list[str]:
+        """The trip key under this layout's own column names."""
+        return [self.pickup, self.dropoff, *ROUTE]
+
+
+YELLOW = TripLayout(
+    table="yellow_trips",
+    vehicle_type="yellow-trip-data",
+    columns=_meter_columns("tpep_pickup_datetime", "tpep_dropoff_datetime"),
+    pickup="tpep_pickup_datetime",
+    dropoff="tpep_dropoff_datetime",
+)
+GREEN = TripLayout(
+    table="green_trips",
+    vehicle_type="green-trip-data",
+    columns={
+        **_meter_columns("lpep_pickup_datetime", "lpep_dropoff_datetime"),
+        "ehail_fee": "double",
+        "trip_type": "bigint",
+    },
+    pickup="lpep_pickup_datetime",
+    dropoff="lpep_dropoff_datetime",
+)
+FOR_HIRE = TripLayout(
+    table="fhv_trips",
+    vehicle_type="fhv-trip-data",
+    columns={
+        "source_path": "string",
+        "dispatching_base_num": "string",
+        PICKUP: "timestamp_ntz",
+        DROPOFF: "timestamp_ntz",
+        "pulocationid": "bigint",
+        "dolocationid": "bigint",
+        "sr_flag": "bigint",
+        "affiliated_base_number": "string",
+    },
+)
+RIDE_APP = TripLayout(
+    table="fhvhv_trips",
+    vehicle_type="fhvhv-trip-data",
+    columns={
+        "source_path": "string",
+        "license_num": "string",
+        "dispatching_base_num": "string",
+        "request_datetime": "timestamp_ntz",
+        PICKUP: "timestamp_ntz",
+        DROPOFF: "timestamp_ntz",
+        "pulocationid": "bigint",
+        "dolocationid": "bigint",
+        "trip_miles": "double",
+        "base_passenger_fare": "double",
+        "tips": "double",
+        "driver_pay": "double",
+        "shared_request_flag": "string",
+    },
+)
+
+METERED = (YELLOW, GREEN)
+ALL_LAYOUTS = (YELLOW, GREEN, FOR_HIRE, RIDE_APP)
+
+
+def columns_of_type(vehicle_type: str) -> dict[str, str]:
+    """The columns to read from a vehicle type's raw folder.
+
+    They are the type's own layout plus whatever normalising can use from the others, so that a
+    file delivered under another or an unknown type keeps its times and measures.
+    """
+    own = next((one.columns for one in ALL_LAYOUTS if one.vehicle_type == vehicle_type), {})
+    times = {name: "timestamp_ntz" for one in ALL_LAYOUTS for name in (one.pickup, one.dropoff)}
+    return {**own, **NORMAL_COLUMNS, **times}

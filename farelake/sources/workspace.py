@@ -1,0 +1,68 @@
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Everything a job parks there survives the loss of any executor.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a local session may go without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
+    return context.getCheckpointDir()
+
+
+def new_workspace(spark: SparkSession, label: str) -> str:
+    """A new, empty folder for one run of a job. It lasts until the application exits."""
+    path = f"{shared_folder(spark).rstrip('/')}/farelake-{label}-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, path)
+    return path
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once and cut its lineage with a reliable checkpoint."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` to a new Parquet folder and return the stored rows."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def park(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a scratch Parquet table and return that table.
+
+    Unlike a checkpoint, the table is read column by column and has a known size, so that joins
+    can decide whether to broadcast it.
+    """
+    return write_and_read(frame, f"{new_workspace(frame.sparkSession, 'parked')}/rows")
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` cached for the length of a block. Lost parts are recomputed from lineage."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
