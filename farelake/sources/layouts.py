@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from farelake.functions.names import quote_name
+
 PICKUP = "pickup_datetime"
 DROPOFF = "dropoff_datetime"
 ROUTE = ["pulocationid", "dolocationid"]
@@ -41,7 +43,7 @@ NORMAL_COLUMNS = _meter_columns(PICKUP, DROPOFF)
 
 def schema_text(columns: Mapping[str, str]) -> str:
     """Names and types as a schema that Spark's readers accept."""
-    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quote_name(name)} {kind}" for name, kind in columns.items())
 
 
 @dataclass(frozen=True, eq=False)

@@ -32,8 +32,8 @@ _CATALOG_LOCK = threading.Lock()
 
 
 def _partition(batch: Batch) -> str:
-    # Catalogs refuse empty partition values, so an empty vehicle type is registered as null.
-    values = (quote_text(value) if value else "NULL" for value in batch)
+    # Catalogs refuse an empty partition value; this is their name for a missing one.
+    values = (quote_text(value or "__HIVE_DEFAULT_PARTITION__") for value in batch)
     return f"PARTITION ({', '.join(f'{n} = {v}' for n, v in zip(BATCH_COLUMNS, values))})"
 
 
