@@ -18,7 +18,8 @@ def wall_time(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _exact_epoch_seconds(time: Column) -> Column:
+def exact_epoch_seconds(time: Column) -> Column:
+    """Seconds since 1970-01-01 as a decimal, fraction included."""
     return (time - wall_time("1970-01-01")).cast("decimal(19,6)")
 
 
@@ -26,13 +27,13 @@ def epoch_seconds(time: Column) -> Column:
     """Seconds since 1970-01-01 with the fraction cut off."""
     # unix_timestamp is the cheap way, but before 1970 it rounds fractions up.
     return F.when(time >= wall_time("1970-01-01"), F.unix_timestamp(time)).otherwise(
-        F.floor(_exact_epoch_seconds(time)).cast("bigint")
+        F.floor(exact_epoch_seconds(time)).cast("bigint")
     )
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01."""
-    return (_exact_epoch_seconds(time) * MICROS_PER_SECOND).cast("bigint")
+    return (exact_epoch_seconds(time) * MICROS_PER_SECOND).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

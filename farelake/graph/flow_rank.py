@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import all_present, named
@@ -13,48 +15,48 @@ DAMPING = 0.85
 TOLERANCE = 1e-9
 STEPS_PER_CHECKPOINT = 8
 
-_HUB = "hub"
-
 
-def _zones(routes: DataFrame) -> DataFrame:
-    ends = routes.select("*", F.posexplode(F.array(*ROUTE)).alias("end", "location_id"))
+def _nodes(routes: DataFrame) -> DataFrame:
+    """Each table's zones with their trips, and its hub, which has no ``location_id``."""
+    ends = routes.select("*", F.posexplode(F.array(*ROUTE, F.lit(None))).alias("end", "location_id"))
     return ends.groupBy("table_name", "location_id").agg(
         F.sum(F.when(F.col("end") == 0, F.col("count")).otherwise(0)).alias("trips_out"),
         F.sum(F.when(F.col("end") == 1, F.col("count")).otherwise(0)).alias("trips_in"),
     )
 
 
-def _link(source: Column, target: Column, share: Column) -> Column:
-    return F.struct(
-        *named({"node": source.cast("string"), "target": target.cast("string"), "share": share})
-    )
-
-
-def _links(routes: DataFrame, zones: DataFrame) -> DataFrame:
+def _links(routes: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``share`` of its score that each ``node`` passes to a ``target``.
 
-    Dead ends lead to a hub, and the hub leads evenly to all zones. The zones' scores then converge
-    to a multiple of their PageRank without a global sum in every step. An empty link from each
-    node to itself keeps it in the result, together with its previous score.
+    Dead ends lead to the hub, and the hub leads evenly to all zones. The zones' scores then
+    converge to a multiple of their PageRank without a global sum in every step. An empty link from
+    each node to itself carries its previous score along.
     """
-    sizes = zones.groupBy("table_name").agg(F.count("*").alias("zones"))
-    zone, hub = F.col("location_id"), F.lit(_HUB)
-    driven = routes.join(
-        zones.withColumnRenamed("location_id", "pulocationid"), ["table_name", "pulocationid"]
-    ).select("table_name", _link(*map(F.col, ROUTE), F.col("count") / F.col("trips_out")).alias("link"))
-    around_zone = F.array(
-        _link(zone, zone, F.lit(0.0)),
-        _link(zone, hub, (F.col("trips_out") == 0).cast("double")),
-        _link(hub, zone, 1 / F.col("zones")),
+    origins = nodes.withColumnRenamed("location_id", "pulocationid")
+    destinations = nodes.selectExpr("table_name", "location_id AS dolocationid", "node AS target")
+    driven = (
+        routes.join(origins, ["table_name", "pulocationid"])
+        .join(destinations, ["table_name", "dolocationid"])
+        .select("node", "target", (F.col("count") / F.col("trips_out")).alias("share"))
     )
-    added = zones.join(sizes, "table_name").select("table_name", F.explode(around_zone).alias("link"))
-    return driven.unionByName(added).select("table_name", "link.*")
+
+    node, hub, is_zone = F.col("node"), F.col("hub"), F.col("location_id").isNotNull()
+    hubs = nodes.groupBy("table_name").agg(
+        F.max(F.when(~is_zone, node)).alias("hub"), F.count("location_id").alias("zones")
+    )
+    added = [
+        (node, node, F.lit(0.0)),
+        (node, hub, (is_zone & (F.col("trips_out") == 0)).cast("double")),
+        (hub, node, is_zone.cast("double") / F.col("zones")),
+    ]
+    added_links = F.array(*(F.struct(*named(dict(zip(driven.columns, link)))) for link in added))
+    return driven.unionByName(nodes.join(hubs, "table_name").select(F.inline(added_links)))
 
 
 def _step(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     return (
-        links.join(scores.hint("shuffle_hash"), ["table_name", "node"])
-        .groupBy("table_name", "target")
+        links.join(scores.hint("shuffle_hash"), "node")
+        .groupBy("target")
         .agg(
             (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
             F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("previous"),
@@ -67,27 +69,25 @@ def flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float = TOL
     """Per table and zone: ``trips_out``, ``trips_in``, and a ``score`` that sums to 1 per table.
 
     The trips are reduced to weighted routes once, and all iteration runs on those. It ends when
-    the scores of every table are, in sum, within ``tolerance`` of their limit.
+    the scores are on average within ``tolerance`` of their limit, relative to the mean score.
     """
     routes = checkpoint(trips.where(all_present(ROUTE)).groupBy("table_name", *ROUTE).count())
-    zones = checkpoint(_zones(routes))
-    links = checkpoint(_links(routes, zones))
+    # Checkpointed rows keep their order, so they get the same numbers whenever they are read.
+    nodes = checkpoint(checkpoint(_nodes(routes)).withColumn("node", F.monotonically_increasing_id()))
+    links = checkpoint(_links(routes, nodes))
 
-    scores = links.select("table_name", "node").distinct().withColumn("score", F.lit(1.0))
-    change = F.sum(F.abs(F.col("score") - F.col("previous"))) / F.sum("score")
-    while True:
+    scores, error = nodes.select("node", F.lit(1.0).alias("score")), math.inf
+    while error > tolerance:
         for _ in range(STEPS_PER_CHECKPOINT):
             scores = _step(scores, links, damping)
         scores = checkpoint(scores)
-        errors = scores.groupBy("table_name").agg((change * damping / (1 - damping)).alias("error"))
-        if errors.where(F.col("error") > tolerance).isEmpty():
-            break
-
-    ranked = scores.where(F.col("node") != _HUB)
-    totals = ranked.groupBy("table_name").agg(F.sum("score").alias("total"))
-    shares = ranked.join(totals, "table_name").select(
-        "table_name",
-        F.col("node").try_cast("bigint").alias("location_id"),
-        (F.col("score") / F.col("total")).alias("score"),
+        (change,) = scores.agg(F.avg(F.abs(F.col("score") - F.col("previous")))).first()
+        error = (change or 0) * damping / (1 - damping)
+
+    zones = nodes.where(F.col("location_id").isNotNull()).join(scores, "node")
+    totals = zones.groupBy("table_name").agg(F.sum("score").alias("total"))
+    return (
+        zones.join(totals, "table_name")
+        .withColumn("score", F.col("score") / F.col("total"))
+        .select("table_name", "location_id", "trips_out", "trips_in", "score")
     )
-    return zones.join(shares, ["table_name", "location_id"])

@@ -12,11 +12,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import any_of
-from farelake.operators.joins import join_null_safe
+from farelake.operators.frames import any_of, named
+from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.sources.workspace import park
 
+# Maps a value to its bucket. Any function that never decreases gives exact results.
 Bucketing = Callable[[Column], Column]
-"""Maps a value to its bucket. Any function that never decreases gives exact results."""
 
 
 def linear_buckets(width: int) -> Bucketing:
@@ -24,7 +25,7 @@ def linear_buckets(width: int) -> Bucketing:
     return lambda value: F.floor(value / width)
 
 
-def log_buckets(steps: int = 4096) -> Bucketing:
+def log_buckets(steps: int = 1024) -> Bucketing:
     """Buckets whose width is one ``steps``-th of their distance from zero.
 
     Outliers add few buckets, and none of the data has to be looked at to choose the bounds.
@@ -37,76 +38,93 @@ def log_buckets(steps: int = 4096) -> Bucketing:
     return bucket
 
 
-def running_totals(
-    histogram: DataFrame,
-    keys: Sequence[str],
-    weights: Sequence[str],
-    bucketing: Bucketing,
-    needed: Column | None = None,
-) -> DataFrame:
-    """Add each weight's sum up to the row's ``value`` (``W_through``) and per group (``W_total``).
-
-    Args:
-        histogram: One row per group and non-null ``value``.
-        keys: The columns that identify a group.
-        weights: The columns to sum.
-        bucketing: How to cut the values into buckets.
-        needed: Keep only the buckets that meet this condition on ``W_before`` (the sum over
-            earlier buckets), ``W_within`` (the bucket's own sum) and ``W_total``.
-    """
-    bucket_key = [*keys, "_bucket"]
-    bucketed = histogram.withColumn("_bucket", bucketing(F.col("value")))
-    buckets = bucketed.groupBy(bucket_key).agg(*(F.sum(w).alias(f"{w}_within") for w in weights))
-
+def _openings(bucketed: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Per bucket and weight: the sum before it (``W``), in it, and over the whole group."""
     in_order = Window.partitionBy(*keys).orderBy("_bucket")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_bucket = Window.partitionBy(bucket_key).orderBy("value")
-    offsets, through = {}, {}
+    sums, offsets = {}, {}
     for weight in weights:
-        within = F.col(f"{weight}_within")
-        offsets[f"{weight}_before"] = F.sum(within).over(in_order) - within
+        within = f"{weight}_within"
+        sums[within] = F.sum(weight)
+        offsets[weight] = F.sum(within).over(in_order) - F.col(within)
         offsets[f"{weight}_total"] = F.sum(within).over(whole_group)
-        through[f"{weight}_through"] = F.col(f"{weight}_before") + F.sum(weight).over(in_bucket)
+    return bucketed.groupBy(*keys, "_bucket").agg(*named(sums)).withColumns(offsets)
+
 
-    buckets = buckets.withColumns(offsets)
-    if needed is not None:
-        buckets = buckets.where(needed)
+def _run_on(
+    openings: DataFrame, histogram: DataFrame, keys: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    """Continue from each bucket's opening, which has no value and so sorts first in its bucket."""
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("value")
+    totals = {}
+    for weight in weights:
+        totals[f"{weight}_through"] = F.sum(weight).over(in_bucket)
+        totals[f"{weight}_total"] = F.max(f"{weight}_total").over(in_bucket)
     return (
-        join_null_safe(bucketed, buckets, bucket_key)
-        .withColumns(through)
-        .select(*histogram.columns, *through, *(f"{weight}_total" for weight in weights))
+        histogram.unionByName(openings, allowMissingColumns=True)
+        .select(*keys, "value", *weights, *named(totals))
+        .where(F.col("value").isNotNull())
     )
 
 
+def running_totals(
+    histogram: DataFrame, keys: Sequence[str], weights: Sequence[str], bucketing: Bucketing
+) -> DataFrame:
+    """Add each weight's sum up to the row's value (``W_through``) and per group (``W_total``).
+
+    ``histogram`` has one row, or at most a few, per group of ``keys`` and non-null ``value``.
+    """
+    bucketed = histogram.withColumn("_bucket", bucketing(F.col("value")))
+    return _run_on(_openings(bucketed, keys, weights), bucketed, keys, weights)
+
+
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], bucketing: Bucketing
+    rows: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    bucketing: Bucketing,
+    scan_twice: bool = False,
 ) -> DataFrame:
     """Per group, the non-null values of column ``value`` that surround each quantile.
 
     The quantile ``p`` of ``value_count`` sorted values lies at position ``p * (value_count - 1)``.
     Its column is a struct of the values ``below`` and ``above`` that position, which are equal if
     it is whole, and the ``share`` of the way from the one to the other.
+
+    Where values hardly repeat, counting them would shuffle them all. With ``scan_twice``, a first
+    scan counts only buckets, and a second fetches the few buckets that hold a quantile.
     """
-    histogram = rows.where(F.col("value").isNotNull()).groupBy(*keys, "value").count()
     positions = {name: (F.col("count_total") - 1) * p for name, p in fractions.items()}
-    first, size = F.col("count_before"), F.col("count_within")
-    holds_a_quantile = any_of((at > first - 1) & (at < first + size) for at in positions.values())
+
+    def holds_a_quantile(first: Column, size: Column) -> Column:
+        return any_of((at > first - 1) & (at < first + size) for at in positions.values())
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("count_through") > position, F.col("value")))
 
-    surroundings = (
-        F.struct(
+    values = rows.where(F.col("value").isNotNull()).select(*keys, "value")
+    bucket, count = bucketing(F.col("value")), F.col("count")
+    if scan_twice:
+        bucketed = values.withColumns({"_bucket": bucket, "count": F.lit(1)})
+        openings = _openings(bucketed, keys, ["count"])
+        openings = park(openings.where(holds_a_quantile(count, F.col("count_within"))))
+        near = join_null_safe(bucketed, broadcast_if_small(openings), [*keys, "_bucket"], "semi")
+        ranked = _run_on(openings, near.groupBy(*keys, "_bucket", "value").count(), keys, ["count"])
+    else:
+        ranked = running_totals(values.groupBy(*keys, "value").count(), keys, ["count"], bucketing)
+
+    surroundings = {
+        name: F.struct(
             value_at(F.floor(at)).alias("below"),
             value_at(F.ceil(at)).alias("above"),
             (at - F.floor(at)).alias("share"),
-        ).alias(name)
+        )
         for name, at in positions.items()
-    )
+    }
     return (
-        running_totals(histogram, keys, ["count"], bucketing, holds_a_quantile)
+        ranked.where(holds_a_quantile(F.col("count_through") - count, count))
         .groupBy(*keys, "count_total")
-        .agg(*surroundings)
+        .agg(*named(surroundings))
         .withColumnRenamed("count_total", "value_count")
     )
 

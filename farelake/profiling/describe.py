@@ -7,9 +7,15 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_seconds, time_slot
+from farelake.functions.clock import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    exact_epoch_seconds,
+    from_epoch_seconds,
+    time_slot,
+)
 from farelake.functions.names import column
-from farelake.operators.frames import columns_of, per_column, stack_tables, unpivot_columns
+from farelake.operators.frames import columns_of, per_column, stack_tables, union_all
 from farelake.operators.ranks import exact_quantiles, log_buckets, order_statistics
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -39,8 +45,20 @@ def column_statistics(
 
 
 def _all_values(tables: Mapping[str, DataFrame], kind: str) -> DataFrame:
-    return stack_tables(
-        {table: unpivot_columns(rows, rows.columns, kind) for table, rows in tables.items()}
+    """Every cell as a ``value`` and the ``place`` of its column, which is cheaper than its names."""
+    parts, first_place = [], 0
+    for rows in tables.values():
+        cells = F.posexplode(F.array(*(column(name).cast(kind) for name in rows.columns)))
+        own = rows.select(cells.alias("place", "value"))
+        parts.append(own.withColumn("place", F.col("place") + first_place))
+        first_place += len(rows.columns)
+    return union_all(parts)
+
+
+def _with_names(by_place: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    return by_place.withColumns(
+        {label: F.lit(list(texts))[F.col("place")] for label, texts in zip(_COLUMN, zip(*names))}
     )
 
 
@@ -57,27 +75,26 @@ def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
             "max_value": F.max(value).cast("double"),
         },
     )
-    quartiles = exact_quantiles(_all_values(numbers, "double"), _COLUMN, QUARTILES, log_buckets())
-    return moments.join(quartiles.drop("value_count"), _COLUMN, "left").select(
+    quartiles = exact_quantiles(_all_values(numbers, "double"), ["place"], QUARTILES, log_buckets())
+    return moments.join(_with_names(quartiles, numbers).drop("value_count"), _COLUMN, "left").select(
         *_COLUMN, "value_count", "mean_value", "stddev_value", "min_value", *QUARTILES, "max_value"
     )
 
 
-def _whole_second(micros: Column) -> Column:
-    fraction = F.pmod(micros, F.lit(MICROS_PER_SECOND))
-    return from_epoch_seconds(F.call_function("div", micros - fraction, F.lit(MICROS_PER_SECOND)))
+def _floor_divide(number: Column, divisor: Column) -> Column:
+    return F.call_function("div", number - F.pmod(number, divisor), divisor)
 
 
 def _mean_time(time: Column) -> Column:
     """Aggregate: the mean cut to whole seconds. Summed as decimals, since doubles lose digits."""
-    total, count = F.sum(epoch_micros(time).cast("decimal(28,0)")), F.count(time)
-    return _whole_second(F.call_function("div", total - F.pmod(total, count), count))
+    total, count = F.sum(exact_epoch_seconds(time).cast("decimal(28,6)")), F.count(time)
+    return from_epoch_seconds(_floor_divide(total, count))
 
 
 def _time_between(surroundings: Column) -> Column:
     below, above = epoch_micros(surroundings["below"]), epoch_micros(surroundings["above"])
     step = F.floor((above - below) * surroundings["share"].cast("decimal(3,2)"))
-    return _whole_second(below + step.cast("bigint"))
+    return from_epoch_seconds(_floor_divide(below + step.cast("bigint"), F.lit(MICROS_PER_SECOND)))
 
 
 def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,10 +111,11 @@ def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     quartiles = order_statistics(
         _all_values(times, "timestamp_ntz"),
-        _COLUMN,
+        ["place"],
         QUARTILES,
         lambda time: time_slot(time, _TIME_BUCKET_SECONDS),
-    ).select(*_COLUMN, *(_time_between(F.col(name)).alias(name) for name in QUARTILES))
-    return moments.join(quartiles, _COLUMN, "left").select(
+        scan_twice=True,
+    ).select("place", *(_time_between(F.col(name)).alias(name) for name in QUARTILES))
+    return moments.join(_with_names(quartiles, times), _COLUMN, "left").select(
         *_COLUMN, "value_count", "mean_value", "min_value", *QUARTILES, "max_value"
     )

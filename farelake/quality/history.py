@@ -1,7 +1,7 @@
 """Quality metrics over a vehicle type's whole history, extended month by month.
 
-Two stored states make the earlier raw files unnecessary: additive totals per batch, and the number
-of copies of each trip key per batch. The latter is what catches duplicates that span batches.
+Two stored states make the earlier raw files unnecessary: what each batch adds to the running
+totals, and the copies of each trip key per batch. The latter catches duplicates that span batches.
 """
 
 from __future__ import annotations
@@ -11,35 +11,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA
+from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, batch_month_label
+from farelake.functions.clock import time_slot
 from farelake.operators.frames import any_of
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.session import run_together
-from farelake.sources.layouts import NORMAL_COLUMNS, TRIP_KEY, schema_text
+from farelake.sources.layouts import NORMAL_COLUMNS, PICKUP, TRIP_KEY, schema_text
 from farelake.sources.stored import StoredTable
+from farelake.sources.workspace import checkpoint, park
 
-_KEY_SCHEMA = schema_text({name: NORMAL_COLUMNS[name] for name in TRIP_KEY})
+_KEYS_SCHEMA = schema_text({**{name: NORMAL_COLUMNS[name] for name in TRIP_KEY}, "copies": "bigint"})
+_ADDITIONS_SCHEMA = (
+    "rows bigint, vendor_rows bigint, smallest_amount double, key_rows bigint, single_keys bigint"
+)
+_METRICS_SCHEMA = (
+    "row_count bigint, vendor_completeness double, min_total_amount double, uniqueness double"
+)
 
 
 class MetricHistory:
     """The stored history under ``path``, one row per batch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._totals = StoredTable(
-            spark,
-            f"{path}/batch-totals",
-            f"{BATCH_SCHEMA}, rows bigint, vendor_rows bigint, smallest_amount double",
-            BATCH_COLUMNS,
-        )
-        self._keys = StoredTable(
-            spark, f"{path}/trip-keys", f"{BATCH_SCHEMA}, {_KEY_SCHEMA}, copies bigint", BATCH_COLUMNS
-        )
-        self._metrics = StoredTable(
-            spark,
-            f"{path}/metrics",
-            f"{BATCH_SCHEMA}, row_count bigint, vendor_completeness double, "
-            "min_total_amount double, uniqueness double",
-        )
+        def table(name: str, schema: str, partition_by: list[str]) -> StoredTable:
+            return StoredTable(spark, f"{path}/{name}", f"{BATCH_SCHEMA}, {schema}", partition_by)
+
+        self._keys = table("trip-keys", _KEYS_SCHEMA, BATCH_COLUMNS)
+        self._additions = table("additions", _ADDITIONS_SCHEMA, BATCH_COLUMNS)
+        self._metrics = table("metrics", _METRICS_SCHEMA, [])
 
     def read(self) -> DataFrame:
         """Each batch's metrics over itself and all earlier batches of its vehicle type."""
@@ -48,31 +47,56 @@ class MetricHistory:
     def add(self, trips: DataFrame) -> None:
         """Take in whole batches; one that is already known is replaced.
 
-        A later batch leaves the earlier batches' metrics as they are.
+        The months before the earliest of them keep their metrics, and later ones are brought up
+        to date from the stored keys.
         """
-        totals = trips.groupBy(BATCH_COLUMNS).agg(
-            F.count("*").alias("rows"),
-            F.count("vendorid").alias("vendor_rows"),
-            F.min("total_amount").alias("smallest_amount"),
-        )
-        keys = (
-            trips.where(any_of(F.col(name).isNotNull() for name in TRIP_KEY))
-            .groupBy(*BATCH_COLUMNS, *TRIP_KEY)
-            .agg(F.count("*").alias("copies"))
-        )
-        run_together(
-            self._spark,
+        totals, _ = run_together(
+            trips.sparkSession,
             [
-                partial(self._totals.replace_partitions, totals),
-                partial(self._keys.replace_partitions, keys),
+                partial(checkpoint, _batch_totals(trips)),
+                partial(self._keys.replace_partitions, _key_copies(trips), rebalance=False),
             ],
         )
-        self._metrics.replace_partitions(_accumulate(self._totals.read(), self._keys.read()))
+        (since,) = totals.agg(F.min(batch_month_label())).first()
+        if since is None:
+            return
+        stored = self._additions.read().where(batch_month_label() >= since).select(totals.columns)
+        affected = totals.unionByName(stored.join(totals, BATCH_COLUMNS, "left_anti"))
+        changes = _key_changes(self._keys_that_matter(since))
+        self._additions.replace_partitions(affected.join(changes, BATCH_COLUMNS, "left"))
+        self._metrics.replace_partitions(_accumulate(self._additions.read()))
+
+    def _keys_that_matter(self, since: str) -> DataFrame:
+        """The keys from month ``since`` on, and the earlier ones that share a pickup minute.
+
+        All other history stays out of the shuffle, so a month costs no more as history grows.
+        """
+        keys = self._keys.read().withColumn("minute", time_slot(F.col(PICKUP), 60))
+        if self._additions.is_new():
+            return keys
+        is_recent = batch_month_label() >= since
+        place = ["vehicle_type", "minute"]
+        touched = broadcast_if_small(park(keys.where(is_recent).select(place).distinct()))
+        earlier = join_null_safe(keys.where(~is_recent), touched, place, "left_semi")
+        return keys.where(is_recent).unionByName(earlier)
+
+
+def _batch_totals(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(BATCH_COLUMNS).agg(
+        F.count("*").alias("rows"),
+        F.count("vendorid").alias("vendor_rows"),
+        F.min("total_amount").alias("smallest_amount"),
+    )
+
+
+def _key_copies(trips: DataFrame) -> DataFrame:
+    keyed = trips.where(any_of(F.col(name).isNotNull() for name in TRIP_KEY))
+    return keyed.groupBy(*BATCH_COLUMNS, *TRIP_KEY).agg(F.count("*").alias("copies"))
 
 
 def _key_changes(keys: DataFrame) -> DataFrame:
     """Per batch, its ``key_rows`` and the change it makes to the number of keys seen just once."""
-    key_history = Window.partitionBy("vehicle_type", *TRIP_KEY).orderBy("year", "month")
+    key_history = Window.partitionBy(*TRIP_KEY, "vehicle_type").orderBy("year", "month")
     after = F.col("copies_so_far")
     before = after - F.col("copies")
     return (
@@ -85,15 +109,15 @@ def _key_changes(keys: DataFrame) -> DataFrame:
     )
 
 
-def _accumulate(totals: DataFrame, keys: DataFrame) -> DataFrame:
+def _accumulate(additions: DataFrame) -> DataFrame:
     history = Window.partitionBy("vehicle_type").orderBy("year", "month")
-    so_far = {
-        name: F.sum(name).over(history) for name in ["rows", "vendor_rows", "key_rows", "single_keys"]
-    }
-    return totals.join(_key_changes(keys), BATCH_COLUMNS, "left").select(
+    rows, vendor_rows, key_rows, single_keys = (
+        F.sum(name).over(history) for name in ["rows", "vendor_rows", "key_rows", "single_keys"]
+    )
+    return additions.select(
         *BATCH_COLUMNS,
-        so_far["rows"].alias("row_count"),
-        (so_far["vendor_rows"] / so_far["rows"]).alias("vendor_completeness"),
+        rows.alias("row_count"),
+        (vendor_rows / rows).alias("vendor_completeness"),
         F.min("smallest_amount").over(history).alias("min_total_amount"),
-        F.try_divide(so_far["single_keys"], so_far["key_rows"]).alias("uniqueness"),
+        F.try_divide(single_keys, key_rows).alias("uniqueness"),
     )

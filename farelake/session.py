@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every column expression is most of the cost of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load has more stages than the default cache holds, and streams repeat them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the aggregation that follows then needs its own shuffle.

@@ -11,11 +11,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.functions.batches import BATCH_COLUMNS, PERIOD_PATTERN, Batch
+from farelake.functions.batches import BATCH_COLUMNS, Batch
 from farelake.session import collect_bounded
 from farelake.sources import files
 
-_BATCH_FOLDER = re.compile(f"([^/]+)/{PERIOD_PATTERN}")
+_BATCH_FOLDER = re.compile("([^/]+)/year=([0-9]{4})/month=([0-9]{2})")
 
 
 def type_folder(root: str, vehicle_type: str) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,13 +47,17 @@ class StoredTable:
         # Folder names cannot tell empty text from null.
         return rows.fillna("", subset=list(self.partition_by)) if self.partition_by else rows
 
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter, which prunes folders, for the partitions into which ``rows`` fall."""
+        partition = F.concat_ws("/", *self.partition_by)
+        touched = collect_bounded(rows.select(partition).distinct(), "partitions in one update")
+        return partition.isin([name for (name,) in touched])
+
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``rows`` fall."""
         if not self.partition_by or self.is_new():
             return self.read()
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = collect_bounded(rows.select(partition).distinct(), "partitions in one update")
-        return self.read().where(partition.isin([name for (name,) in touched]))
+        return self.read().where(self.in_partitions_of(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, leaving all stored files as they are."""
@@ -64,9 +68,22 @@ class StoredTable:
         seen = self.partitions_of(rows).select(*key)
         self.append(join_null_safe(rows, seen, key, "left_anti"))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions into which they fall."""
-        self._overwrite(self._balanced(rows))
+    def append_distinct(self, rows: DataFrame) -> None:
+        """Add one copy of each of ``rows`` that is not stored yet.
+
+        New and stored rows meet in one aggregation, which collapses copies before the shuffle.
+        """
+        arriving = rows.select(*self.columns, F.lit(False).alias("_stored"))
+        both = arriving.unionByName(self.partitions_of(rows).withColumn("_stored", F.lit(True)))
+        known = both.groupBy(self.columns).agg(F.max("_stored").alias("_stored"))
+        self.append(known.where(~F.col("_stored")))
+
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content of the partitions into which they fall.
+
+        Turn ``rebalance`` off to save a shuffle when many rows go to few partitions.
+        """
+        self._overwrite(self._balanced(rows) if rebalance else rows.select(self.columns))
 
     def merge(
         self,

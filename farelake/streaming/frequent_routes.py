@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import all_present
-from farelake.sources.layouts import ROUTE, YELLOW, TripLayout
-from farelake.sources.stored import StoredTable
-from farelake.streaming.runner import StreamJob
+from farelake.sources.layouts import ROUTE, YELLOW
+from farelake.streaming.runner import StreamJob, TripFeed
+
+ROUTE_FEED = TripFeed([YELLOW], ROUTE)
 
 COUNTERS = 2_000
 FREQUENT_SHARE = 0.002
@@ -59,11 +60,11 @@ def frequent_routes(
     )
 
 
-def update_frequent_routes(job: StreamJob, layout: TripLayout = YELLOW) -> DataFrame:
+def update_frequent_routes(job: StreamJob) -> DataFrame:
     """Fold the newly arrived trips into the stored summary, and report its frequent routes."""
-    summary = StoredTable(job.spark, f"{job.home}/route-counters", SUMMARY_SCHEMA)
+    summary = job.table("route-counters", SUMMARY_SCHEMA)
     job.run(
-        job.read(layout.table, layout.schema).select(ROUTE),
+        job.read_trips(ROUTE_FEED),
         lambda trips, number: summary.merge(count_routes(trips), merge_summaries, number),
     )
     return frequent_routes(summary.read())

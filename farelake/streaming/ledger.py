@@ -54,7 +54,7 @@ def _add_up(stored: DataFrame, entries: DataFrame) -> DataFrame:
 
 def unreadable_messages(job: StreamJob) -> StoredTable:
     """The messages whose payload is not JSON, each once."""
-    return StoredTable(job.spark, f"{job.home}/unreadable", UPLOAD_SCHEMA)
+    return job.table("unreadable", UPLOAD_SCHEMA)
 
 
 def update_upload_ledger(job: StreamJob) -> DataFrame:
@@ -63,10 +63,8 @@ def update_upload_ledger(job: StreamJob) -> DataFrame:
     The ids of handled messages are stored by the month in which they were sent, so a redelivery is
     recognised however late it comes.
     """
-    ledger = StoredTable(job.spark, f"{job.home}/ledger", _LEDGER_SCHEMA, ["shard"])
-    handled = StoredTable(
-        job.spark, f"{job.home}/handled", "message_id bigint, sent_month string", ["sent_month"]
-    )
+    ledger = job.table("ledger", _LEDGER_SCHEMA, ["shard"])
+    handled = job.table("handled", "message_id bigint, sent_month string", ["sent_month"])
 
     def take_in(events: DataFrame, number: int) -> None:
         dated = events.withColumn("sent_month", month_label(F.col("sent_at")))
@@ -77,7 +75,7 @@ def update_upload_ledger(job: StreamJob) -> DataFrame:
                 job.spark,
                 [
                     partial(ledger.merge, _entries(fresh), _add_up, number),
-                    partial(unreadable_messages(job).append_unseen, broken, ["message_id"]),
+                    partial(unreadable_messages(job).append_distinct, broken),
                 ],
             )
             # Last, so that a failure above leaves these messages unseen for the replay.

@@ -16,10 +16,12 @@ from farelake.sources.lake import Lake
 from farelake.sources.layouts import METERED, YELLOW
 from farelake.sources.zones import write_zone_csv
 from farelake.streaming import trips
-from farelake.streaming.frequent_routes import update_frequent_routes
+from farelake.streaming.frequent_routes import ROUTE_FEED, update_frequent_routes
 from farelake.streaming.ingest import ingest_new_files
 from farelake.streaming.ledger import update_upload_ledger
+from farelake.streaming.refunds import REFUND_FEED, update_refund_matches
 from farelake.streaming.replay import replay
+from farelake.streaming.runner import TripFeed
 from farelake.streaming.triggered import UploadTrigger
 
 
@@ -27,6 +29,11 @@ def _notifications(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {tables.UPLOAD_TABLE: tables.read_upload_events(spark, data_dir)}
 
 
+def _fed(spark: SparkSession, data_dir: str, feed: TripFeed) -> dict[str, DataFrame]:
+    deliveries = tables.read_deliveries(spark, data_dir, feed.layouts)
+    return {one.table: deliveries[one.table].select(feed.delivered_columns(one)) for one in feed.layouts}
+
+
 def upload_triggered_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the metered trips and let the notifications decide which file fills each batch."""
     lake = Lake.scratch(spark)
@@ -58,7 +65,7 @@ def stream_upload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_borough_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the metered pickups per hour and borough current."""
     update = partial(trips.update_hourly_pickups, zones=tables.read_zones(spark, data_dir))
-    return replay(spark, tables.read_deliveries(spark, data_dir, METERED), update)
+    return replay(spark, _fed(spark, data_dir, trips.PICKUP_FEED), update)
 
 
 def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +76,20 @@ def stream_deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's defects while it arrives, and flag the files that lose many rows."""
-    return replay(spark, tables.read_deliveries(spark, data_dir), trips.update_file_defects)
+    return replay(spark, _fed(spark, data_dir, trips.DEFECT_FEED), trips.update_file_defects)
 
 
 def stream_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the revenue per trip of busy borough pairs current, ahead of the monthly job."""
     update = partial(trips.update_route_revenue, zones=tables.read_zones(spark, data_dir))
-    return replay(spark, tables.read_deliveries(spark, data_dir, METERED), update)
+    return replay(spark, _fed(spark, data_dir, trips.REVENUE_FEED), update)
 
 
 def stream_match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match refunds with the charges that they cancel, and expose those that have none."""
-    metered = tables.read_deliveries(spark, data_dir, METERED)
-    return replay(spark, metered, trips.update_refund_matches)
+    return replay(spark, _fed(spark, data_dir, REFUND_FEED), update_refund_matches)
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the busiest yellow routes in a summary whose size does not grow with the stream."""
-    return replay(spark, tables.read_deliveries(spark, data_dir, [YELLOW]), update_frequent_routes)
+    return replay(spark, _fed(spark, data_dir, ROUTE_FEED), update_frequent_routes)

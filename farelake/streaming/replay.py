@@ -11,17 +11,9 @@ from pyspark.sql import functions as F
 from farelake.session import run_together
 from farelake.sources import files
 from farelake.sources.workspace import new_workspace
-from farelake.streaming.runner import Pace, StreamJob
+from farelake.streaming.runner import StreamJob
 
 INCREMENTS = 3
-_BYTES_PER_CORE = 2 * 2**20
-_BYTES_PER_STATE_PARTITION = 128 * 2**20
-
-
-def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
-    """Enough to use the cores that the input can keep busy, and to keep each store moderate."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, input_bytes // _BYTES_PER_CORE)
-    return max(2, busy_cores, input_bytes // _BYTES_PER_STATE_PARTITION)
 
 
 def replay(
@@ -43,8 +35,7 @@ def replay(
         files.make_folder(spark, f"{root}/inbox/{name}")
 
     run_together(spark, (partial(deal, name) for name in tables))
-    partitions = _state_partitions(spark, files.size_in_bytes(spark, f"{root}/waiting"))
-    job = StreamJob(spark, f"{root}/inbox", f"{root}/job", Pace(state_partitions=partitions))
+    job = StreamJob(spark, f"{root}/inbox", f"{root}/job")
     for increment in range(increments):
         for name in tables:
             waiting = f"{root}/waiting/{name}/increment={increment}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +13,18 @@ from farelake.operators.trips import normalize
 from farelake.quality.records import Run
 from farelake.session import scoped_settings
 from farelake.sources import files
-from farelake.sources.layouts import TripLayout
+from farelake.sources.layouts import TRIP_KEY, TripLayout
+from farelake.sources.stored import StoredTable
 
+# Stores one increment, given its number. After a failure the last increment is handled again.
 IncrementHandler = Callable[[DataFrame, int], None]
-"""Stores one increment, given its number. After a failure the last increment is handled again."""
-
-# Some state has an entry per trip. RocksDB keeps it off the heap and uploads only its changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+
+# On a local disk, Spark's default manager starts several processes for every file that it commits.
+_LOCAL_PROGRESS_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
 }
 
 
@@ -35,13 +36,10 @@ class Pace:
         interval: Look for input this often, as in ``"1 minute"``, and never finish. By default a
             run takes in what has arrived and stops.
         max_files: At most this many files per table and increment.
-        state_partitions: Partitions of the stream's state; by default the session's shuffle
-            partitions. The first run fixes this number.
     """
 
     interval: str | None = None
     max_files: int | None = None
-    state_partitions: int | None = None
 
     @property
     def source_options(self) -> dict[str, int]:
@@ -49,13 +47,37 @@ class Pace:
         return {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
 
 
+@dataclass(frozen=True)
+class TripFeed:
+    """The trip tables, and the normalised columns of them, that a job reads.
+
+    Spark cannot prune columns across ``foreachBatch``, so jobs name theirs.
+    """
+
+    layouts: Sequence[TripLayout]
+    columns: Sequence[str]
+
+    def delivered_columns(self, layout: TripLayout) -> list[str]:
+        """The feed's columns under the names that they have in a layout."""
+        own_names = dict(zip(TRIP_KEY, layout.key))
+        return [own_names.get(name, name) for name in self.columns]
+
+
 def start_stream(
-    stream: DataFrame, handle: IncrementHandler, progress: str, pace: Pace
+    stream: DataFrame,
+    handle: IncrementHandler,
+    progress: str,
+    pace: Pace,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start passing new rows, or the changed rows of an aggregate, to ``handle``."""
-    settings = dict(STATE_SETTINGS)
-    if pace.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    """Start passing new rows, or the changed rows of an aggregate, to ``handle``.
+
+    The first run fixes the ``state_partitions``, by default to the session's shuffle partitions.
+    """
+    is_local = files.qualified(stream.sparkSession, progress).startswith("file:")
+    settings = dict(_LOCAL_PROGRESS_SETTINGS) if is_local else {}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with scoped_settings(stream.sparkSession, settings):
@@ -91,10 +113,20 @@ class StreamJob:
         reader = self.spark.readStream.schema(schema).options(**self.pace.source_options)
         return reader.parquet(folder, recursiveFileLookup=True)
 
-    def read_trips(self, layouts: Iterable[TripLayout]) -> DataFrame:
-        """The trip streams, each read with its own schema, normalised and with ``table_name``."""
-        return stack_tables({one.table: normalize(self.read(one.table, one.schema)) for one in layouts})
+    def read_trips(self, feed: TripFeed) -> DataFrame:
+        """A feed's streams, each read with its own schema, normalised and with ``table_name``."""
+        streams = {one.table: self.read(one.table, one.schema) for one in feed.layouts}
+        return stack_tables(
+            {table: normalize(stream).select(*feed.columns) for table, stream in streams.items()}
+        )
+
+    def table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> StoredTable:
+        """One of the job's stored tables."""
+        return StoredTable(self.spark, f"{self.home}/{name}", schema, partition_by)
 
-    def run(self, stream: DataFrame, handle: IncrementHandler) -> None:
+    def run(
+        self, stream: DataFrame, handle: IncrementHandler, state_partitions: int | None = None
+    ) -> None:
         """Continue from the recorded progress until the stream stops."""
-        start_stream(stream, handle, f"{self.home}/progress", self.pace).awaitTermination()
+        progress = f"{self.home}/progress"
+        start_stream(stream, handle, progress, self.pace, state_partitions).awaitTermination()

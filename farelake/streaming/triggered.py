@@ -17,11 +17,13 @@ from farelake.sources.batch_folders import batches_in
 from farelake.sources.lake import Lake
 from farelake.sources.raw import read_raw_trips
 from farelake.sources.stage import StageTable
-from farelake.sources.stored import StoredTable
 from farelake.sources.tables import UPLOAD_SCHEMA, UPLOAD_TABLE
 from farelake.sources.workspace import cached, checkpoint
 from farelake.streaming.runner import StreamJob, increment_run
 
+_WINNER_SCHEMA = f"{BATCH_SCHEMA}, sent_at timestamp_ntz, message_id bigint, source_path string"
+_UNUSABLE_SCHEMA = f"{UPLOAD_SCHEMA}, reason string, increment bigint"
+
 
 class UploadTrigger:
     """Loads the files of ``lake.raw`` that the job's notifications announce.
@@ -34,17 +36,8 @@ class UploadTrigger:
 
     def __init__(self, job: StreamJob, lake: Lake) -> None:
         self._job, self._lake, self._spark = job, lake, job.spark
-        self.winners = StoredTable(
-            job.spark,
-            f"{job.home}/winners",
-            f"{BATCH_SCHEMA}, sent_at timestamp_ntz, message_id bigint, source_path string",
-        )
-        self.unusable = StoredTable(
-            job.spark,
-            f"{job.home}/unusable",
-            f"{UPLOAD_SCHEMA}, reason string, increment bigint",
-            ["increment"],
-        )
+        self.winners = job.table("winners", _WINNER_SCHEMA)
+        self.unusable = job.table("unusable", _UNUSABLE_SCHEMA, ["increment"])
 
     def update(self) -> DataFrame:
         """Handle the new messages; return the summary with each batch's winning ``source_path``.

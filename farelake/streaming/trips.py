@@ -2,7 +2,8 @@
 
 Each ``update_*`` function takes in what has arrived since its last run and returns the stored
 result. Aggregates are combined in each task before the shuffle, so a hot key costs one row per
-task, and only changed rows are written.
+task, and only changed rows are written. Their state grows with hours, files and boroughs, not with
+trips.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import hour_start, month_label
-from farelake.functions.exact import exact_sum, rounded_mean, to_cents
+from farelake.functions.exact import exact_sum, rounded_mean
 from farelake.operators.frames import all_present
 from farelake.operators.trips import in_period, is_kept, with_batch
 from farelake.operators.zones import with_borough
@@ -29,27 +30,32 @@ from farelake.sources.layouts import (
     TripLayout,
     schema_text,
 )
-from farelake.sources.stored import StoredTable
-from farelake.sources.workspace import cached
-from farelake.streaming.runner import StreamJob
+from farelake.streaming.runner import StreamJob, TripFeed
+
+PICKUP_FEED = TripFeed(METERED, [PICKUP, "pulocationid", "passenger_count"])
+DEFECT_FEED = TripFeed(ALL_LAYOUTS, ["source_path", *TRIP_KEY])
+REVENUE_FEED = TripFeed(METERED, ["source_path", *TRIP_KEY, "total_amount"])
 
 ALERT_DROPPED_PERCENT = 5
 
+# The state is small beside the input, and every store writes files in every increment.
+CORES_PER_STATE_STORE = 16
+
 
 def _keep_current(
     job: StreamJob, name: str, totals: DataFrame, key: Sequence[str], partition: str
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the stored table ``name``."""
-    schema = schema_text(dict(totals.dtypes))
-    table = StoredTable(job.spark, f"{job.home}/{name}", schema, [partition])
-    job.run(totals, lambda changed, number: table.upsert(changed, key, number))
+    table = job.table(name, schema_text(dict(totals.dtypes)), [partition])
+    stores = max(2, job.spark.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
+    job.run(totals, lambda changed, number: table.upsert(changed, key, number), stores)
     return table.read()
 
 
 def update_hourly_pickups(job: StreamJob, zones: DataFrame) -> DataFrame:
     """Metered trips and passengers per wall-clock hour and pickup borough, however late."""
     key = ["hour_start", "pickup_borough"]
-    pickups = job.read_trips(METERED).where(all_present([PICKUP, "pulocationid"]))
+    pickups = job.read_trips(PICKUP_FEED).where(all_present([PICKUP, "pulocationid"]))
     totals = (
         with_borough(pickups, zones, "pulocationid", "pickup_borough")
         .withColumn("hour_start", hour_start(F.col(PICKUP)))
@@ -68,7 +74,7 @@ def update_file_defects(job: StreamJob) -> DataFrame:
     key = ["table_name", "source_path"]
     has_times = all_present([PICKUP, DROPOFF])
     totals = (
-        with_batch(job.read_trips(ALL_LAYOUTS), keep_misfiled=True)
+        with_batch(job.read_trips(DEFECT_FEED), keep_misfiled=True)
         .groupBy(key)
         .agg(
             F.count("*").alias("row_count"),
@@ -89,7 +95,7 @@ def update_route_revenue(job: StreamJob, zones: DataFrame) -> DataFrame:
     """
     boroughs = ["pickup_borough", "dropoff_borough"]
     key = ["vehicle_type", *boroughs]
-    trips = with_batch(job.read_trips(METERED)).where(is_kept() & all_present(["total_amount"]))
+    trips = with_batch(job.read_trips(REVENUE_FEED)).where(is_kept() & F.isnotnull("total_amount"))
     for location, borough in zip(ROUTE, boroughs):
         trips = with_borough(trips, zones, location, borough)
     totals = (
@@ -103,28 +109,6 @@ def update_route_revenue(job: StreamJob, zones: DataFrame) -> DataFrame:
     return _keep_current(job, "route-revenue", totals, key, "vehicle_type")
 
 
-def update_refund_matches(job: StreamJob) -> DataFrame:
-    """Per refunded trip and amount: ``refunds``, ``charges`` and the uncovered ``open_refunds``.
-
-    Both sides are counted in one state entry instead of being joined, so they can come in any
-    order and repeats on both sides never multiply. A refund may come at any time, so every charge
-    stays in the state.
-    """
-    key = ["table_name", *TRIP_KEY, "amount_cents"]
-    amount = F.col("total_amount")
-    totals = (
-        job.read_trips(METERED)
-        .withColumn("amount_cents", F.abs(to_cents(amount)))
-        .where(all_present(TRIP_KEY) & (F.col("amount_cents") > 0))
-        .groupBy(key)
-        .agg(F.count_if(amount < 0).alias("refunds"), F.count_if(amount > 0).alias("charges"))
-        .where(F.col("refunds") > 0)
-        .withColumn("open_refunds", F.greatest(F.col("refunds") - F.col("charges"), F.lit(0)))
-        .withColumn("pickup_month", month_label(F.col(PICKUP)))
-    )
-    return _keep_current(job, "refunds", totals, key, "pickup_month").drop("pickup_month")
-
-
 def update_distinct_trips(job: StreamJob, layout: TripLayout = YELLOW) -> DataFrame:
     """Each trip record once, whichever files brought it and however far apart.
 
@@ -134,13 +118,8 @@ def update_distinct_trips(job: StreamJob, layout: TripLayout = YELLOW) -> DataFr
     """
     record = {name: kind for name, kind in layout.columns.items() if name != "source_path"}
     schema = schema_text({**record, "pickup_month": "string"})
-    table = StoredTable(job.spark, f"{job.home}/distinct-trips", schema, ["pickup_month"])
+    table = job.table("distinct-trips", schema, ["pickup_month"])
     pickup_month = F.coalesce(month_label(F.col(layout.pickup)), F.lit("none"))
-
-    def append(rows: DataFrame, _number: int) -> None:
-        distinct = rows.select(*record).distinct().withColumn("pickup_month", pickup_month)
-        with cached(distinct):
-            table.append_unseen(distinct, list(record))
-
-    job.run(job.read(layout.table, layout.schema), append)
+    stream = job.read(layout.table, layout.schema).select(*record, pickup_month.alias("pickup_month"))
+    job.run(stream, lambda rows, _number: table.append_distinct(rows))
     return table.read().drop("pickup_month")

@@ -10,8 +10,8 @@ from farelake.sources.layouts import YELLOW
 from farelake.sources.stored import StoredTable
 from farelake.sources.workspace import checkpoint
 from farelake.sources.zones import write_zone_csv
-from farelake.streaming import frequent_routes, ingest, ledger, queries, trips
-from farelake.streaming.runner import Pace, StreamJob
+from farelake.streaming import frequent_routes, ingest, ledger, queries, refunds, trips
+from farelake.streaming.runner import StreamJob
 from farelake.streaming.triggered import UploadTrigger
 from tests.odd_rows import payload, record
 from tests.support import (
@@ -31,7 +31,7 @@ from tests.support import (
 
 @pytest.fixture
 def job(spark, tmp_path):
-    return StreamJob(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), Pace(state_partitions=2))
+    return StreamJob(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
 
 
 def send_trips(job, name, rows):
@@ -109,17 +109,29 @@ def test_the_route_summary_stays_bounded_and_close(spark):
 
 def test_a_refund_is_covered_by_a_charge_that_comes_after_a_failure(job, monkeypatch):
     def matches():
-        return rows_of(trips.update_refund_matches(job), "refunds", "charges", "open_refunds")
+        return rows_of(refunds.update_refund_matches(job), "refunds", "charges", "open_refunds")
 
     send_trips(job, "refunds", [trip(total_amount=-13.0)] * 2)
     assert matches() == [(2, 0, 2)]
     send_trips(job, "charge", [trip()])
-    die_after(monkeypatch, StoredTable, "upsert", matches)
+    die_after(monkeypatch, StoredTable, "replace_partitions", matches)
     assert matches() == [(2, 1, 1)]
     send_trips(job, "charges", [trip()] * 2)
     assert matches() == [(2, 3, 0)]
 
 
+def test_a_late_trip_updates_its_hour_after_a_future_one_and_a_failure(spark, job, monkeypatch):
+    def pickups():
+        return rows_of(trips.update_hourly_pickups(job, zone_frame(spark)), "hour_start", "trips")
+
+    send_trips(job, "first", [trip(), trip("2061-01-01 00:30")])
+    pickups()
+    send_trips(job, "late", [trip("2024-01-05 10:59:59.9")])
+    die_after(monkeypatch, StoredTable, "upsert", pickups)
+    send_trips(job, "later", [trip()])
+    assert pickups() == [(at("2024-01-05 10:00"), 3), (at("2061-01-01"), 1)]
+
+
 def test_a_replayed_increment_emits_no_trip_twice(job, monkeypatch):
     send_trips(job, "first", [trip(), trip(), trip(None)])
     die_after(monkeypatch, StoredTable, "append", lambda: trips.update_distinct_trips(job))
