@@ -72,7 +72,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Lay delivered tables out as the raw layer, and publish their zone lookup."""
+    """Lay delivered tables out as the raw layer, with their zone lookup if the lake has none."""
     layouts = [layout for layout in ALL_LAYOUTS if layout.table in options.tables]
     print(*land_tables(spark, options.data, _lake(options), layouts), sep="\n")
 

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 BATCH_COLUMNS = ["vehicle_type", "year", "month"]
@@ -24,6 +24,11 @@ class Batch(NamedTuple):
     year: str
     month: str
 
+    @classmethod
+    def of(cls, row: Row) -> Batch:
+        """The batch that a row's batch columns name."""
+        return cls(row.vehicle_type, row.year, row.month)
+
     @classmethod
     def parse(cls, text: str) -> Batch:
         """Read the form that ``str(batch)`` writes, such as ``yellow-trip-data/2024/01``."""

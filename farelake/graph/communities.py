@@ -56,8 +56,9 @@ def _assess(zones: DataFrame, ties: DataFrame, total: int) -> _Grouping:
     )
     size = F.col("trips") / total
     is_home = F.col("option") == F.col("community")
-    # The zone's share of all trips that it has with an option's other zones, beyond chance.
-    pull = (F.col("weight") - size * (F.col("volume") - F.when(is_home, F.col("trips")).otherwise(0))) / total
+    others = F.col("volume") - F.when(is_home, F.col("trips")).otherwise(0)
+    # The share of all trips that joins the zone to an option's other zones, beyond chance.
+    pull = (F.col("weight") - size * others) / total
     home_pull = F.max(F.when(is_home, pull))
     best = F.max(F.struct(pull.alias("pull"), is_home, "option"))
     assessed = checkpoint(
@@ -82,7 +83,7 @@ def find_communities(ties: DataFrame, lookup: DataFrame, min_gain: float = MIN_G
     ties = checkpoint(ties)
     degrees = ties.groupBy("location_id").agg(F.sum("weight").alias("trips"))
     zones = with_zone_label(degrees, lookup, "location_id", "borough", "borough")
-    zones = checkpoint(zones.select("location_id", "trips", F.xxhash64("borough").alias("community")))
+    zones = checkpoint(zones.withColumn("community", F.xxhash64("borough")).drop("borough"))
     (total,) = zones.agg(F.sum("trips")).first()
 
     grouping = _assess(zones, ties, total) if total else _Grouping(zones, 0.0, 0.0, 0)

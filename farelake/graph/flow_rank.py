@@ -18,7 +18,8 @@ STEPS_PER_CHECKPOINT = 8
 
 def _nodes(routes: DataFrame) -> DataFrame:
     """Each table's zones with their trips, and its hub, which has no ``location_id``."""
-    ends = routes.select("*", F.posexplode(F.array(*ROUTE, F.lit(None))).alias("end", "location_id"))
+    places = F.array(*ROUTE, F.lit(None))
+    ends = routes.select("*", F.posexplode(places).alias("end", "location_id"))
     return ends.groupBy("table_name", "location_id").agg(
         F.sum(F.when(F.col("end") == 0, F.col("count")).otherwise(0)).alias("trips_out"),
         F.sum(F.when(F.col("end") == 1, F.col("count")).otherwise(0)).alias("trips_in"),
@@ -65,24 +66,27 @@ def _step(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def flow_rank(trips: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def flow_rank(
+    trips: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Per table and zone: ``trips_out``, ``trips_in``, and a ``score`` that sums to 1 per table.
 
     The trips are reduced to weighted routes once, and all iteration runs on those. It ends when
-    the scores are on average within ``tolerance`` of their limit, relative to the mean score.
+    every table's scores are, in sum, within ``tolerance`` of their limit.
     """
     routes = checkpoint(trips.where(all_present(ROUTE)).groupBy("table_name", *ROUTE).count())
-    # Checkpointed rows keep their order, so they get the same numbers whenever they are read.
-    nodes = checkpoint(checkpoint(_nodes(routes)).withColumn("node", F.monotonically_increasing_id()))
+    # The checkpoint fixes the numbers, which would otherwise depend on the order of the rows.
+    nodes = checkpoint(_nodes(routes).withColumn("node", F.monotonically_increasing_id()))
     links = checkpoint(_links(routes, nodes))
 
+    (fewest_nodes,) = nodes.groupBy("table_name").count().agg(F.min("count")).first()
     scores, error = nodes.select("node", F.lit(1.0).alias("score")), math.inf
     while error > tolerance:
         for _ in range(STEPS_PER_CHECKPOINT):
             scores = _step(scores, links, damping)
         scores = checkpoint(scores)
-        (change,) = scores.agg(F.avg(F.abs(F.col("score") - F.col("previous")))).first()
-        error = (change or 0) * damping / (1 - damping)
+        (change,) = scores.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()
+        error = change / fewest_nodes * damping / (1 - damping) if change else 0
 
     zones = nodes.where(F.col("location_id").isNotNull()).join(scores, "node")
     totals = zones.groupBy("table_name").agg(F.sum("score").alias("total"))

@@ -75,7 +75,8 @@ def train(trips: DataFrame, path: str) -> None:
 def predict(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_duration``, in minutes, with the model saved at ``path``."""
     scored = PipelineModel.load(path).transform(_with_features(trips))
-    return scored.select(*trips.columns, _within_range(F.exp("prediction")).alias("predicted_duration"))
+    minutes = _within_range(F.exp("prediction"))
+    return scored.select(*trips.columns, minutes.alias("predicted_duration"))
 
 
 def predict_untrained(trips: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _COLLINEAR = 1e-12
 
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
-    """Per batch, the least-squares ``base_fare``, ``per_mile`` and ``per_minute``, and the ``rmse``.
+    """Per batch, the least-squares ``base_fare``, ``per_mile`` and ``per_minute``, with ``rmse``.
 
     With two predictors the solution follows from means and covariances, so one aggregation fits
     all batches. It is null where miles or minutes are constant or determine each other.

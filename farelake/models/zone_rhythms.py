@@ -20,7 +20,7 @@ _MAX_STARTS = 20
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = MIN_ZONE_TRIPS) -> DataFrame:
-    """Per busy pickup zone: ``trips``, the earliest ``peak_hour``, and a ``profile`` of 24 shares."""
+    """Per busy zone: ``trips``, the earliest ``peak_hour``, and a ``profile`` of 24 shares."""
     by_hour = (F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in _HOURS)
     peak_hour = F.array_position("counts", F.array_max("counts")) - 1
     return (

@@ -26,7 +26,8 @@ def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that the monthly job keeps, with their duration and both boroughs."""
-    enriched = enrich(tables.read_batched_trips(spark, data_dir), tables.read_zones(spark, data_dir))
+    trips = tables.read_batched_trips(spark, data_dir)
+    enriched = enrich(trips, tables.read_zones(spark, data_dir))
     return enriched.select(*BATCH_COLUMNS, *CANONICAL_COLUMNS, "trip_duration", *BOROUGH_PAIR)
 
 

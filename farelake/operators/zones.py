@@ -53,7 +53,7 @@ def with_zone_label(
 
 
 def flag_zone_ids(zones: DataFrame) -> DataFrame:
-    """Add ``zone_id`` and ``id_status``: ``bad`` ids lose trips, ``repeated`` ones multiply them."""
+    """Add ``zone_id`` and ``id_status``: ``bad`` ids lose trips, ``repeated`` ones copy them."""
     listings = identified_zones(zones).groupBy("zone_id").agg(F.count("*").alias("listings"))
     status = (
         F.when(F.col("zone_id").isNull(), "bad")

@@ -74,7 +74,7 @@ def _not_landed_yet(
         return deliveries
     in_raw = read_raw_trips(spark, lake.raw, batches).select("source_path")
     landed = broadcast_if_small(park(in_raw.union(read_rejected_paths(spark, lake)).distinct()))
-    return {name: rows.join(landed, "source_path", "left_anti") for name, rows in deliveries.items()}
+    return {name: rows.join(landed, "source_path", "anti") for name, rows in deliveries.items()}
 
 
 def landed_files(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -91,12 +91,10 @@ def landed_files(spark: SparkSession, lake: Lake) -> DataFrame:
 def land_tables(
     spark: SparkSession, data_dir: str, lake: Lake, layouts: Iterable[TripLayout]
 ) -> list[Batch]:
-    """Land a data folder's trip tables and publish its zone lookup; return the trips' batches."""
-    batches, _ = run_together(
-        spark,
-        [
-            partial(land_deliveries, spark, tables.read_deliveries(spark, data_dir, layouts), lake),
-            partial(write_zone_csv, tables.read_zones(spark, data_dir), lake.zones),
-        ],
-    )
-    return batches
+    """Land a data folder's trips, and its zone lookup if the lake has none; return the batches."""
+    jobs = [partial(land_deliveries, spark, tables.read_deliveries(spark, data_dir, layouts), lake)]
+    if files.exists(spark, lake.zones):
+        log.info("keeping the zone lookup at %s", lake.zones)
+    else:
+        jobs.append(partial(write_zone_csv, tables.read_zones(spark, data_dir), lake.zones))
+    return run_together(spark, jobs)[0]

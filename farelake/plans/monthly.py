@@ -23,7 +23,7 @@ from farelake.sources.batch_folders import list_batches
 from farelake.sources.lake import Lake
 from farelake.sources.raw import misfiled_paths, read_raw_trips
 from farelake.sources.stage import StageTable
-from farelake.sources.workspace import cached, checkpoint
+from farelake.sources.workspace import checkpoint
 from farelake.sources.zones import CSV_DIALECT, read_zone_csv
 
 log = logging.getLogger(__name__)
@@ -57,13 +57,14 @@ def run_monthly_etl(
         run: The time and identity under which to audit; by default a new run, now.
         drifted: Whether raw files may depart from their type's schema.
     """
+    run = run or Run.start()
     batches = list_batches(spark, lake.raw) if batches is None else batches
     trips = read_raw_trips(spark, lake.raw, batches, drifted)
     result, _ = run_together(
         spark,
         [
-            partial(load_batches, trips, batches, lake, run or Run.start()),
-            partial(report_misfiled_paths, spark, lake),
+            partial(load_batches, trips, batches, lake, run),
+            partial(report_misfiled_paths, spark, lake, run),
         ],
     )
     return result
@@ -126,18 +127,18 @@ def record_validation(validation: DataFrame, lake: Lake, run: Run) -> dict[Batch
             partial(append_audit_log, validation, lake.audit, run),
         ],
     )
-    statuses = {Batch(row.vehicle_type, row.year, row.month): row.status for row in sorted(verdicts)}
+    statuses = {Batch.of(row): row.status for row in sorted(verdicts)}
     for batch, status in statuses.items():
         level = logging.INFO if status == SUCCESS else logging.WARNING
         log.log(level, "run %s, validation of %s: %s", run.id, batch, status)
     return statuses
 
 
-def report_misfiled_paths(spark: SparkSession, lake: Lake) -> int:
-    """List the paths that name no period in a CSV report, and return their number."""
-    with cached(misfiled_paths(spark, lake)) as paths:
-        paths.write.options(**CSV_DIALECT).csv(lake.misfiled_report, mode="overwrite")
-        found = paths.count()
-    if found:
-        log.warning("%d paths name no period and are not loaded: %s", found, lake.misfiled_report)
+def report_misfiled_paths(spark: SparkSession, lake: Lake, run: Run) -> int:
+    """List any paths that name no period in a CSV report of this run, and return their number."""
+    paths = checkpoint(misfiled_paths(spark, lake))
+    if found := paths.count():
+        folder = run.folder(lake.misfiled_report)
+        paths.write.options(**CSV_DIALECT).csv(folder, mode="ignore")
+        log.warning("%d paths name no period and are not loaded; see %s", found, folder)
     return found

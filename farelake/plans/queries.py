@@ -34,7 +34,8 @@ def land_raw_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = tables.read_deliveries(spark, data_dir)
     landing.land_deliveries(spark, deliveries, lake)
     found = landing.landed_files(spark, lake)
-    return landing.manifest(deliveries).join(found, "source_path").select("table_name", *found.columns)
+    traced = landing.manifest(deliveries).join(found, "source_path")
+    return traced.select("table_name", *found.columns)
 
 
 def monthly_trip_etl(spark: SparkSession, data_dir: str) -> DataFrame:

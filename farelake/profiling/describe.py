@@ -45,7 +45,7 @@ def column_statistics(
 
 
 def _all_values(tables: Mapping[str, DataFrame], kind: str) -> DataFrame:
-    """Every cell as a ``value`` and the ``place`` of its column, which is cheaper than its names."""
+    """Every cell as a ``value`` and the ``place`` of its column, a cheaper key than names."""
     parts, first_place = [], 0
     for rows in tables.values():
         cells = F.posexplode(F.array(*(column(name).cast(kind) for name in rows.columns)))
@@ -76,7 +76,8 @@ def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
         },
     )
     quartiles = exact_quantiles(_all_values(numbers, "double"), ["place"], QUARTILES, log_buckets())
-    return moments.join(_with_names(quartiles, numbers).drop("value_count"), _COLUMN, "left").select(
+    quartiles = _with_names(quartiles, numbers).drop("value_count")
+    return moments.join(quartiles, _COLUMN, "left").select(
         *_COLUMN, "value_count", "mean_value", "stddev_value", "min_value", *QUARTILES, "max_value"
     )
 

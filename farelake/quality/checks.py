@@ -11,10 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import all_of, any_of, named
 from farelake.quality.metrics import (
     Completeness,
     Containment,
@@ -31,8 +30,8 @@ FAILURE = "Failure"
 WARNING = "Warning"
 ERROR = "Error"
 
+# Turns a metric into the condition that it must meet, as in ``lambda share: share >= 0.95``.
 Assertion = Callable[[Column], Column]
-"""Turns a metric into the condition it must meet, as in ``lambda share: share >= 0.95``."""
 
 
 def is_one(metric: Column) -> Column:
@@ -40,7 +39,7 @@ def is_one(metric: Column) -> Column:
     return metric == 1
 
 
-def status(passed: Column, otherwise: str = FAILURE) -> Column:
+def status(passed: Column, otherwise: Column | str = FAILURE) -> Column:
     """``Success`` where a condition holds; null counts as failing."""
     return F.when(passed, SUCCESS).otherwise(otherwise)
 
@@ -120,41 +119,26 @@ def verify(
     for _, constraint in entries:
         metric_names.setdefault(constraint.metric, f"_metric_{len(metric_names)}")
 
-    outcomes, flags, flags_by_check = [], {}, {}
-    for place, (check, constraint) in enumerate(entries):
+    cells = []
+    for check, constraint in entries:
         value = F.col(metric_names[constraint.metric])
-        flag = f"_passed_{place}"
-        flags[flag] = value.isNotNull() & constraint.assertion(value).eqNullSafe(True)
-        flags_by_check.setdefault(check.name, []).append(F.col(flag))
-        outcomes.append((check, constraint.name, value.cast("double"), F.col(flag)))
-    check_passed = {name: all_of(own) for name, own in flags_by_check.items()}
-
-    def fails_at(level: str) -> Column:
-        names = dict.fromkeys(check.name for check, _ in entries if check.level == level)
-        return any_of(~check_passed[name] for name in names)
-
-    def result(check: Check, name: str, value: Column, passed: Column) -> Column:
-        fields = {
-            "check_name": F.lit(check.name),
-            "check_level": F.lit(check.level),
-            "check_status": status(check_passed[check.name], check.level),
-            "constraint_name": F.lit(name),
-            "metric": value,
-            "constraint_status": status(passed),
-        }
-        return F.struct(*named(fields))
-
-    suite_status = F.when(fails_at(ERROR), ERROR).when(fails_at(WARNING), WARNING).otherwise(SUCCESS)
+        labels = map(F.lit, (check.name, check.level, constraint.name))
+        cells += [*labels, value.cast("double"), constraint.assertion(value)]
+    outcome = ["check_name", "check_level", "constraint_name", "metric", "_met"]
+    measured = measure(rows, {name: metric for metric, name in metric_names.items()}, by, groups)
+    group = [*by, "checked_rows"]
+    outcomes = measured.select(*group, F.stack(F.lit(len(entries)), *cells).alias(*outcome))
+
+    passed = F.col("metric").isNotNull() & F.col("_met").eqNullSafe(True)
+    check_passed = F.every(passed).over(Window.partitionBy(*group, "check_name"))
+    severity = F.array_position(F.lit([SUCCESS, WARNING, ERROR]), F.col("check_status"))
+    worst = F.max_by("check_status", severity).over(Window.partitionBy(group))
     return (
-        measure(rows, {name: metric for metric, name in metric_names.items()}, by, groups)
-        .withColumns(flags)
-        .select(
-            *by,
-            F.inline(F.array(*(result(*outcome) for outcome in outcomes))),
-            suite_status.alias("suite_status"),
-            "checked_rows",
-        )
+        outcomes.withColumn("constraint_status", status(passed))
         .withColumn("constraint_message", _message())
+        .withColumn("check_status", status(check_passed, F.col("check_level")))
+        .withColumn("suite_status", worst)
+        .drop("_met")
     )
 
 

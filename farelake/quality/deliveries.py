@@ -14,6 +14,7 @@ from farelake.operators.frames import named, per_column
 from farelake.quality.checks import status
 from farelake.quality.metrics import Containment, NonNegativity
 from farelake.sources.layouts import FARE_COMPONENTS
+from farelake.sources.workspace import checkpoint
 
 # What a meter may report: whether it held the record before sending it, and how the rider paid.
 METER_CODES = {"store_and_fwd_flag": ("Y", "N"), "payment_type": (1, 2, 3, 4)}
@@ -35,7 +36,9 @@ def completeness(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.withColumns(results).drop("values")
 
 
-def allowed_values(rows: DataFrame, allowed: Mapping[str, Sequence], by: Sequence[str]) -> DataFrame:
+def allowed_values(
+    rows: DataFrame, allowed: Mapping[str, Sequence], by: Sequence[str]
+) -> DataFrame:
     """Per group and coded column, the rows that are neither null nor allowed.
 
     ``top_violation`` is the commonest offending value as text, the smallest among equals. Rows
@@ -90,13 +93,11 @@ def batch_sizes(files: DataFrame, min_rows: int = MIN_BATCH_ROWS) -> DataFrame:
     latest batch of any type, so a month that one type skipped shows as 0. A month fails with fewer
     than ``min_rows`` rows, or fewer than half of the month before.
     """
-    delivered = files.groupBy("vehicle_type", batch_month_index().alias("index")).agg(
-        F.sum("row_count").alias("row_count")
-    )
-    delivered = delivered.where(F.col("index").isNotNull())
+    indexed = files.select("vehicle_type", batch_month_index().alias("index"), "row_count")
+    delivered = checkpoint(indexed.where(F.col("index").isNotNull()))
     span = delivered.agg(F.sequence(F.min("index"), F.max("index"))).scalar()
-    types = delivered.select("vehicle_type").distinct()
-    calendar = types.withColumn("span", span).select("vehicle_type", F.explode("span").alias("index"))
+    types = delivered.select("vehicle_type").distinct().withColumn("span", span)
+    calendar = types.select("vehicle_type", F.explode("span").alias("index"))
 
     rows, previous = F.col("row_count"), F.col("previous_rows")
     by_month = Window.partitionBy("vehicle_type").orderBy("index")

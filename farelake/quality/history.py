@@ -16,11 +16,11 @@ from farelake.functions.clock import time_slot
 from farelake.operators.frames import any_of
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.session import run_together
-from farelake.sources.layouts import NORMAL_COLUMNS, PICKUP, TRIP_KEY, schema_text
+from farelake.sources.layouts import PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
 from farelake.sources.stored import StoredTable
 from farelake.sources.workspace import checkpoint, park
 
-_KEYS_SCHEMA = schema_text({**{name: NORMAL_COLUMNS[name] for name in TRIP_KEY}, "copies": "bigint"})
+_KEYS_SCHEMA = f"{TRIP_KEY_SCHEMA}, copies bigint"
 _ADDITIONS_SCHEMA = (
     "rows bigint, vendor_rows bigint, smallest_amount double, key_rows bigint, single_keys bigint"
 )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.names import column
-from farelake.operators.frames import any_of
+from farelake.operators.frames import any_of, named
 
 
 class ScanMetric(ABC):
@@ -136,8 +136,8 @@ def measure(
     All scan metrics share one scan, and each uniqueness key adds one shuffle. Groups listed in
     ``groups`` appear even if they have no rows.
     """
-    scanned = [m.aggregate().alias(name) for name, m in metrics.items() if isinstance(m, ScanMetric)]
-    parts = [rows.groupBy(*by).agg(*scanned)] if scanned else []
+    scanned = {name: m.aggregate() for name, m in metrics.items() if isinstance(m, ScanMetric)}
+    parts = [rows.groupBy(*by).agg(*named(scanned))] if scanned else []
     for name, metric in metrics.items():
         if isinstance(metric, Uniqueness):
             statistics = key_statistics(rows, metric.key, by)

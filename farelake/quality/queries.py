@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, batch_month_label
 from farelake.operators.frames import stack_tables
 from farelake.operators.trips import delivered_files, distinct_batches, enrich, with_batch
-from farelake.quality import deliveries, monitors, records
+from farelake.quality import deliveries, filing, monitors, records
 from farelake.quality.checks import status, verify
 from farelake.quality.history import MetricHistory
 from farelake.quality.metrics import key_statistics
@@ -80,11 +80,13 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str, test_from: str = "
     metered = tables.read_tables(spark, data_dir, [layout.table for layout in METERED])
     earlier = F.col("year") < test_from
 
-    def split(rows: DataFrame, learning: bool) -> DataFrame:
-        return with_batch(rows).where(earlier == learning).drop("source_path", *BATCH_COLUMNS)
+    def part(of_years: Column) -> dict[str, DataFrame]:
+        return {
+            name: with_batch(rows).where(of_years).drop("source_path", *BATCH_COLUMNS)
+            for name, rows in metered.items()
+        }
 
-    suggestions = suggest_rules({name: split(rows, True) for name, rows in metered.items()})
-    return try_suggestions(suggestions, {name: split(rows, False) for name, rows in metered.items()})
+    return try_suggestions(suggest_rules(part(earlier)), part(~earlier))
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +131,23 @@ def fare_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.fare_mismatches(tables.read_batched_trips(spark, data_dir, METERED))
 
 
+def check_file_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that lie under no month or the wrong one, and say where they belong."""
+    return filing.file_periods(tables.read_trips(spark, data_dir))
+
+
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days after its end each batch's last file arrived."""
+    events = tables.read_upload_events(spark, data_dir)
+    return filing.delivery_delays(events, tables.read_trips(spark, data_dir))
+
+
+def resent_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the rows that a file repeats to the earlier file that first delivered them."""
+    delivered = tables.read_deliveries(spark, data_dir)
+    return stack_tables({name: filing.resent_rows(rows) for name, rows in delivered.items()})
+
+
 def cumulative_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the metric history of the earlier months, then extend it by the latest one alone."""
     history = MetricHistory(spark, f"{new_workspace(spark, 'quality')}/history")

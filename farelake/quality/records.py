@@ -36,7 +36,7 @@ RUN_TIME_FORMAT = "%Y-%m-%dT%H:%M:%SZ"
 
 @dataclass(frozen=True)
 class Run:
-    """One validation run. Work repeated under the same ``id`` is a retry and is not logged again."""
+    """One validation run. Work repeated under the same ``id`` is a retry, and logged once."""
 
     id: str
     timestamp: str
@@ -53,6 +53,10 @@ class Run:
         timestamp = moment.strftime(RUN_TIME_FORMAT)
         return cls(run_id or (timestamp if time else uuid.uuid4().hex), timestamp)
 
+    def folder(self, path: str) -> str:
+        """This run's partition of the table at ``path``."""
+        return f"{path}/run_id={files.folder_name(self.id)}"
+
 
 def write_quality_report(validation: DataFrame, path: str) -> None:
     """Write one CSV file per batch, replacing those batches' reports and no others."""
@@ -85,8 +89,7 @@ def append_audit_log(validation: DataFrame, path: str, run: Run) -> None:
         F.col("constraint_status").alias("status"),
         F.col("constraint_message").alias("message"),
     )
-    folder = f"{path}/run_id={files.folder_name(run.id)}"
-    log = StoredTable(validation.sparkSession, folder, AUDIT_SCHEMA)
+    log = StoredTable(validation.sparkSession, run.folder(path), AUDIT_SCHEMA)
     log.append_unseen(entries, [*BATCH_COLUMNS, "check_name", "constraint_name"])
 
 

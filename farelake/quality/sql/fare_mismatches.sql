@@ -1,6 +1,7 @@
 WITH cents AS (
     SELECT vehicle_type, year, month, vendorid,
-           coalesce(round(COLUMNS('_amount$|^extra$|_surcharge$')::VARCHAR::DECIMAL(38, 18) * 100), 0)
+           coalesce(
+               round(COLUMNS('_amount$|^extra$|_surcharge$')::VARCHAR::DECIMAL(38, 18) * 100), 0)
     FROM (${sources/metered_batches}) WHERE total_amount IS NOT NULL
 ), differences AS (
     SELECT *, (total_amount - fare_amount - extra - tip_amount - tolls_amount

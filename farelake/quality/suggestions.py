@@ -74,7 +74,9 @@ def suggest_rules(learning: Mapping[str, DataFrame]) -> DataFrame:
 def _metric(rule: Row) -> Metric:
     if rule.rule_kind == "contained_in":
         return Containment(rule.column_name, tuple(rule.allowed_values))
-    return {"complete": Completeness, "non_negative": NonNegativity}[rule.rule_kind](rule.column_name)
+    if rule.rule_kind == "non_negative":
+        return NonNegativity(rule.column_name)
+    return Completeness(rule.column_name)
 
 
 def try_suggestions(suggestions: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS
-from farelake.functions.clock import SECONDS_PER_HOUR, iso_weekday, time_slot
+from farelake.functions.clock import SECONDS_PER_HOUR, iso_weekday, seconds_between, time_slot
 from farelake.functions.exact import rounded_sum
 from farelake.operators.ranks import exact_quantiles, linear_buckets
 from farelake.operators.trips import duration_seconds, is_kept
@@ -71,6 +71,24 @@ def vehicle_shares(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def waiting_times(rides: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per firm and pickup borough, the exact median and 90th percentile of the minutes waited.
+
+    ``rides`` is in the ride-app layout. A ride counts once, unless a time is missing or the pickup
+    precedes the request.
+    """
+    keys = ["license_num", "pickup_borough"]
+    waits = (
+        with_zone_label(rides, zones, "pulocationid", "borough", "pickup_borough")
+        .withColumn("value", seconds_between(F.col("request_datetime"), F.col(PICKUP)))
+        .where(F.col("value") >= 0)
+    )
+    fractions = {"median_wait": 0.5, "p90_wait": 0.9}
+    minutes = ((F.col(name) / 60).alias(name) for name in fractions)
+    seconds = exact_quantiles(waits, keys, fractions, linear_buckets(SECONDS_PER_HOUR))
+    return seconds.select(*keys, F.col("value_count").alias("trips"), *minutes)
+
+
 def _fold_spans(spans: DataFrame, run: Sequence[str], into: Sequence[str]) -> DataFrame:
     """Chain the consecutive spans of each ``run``, and combine them into longer spans.
 
@@ -78,9 +96,10 @@ def _fold_spans(spans: DataFrame, run: Sequence[str], into: Sequence[str]) -> Da
     from its beginning. Adding the net change of the run's earlier spans makes peaks comparable.
     """
     earlier = F.sum("net").over(Window.partitionBy(*run).orderBy("begins")) - F.col("net")
-    best = F.min(F.when(F.col("peak").isNotNull(), F.struct((-F.col("peak")).alias("low"), "peak_at")))
+    peak = F.col("peak")
+    best = F.min(F.when(peak.isNotNull(), F.struct((-peak).alias("low"), "peak_at")))
     return (
-        spans.withColumn("peak", F.col("peak") + earlier)
+        spans.withColumn("peak", peak + earlier)
         .groupBy(*into)
         .agg(
             F.min("begins").alias("begins"),

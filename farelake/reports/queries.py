@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.plans.snapshot import store_summary
 from farelake.reports import from_summary, from_trips
 from farelake.sources import tables
-from farelake.sources.layouts import METERED
+from farelake.sources.layouts import METERED, RIDE_APP
 
 
 def avg_distance_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,12 @@ def vehicle_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_trips.vehicle_shares(trips, tables.read_zones(spark, data_dir))
 
 
+def ride_app_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how long riders wait for each ride-app firm in each borough."""
+    rides = tables.read_deliveries(spark, data_dir, [RIDE_APP])[RIDE_APP.table]
+    return from_trips.waiting_times(rides, tables.read_zones(spark, data_dir))
+
+
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many trips were under way at once on each day, a measure of the fleet needed."""
     return from_trips.daily_peaks(tables.read_trips(spark, data_dir))

@@ -15,6 +15,7 @@ from farelake.functions.batches import BATCH_COLUMNS, Batch
 from farelake.session import collect_bounded
 from farelake.sources import files
 
+_YEAR_FOLDER = re.compile("[^/]+/year=[0-9]{4}")
 _BATCH_FOLDER = re.compile("([^/]+)/year=([0-9]{4})/month=([0-9]{2})")
 
 
@@ -40,10 +41,20 @@ def list_batches(spark: SparkSession, root: str) -> list[Batch]:
     return sorted(filter(None, map(folder_batch, folders)))
 
 
+def outside_batches(spark: SparkSession, root: str) -> list[str]:
+    """The files and folders under ``root`` that do not fit the layout. No batch is listed."""
+    return [
+        f"{root}/{path}"
+        for pattern in ("*.parquet", "*/*", "*/year=[0-9][0-9][0-9][0-9]/*")
+        for path in files.list_matching(spark, root, pattern)
+        if not _YEAR_FOLDER.fullmatch(path) and not _BATCH_FOLDER.fullmatch(path)
+    ]
+
+
 def batches_in(rows: DataFrame) -> list[Batch]:
     """The batches that occur in a frame, in order."""
     found = collect_bounded(rows.select(BATCH_COLUMNS).distinct(), "batches")
-    return sorted(Batch(*row) for row in found)
+    return sorted(map(Batch.of, found))
 
 
 def by_vehicle_type(batches: Iterable[Batch]) -> dict[str, list[Batch]]:

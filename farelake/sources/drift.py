@@ -74,7 +74,7 @@ def read_drifted(
     columns: Mapping[str, str],
     partitions: Mapping[str, str],
 ) -> DataFrame:
-    """The files in ``folders`` as ``columns``, the ``partitions`` below ``base``, and ``file_name``."""
+    """The folders' rows as ``columns``, the ``partitions`` below ``base``, and ``file_name``."""
     footers = file_schemas(spark, folders).select("path", F.md5("signature"))
     alike: dict[str, list[str]] = {}
     for path, signature in collect_bounded(footers, "files in one read", MAX_FILES):

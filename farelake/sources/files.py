@@ -68,14 +68,11 @@ def decode_uri(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def list_files(
-    spark: SparkSession, folders: Iterable[str], pattern: str = "*", recursive: bool = False
-) -> DataFrame:
-    """A frame with the ``path`` of each file in the folders. No file is opened."""
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=pattern, recursiveFileLookup=recursive
-    )
-    return reader.load([escape_glob(folder) for folder in folders]).select("path")
+def list_files(spark: SparkSession, folders: Iterable[str], pattern: str = "*") -> DataFrame:
+    """A frame with the ``path`` of each file in or below the folders. No file is opened."""
+    roots = [escape_glob(folder) for folder in folders]
+    found = spark.read.load(roots, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return found.select("path")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -107,7 +104,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def folder_name(value: str) -> str:
-    """Any text as one visible folder name; plain names like ``green-trip-data`` stay as they are."""
+    """Any text as one visible folder name; a plain name like ``green-trip-data`` is kept."""
     name = quote(value, safe=" ")
     if name.startswith((".", "_")):
         return f"%{ord(name[0]):02X}{name[1:]}"

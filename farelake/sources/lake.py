@@ -24,7 +24,7 @@ class Lake:
         stage: The stored summary, in folders ``TYPE/year=YYYY/month=MM``.
         held: Summaries that failed the quality gate, laid out like ``stage``.
         quality_reports: The latest validation of each batch, as CSV.
-        misfiled_report: The paths that name no period, as CSV.
+        misfiled_report: Per run, the paths that name no period, as CSV.
         audit: Every validation result so far.
         progress: What resumable and streaming jobs have already done.
         table: The catalog name of the stored summary.

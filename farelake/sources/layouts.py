@@ -14,7 +14,14 @@ ROUTE = ["pulocationid", "dolocationid"]
 # Trips carry no id. These four columns stand in for one wherever duplicates matter.
 TRIP_KEY = [PICKUP, DROPOFF, *ROUTE]
 
-MEASURES = ["passenger_count", "trip_distance", "fare_amount", "extra", "tip_amount", "total_amount"]
+MEASURES = [
+    "passenger_count",
+    "trip_distance",
+    "fare_amount",
+    "extra",
+    "tip_amount",
+    "total_amount",
+]
 FARE_COMPONENTS = ["fare_amount", "extra", "tip_amount", "tolls_amount", "congestion_surcharge"]
 CANONICAL_COLUMNS = [*TRIP_KEY, "vendorid", *MEASURES]
 
@@ -46,6 +53,9 @@ def schema_text(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quote_name(name)} {kind}" for name, kind in columns.items())
 
 
+TRIP_KEY_SCHEMA = schema_text({name: NORMAL_COLUMNS[name] for name in TRIP_KEY})
+
+
 @dataclass(frozen=True, eq=False)
 class TripLayout:
     """The schema of one kind of trip file, with the table and raw folder that hold that kind."""

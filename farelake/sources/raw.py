@@ -7,11 +7,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, PERIOD_PATTERN, Batch
+from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, Batch
 from farelake.operators.frames import empty_frame, text_frame, union_all
 from farelake.operators.trips import normalize
 from farelake.sources import files
-from farelake.sources.batch_folders import batch_folder, by_vehicle_type, list_batches, type_folder
+from farelake.sources.batch_folders import (
+    batch_folder,
+    by_vehicle_type,
+    list_batches,
+    outside_batches,
+    type_folder,
+)
 from farelake.sources.drift import read_drifted
 from farelake.sources.lake import Lake
 from farelake.sources.layouts import TripLayout, columns_of_type, schema_text
@@ -111,13 +117,9 @@ def misfiled_paths(spark: SparkSession, lake: Lake) -> DataFrame:
 
     These are the rejected deliveries, and Parquet files put into the raw layer outside a batch.
     """
-    rejected = read_rejected_paths(spark, lake)
-    if not files.exists(spark, lake.raw):
-        return rejected.distinct()
-    below_raw = F.substr("path", F.lit(len(files.qualified(spark, lake.raw)) + 1))
-    strays = (
-        files.list_files(spark, [lake.raw], "*.parquet", recursive=True)
-        .where(~below_raw.rlike(f"^/[^/]+/{PERIOD_PATTERN}/[^/]+$"))
-        .select(F.concat(F.lit("raw"), below_raw).alias("source_path"))
-    )
-    return rejected.unionByName(strays).distinct()
+    paths = read_rejected_paths(spark, lake)
+    if strays := outside_batches(spark, lake.raw):
+        below_raw = F.substr("path", F.lit(len(files.qualified(spark, lake.raw)) + 1))
+        stray_files = files.list_files(spark, strays, "*.parquet")
+        paths = paths.union(stray_files.select(F.concat(F.lit("raw"), below_raw)))
+    return paths.distinct()

@@ -67,7 +67,7 @@ class StageTable:
         return rows.select(*BATCH_COLUMNS, *measures).fillna("", subset=["vehicle_type"])
 
     def inventory(self, column: str, label: str) -> DataFrame:
-        """Per batch: ``stage_rows``, ``total_trips``, and as ``label`` the rows that fill ``column``.
+        """Per batch: ``stage_rows``, ``total_trips``, and as ``label`` the rows with ``column``.
 
         This shows which batches were stored before a column was added, and so need a rerun.
         """

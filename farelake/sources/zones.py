@@ -21,8 +21,8 @@ _UNUSED_NULL_MARKER = "\uffff"
 
 
 def write_zone_csv(zones: DataFrame, path: str) -> None:
-    """Publish an edition of the lookup, replacing the one at ``path``."""
-    zones.select(ZONE_COLUMNS).write.options(**CSV_DIALECT).mode("overwrite").csv(path)
+    """Publish an edition of the lookup in a new folder."""
+    zones.select(ZONE_COLUMNS).write.options(**CSV_DIALECT).csv(path)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.plans.monthly import load_batches, report_misfiled_paths
+from farelake.quality.records import Run
 from farelake.sources import files
 from farelake.sources.batch_folders import batches_in, by_vehicle_type, list_batches, type_folder
 from farelake.sources.lake import Lake
@@ -40,7 +41,8 @@ def watch_vehicle_type(
             trips = read_raw_trips(spark, lake.raw, batches, drifted)
             load_batches(trips, batches, lake, increment_run(spark, number))
 
-    return start_stream(arrivals, refresh, type_folder(f"{lake.progress}/ingest", vehicle_type), pace)
+    progress = type_folder(f"{lake.progress}/ingest", vehicle_type)
+    return start_stream(arrivals, refresh, progress, pace)
 
 
 def ingest_new_files(
@@ -54,7 +56,7 @@ def ingest_new_files(
     try:
         for vehicle_type in by_vehicle_type(list_batches(spark, lake.raw)):
             streams.append(watch_vehicle_type(spark, lake, vehicle_type, pace, drifted))
-        report_misfiled_paths(spark, lake)
+        report_misfiled_paths(spark, lake, Run.start())
         running = streams
         while running:
             running = [one for one in running if not one.awaitTermination(_POLL_SECONDS)]

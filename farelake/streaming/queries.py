@@ -31,7 +31,10 @@ def _notifications(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def _fed(spark: SparkSession, data_dir: str, feed: TripFeed) -> dict[str, DataFrame]:
     deliveries = tables.read_deliveries(spark, data_dir, feed.layouts)
-    return {one.table: deliveries[one.table].select(feed.delivered_columns(one)) for one in feed.layouts}
+    return {
+        layout.table: deliveries[layout.table].select(feed.delivered_columns(layout))
+        for layout in feed.layouts
+    }
 
 
 def upload_triggered_etl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,16 +17,13 @@ from farelake.functions.exact import to_cents
 from farelake.operators.frames import all_present
 from farelake.operators.joins import broadcast_if_small
 from farelake.session import run_together
-from farelake.sources.layouts import METERED, PICKUP, TRIP_KEY
+from farelake.sources.layouts import METERED, PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
 from farelake.streaming.runner import StreamJob, TripFeed
 
 REFUND_FEED = TripFeed(METERED, [*TRIP_KEY, "total_amount"])
 
 _KEY = [*TRIP_KEY, "amount_cents", "table_name", "pickup_month"]
-_KEY_SCHEMA = (
-    "table_name string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
-    "pulocationid bigint, dolocationid bigint, amount_cents bigint, pickup_month string"
-)
+_KEY_SCHEMA = f"table_name string, {TRIP_KEY_SCHEMA}, amount_cents bigint, pickup_month string"
 
 
 def match_refunds(refunds: DataFrame, charges: DataFrame) -> DataFrame:

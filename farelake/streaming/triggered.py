@@ -51,7 +51,7 @@ class UploadTrigger:
 
     def _take_in(self, events: DataFrame, number: int) -> None:
         path = F.concat("object_key", F.lit("/"), "object_file")
-        named = first_uploads(events).select(*events.columns, path.alias("source_path"))
+        named = first_uploads(events.distinct()).select(*events.columns, path.alias("source_path"))
         with cached(with_batch(named, keep_misfiled=True)) as messages:
             judged = checkpoint(self._with_reason(messages))
         unusable = judged.where(F.col("reason").isNotNull()).withColumn("increment", F.lit(number))
@@ -82,7 +82,7 @@ class UploadTrigger:
         rows = collect_bounded(new_winners, "batches")
         if not rows:
             return
-        batches = [Batch(row.vehicle_type, row.year, row.month) for row in rows]
+        batches = [Batch.of(row) for row in rows]
         trips = read_raw_trips(self._spark, self._lake.raw, batches)
         in_winning_file = F.col("source_path").isin([row.source_path for row in rows])
         load_batches(trips.where(in_winning_file), batches, self._lake, run)

@@ -73,6 +73,7 @@ def update_file_defects(job: StreamJob) -> DataFrame:
     """Per file, the rows that the monthly filter would drop, with an ``alert`` above 5%."""
     key = ["table_name", "source_path"]
     has_times = all_present([PICKUP, DROPOFF])
+    loses_too_much = F.col("dropped_rows") * 100 > F.col("row_count") * ALERT_DROPPED_PERCENT
     totals = (
         with_batch(job.read_trips(DEFECT_FEED), keep_misfiled=True)
         .groupBy(key)
@@ -83,7 +84,7 @@ def update_file_defects(job: StreamJob) -> DataFrame:
             F.count_if(has_times & ~in_period().eqNullSafe(True)).alias("off_period_rows"),
             F.count_if(~is_kept().eqNullSafe(True)).alias("dropped_rows"),
         )
-        .withColumn("alert", F.col("dropped_rows") * 100 > F.col("row_count") * ALERT_DROPPED_PERCENT)
+        .withColumn("alert", loses_too_much)
     )
     return _keep_current(job, "file-defects", totals, key, "table_name")
 
@@ -120,6 +121,6 @@ def update_distinct_trips(job: StreamJob, layout: TripLayout = YELLOW) -> DataFr
     schema = schema_text({**record, "pickup_month": "string"})
     table = job.table("distinct-trips", schema, ["pickup_month"])
     pickup_month = F.coalesce(month_label(F.col(layout.pickup)), F.lit("none"))
-    stream = job.read(layout.table, layout.schema).select(*record, pickup_month.alias("pickup_month"))
-    job.run(stream, lambda rows, _number: table.append_distinct(rows))
+    stream = job.read(layout.table, layout.schema).withColumn("pickup_month", pickup_month)
+    job.run(stream.select(table.columns), lambda rows, _number: table.append_distinct(rows))
     return table.read().drop("pickup_month")

@@ -1,4 +1,4 @@
-"""Rows that the generated tables lack. All of them, the broken JSON too, are made up for the tests."""
+"""Rows that the given tables lack. All of them, the broken JSON too, are made up for the tests."""
 
 import json
 import shutil

@@ -78,8 +78,8 @@ def test_no_single_move_improves_the_communities(spark, data_dir, duck):
         f"""SELECT pulocationid, dolocationid FROM ({plain_sql("sources/all_trips")})
             WHERE pulocationid <> dolocationid"""
     ).fetchall()
-    lookup = duck.sql(f"SELECT zone_id, min(borough) FROM ({plain_sql('operators/zones')}) GROUP BY 1")
-    boroughs = dict(lookup.fetchall())
+    lookup = plain_sql("operators/zones")
+    boroughs = dict(duck.sql(f"SELECT zone_id, min(borough) FROM ({lookup}) GROUP BY 1").fetchall())
     zones, directed = weight_matrix(routes)
     weights = directed + directed.T
     degrees = weights.sum(1)
@@ -108,7 +108,7 @@ def test_no_single_move_improves_the_communities(spark, data_dir, duck):
 def test_a_zone_joins_the_region_that_its_trips_stay_in(spark):
     regions = [[1, 2, 3], [4, 5, 6]]
     routes = [(a, b) for region in regions for a in region for b in region] + [(3, 4)]
-    lookup = zone_frame(spark, [(str(zone), "Bronx" if zone < 5 else "Queens") for zone in range(7)])
+    lookup = zone_frame(spark, [(str(zone), "Bronx" if zone < 5 else "EWR") for zone in range(7)])
     ties = zone_ties(batched(spark, [trip(route=route) for route in routes]))
     assert rows_of(find_communities(ties, lookup), "location_id", "community_id") == [
         (zone, region[0]) for region in regions for zone in region

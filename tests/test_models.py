@@ -77,7 +77,8 @@ def test_predicted_durations_beat_a_fixed_pace(spark, data_dir, duck):
     later = f"{usable} AND pickup_datetime >= '2024-03-01'"
     assert_equals_sql(result.drop("predicted_duration"), duck, later)
 
-    training, scored = duck.sql(f"{usable} AND pickup_datetime < '2024-03-01'").df(), result.toPandas()
+    training = duck.sql(f"{usable} AND pickup_datetime < '2024-03-01'").df()
+    scored = result.toPandas()
     assert scored.predicted_duration.between(1, 180).all()
     if len(scored) >= 100:
         pace = training.trip_duration.sum() / training.trip_distance.sum()
@@ -102,8 +103,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, duck):
     assert [row[:3] for row in result] == [(z, day, counts[z, day]) for z in zones for day in days]
     assert all(0 <= row[3] < np.inf for row in result)
     if sum(row[2] for row in result) >= 2000:
-        last_monday = date(2024, 3, 11)
-        repeated = (counts[zone, last_monday + timedelta(day.weekday())] for zone, day, *_ in result)
+        monday = date(2024, 3, 11)
+        repeated = (counts[zone, monday + timedelta(day.weekday())] for zone, day, *_ in result)
         baseline = sum(abs(guess - row[2]) for guess, row in zip(repeated, result))
         assert sum(abs(row[3] - row[2]) for row in result) <= 0.95 * baseline
 
@@ -126,7 +127,8 @@ def test_every_zone_lies_in_its_nearest_cluster(spark, data_dir, duck):
     ).fetchall()
     profiles = {zone: np.bincount(hours, minlength=24) / len(hours) for zone, hours in zones}
     result = rows_of(queries.cluster_zones_by_demand(spark, data_dir))
-    assert [row[:3] for row in result] == [(z, len(hours), profiles[z].argmax()) for z, hours in zones]
+    expected = [(zone, len(hours), profiles[zone].argmax()) for zone, hours in zones]
+    assert [row[:3] for row in result] == expected
     members = {row[3]: [other[0] for other in result if other[3] == row[3]] for row in result}
     assert len(members) == min(4, len(zones))
     centres = {name: np.mean([profiles[z] for z in own], axis=0) for name, own in members.items()}
@@ -136,7 +138,9 @@ def test_every_zone_lies_in_its_nearest_cluster(spark, data_dir, duck):
         assert distance <= min(np.linalg.norm(profiles[zone] - c) for c in centres.values()) + 1e-6
 
 
-@pytest.mark.parametrize("hours, expected", [([8, 8], [1, 1]), ([8, 22, 8, 22, 8], [1, 2, 1, 2, 1])])
+@pytest.mark.parametrize(
+    "hours, expected", [([8, 8], [1, 1]), ([8, 22, 8, 22, 8], [1, 2, 1, 2, 1])]
+)
 def test_few_distinct_profiles_give_fewer_clusters(spark, hours, expected):
     rows = [trip(f"2024-01-05 {hour:02}:00", route=(zone, 1)) for zone, hour in enumerate(hours, 1)]
     profiles = zone_rhythms.hourly_profiles(batched(spark, rows * 20))
@@ -154,12 +158,14 @@ def test_imputed_boroughs_beat_the_commonest_one(spark, data_dir, duck):
         LEFT JOIN (SELECT zone_id, min(borough) AS actual_borough
                    FROM ({plain_sql("operators/zones")})
                    GROUP BY 1 HAVING count(DISTINCT borough) = 1) ON zone_id = pulocationid
-        WHERE table_name LIKE 'fhv%' AND duration_seconds IS NOT NULL AND dolocationid IS NOT NULL"""
+        WHERE table_name LIKE 'fhv%'
+          AND duration_seconds IS NOT NULL AND dolocationid IS NOT NULL"""
     result = queries.impute_pickup_borough(spark, data_dir)
     wanted = f"{labelled} AND row_role IN ('missing', 'test')"
     assert_equals_sql(result.drop("predicted_borough"), duck, wanted)
 
-    seen, scored = duck.sql(f"{labelled} AND row_role = 'train'").df().actual_borough, result.toPandas()
+    seen = duck.sql(f"{labelled} AND row_role = 'train'").df().actual_borough
+    scored = result.toPandas()
     assert scored.predicted_borough.isin(seen).all()
     test = scored[scored.row_role == "test"]
     if len(test) >= 1000:
@@ -167,7 +173,9 @@ def test_imputed_boroughs_beat_the_commonest_one(spark, data_dir, duck):
         assert accuracy >= (test.actual_borough == seen.mode()[0]).mean() + 0.1
 
 
-@pytest.mark.parametrize("train_before, expected", [("2024-02-01", "Manhattan"), ("2024-01-01", None)])
+@pytest.mark.parametrize(
+    "train_before, expected", [("2024-02-01", "Manhattan"), ("2024-01-01", None)]
+)
 def test_imputing_from_one_trip_or_none(spark, train_before, expected):
     trips = batched(spark, [trip(), trip(minutes=-4, route=(None, 77))])
     trips = trips.withColumn("dispatching_base_num", F.lit(None).cast("string"))

@@ -91,12 +91,14 @@ def test_the_monthly_job_logs_reports_and_audits(spark, landed, caplog):
     with caplog.at_level(logging.INFO, "farelake"):
         result = run_monthly_etl(spark, landed, [JANUARY])
     assert result.statuses == {JANUARY: "Success"}
-    assert result.row_counts == dict(zones=5, raw=3, filtered=2, with_duration=2, joined=2, aggregated=2)
+    assert result.row_counts == dict(
+        zones=5, raw=3, filtered=2, with_duration=2, joined=2, aggregated=2
+    )
     assert "step filtered: 2 rows" in caplog.text
     assert trips_per_month(spark, landed) == [("01", "EWR", 1), ("01", "Manhattan", 1)]
     assert read_quality_report(spark, landed.quality_reports).count() == 7
     assert read_audit_log(spark, landed.audit).count() == 7
-    assert rows_of(spark.read.csv(landed.misfiled_report, header=True)) == [
+    assert rows_of(spark.read.csv(landed.misfiled_report, header=True), "source_path") == [
         ("raw/yellow-trip-data/unsorted/rest.parquet",)
     ]
 
@@ -157,8 +159,8 @@ def test_restating_leaves_the_new_summary_stored(spark, lake):
     stage = StageTable.of(spark, lake)
     stage.replace(summarise(enrich(trips, zone_frame(spark))))
     moved = zone_frame(spark, [("1", "Manhattan"), ("2", "Queens"), ("3", "Manhattan")])
-    changes = restate(stage, trips, moved)
-    assert rows_of(changes, "puborough", "change_kind") == [("EWR", "removed"), ("Manhattan", "changed")]
+    changes = rows_of(restate(stage, trips, moved), "puborough", "change_kind")
+    assert changes == [("EWR", "removed"), ("Manhattan", "changed")]
     assert rows_of(stage.read()) == rows_of(summarise(enrich(trips, moved)))
 
 

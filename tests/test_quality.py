@@ -50,6 +50,9 @@ def validation(spark, rows):
         (queries.check_batch_size, "quality/batch_sizes"),
         (queries.check_non_negative_minimum, "quality/measure_minimums"),
         (queries.fare_total_mismatches, "quality/fare_mismatches"),
+        (queries.check_file_periods, "quality/file_periods"),
+        (queries.delivery_timeliness, "quality/delivery_delays"),
+        (queries.resent_rows_by_file, "quality/resent_rows"),
         (queries.cumulative_quality_metrics, "quality/cumulative_metrics"),
         (queries.quality_metric_alerts, "quality/daily_alerts"),
         (queries.monthly_distribution_drift, "quality/distribution_drift"),
@@ -211,10 +214,11 @@ def test_the_history_finds_a_copy_in_a_later_batch_from_stored_state(spark, tmp_
     history.add(batched(spark, [trip(), trip(minutes=5)]))
     for _ in range(2):
         history.add(batched(spark, [trip(source_path=raw_path("2024/02"), vendorid=None)]))
-        assert rows_of(history.read(), "month", "row_count", "vendor_completeness", "uniqueness") == [
-            ("01", 2, 1.0, 1.0),
-            ("02", 3, 2 / 3, 1 / 3),
-        ]
+        metrics = rows_of(history.read(), "month", "row_count", "vendor_completeness", "uniqueness")
+        assert metrics == [("01", 2, 1.0, 1.0), ("02", 3, 2 / 3, 1 / 3)]
+
+    history.add(batched(spark, [trip(minutes=5)]))
+    assert rows_of(history.read(), "row_count", "uniqueness") == [(1, 1.0), (2, 1.0)]
 
 
 def test_a_spike_alerts_only_once_there_is_a_baseline(spark):

@@ -32,6 +32,7 @@ def test_ranking_matches_plain_sql_in_order(spark, data_dir, duck, query, statem
         (queries.top_zone_routes_by_revenue, "reports/top_routes_by_revenue"),
         (queries.hourly_demand_profile, "reports/hourly_demand"),
         (queries.vehicle_type_share, "reports/vehicle_shares"),
+        (queries.ride_app_wait_times, "reports/waiting_times"),
         (queries.peak_concurrent_trips, "reports/daily_peaks"),
     ],
     ids=name_of,

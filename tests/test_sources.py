@@ -18,7 +18,8 @@ from tests.support import at, data_files, frame, raw_path, rows_of, trip, write_
 
 
 def summary(spark, rows, **more):
-    return frame(spark, rows, **dict.fromkeys(BATCH_COLUMNS, "string"), total_trips="bigint", **more)
+    batch = dict.fromkeys(BATCH_COLUMNS, "string")
+    return frame(spark, rows, **batch, total_trips="bigint", **more)
 
 
 def counters(spark, rows):
@@ -31,7 +32,7 @@ def add_up(stored, changes):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), "part string, key string, n bigint", ["part"])
+    return StoredTable(spark, str(tmp_path / "t"), "part string, key string, n bigint", ["part"])
 
 
 @pytest.mark.parametrize("value", ["green-trip-data", "", "..", "_hidden", "a/b=c%20[d]*", "港"])
@@ -129,9 +130,10 @@ def test_a_table_name_that_belongs_to_another_folder_is_refused(spark, lake, tmp
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
-    table.upsert(counters(spark, [("a", None, 1), ("a", "x", 1), ("b", "x", 1)]), ["part", "key"], 0)
+    key = ["part", "key"]
+    table.upsert(counters(spark, [("a", None, 1), ("a", "x", 1), ("b", "x", 1)]), key, 0)
     untouched = data_files(f"{table.path}/part=b")
-    table.upsert(counters(spark, [("a", None, 5), ("c", "x", 1)]), ["part", "key"], 1)
+    table.upsert(counters(spark, [("a", None, 5), ("c", "x", 1)]), key, 1)
     assert rows_of(table.read()) == [("a", "x", 1), ("a", None, 5), ("b", "x", 1), ("c", "x", 1)]
     assert data_files(f"{table.path}/part=b") == untouched
 
