@@ -2,14 +2,14 @@
 
 Traffic and districts scale a trip's time rather than add to it, so the model is linear in the
 logarithm of the minutes. Its prediction is then a median, which suits absolute error. It is solved
-from the normal equations, and the passes over the trips do not depend on convergence.
+from the normal equations, in a single pass over the trips.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +24,8 @@ DEFAULT_MINUTES_PER_MILE = 5.0
 
 # Ids are folded into this many slots, so the model has a fixed size and takes unseen ids.
 ZONE_SLOTS = 269
-# Pulls the effect of rarely seen zones and hours toward none.
-RIDGE_PENALTY = 2e-4
+# Makes the solution unique, and leaves zones and hours that were never seen without an effect.
+RIDGE_PENALTY = 1e-3
 
 _CATEGORY_SIZES = {"hour_slot": 48, "pickup_slot": ZONE_SLOTS, "dropoff_slot": ZONE_SLOTS}
 _DISTANCE_TERMS = ["short_range", "middle_range", "long_range"]
@@ -66,7 +66,7 @@ def train(trips: DataFrame, path: str) -> None:
     stages = [
         OneHotEncoder(inputCols=list(_CATEGORY_SIZES), outputCols=encoded, dropLast=False),
         VectorAssembler(inputCols=[*_DISTANCE_TERMS, *encoded], outputCol="features"),
-        LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False),
+        GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY),
     ]
     labelled = _with_features(trips).withColumn("label", F.log("trip_duration"))
     Pipeline(stages=stages).fit(labelled).save(path)

@@ -32,7 +32,7 @@ def only_columns(tables: Mapping[str, DataFrame], *types: str) -> dict[str, Data
     return {table: tables[table].select(*map(column, own)) for table, own in names.items() if own}
 
 
-def column_statistics(
+def _column_statistics(
     tables: Mapping[str, DataFrame], aggregates: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """One row per table and column with the column's ``aggregates``, from one scan per table."""
@@ -65,7 +65,7 @@ def _with_names(by_place: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
 def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column."""
     numbers = only_columns(tables, *NUMBER_TYPES)
-    moments = column_statistics(
+    moments = _column_statistics(
         numbers,
         lambda value: {
             "value_count": F.count(value),
@@ -101,7 +101,7 @@ def _time_between(surroundings: Column) -> Column:
 def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, extremes, and the mean and quartiles cut to seconds, per wall-clock time column."""
     times = only_columns(tables, "timestamp_ntz")
-    moments = column_statistics(
+    moments = _column_statistics(
         times,
         lambda time: {
             "value_count": F.count(time),

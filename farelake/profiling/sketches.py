@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, batch_month_label
-from farelake.operators.frames import all_present, named
+from farelake.functions.names import column
+from farelake.operators.frames import all_present, named, per_column, stack_tables
 from farelake.operators.trips import with_duration
-from farelake.profiling.describe import NUMBER_TYPES, QUARTILES, column_statistics, only_columns
+from farelake.profiling.describe import NUMBER_TYPES, QUARTILES, only_columns
 from farelake.sources.layouts import ROUTE, TRIP_KEY
 from farelake.sources.stored import StoredTable
 
@@ -18,34 +19,60 @@ TRAVEL_TIME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^17 registers take at most 128 KiB and give a standard error of 0.3%.
 SKETCH_BITS = 17
+# A KLL sketch of this size has a rank error below 0.03% in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 12_000
+MERGE_LANES = 1_024
+
+
+def _lane() -> Column:
+    """Spreads the tasks' sketches over several mergers, so that none receives them all."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES))
+
+
+def _sketched_quartiles(rows: DataFrame) -> DataFrame:
+    def sketch(name: str) -> dict[str, Column]:
+        value = column(name).cast("double")
+        return {
+            "values": F.count(value),
+            "low": F.min(value),
+            "high": F.max(value),
+            "sketch": F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE),
+        }
+
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    has_values = F.kll_sketch_get_n_double(merged) > 0
+    quartiles = (
+        F.when(has_values, F.kll_sketch_get_quantile_double(merged, F.lit(fraction))).alias(name)
+        for name, fraction in QUARTILES.items()
+    )
+    return (
+        per_column(rows.withColumn("_lane", _lane()), rows.columns, sketch, ["_lane"])
+        .groupBy("column_name")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.min("low").alias("min_value"),
+            *quartiles,
+            F.max("high").alias("max_value"),
+        )
+    )
 
 
-def approximate_quantiles(
-    value: Column, fractions: Mapping[str, float], rank_error: float
-) -> dict[str, Column]:
-    """Aggregates, sharing one sketch, whose ranks are off by at most that share of the values."""
-    # Half of the allowance is kept in reserve for the merging of partial sketches.
-    estimates = F.percentile_approx(value, list(fractions.values()), round(2 / rank_error))
-    return {name: estimates[place] for place, name in enumerate(fractions)}
-
-
-def estimate_quartiles(tables: Mapping[str, DataFrame], rank_error: float = 0.001) -> DataFrame:
-    """Exact count and extremes and estimated quartiles per numeric column, in one scan."""
-    return column_statistics(
-        only_columns(tables, *NUMBER_TYPES),
-        lambda value: {
-            "value_count": F.count(value),
-            "min_value": F.min(value).cast("double"),
-            **approximate_quantiles(value.cast("double"), QUARTILES, rank_error),
-            "max_value": F.max(value).cast("double"),
-        },
-    )
+def estimate_quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Exact count and extremes, and quartiles within 0.1% of their rank, per numeric column."""
+    estimates = {}
+    for name, rows in only_columns(tables, *NUMBER_TYPES).items():
+        # A row of nulls changes no statistic, and gives an empty table its columns.
+        nulls = rows.sparkSession.range(0, 1, numPartitions=1).select()
+        estimates[name] = _sketched_quartiles(rows.unionByName(nulls, allowMissingColumns=True))
+    return stack_tables(estimates)
 
 
 def estimate_travel_times(trips: DataFrame, rank_error: float = 0.005) -> DataFrame:
     """Per route, the trips of positive duration and their typical and worst-case minutes."""
     minutes = F.col("trip_duration")
-    estimates = approximate_quantiles(minutes, TRAVEL_TIME_QUANTILES, rank_error)
+    # Half of the allowed error is kept in reserve for the merging of partial sketches.
+    sketch = F.percentile_approx(minutes, [*TRAVEL_TIME_QUANTILES.values()], round(2 / rank_error))
+    estimates = {name: sketch[place] for place, name in enumerate(TRAVEL_TIME_QUANTILES)}
     return (
         with_duration(trips.where(all_present(TRIP_KEY)))
         .where(minutes > 0)
@@ -65,12 +92,11 @@ class TripKeySketches:
         """Sketch the complete keys of whole batches, replacing those batches' earlier sketches."""
         sketches = (
             trips.where(all_present(TRIP_KEY))
-            .select(*BATCH_COLUMNS, F.xxhash64(*TRIP_KEY).alias("key"))
+            .select(*BATCH_COLUMNS, _lane().alias("lane"), F.xxhash64(*TRIP_KEY).alias("key"))
+            .groupBy(*BATCH_COLUMNS, "lane")
+            .agg(F.count("*").alias("rows"), F.hll_sketch_agg("key", SKETCH_BITS).alias("sketch"))
             .groupBy(BATCH_COLUMNS)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.hll_sketch_agg("key", SKETCH_BITS).alias("sketch"),
-            )
+            .agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
         )
         self._table.replace_partitions(sketches)
 

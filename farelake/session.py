@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 T = TypeVar("T")
@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load has more stages than the default cache holds, and streams repeat them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task usually writes to a few months only, and need not sort its rows for that.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the aggregation that follows then needs its own shuffle.
@@ -32,11 +34,16 @@ MAX_CONTROL_ROWS = 100_000
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` take precedence."""
-    builder = SparkSession.builder.appName("farelake")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session with the recommended settings.
+
+    ``settings`` take precedence, and then whatever was submitted or set for the installation.
+    """
+    # Submitted settings become visible only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
+    submitted = SparkConf()
+    defaults = {key: submitted.get(key, value) for key, value in DEFAULT_SETTINGS.items()}
+    builder = SparkSession.builder.appName("farelake").config(map={**defaults, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager

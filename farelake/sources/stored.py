@@ -14,7 +14,7 @@ from farelake.operators.frames import empty_frame
 from farelake.operators.joins import join_null_safe
 from farelake.session import collect_bounded
 from farelake.sources import files
-from farelake.sources.workspace import cached
+from farelake.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -97,17 +97,15 @@ class StoredTable:
         A merge that was interrupted while publishing is finished by the next one, and repeating
         the latest ``version``, as a restarted stream does, applies nothing twice.
         """
-        with cached(changes):
-            self._publish_pending()
-            applied = f"{self._pending}/_version-{files.folder_name(str(version))}"
-            if files.exists(self.spark, applied):
-                # A stateful stream commits its state only when its output has been computed.
-                changes.count()
-                return
+        # Computed even for a repeat: a stateful stream commits its state only when that is done.
+        changes = checkpoint(changes)
+        self._publish_pending()
+        complete = f"{self._pending}/_version-{files.folder_name(str(version))}"
+        if not files.exists(self.spark, complete):
             merged = self._balanced(combine(self.partitions_of(changes), changes))
             merged.write.mode("overwrite").parquet(self._pending)
-        files.touch(self.spark, applied)
-        self._publish_pending()
+            files.touch(self.spark, complete)
+            self._publish_pending()
 
     def upsert(self, changes: DataFrame, key: Sequence[str], version: int | str) -> None:
         """A :meth:`merge` in which each changed row replaces the stored row of its ``key``."""

@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,12 +55,3 @@ def park(frame: DataFrame) -> DataFrame:
     can decide whether to broadcast it.
     """
     return write_and_read(frame, f"{new_workspace(frame.sparkSession, 'parked')}/rows")
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the length of a block. Lost parts are recomputed from lineage."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()

@@ -12,7 +12,7 @@ from farelake.operators.uploads import announced_objects, parse_payloads
 from farelake.session import run_together
 from farelake.sources.stored import StoredTable
 from farelake.sources.tables import UPLOAD_SCHEMA, UPLOAD_TABLE
-from farelake.sources.workspace import cached
+from farelake.sources.workspace import checkpoint
 from farelake.streaming.runner import StreamJob
 
 # Objects of one folder share a shard, so a burst of uploads rewrites only part of the ledger.
@@ -29,7 +29,7 @@ _LEDGER_SCHEMA = (
 def _entries(parsed: DataFrame) -> DataFrame:
     """One ledger row per message and object that it names."""
     latest = F.max(F.struct("sent_at", "message_id", "position", "size_bytes"))
-    folder = F.regexp_replace("object_path", "[^/]*$", "")
+    folder = F.regexp_extract("object_path", "^.*/", 0)
     return (
         announced_objects(parsed)
         .where(F.col("bucket_name").isNotNull())
@@ -69,17 +69,16 @@ def update_upload_ledger(job: StreamJob) -> DataFrame:
     def take_in(events: DataFrame, number: int) -> None:
         dated = events.withColumn("sent_month", month_label(F.col("sent_at")))
         unseen = dated.distinct().join(handled.partitions_of(dated), "message_id", "left_anti")
-        with cached(parse_payloads(unseen)) as fresh:
-            broken = fresh.where(~F.col("is_json"))
-            run_together(
-                job.spark,
-                [
-                    partial(ledger.merge, _entries(fresh), _add_up, number),
-                    partial(unreadable_messages(job).append_distinct, broken),
-                ],
-            )
-            # Last, so that a failure above leaves these messages unseen for the replay.
-            handled.append(fresh)
+        fresh = checkpoint(parse_payloads(unseen))
+        run_together(
+            job.spark,
+            [
+                partial(ledger.merge, _entries(fresh), _add_up, number),
+                partial(unreadable_messages(job).append_distinct, fresh.where(~F.col("is_json"))),
+            ],
+        )
+        # Last, so that a failure above leaves these messages unseen for the replay.
+        handled.append(fresh)
 
     job.run(job.read(UPLOAD_TABLE, UPLOAD_SCHEMA), take_in)
     return ledger.read().select(

@@ -18,7 +18,7 @@ from farelake.sources.lake import Lake
 from farelake.sources.raw import read_raw_trips
 from farelake.sources.stage import StageTable
 from farelake.sources.tables import UPLOAD_SCHEMA, UPLOAD_TABLE
-from farelake.sources.workspace import cached, checkpoint
+from farelake.sources.workspace import checkpoint
 from farelake.streaming.runner import StreamJob, increment_run
 
 _WINNER_SCHEMA = f"{BATCH_SCHEMA}, sent_at timestamp_ntz, message_id bigint, source_path string"
@@ -52,8 +52,8 @@ class UploadTrigger:
     def _take_in(self, events: DataFrame, number: int) -> None:
         path = F.concat("object_key", F.lit("/"), "object_file")
         named = first_uploads(events.distinct()).select(*events.columns, path.alias("source_path"))
-        with cached(with_batch(named, keep_misfiled=True)) as messages:
-            judged = checkpoint(self._with_reason(messages))
+        messages = checkpoint(with_batch(named, keep_misfiled=True))
+        judged = checkpoint(self._with_reason(messages))
         unusable = judged.where(F.col("reason").isNotNull()).withColumn("increment", F.lit(number))
         usable = judged.where(F.col("reason").isNull()).select(self.winners.columns)
         run_together(

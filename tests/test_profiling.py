@@ -4,7 +4,7 @@ import pytest
 
 from farelake.plain_sql import plain_sql
 from farelake.profiling import overview, queries
-from farelake.profiling.sketches import TripKeySketches
+from farelake.profiling.sketches import TripKeySketches, estimate_quartiles
 from tests.support import assert_matches, data_files, frame, name_of, rows_of
 
 
@@ -48,6 +48,12 @@ def test_estimated_quartiles_keep_their_rank_error(spark, data_dir, duck):
             assert {low, *quartiles, high} == {None}
 
 
+def test_estimated_quartiles_of_far_more_values_than_a_sketch_holds(spark):
+    size = 3_000_000
+    (row,) = rows_of(estimate_quartiles({"numbers": spark.range(0, size, numPartitions=12)}))
+    assert_ranks_within(range(size), row[4:7], [0.25, 0.5, 0.75], 0.001)
+
+
 def test_estimated_travel_times_keep_their_rank_error(spark, data_dir, duck):
     routes = duck.sql(
         f"""SELECT pulocationid, dolocationid, list_sort(list(duration_seconds / 60))

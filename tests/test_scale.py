@@ -43,7 +43,7 @@ def test_the_summary_is_one_pruned_scan_and_one_shuffle(spark, data_dir):
 @pytest.fixture
 def skewed(spark):
     """One file, vendor and route, in which a third of the rows are copies of one trip."""
-    rows = spark.range(ROWS, numPartitions=4).selectExpr(
+    rows = spark.range(0, ROWS, numPartitions=4).selectExpr(
         "if(id % 3 = 0, 0, id) AS step",
         "'yellow_trips' AS table_name",
         "'raw/yellow-trip-data/year=2024/month=01/a.parquet' AS source_path",
