@@ -12,16 +12,19 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.batches import Batch
+from farelake.layouts import ALL_LAYOUTS
 from farelake.plans.backfill import BATCHES_PER_STEP, backfill
+from farelake.plans.gate import MIN_METRIC, run_gated_etl
 from farelake.plans.landing import land_tables
 from farelake.plans.monthly import run_monthly_etl
 from farelake.quality.records import RUN_TIME_FORMAT, Run
 from farelake.reports import from_summary
-from farelake.session import build_session
+from farelake.runtime.session import build_session
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import ALL_LAYOUTS
 from farelake.sources.stage import StageTable
 from farelake.sources.tables import TRIP_TABLES
+from farelake.sources.zones import read_zone_csv
+from farelake.streaming import frequent_routes, ledger, refunds, trips
 from farelake.streaming.ingest import ingest_new_files
 from farelake.streaming.runner import Pace, StreamJob
 from farelake.streaming.triggered import UploadTrigger
@@ -46,6 +49,17 @@ REPORTS = {
     "totals": from_summary.rollup_totals,
     "growth": from_summary.trip_growth,
 }
+STREAMS = {
+    "upload-ledger": ledger.update_upload_ledger,
+    "distinct-trips": trips.update_distinct_trips,
+    "file-defects": trips.update_file_defects,
+    "refunds": refunds.update_refund_matches,
+    "frequent-routes": frequent_routes.update_frequent_routes,
+}
+STREAMS_BY_BOROUGH = {
+    "hourly-pickups": trips.update_hourly_pickups,
+    "route-revenue": trips.update_route_revenue,
+}
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -85,6 +99,12 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
         print(batch, status)
 
 
+def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the monthly job, but publish only the batches of good quality."""
+    lake = _lake(options)
+    _deliver(run_gated_etl(spark, lake, options.batch, options.minimum, options.drifted), options)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load every batch that an earlier run of this backfill did not finish."""
     loaded = backfill(
@@ -102,7 +122,17 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that new upload notifications announce."""
     lake = _lake(options)
     job = StreamJob(spark, options.inbox, f"{lake.progress}/uploads", Pace(options.every))
-    UploadTrigger(job, lake).update()
+    UploadTrigger(job, lake, options.drifted).update()
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a live result up to date with the files in an inbox."""
+    lake = _lake(options)
+    job = StreamJob(spark, options.inbox, f"{lake.live}/{options.name}", Pace(options.every))
+    if options.name in STREAMS:
+        _deliver(STREAMS[options.name](job), options)
+    else:
+        _deliver(STREAMS_BY_BOROUGH[options.name](job, read_zone_csv(spark, lake.zones)), options)
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,44 +155,70 @@ def run_time(text: str) -> datetime:
     return datetime.strptime(text, RUN_TIME_FORMAT)
 
 
+def _lake_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--lake", required=True, help="root folder or URI of the lake")
+    command.add_argument("--raw", help="raw folder, if not LAKE/raw")
+    command.add_argument("--zones", help="zone lookup CSV, if not in LAKE/raw/taxi-zones")
+    command.add_argument("--table", help="name of the stage table, if not trip_summary")
+
+
+def _load_options(command: argparse.ArgumentParser) -> None:
+    _lake_options(command)
+    command.add_argument("--drifted", action="store_true", help="read each file's own schema first")
+
+
+def _batch_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--batch", action="append", type=Batch.parse, metavar="TYPE/YYYY/MM")
+
+
+def _data_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--data", required=True, help="folder of delivered tables")
+
+
+def _pace_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", help="keep running and look for input this often: '1 minute'")
+
+
+def _inbox_options(command: argparse.ArgumentParser) -> None:
+    _pace_options(command)
+    command.add_argument("--inbox", required=True, help="holds a folder of Parquet files per table")
+
+
+def _result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write the result to this new Parquet folder")
+    command.add_argument("--show", type=int, default=50, help="rows to print without --output")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    lake, drift, pace, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    lake.add_argument("--lake", required=True, help="root folder or URI of the lake")
-    lake.add_argument("--raw", help="raw folder, if not LAKE/raw")
-    lake.add_argument("--zones", help="zone lookup CSV, if not in LAKE/raw/taxi-zones")
-    lake.add_argument("--table", help="name of the stage table, if not trip_summary")
-    drift.add_argument("--drifted", action="store_true", help="read each file's own schema first")
-    pace.add_argument("--every", help="keep running and look for input this often: '1 minute'")
-    result.add_argument("--output", help="write the result to this new Parquet folder")
-    result.add_argument("--show", type=int, default=50, help="rows to print without --output")
-
     parser = argparse.ArgumentParser(prog="farelake", description="Taxi trip jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, parents=parents)
+    def add(name: str, run: Command, *option_groups: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
         return command
 
-    land = add("land", _land, lake)
-    land.add_argument("--data", required=True, help="folder of delivered tables")
+    land = add("land", _land, _lake_options, _data_options)
     land.add_argument("--tables", nargs="+", choices=TRIP_TABLES, default=TRIP_TABLES)
-    etl = add("etl", _etl, lake, drift)
-    etl.add_argument("--batch", action="append", type=Batch.parse, metavar="TYPE/YYYY/MM")
+    etl = add("etl", _etl, _load_options, _batch_options)
     etl.add_argument("--run-time", type=run_time, help="as 2024-05-01T06:00:00Z; repeat to retry")
-    resume = add("backfill", _backfill, lake, drift)
+    gate = add("gate", _gate, _load_options, _batch_options, _result_options)
+    gate.add_argument("--minimum", type=float, default=MIN_METRIC, help="of every quality metric")
+    resume = add("backfill", _backfill, _load_options)
     resume.add_argument("--name", default="default", help="a new name starts over")
     resume.add_argument("--step", type=int, default=BATCHES_PER_STEP, help="batches per step")
     resume.add_argument("--stop-after", type=int, help="load at most this many batches now")
-    add("ingest", _ingest, lake, drift, pace)
-    uploads = add("uploads", _uploads, lake, pace)
-    uploads.add_argument("--inbox", required=True, help="holds the folder upload_events")
-    add("register", _register, lake)
-    add("report", _report, lake, result).add_argument("name", choices=REPORTS)
-    query = add("query", _query, result)
+    add("ingest", _ingest, _load_options, _pace_options)
+    add("uploads", _uploads, _load_options, _inbox_options)
+    stream = add("stream", _stream, _lake_options, _inbox_options, _result_options)
+    stream.add_argument("name", choices=[*STREAMS, *STREAMS_BY_BOROUGH])
+    add("register", _register, _lake_options)
+    add("report", _report, _lake_options, _result_options).add_argument("name", choices=REPORTS)
+    query = add("query", _query, _data_options, _result_options)
     query.add_argument("name", choices=available_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of delivered tables")
     commands.add_parser("list", help="List the queries.").set_defaults(run=None)
     return parser
 

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.layouts import ROUTE
 from farelake.operators.zones import with_zone_label
-from farelake.sources.layouts import ROUTE
-from farelake.sources.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint
 
 # The search ends when no single move would raise modularity by more than this.
 MIN_GAIN = 1e-4

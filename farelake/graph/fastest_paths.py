@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import SECONDS_PER_HOUR
+from farelake.layouts import ROUTE, TRIP_KEY
 from farelake.operators.frames import all_present
 from farelake.operators.ranks import linear_buckets, order_statistics
 from farelake.operators.trips import duration_seconds
-from farelake.sources.layouts import ROUTE, TRIP_KEY
-from farelake.sources.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint
 
 MIN_LEG_TRIPS = 3
 _PAIR = ["origin_id", "destination_id"]

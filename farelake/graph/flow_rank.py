@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.layouts import ROUTE
 from farelake.operators.frames import all_present, named
-from farelake.sources.layouts import ROUTE
-from farelake.sources.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint
 
 DAMPING = 0.85
 TOLERANCE = 1e-9

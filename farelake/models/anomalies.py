@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import is_weekend
+from farelake.layouts import PICKUP, ROUTE
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.trips import duration_seconds
-from farelake.sources.layouts import PICKUP, ROUTE
 
 MIN_CONTEXT_TRIPS = 5
 ANOMALY_SCORE = 6.0

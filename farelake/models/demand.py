@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import wall_time
-from farelake.sources.layouts import PICKUP
+from farelake.layouts import PICKUP
 
 # A day's weight in the history halves over this many days.
 HALF_LIFE_DAYS = 56

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import is_weekend
+from farelake.layouts import PICKUP, TRIP_KEY
 from farelake.operators.frames import all_present
 from farelake.operators.trips import with_duration
-from farelake.sources.layouts import PICKUP, TRIP_KEY
 
 MAX_MILES = 100
 MIN_MINUTES, MAX_MINUTES = 1, 180

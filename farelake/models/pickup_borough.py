@@ -13,10 +13,10 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.layouts import DROPOFF, PICKUP
 from farelake.operators.frames import all_present
 from farelake.operators.trips import duration_seconds
 from farelake.operators.zones import identified_zones, join_zones
-from farelake.sources.layouts import DROPOFF, PICKUP
 
 CLUE_SLOTS = 2**15
 SMOOTHING = 0.5

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import wall_time
+from farelake.layouts import DROPOFF, FOR_HIRE, METERED, PICKUP, RIDE_APP, ROUTE, TRIP_KEY
 from farelake.models import anomalies, demand, duration, zone_rhythms
 from farelake.models.pickup_borough import impute_boroughs
 from farelake.models.tariff import fit_tariffs
 from farelake.operators.frames import stack_tables
+from farelake.runtime.workspace import checkpoint, new_workspace, park
 from farelake.sources import tables
-from farelake.sources.layouts import DROPOFF, FOR_HIRE, METERED, PICKUP, RIDE_APP, ROUTE, TRIP_KEY
-from farelake.sources.workspace import checkpoint, new_workspace, park
 
 
 def fit_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.layouts import PICKUP
 from farelake.operators.frames import all_present
-from farelake.sources.layouts import PICKUP
-from farelake.sources.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint
 
 MIN_ZONE_TRIPS = 20
 CLUSTERS = 4
@@ -46,7 +46,7 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in range(_MAX_STARTS):
-        k_means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS)
+        k_means = KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=_MAX_ITERATIONS)
         model = k_means.setPredictionCol("cluster").fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, time_slot
-from farelake.graph.components import connected_components
+from farelake.layouts import DROPOFF, PICKUP
+from farelake.operators.components import connected_components
 from farelake.operators.frames import all_present
-from farelake.sources.layouts import DROPOFF, PICKUP
-from farelake.sources.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint
 
 TOLERANCE_SECONDS = 15
 

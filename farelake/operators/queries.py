@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.batches import BATCH_COLUMNS
+from farelake.layouts import ALL_LAYOUTS, CANONICAL_COLUMNS, METERED, ROUTE, TRIP_KEY
 from farelake.operators import uploads
 from farelake.operators.duplicates import duplicate_groups
 from farelake.operators.frames import stack_tables
@@ -12,9 +13,8 @@ from farelake.operators.near_duplicates import near_duplicate_clusters
 from farelake.operators.summary import step_row_counts
 from farelake.operators.trips import enrich, with_batch
 from farelake.operators.zones import BOROUGH_PAIR, coverage_gaps, flag_zone_ids
+from farelake.runtime.workspace import new_workspace
 from farelake.sources import tables
-from farelake.sources.layouts import ALL_LAYOUTS, CANONICAL_COLUMNS, METERED, ROUTE, TRIP_KEY
-from farelake.sources.workspace import new_workspace
 from farelake.sources.zones import read_zone_csv, write_zone_csv
 
 

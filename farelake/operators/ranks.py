@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.frames import any_of, named
 from farelake.operators.joins import broadcast_if_small, join_null_safe
-from farelake.sources.workspace import park
+from farelake.runtime.workspace import park
 
 # Maps a value to its bucket. Any function that never decreases gives exact results.
 Bucketing = Callable[[Column], Column]

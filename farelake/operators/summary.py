@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS
 from farelake.functions.exact import exact_sum, rounded_mean, rounded_ratio, rounded_sum
+from farelake.layouts import MEASURES, ROUTE
 from farelake.operators.frames import named
 from farelake.operators.joins import join_null_safe
 from farelake.operators.trips import is_kept
 from farelake.operators.zones import BOROUGH_PAIR, identified_zones, join_zones, with_boroughs
-from farelake.sources.layouts import MEASURES, ROUTE
 
 SUMMARY_KEY = [*BATCH_COLUMNS, *BOROUGH_PAIR]
 SUMMARY_MEASURES = {

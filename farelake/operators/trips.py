@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, batch_columns, path_period
 from farelake.functions.clock import seconds_between
+from farelake.layouts import ALL_LAYOUTS, DROPOFF, NORMAL_COLUMNS, PICKUP, ROUTE, TRIP_KEY
 from farelake.operators.frames import all_present
 from farelake.operators.zones import with_boroughs
-from farelake.sources.layouts import ALL_LAYOUTS, DROPOFF, NORMAL_COLUMNS, PICKUP, ROUTE, TRIP_KEY
 
 _SOURCE_NAMES = {
     PICKUP: list(dict.fromkeys(layout.pickup for layout in ALL_LAYOUTS)),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import batch_columns
-from farelake.sources.lake import ZONE_LOOKUP_KEY
+from farelake.layouts import ZONE_LOOKUP_KEY
 
 # The fields of a storage notification that the jobs use.
 RECORDS_SCHEMA = (

@@ -10,7 +10,7 @@ from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, Batch
 from farelake.operators.frames import text_frame
 from farelake.plans.monthly import load_batches
 from farelake.quality.records import Run
-from farelake.sources import files
+from farelake.runtime import files
 from farelake.sources.batch_folders import batches_in, list_batches
 from farelake.sources.lake import Lake
 from farelake.sources.raw import read_raw_trips

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS
+from farelake.layouts import TripLayout
 from farelake.operators.duplicates import survivors
 from farelake.operators.frames import all_present
 from farelake.operators.trips import drop_reason, with_batch
-from farelake.session import run_together
-from farelake.sources.layouts import TripLayout
-from farelake.sources.workspace import write_and_read
+from farelake.runtime.session import run_together
+from farelake.runtime.workspace import write_and_read
 
 
 def quarantine(rows: DataFrame, layout: TripLayout, folder: str) -> DataFrame:

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, in_batches
+from farelake.functions.batches import BATCH_COLUMNS, Batch, in_batches
+from farelake.operators.frames import text_frame
 from farelake.operators.summary import summarise
+from farelake.operators.trips import enrich
 from farelake.plans.monthly import record_validation
 from farelake.quality.records import Run
 from farelake.quality.suites import validate_batches
-from farelake.session import run_together
-from farelake.sources.batch_folders import batches_in
+from farelake.runtime.session import run_together
+from farelake.runtime.workspace import checkpoint
+from farelake.sources.batch_folders import batches_in, list_batches
 from farelake.sources.lake import Lake
+from farelake.sources.raw import read_raw_trips
 from farelake.sources.stage import StageTable
-from farelake.sources.workspace import checkpoint
+from farelake.sources.zones import read_zone_csv
 
 MIN_METRIC = 0.9
 
@@ -66,3 +71,17 @@ def publish_if_good(
     )
     visible = stage.read().groupBy(BATCH_COLUMNS).agg(F.sum("total_trips").alias("visible_trips"))
     return decisions.join(visible, BATCH_COLUMNS, "left").fillna(0, subset=["visible_trips"])
+
+
+def run_gated_etl(
+    spark: SparkSession,
+    lake: Lake,
+    batches: Sequence[Batch] | None = None,
+    min_metric: float = MIN_METRIC,
+    drifted: bool = False,
+) -> DataFrame:
+    """Apply :func:`publish_if_good` to some or all batches of the raw layer."""
+    batches = list_batches(spark, lake.raw) if batches is None else batches
+    trips = read_raw_trips(spark, lake.raw, batches, drifted)
+    enriched = enrich(trips, read_zone_csv(spark, lake.zones))
+    return publish_if_good(enriched, text_frame(spark, BATCH_COLUMNS, batches), lake, min_metric)

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, Batch
+from farelake.layouts import TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.trips import with_batch
-from farelake.session import collect_bounded, run_together
-from farelake.sources import files, tables
+from farelake.runtime import files
+from farelake.runtime.session import collect_bounded, run_together
+from farelake.runtime.workspace import park
+from farelake.sources import tables
 from farelake.sources.batch_folders import list_batches, type_folder
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import TripLayout
 from farelake.sources.raw import read_raw_trips, read_rejected_paths
-from farelake.sources.workspace import park
 from farelake.sources.zones import write_zone_csv
 
 log = logging.getLogger(__name__)

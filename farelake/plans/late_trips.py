@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from farelake.functions.batches import batch_month_label
 from farelake.functions.clock import month_label
 from farelake.functions.exact import exact_sum
+from farelake.layouts import PICKUP, ROUTE
 from farelake.operators.frames import all_present
 from farelake.operators.zones import BOROUGH_PAIR, with_boroughs
-from farelake.session import collect_bounded
-from farelake.sources.layouts import PICKUP, ROUTE
+from farelake.runtime.session import collect_bounded
 from farelake.sources.stored import StoredTable
 
 KEY = ["vehicle_type", "pickup_month", *BOROUGH_PAIR]

@@ -18,12 +18,13 @@ from farelake.operators.zones import with_boroughs
 from farelake.quality.checks import SUCCESS
 from farelake.quality.records import Run, append_audit_log, write_quality_report
 from farelake.quality.suites import batch_verdicts, validate_batches
-from farelake.session import collect_bounded, run_together
+from farelake.runtime import files
+from farelake.runtime.session import collect_bounded, run_together
+from farelake.runtime.workspace import checkpoint
 from farelake.sources.batch_folders import list_batches
 from farelake.sources.lake import Lake
 from farelake.sources.raw import misfiled_paths, read_raw_trips
 from farelake.sources.stage import StageTable
-from farelake.sources.workspace import checkpoint
 from farelake.sources.zones import CSV_DIALECT, read_zone_csv
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,8 @@ def run_monthly_etl(
         run: The time and identity under which to audit; by default a new run, now.
         drifted: Whether raw files may depart from their type's schema.
     """
+    if not files.exists(spark, lake.raw):
+        raise FileNotFoundError(f"there is no raw folder at {lake.raw}")
     run = run or Run.start()
     batches = list_batches(spark, lake.raw) if batches is None else batches
     trips = read_raw_trips(spark, lake.raw, batches, drifted)
@@ -74,8 +77,7 @@ def rerun_month(
     spark: SparkSession, lake: Lake, vehicle_type: str, year: str, month: str
 ) -> LoadResult:
     """Reload one batch after a corrected delivery; no other batch's files are touched."""
-    batches = [Batch.parse(f"{vehicle_type}/{year}/{month}")]
-    return load_batches(read_raw_trips(spark, lake.raw, batches), batches, lake, Run.start())
+    return run_monthly_etl(spark, lake, [Batch.parse(f"{vehicle_type}/{year}/{month}")])
 
 
 def load_batches(trips: DataFrame, batches: Sequence[Batch], lake: Lake, run: Run) -> LoadResult:

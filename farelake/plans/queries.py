@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.layouts import ALL_LAYOUTS, METERED, TRIP_KEY, TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.summary import reconcile
 from farelake.operators.trips import distinct_batches, enrich, normalize, with_batch
@@ -20,12 +21,11 @@ from farelake.plans.late_trips import PickupMonthTotals, delivery_totals
 from farelake.plans.monthly import run_monthly_etl
 from farelake.plans.restate import restate
 from farelake.plans.snapshot import store_summary
-from farelake.session import run_together
+from farelake.runtime.session import run_together
+from farelake.runtime.workspace import checkpoint, new_workspace
 from farelake.sources import tables
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import ALL_LAYOUTS, METERED, TRIP_KEY, TripLayout
 from farelake.sources.stage import StageTable
-from farelake.sources.workspace import checkpoint, new_workspace
 
 
 def land_raw_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from farelake.functions.batches import BATCH_COLUMNS
 from farelake.operators.summary import summarise, summary_changes
 from farelake.operators.trips import enrich
+from farelake.runtime.workspace import checkpoint
 from farelake.sources.stage import StageTable
-from farelake.sources.workspace import checkpoint
 
 
 def restate(stage: StageTable, trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from farelake.layouts import METERED
 from farelake.operators.summary import summarise
 from farelake.operators.trips import enrich
 from farelake.sources import tables
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import METERED
 from farelake.sources.stage import StageTable
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.layouts import ALL_LAYOUTS, DROPOFF, PICKUP, TRIP_KEY
 from farelake.operators.frames import stack_tables
 from farelake.profiling import describe, overview, sketches
+from farelake.runtime.workspace import new_workspace
 from farelake.sources import tables
-from farelake.sources.layouts import ALL_LAYOUTS, DROPOFF, PICKUP, TRIP_KEY
-from farelake.sources.workspace import new_workspace
 
 _DATASETS = [*tables.TRIP_TABLES, tables.ZONE_TABLE]
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, batch_month_label
 from farelake.functions.names import column
+from farelake.layouts import ROUTE, TRIP_KEY
 from farelake.operators.frames import all_present, named, per_column, stack_tables
 from farelake.operators.trips import with_duration
 from farelake.profiling.describe import NUMBER_TYPES, QUARTILES, only_columns
-from farelake.sources.layouts import ROUTE, TRIP_KEY
 from farelake.sources.stored import StoredTable
 
 TRAVEL_TIME_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

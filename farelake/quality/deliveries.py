@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from farelake.functions.batches import BATCH_COLUMNS, batch_month_index
 from farelake.functions.exact import to_cents
 from farelake.functions.names import column
+from farelake.layouts import FARE_COMPONENTS
 from farelake.operators.frames import named, per_column
 from farelake.quality.checks import status
 from farelake.quality.metrics import Containment, NonNegativity
-from farelake.sources.layouts import FARE_COMPONENTS
-from farelake.sources.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint
 
 # What a meter may report: whether it held the record before sending it, and how the rider paid.
 METER_CODES = {"store_and_fwd_flag": ("Y", "N"), "payment_type": (1, 2, 3, 4)}

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, batch_month_label
 from farelake.functions.clock import month_label
+from farelake.layouts import DROPOFF
 from farelake.operators.trips import delivered_files, with_batch
 from farelake.operators.uploads import announced_objects, parse_payloads
-from farelake.sources.layouts import DROPOFF
 
 
 def file_periods(trips: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, batch_month_label
 from farelake.functions.clock import time_slot
+from farelake.layouts import PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
 from farelake.operators.frames import any_of
 from farelake.operators.joins import broadcast_if_small, join_null_safe
-from farelake.session import run_together
-from farelake.sources.layouts import PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
+from farelake.runtime.session import run_together
+from farelake.runtime.workspace import checkpoint, park
 from farelake.sources.stored import StoredTable
-from farelake.sources.workspace import checkpoint, park
 
 _KEYS_SCHEMA = f"{TRIP_KEY_SCHEMA}, copies bigint"
 _ADDITIONS_SCHEMA = (

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, batch_month_index
 from farelake.functions.clock import SECONDS_PER_HOUR, epoch_seconds, from_epoch_seconds
+from farelake.layouts import PICKUP, ROUTE, TRIP_KEY
 from farelake.operators.frames import all_present, unpivot_columns
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.ranks import exact_quantiles, linear_buckets, log_buckets, running_totals
 from farelake.operators.trips import duration_seconds, picked_up_in_batch
-from farelake.sources.layouts import PICKUP, ROUTE, TRIP_KEY
-from farelake.sources.workspace import park
+from farelake.runtime.workspace import park
 
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 7

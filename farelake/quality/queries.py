@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, batch_month_label
+from farelake.layouts import ALL_LAYOUTS, MEASURES, METERED, YELLOW, TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.trips import delivered_files, distinct_batches, enrich, with_batch
 from farelake.quality import deliveries, filing, monitors, records
@@ -17,9 +18,8 @@ from farelake.quality.metrics import key_statistics
 from farelake.quality.rules import verify_rules
 from farelake.quality.suggestions import suggest_rules, try_suggestions
 from farelake.quality.suites import batch_verdicts, review_checks, validate_batches
+from farelake.runtime.workspace import checkpoint, new_workspace
 from farelake.sources import tables
-from farelake.sources.layouts import ALL_LAYOUTS, MEASURES, METERED, YELLOW, TripLayout
-from farelake.sources.workspace import checkpoint, new_workspace
 
 
 def _validation(spark: SparkSession, data_dir: str, layouts: tuple[TripLayout, ...]) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA
-from farelake.sources import files
-from farelake.sources.layouts import schema_text
+from farelake.layouts import schema_text
+from farelake.runtime import files
 from farelake.sources.stored import StoredTable
 from farelake.sources.zones import CSV_DIALECT
 

@@ -21,7 +21,7 @@ from farelake.quality.metrics import (
     Uniqueness,
     Unmeasurable,
 )
-from farelake.session import collect_bounded
+from farelake.runtime.session import collect_bounded
 
 COMPARISONS = {"=": operator.eq, ">=": operator.ge, "<=": operator.le}
 RESULT_SCHEMA = (

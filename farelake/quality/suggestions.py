@@ -12,8 +12,8 @@ from farelake.operators.frames import columns_of, per_column, stack_tables, unpi
 from farelake.quality.checks import SUCCESS, WARNING, Check, verify
 from farelake.quality.metrics import Completeness, Containment, Metric, NonNegativity
 from farelake.quality.rules import MAX_RULES, rule_assertion
-from farelake.session import collect_bounded
-from farelake.sources.workspace import checkpoint
+from farelake.runtime.session import collect_bounded
+from farelake.runtime.workspace import checkpoint
 
 MAX_ALLOWED_VALUES = 10
 _COLUMN = ["table_name", "column_name"]

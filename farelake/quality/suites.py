@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS
+from farelake.layouts import DROPOFF, PICKUP, TRIP_KEY
 from farelake.operators.zones import BOROUGHS
 from farelake.quality.checks import ERROR, FAILURE, SUCCESS, WARNING, Check, verify
-from farelake.sources.layouts import DROPOFF, PICKUP, TRIP_KEY
 
 TRIP_CHECKS = (
     Check(ERROR, "Data Validation - Nullity Checks")

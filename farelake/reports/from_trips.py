@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from farelake.functions.batches import BATCH_COLUMNS
 from farelake.functions.clock import SECONDS_PER_HOUR, iso_weekday, seconds_between, time_slot
 from farelake.functions.exact import rounded_sum
+from farelake.layouts import DROPOFF, PICKUP, ROUTE
 from farelake.operators.ranks import exact_quantiles, linear_buckets
 from farelake.operators.trips import duration_seconds, is_kept
 from farelake.operators.zones import with_borough, with_zone_label
-from farelake.sources.layouts import DROPOFF, PICKUP, ROUTE
 
 
 def top_routes_by_revenue(trips: DataFrame, zones: DataFrame, places: int = 10) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.layouts import METERED, RIDE_APP
 from farelake.plans.snapshot import store_summary
 from farelake.reports import from_summary, from_trips
 from farelake.sources import tables
-from farelake.sources.layouts import METERED, RIDE_APP
 
 
 def avg_distance_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:

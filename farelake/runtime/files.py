@@ -41,23 +41,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _glob(spark: SparkSession, root: str, pattern: str) -> list[str]:
+def glob(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The full paths under ``root``, hidden or not, that match a pattern."""
     file_system, location = _open(spark, f"{escape_glob(root)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def any_matching(spark: SparkSession, root: str, pattern: str) -> bool:
-    """Whether any path under ``root``, hidden or not, matches a glob."""
-    return bool(_glob(spark, root, pattern))
-
-
 def list_matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The sorted paths under ``root`` that match a glob, relative to ``root``.
 
     Names that start with a dot or an underscore are left out, as Spark's readers leave them out.
     """
     depth = pattern.count("/") + 1
-    tails = (path.split("/")[-depth:] for path in _glob(spark, root, pattern))
+    tails = (path.split("/")[-depth:] for path in glob(spark, root, pattern))
     return sorted(
         "/".join(names) for names in tails if not any(name.startswith((".", "_")) for name in names)
     )

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.sources import files
+from farelake.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -12,8 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.batches import BATCH_COLUMNS, Batch
-from farelake.session import collect_bounded
-from farelake.sources import files
+from farelake.runtime import files
+from farelake.runtime.session import collect_bounded
 
 _YEAR_FOLDER = re.compile("[^/]+/year=[0-9]{4}")
 _BATCH_FOLDER = re.compile("([^/]+)/year=([0-9]{4})/month=([0-9]{2})")

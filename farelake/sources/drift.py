@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from farelake.functions.names import column
+from farelake.layouts import schema_text
 from farelake.operators.frames import empty_frame, union_all
-from farelake.session import collect_bounded
-from farelake.sources import files
-from farelake.sources.layouts import schema_text
+from farelake.runtime import files
+from farelake.runtime.session import collect_bounded
 
 # A scan is planned from its list of files, so one read covers at most this many.
 MAX_FILES = 2_000_000

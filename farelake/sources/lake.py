@@ -7,10 +7,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from farelake.sources.workspace import new_workspace
-
-# The place of the zone lookup in a bucket.
-ZONE_LOOKUP_KEY = "raw/taxi-zones/taxi_zone_lookup.csv"
+from farelake.layouts import ZONE_LOOKUP_KEY
+from farelake.runtime.workspace import new_workspace
 
 
 @dataclass(frozen=True)
@@ -27,6 +25,7 @@ class Lake:
         misfiled_report: Per run, the paths that name no period, as CSV.
         audit: Every validation result so far.
         progress: What resumable and streaming jobs have already done.
+        live: The results of the streams that do not feed the summary.
         table: The catalog name of the stored summary.
     """
 
@@ -39,6 +38,7 @@ class Lake:
     misfiled_report: str
     audit: str
     progress: str
+    live: str
     table: str = "trip_summary"
 
     @classmethod
@@ -55,6 +55,7 @@ class Lake:
             misfiled_report=f"{root}/misfiled-paths",
             audit=f"{root}/audit",
             progress=f"{root}/progress",
+            live=f"{root}/live",
         )
         return replace(standard, **overrides)
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, Batch
+from farelake.layouts import TripLayout, columns_of_type, schema_text
 from farelake.operators.frames import empty_frame, text_frame, union_all
 from farelake.operators.trips import normalize
-from farelake.sources import files
+from farelake.runtime import files
 from farelake.sources.batch_folders import (
     batch_folder,
     by_vehicle_type,
@@ -20,7 +21,6 @@ from farelake.sources.batch_folders import (
 )
 from farelake.sources.drift import read_drifted
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import TripLayout, columns_of_type, schema_text
 
 # Declared rather than inferred, or month=01 would come back as the number 1.
 PERIOD_COLUMNS = {"year": "string", "month": "string"}

@@ -13,9 +13,11 @@ from pyspark.sql.types import StructField, StructType
 
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, Batch
 from farelake.functions.names import quote_name, quote_text
+from farelake.layouts import schema_text
 from farelake.operators.summary import SUMMARY_COLUMNS
-from farelake.session import run_together
-from farelake.sources import files
+from farelake.runtime import files
+from farelake.runtime.session import run_together
+from farelake.runtime.workspace import checkpoint
 from farelake.sources.batch_folders import (
     batch_folder,
     batches_in,
@@ -24,8 +26,6 @@ from farelake.sources.batch_folders import (
     type_folder,
 )
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import schema_text
-from farelake.sources.workspace import checkpoint
 
 # Streams of different vehicle types share one table, and looking before creating is not atomic.
 _CATALOG_LOCK = threading.Lock()
@@ -59,9 +59,8 @@ class StageTable:
         return cls(spark, lake.stage, lake.table)
 
     def read(self) -> DataFrame:
-        """The table by its name, batch columns first. A catalog that lacks it gets it now."""
-        if not self.spark.catalog.tableExists(self.name):
-            self.register()
+        """The table by its name, batch columns first."""
+        self.ensure_registered()
         rows = self.spark.table(self.name)
         measures = [quote_name(name) for name in rows.columns if name not in BATCH_COLUMNS]
         return rows.select(*BATCH_COLUMNS, *measures).fillna("", subset=["vehicle_type"])
@@ -118,6 +117,11 @@ class StageTable:
         self._declare(schema.fields, stored)
         return stored
 
+    def ensure_registered(self) -> None:
+        """Register the table if the catalog lacks it, as a new in-memory catalog does."""
+        if not self.spark.catalog.tableExists(self.name):
+            self.register()
+
     def _declare(self, fields: list[StructField], batches: list[Batch]) -> None:
         """Make the catalog know the table with at least these columns and partitions."""
         root = files.qualified(self.spark, self.path)

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from farelake.operators.frames import empty_frame
 from farelake.operators.joins import join_null_safe
-from farelake.session import collect_bounded
-from farelake.sources import files
-from farelake.sources.workspace import checkpoint
+from farelake.runtime import files
+from farelake.runtime.session import collect_bounded
+from farelake.runtime.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -100,11 +100,11 @@ class StoredTable:
         # Computed even for a repeat: a stateful stream commits its state only when that is done.
         changes = checkpoint(changes)
         self._publish_pending()
-        complete = f"{self._pending}/_version-{files.folder_name(str(version))}"
-        if not files.exists(self.spark, complete):
+        marker = f"{self._pending}/_{files.folder_name(str(version))}"
+        if not files.exists(self.spark, f"{marker}.published"):
             merged = self._balanced(combine(self.partitions_of(changes), changes))
             merged.write.mode("overwrite").parquet(self._pending)
-            files.touch(self.spark, complete)
+            files.touch(self.spark, f"{marker}.ready")
             self._publish_pending()
 
     def upsert(self, changes: DataFrame, key: Sequence[str], version: int | str) -> None:
@@ -121,11 +121,9 @@ class StoredTable:
         return f"{self.path.rstrip('/')}.pending"
 
     def _publish_pending(self) -> None:
-        published = f"{self._pending}/_published"
-        complete = files.any_matching(self.spark, self._pending, "_version-*")
-        if complete and not files.exists(self.spark, published):
+        for ready in files.glob(self.spark, self._pending, "_*.ready"):
             self._overwrite(self.spark.read.schema(self.schema).parquet(self._pending))
-            files.touch(self.spark, published)
+            files.move(self.spark, ready, f"{ready.removesuffix('.ready')}.published")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into few files, and spread a large one over many tasks."""

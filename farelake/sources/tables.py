@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.layouts import ALL_LAYOUTS, TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.trips import normalize, with_batch
-from farelake.session import run_together
-from farelake.sources.layouts import ALL_LAYOUTS, TripLayout
+from farelake.runtime.session import run_together
 from farelake.sources.zones import ZONE_SCHEMA
 
 TRIP_TABLES = [layout.table for layout in ALL_LAYOUTS]

@@ -11,6 +11,7 @@ ZONE_SCHEMA = ", ".join(f"{name} string" for name in ZONE_COLUMNS)
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.layouts import ROUTE, YELLOW
 from farelake.operators.frames import all_present
-from farelake.sources.layouts import ROUTE, YELLOW
 from farelake.streaming.runner import StreamJob, TripFeed
 
 ROUTE_FEED = TripFeed([YELLOW], ROUTE)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.layouts import columns_of_type
 from farelake.plans.monthly import load_batches, report_misfiled_paths
 from farelake.quality.records import Run
-from farelake.sources import files
+from farelake.runtime import files
 from farelake.sources.batch_folders import batches_in, by_vehicle_type, list_batches, type_folder
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import columns_of_type
 from farelake.sources.raw import raw_schema, read_raw_trips
 from farelake.sources.stage import StageTable
 from farelake.streaming.runner import Pace, increment_run, start_stream
@@ -52,6 +52,8 @@ def ingest_new_files(
 
     Each vehicle type has its own stream and progress, so a new type can appear between runs.
     """
+    stage = StageTable.of(spark, lake)
+    stage.ensure_registered()
     streams: list[StreamingQuery] = []
     try:
         for vehicle_type in by_vehicle_type(list_batches(spark, lake.raw)):
@@ -63,4 +65,4 @@ def ingest_new_files(
     finally:
         for stream in streams:
             stream.stop()
-    return StageTable.of(spark, lake).read()
+    return stage.read()

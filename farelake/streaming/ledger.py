@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
 from farelake.operators.uploads import announced_objects, parse_payloads
-from farelake.session import run_together
+from farelake.runtime.session import run_together
+from farelake.runtime.workspace import checkpoint
 from farelake.sources.stored import StoredTable
 from farelake.sources.tables import UPLOAD_SCHEMA, UPLOAD_TABLE
-from farelake.sources.workspace import checkpoint
 from farelake.streaming.runner import StreamJob
 
 # Objects of one folder share a shard, so a burst of uploads rewrites only part of the ledger.

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS
+from farelake.layouts import METERED, YELLOW
 from farelake.operators.trips import with_batch
 from farelake.plans import landing
-from farelake.session import collect_bounded
+from farelake.runtime.session import collect_bounded
 from farelake.sources import tables
 from farelake.sources.lake import Lake
-from farelake.sources.layouts import METERED, YELLOW
 from farelake.sources.zones import write_zone_csv
 from farelake.streaming import trips
 from farelake.streaming.frequent_routes import ROUTE_FEED, update_frequent_routes

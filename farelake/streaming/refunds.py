@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
 from farelake.functions.exact import to_cents
+from farelake.layouts import METERED, PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
 from farelake.operators.frames import all_present
 from farelake.operators.joins import broadcast_if_small
-from farelake.session import run_together
-from farelake.sources.layouts import METERED, PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
+from farelake.runtime.session import run_together
 from farelake.streaming.runner import StreamJob, TripFeed
 
 REFUND_FEED = TripFeed(METERED, [*TRIP_KEY, "total_amount"])

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.session import run_together
-from farelake.sources import files
-from farelake.sources.workspace import new_workspace
+from farelake.runtime import files
+from farelake.runtime.session import run_together
+from farelake.runtime.workspace import new_workspace
 from farelake.streaming.runner import StreamJob
 
 INCREMENTS = 3

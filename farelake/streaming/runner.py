@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.layouts import TRIP_KEY, TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.trips import normalize
 from farelake.quality.records import Run
-from farelake.session import scoped_settings
-from farelake.sources import files
-from farelake.sources.layouts import TRIP_KEY, TripLayout
+from farelake.runtime import files
+from farelake.runtime.session import scoped_settings
 from farelake.sources.stored import StoredTable
 
 # Stores one increment, given its number. After a failure the last increment is handled again.

@@ -12,13 +12,13 @@ from farelake.operators.trips import with_batch
 from farelake.operators.uploads import first_uploads
 from farelake.plans.monthly import load_batches
 from farelake.quality.records import Run
-from farelake.session import collect_bounded, run_together
+from farelake.runtime.session import collect_bounded, run_together
+from farelake.runtime.workspace import checkpoint
 from farelake.sources.batch_folders import batches_in
 from farelake.sources.lake import Lake
 from farelake.sources.raw import read_raw_trips
 from farelake.sources.stage import StageTable
 from farelake.sources.tables import UPLOAD_SCHEMA, UPLOAD_TABLE
-from farelake.sources.workspace import checkpoint
 from farelake.streaming.runner import StreamJob, increment_run
 
 _WINNER_SCHEMA = f"{BATCH_SCHEMA}, sent_at timestamp_ntz, message_id bigint, source_path string"
@@ -34,8 +34,9 @@ class UploadTrigger:
             ``bad_event``, ``no_period`` or ``unknown_file``.
     """
 
-    def __init__(self, job: StreamJob, lake: Lake) -> None:
+    def __init__(self, job: StreamJob, lake: Lake, drifted: bool = False) -> None:
         self._job, self._lake, self._spark = job, lake, job.spark
+        self._read_raw = partial(read_raw_trips, job.spark, lake.raw, drifted=drifted)
         self.winners = job.table("winners", _WINNER_SCHEMA)
         self.unusable = job.table("unusable", _UNUSABLE_SCHEMA, ["increment"])
 
@@ -67,7 +68,7 @@ class UploadTrigger:
     def _with_reason(self, messages: DataFrame) -> DataFrame:
         """Add why a message is unusable. Only the batches that are named are searched for files."""
         named = batches_in(messages.where(F.col("year").isNotNull()))
-        known = read_raw_trips(self._spark, self._lake.raw, named).select("source_path").distinct()
+        known = self._read_raw(named).select("source_path").distinct()
         reason = (
             F.when(F.col("source_path").isNull(), "bad_event")
             .when(F.col("year").isNull(), "no_period")
@@ -83,7 +84,7 @@ class UploadTrigger:
         if not rows:
             return
         batches = [Batch.of(row) for row in rows]
-        trips = read_raw_trips(self._spark, self._lake.raw, batches)
+        trips = self._read_raw(batches)
         in_winning_file = F.col("source_path").isin([row.source_path for row in rows])
         load_batches(trips.where(in_winning_file), batches, self._lake, run)
         # Last, so that a failed load is tried again when the increment is replayed.

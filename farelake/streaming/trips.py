@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import hour_start, month_label
 from farelake.functions.exact import exact_sum, rounded_mean
-from farelake.operators.frames import all_present
-from farelake.operators.trips import in_period, is_kept, with_batch
-from farelake.operators.zones import with_borough
-from farelake.reports.from_summary import MIN_ROUTE_TRIPS
-from farelake.sources.layouts import (
+from farelake.layouts import (
     ALL_LAYOUTS,
     DROPOFF,
     METERED,
@@ -30,6 +26,10 @@ from farelake.sources.layouts import (
     TripLayout,
     schema_text,
 )
+from farelake.operators.frames import all_present
+from farelake.operators.trips import in_period, is_kept, with_batch
+from farelake.operators.zones import with_borough
+from farelake.reports.from_summary import MIN_ROUTE_TRIPS
 from farelake.streaming.runner import StreamJob, TripFeed
 
 PICKUP_FEED = TripFeed(METERED, [PICKUP, "pulocationid", "passenger_count"])

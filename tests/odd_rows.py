@@ -7,7 +7,7 @@ from datetime import timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from farelake.sources.layouts import ALL_LAYOUTS, GREEN, YELLOW
+from farelake.layouts import ALL_LAYOUTS, GREEN, YELLOW
 from tests.support import EVENT_COLUMNS, ZONE_COLUMNS, arrow_table, at, raw_path, trip
 
 

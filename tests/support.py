@@ -8,9 +8,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from farelake.layouts import YELLOW, schema_text
 from farelake.operators.trips import normalize, with_batch
 from farelake.plain_sql import plain_sql
-from farelake.sources.layouts import YELLOW, schema_text
 
 ARROW_TYPES = {
     "string": pa.string(),

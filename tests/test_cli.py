@@ -3,7 +3,8 @@ import uuid
 import pytest
 
 from farelake.cli import available_queries, main
-from tests.support import assert_matches
+from farelake.layouts import YELLOW
+from tests.support import assert_matches, raw_path, rows_of, trip, write_file
 
 
 def test_land_load_and_report(spark, data_dir, duck, tmp_path):
@@ -14,6 +15,23 @@ def test_land_load_and_report(spark, data_dir, duck, tmp_path):
     assert_matches(spark.read.parquet(str(tmp_path / "report")), duck, "reports/trips_by_month")
 
 
+@pytest.mark.parametrize(
+    "command, column, expected",
+    [
+        ("gate --minimum 1", "decision", "published"),
+        ("stream hourly-pickups --inbox {root}/inbox", "pickup_borough", "Bronx"),
+    ],
+)
+def test_commands_run_on_plain_files(spark, tmp_path, command, column, expected):
+    for path in (raw_path(), "inbox/yellow_trips/first.parquet"):
+        write_file(tmp_path / path, YELLOW.columns, [trip()])
+    (tmp_path / "zones.csv").write_text("LocationID,Borough\n3,Bronx\n")
+    options = "--lake {root} --zones {root}/zones.csv --table t{key} --output {root}/result"
+    words = f"{command} {options}".split()
+    main([word.format(root=tmp_path, key=uuid.uuid4().hex) for word in words])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")), column) == [(expected,)]
+
+
 def test_a_query_prints_its_result(spark, data_dir, capsys):
     main(["query", "profile_shape", "--data", data_dir])
     assert "zone_lookup" in capsys.readouterr().out

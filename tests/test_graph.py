@@ -5,9 +5,9 @@ import pytest
 
 from farelake.graph import queries
 from farelake.graph.communities import find_communities, zone_ties
-from farelake.graph.components import connected_components
 from farelake.graph.fastest_paths import fastest_paths
 from farelake.graph.flow_rank import flow_rank
+from farelake.operators.components import connected_components
 from farelake.plain_sql import plain_sql
 from tests.support import batched, frame, rows_of, trip, zone_frame
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from farelake.layouts import YELLOW
 from farelake.operators import queries
 from farelake.operators.duplicates import survivors
 from farelake.operators.near_duplicates import near_duplicate_clusters
@@ -11,8 +12,7 @@ from farelake.operators.ranks import exact_quantiles, linear_buckets, log_bucket
 from farelake.operators.summary import SUMMARY_COLUMNS, summarise, summary_changes
 from farelake.operators.trips import enrich
 from farelake.operators.zones import with_boroughs
-from farelake.session import scoped_settings
-from farelake.sources.layouts import YELLOW
+from farelake.runtime.session import scoped_settings
 from tests.support import (
     assert_matches,
     at,

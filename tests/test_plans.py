@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from farelake.functions.batches import Batch
+from farelake.layouts import YELLOW
 from farelake.operators.summary import summarise
 from farelake.operators.trips import enrich
 from farelake.plans import cleaning, queries
@@ -15,7 +16,6 @@ from farelake.plans.late_trips import PickupMonthTotals, delivery_totals
 from farelake.plans.monthly import rerun_month, run_monthly_etl
 from farelake.plans.restate import restate
 from farelake.quality.records import read_audit_log, read_quality_report
-from farelake.sources.layouts import YELLOW
 from farelake.sources.stage import StageTable
 from farelake.sources.stored import StoredTable
 from farelake.sources.zones import write_zone_csv
@@ -121,6 +121,11 @@ def test_a_rerun_replaces_or_clears_its_month_and_no_other(spark, landed, tmp_pa
     assert spark.sql(f"SHOW PARTITIONS {landed.table}").count() == 1
 
 
+def test_a_mistyped_raw_folder_clears_nothing(spark, lake):
+    with pytest.raises(FileNotFoundError):
+        rerun_month(spark, lake, *JANUARY)
+
+
 def test_a_backfill_skips_finished_batches_and_redoes_unfinished_ones(spark, landed, monkeypatch):
     assert backfill(spark, landed, stop_after=1) == [JANUARY]
     january_files = data_files(landed.stage)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from farelake.layouts import TRIP_KEY, YELLOW
 from farelake.operators import queries
 from farelake.operators.duplicates import survivors
 from farelake.operators.near_duplicates import near_duplicate_clusters
@@ -13,9 +14,8 @@ from farelake.profiling.describe import describe_numbers, describe_times
 from farelake.quality.metrics import key_statistics
 from farelake.quality.monitors import reporting_gaps
 from farelake.reports.from_trips import daily_peaks
-from farelake.session import scoped_settings
+from farelake.runtime.session import scoped_settings
 from farelake.sources import tables
-from farelake.sources.layouts import TRIP_KEY, YELLOW
 
 ROWS = 90_000
 

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -6,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, Batch
-from farelake.session import collect_bounded
-from farelake.sources import files
-from farelake.sources.layouts import GREEN, YELLOW
+from farelake.layouts import GREEN, YELLOW
+from farelake.runtime import files
+from farelake.runtime.session import collect_bounded
+from farelake.runtime.workspace import new_workspace
 from farelake.sources.raw import control_totals, misfiled_paths, read_raw_layout, read_raw_trips
 from farelake.sources.stage import StageTable
 from farelake.sources.stored import StoredTable
-from farelake.sources.workspace import new_workspace
-from farelake.sources.zones import read_zone_csv
-from tests.support import at, data_files, frame, raw_path, rows_of, trip, write_file
+from farelake.sources.zones import read_zone_csv, write_zone_csv
+from tests.support import at, data_files, frame, raw_path, rows_of, trip, write_file, zone_frame
 
 
 def summary(spark, rows, **more):
@@ -88,6 +89,18 @@ def test_the_lookup_is_read_by_its_header(spark, tmp_path):
     assert rows_of(zones, "locationid", "borough") == [("007", "N/A"), ("tbd", None)]
 
 
+def test_any_text_survives_the_lookup_file(spark, tmp_path):
+    draw = random.Random(7)
+    letters = ['"', ",", "\\", " ", "\t", "\n", "\r", "#", "'", "a", "\u0301", "\ufeff", "\0"]
+
+    def text():
+        return "".join(draw.choices(letters, k=draw.randrange(5))) if draw.random() < 0.9 else None
+
+    zones = zone_frame(spark, [(text(), text(), text(), text()) for _ in range(2000)])
+    write_zone_csv(zones, str(tmp_path / "zones"))
+    assert rows_of(read_zone_csv(spark, str(tmp_path / "zones"))) == rows_of(zones)
+
+
 def test_registration_adds_folders_and_columns_without_rewriting_files(spark, lake):
     stage = StageTable.of(spark, lake)
     stage.write(summary(spark, [("green", "2023", "12", 5)]))
@@ -138,6 +151,14 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert data_files(f"{table.path}/part=b") == untouched
 
 
+def test_an_update_opens_no_partition_that_it_does_not_touch(spark, table):
+    table.append(counters(spark, [("a", "x", 1), ("b", "x", 1)]))
+    for path in data_files(f"{table.path}/part=b"):
+        path.write_text("made unreadable for this test")
+    table.append_distinct(counters(spark, [("a", "x", 1), ("a", None, 2), ("a", None, 2)]))
+    assert rows_of(table.read().where("part = 'a'")) == [("a", "x", 1), ("a", None, 2)]
+
+
 def test_repeating_a_merge_applies_it_once(spark, table):
     for version in (0, 1, 1):
         table.merge(counters(spark, [("a", "x", 1)]), add_up, version)

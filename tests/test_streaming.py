@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farelake.layouts import YELLOW
 from farelake.quality.records import read_audit_log
-from farelake.sources.layouts import YELLOW
+from farelake.runtime.workspace import checkpoint
 from farelake.sources.stored import StoredTable
-from farelake.sources.workspace import checkpoint
 from farelake.sources.zones import write_zone_csv
 from farelake.streaming import frequent_routes, ingest, ledger, queries, refunds, trips
 from farelake.streaming.runner import StreamJob
