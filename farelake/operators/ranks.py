@@ -38,6 +38,11 @@ def log_buckets(steps: int = 1024) -> Bucketing:
     return bucket
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The histogram of column ``value``: its ``count`` per group and non-null value."""
+    return rows.where(F.col("value").isNotNull()).groupBy(*keys, "value").count()
+
+
 def _openings(bucketed: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Per bucket and weight: the sum before it (``W``), in it, and over the whole group."""
     in_order = Window.partitionBy(*keys).orderBy("_bucket")
@@ -102,16 +107,16 @@ def order_statistics(
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("count_through") > position, F.col("value")))
 
-    values = rows.where(F.col("value").isNotNull()).select(*keys, "value")
-    bucket, count = bucketing(F.col("value")), F.col("count")
+    count = F.col("count")
     if scan_twice:
-        bucketed = values.withColumns({"_bucket": bucket, "count": F.lit(1)})
+        values = rows.where(F.col("value").isNotNull()).select(*keys, "value")
+        bucketed = values.withColumns({"_bucket": bucketing(F.col("value")), "count": F.lit(1)})
         openings = _openings(bucketed, keys, ["count"])
         openings = park(openings.where(holds_a_quantile(count, F.col("count_within"))))
         near = join_null_safe(bucketed, broadcast_if_small(openings), [*keys, "_bucket"], "semi")
-        ranked = _run_on(openings, near.groupBy(*keys, "_bucket", "value").count(), keys, ["count"])
+        ranked = _run_on(openings, value_counts(near, [*keys, "_bucket"]), keys, ["count"])
     else:
-        ranked = running_totals(values.groupBy(*keys, "value").count(), keys, ["count"], bucketing)
+        ranked = running_totals(value_counts(rows, keys), keys, ["count"], bucketing)
 
     surroundings = {
         name: F.struct(

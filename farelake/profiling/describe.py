@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from farelake.functions.clock import (
     time_slot,
 )
 from farelake.functions.names import column
-from farelake.operators.frames import columns_of, per_column, stack_tables, union_all
-from farelake.operators.ranks import exact_quantiles, log_buckets, order_statistics
+from farelake.operators.frames import columns_of, per_column, stack_tables, text_frame, union_all
+from farelake.operators.ranks import exact_quantiles, log_buckets, order_statistics, value_counts
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -32,53 +32,56 @@ def only_columns(tables: Mapping[str, DataFrame], *types: str) -> dict[str, Data
     return {table: tables[table].select(*map(column, own)) for table, own in names.items() if own}
 
 
-def _column_statistics(
-    tables: Mapping[str, DataFrame], aggregates: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """One row per table and column with the column's ``aggregates``, from one scan per table."""
-    return stack_tables(
-        {
-            table: per_column(rows, rows.columns, lambda name: aggregates(column(name)))
-            for table, rows in tables.items()
-        }
-    )
-
-
 def _all_values(tables: Mapping[str, DataFrame], kind: str) -> DataFrame:
     """Every cell as a ``value`` and the ``place`` of its column, a cheaper key than names."""
     parts, first_place = [], 0
     for rows in tables.values():
         cells = F.posexplode(F.array(*(column(name).cast(kind) for name in rows.columns)))
-        own = rows.select(cells.alias("place", "value"))
-        parts.append(own.withColumn("place", F.col("place") + first_place))
+        own = rows.select(cells.alias("position", "value"))
+        parts.append(own.select((F.col("position") + first_place).alias("place"), "value"))
         first_place += len(rows.columns)
     return union_all(parts)
 
 
-def _with_names(by_place: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _places(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The table and column name of each ``place`` of :func:`_all_values`."""
     names = [(table, name) for table, rows in tables.items() for name in rows.columns]
-    return by_place.withColumns(
-        {label: F.lit(list(texts))[F.col("place")] for label, texts in zip(_COLUMN, zip(*names))}
+    rows = [(*pair, str(place)) for place, pair in enumerate(names)]
+    places = text_frame(next(iter(tables.values())).sparkSession, [*_COLUMN, "place"], rows)
+    return places.withColumn("place", F.col("place").cast("int"))
+
+
+def _moments(histogram: DataFrame) -> DataFrame:
+    """Mean, sample deviation and extremes per place. Deviations are taken from the known mean."""
+    value, count = F.col("value"), F.col("count")
+    mean = F.sum(value * count) / F.sum(count)
+    means = histogram.groupBy("place").agg(mean.alias("mean_value"))
+    squares = F.sum(F.pow(value - F.col("mean_value"), 2) * count)
+    # The broadcast has one row per column, however large the tables are.
+    return (
+        histogram.join(F.broadcast(means), "place")
+        .groupBy("place", "mean_value")
+        .agg(
+            F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("stddev_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
     )
 
 
 def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column."""
+    """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column.
+
+    All of them follow from one histogram, so each table is scanned once.
+    """
     numbers = only_columns(tables, *NUMBER_TYPES)
-    moments = _column_statistics(
-        numbers,
-        lambda value: {
-            "value_count": F.count(value),
-            "mean_value": F.avg(value),
-            "stddev_value": F.stddev_samp(value),
-            "min_value": F.min(value).cast("double"),
-            "max_value": F.max(value).cast("double"),
-        },
-    )
-    quartiles = exact_quantiles(_all_values(numbers, "double"), ["place"], QUARTILES, log_buckets())
-    quartiles = _with_names(quartiles, numbers).drop("value_count")
-    return moments.join(quartiles, _COLUMN, "left").select(
-        *_COLUMN, "value_count", "mean_value", "stddev_value", "min_value", *QUARTILES, "max_value"
+    values = _all_values(numbers, "double")
+    statistics = ["mean_value", "stddev_value", "min_value", *QUARTILES, "max_value"]
+    return (
+        _places(numbers)
+        .join(_moments(value_counts(values, ["place"])), "place", "left")
+        .join(exact_quantiles(values, ["place"], QUARTILES, log_buckets()), "place", "left")
+        .select(*_COLUMN, F.zeroifnull("value_count").alias("value_count"), *statistics)
     )
 
 
@@ -86,10 +89,16 @@ def _floor_divide(number: Column, divisor: Column) -> Column:
     return F.call_function("div", number - F.pmod(number, divisor), divisor)
 
 
-def _mean_time(time: Column) -> Column:
-    """Aggregate: the mean cut to whole seconds. Summed as decimals, since doubles lose digits."""
-    total, count = F.sum(exact_epoch_seconds(time).cast("decimal(28,6)")), F.count(time)
-    return from_epoch_seconds(_floor_divide(total, count))
+def _time_moments(name: str) -> dict[str, Column]:
+    """Count, extremes, and the mean cut to seconds. Sums are decimals, as doubles lose digits."""
+    time = column(name)
+    total = F.sum(exact_epoch_seconds(time).cast("decimal(28,6)"))
+    return {
+        "value_count": F.count(time),
+        "mean_value": from_epoch_seconds(_floor_divide(total, F.count(time))),
+        "min_value": F.min(time),
+        "max_value": F.max(time),
+    }
 
 
 def _time_between(surroundings: Column) -> Column:
@@ -101,14 +110,8 @@ def _time_between(surroundings: Column) -> Column:
 def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, extremes, and the mean and quartiles cut to seconds, per wall-clock time column."""
     times = only_columns(tables, "timestamp_ntz")
-    moments = _column_statistics(
-        times,
-        lambda time: {
-            "value_count": F.count(time),
-            "mean_value": _mean_time(time),
-            "min_value": F.min(time),
-            "max_value": F.max(time),
-        },
+    moments = stack_tables(
+        {table: per_column(rows, rows.columns, _time_moments) for table, rows in times.items()}
     )
     quartiles = order_statistics(
         _all_values(times, "timestamp_ntz"),
@@ -117,6 +120,6 @@ def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
         lambda time: time_slot(time, _TIME_BUCKET_SECONDS),
         scan_twice=True,
     ).select("place", *(_time_between(F.col(name)).alias(name) for name in QUARTILES))
-    return moments.join(_with_names(quartiles, times), _COLUMN, "left").select(
+    return moments.join(quartiles.join(_places(times), "place"), _COLUMN, "left").select(
         *_COLUMN, "value_count", "mean_value", "min_value", *QUARTILES, "max_value"
     )

@@ -12,7 +12,13 @@ from farelake.functions.clock import SECONDS_PER_HOUR, epoch_seconds, from_epoch
 from farelake.layouts import PICKUP, ROUTE, TRIP_KEY
 from farelake.operators.frames import all_present, unpivot_columns
 from farelake.operators.joins import broadcast_if_small
-from farelake.operators.ranks import exact_quantiles, linear_buckets, log_buckets, running_totals
+from farelake.operators.ranks import (
+    exact_quantiles,
+    linear_buckets,
+    log_buckets,
+    running_totals,
+    value_counts,
+)
 from farelake.operators.trips import duration_seconds, picked_up_in_batch
 from farelake.runtime.workspace import park
 
@@ -66,12 +72,8 @@ def distribution_drift(trips: DataFrame, batches: DataFrame, names: Sequence[str
     """
     month = ["vehicle_type", "index"]
     keys = [*month, "column_name"]
-    histogram = (
-        unpivot_columns(trips.withColumn("index", batch_month_index()), names, "double", month)
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "value")
-        .count()
-    )
+    values = unpivot_columns(trips.withColumn("index", batch_month_index()), names, "double", month)
+    histogram = park(value_counts(values, keys))
     ahead = F.col("ahead")
     both_sides = histogram.withColumn("ahead", F.explode(F.lit([0, 1]))).withColumns(
         {

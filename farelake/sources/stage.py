@@ -132,6 +132,7 @@ class StageTable:
                 if added := [field for field in fields if field.name.lower() not in known]:
                     self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_definitions(added)})")
             else:
+                files.make_folder(self.spark, root)
                 self.spark.sql(
                     f"CREATE TABLE {self.name} ({_definitions(fields)}) USING parquet "
                     f"PARTITIONED BY ({BATCH_SCHEMA}) LOCATION {quote_text(root)}"

@@ -40,6 +40,12 @@ def test_the_summary_is_one_pruned_scan_and_one_shuffle(spark, data_dir):
     assert plan.count("regexp_extract(source_path") == 1
 
 
+def test_describing_numbers_scans_the_table_once(spark, data_dir):
+    described = describe_numbers(tables.read_tables(spark, data_dir, [YELLOW.table]))
+    described.collect()
+    assert plan_of(described).split("== Initial Plan ==")[0].count("FileScan") <= 1
+
+
 @pytest.fixture
 def skewed(spark):
     """One file, vendor and route, in which a third of the rows are copies of one trip."""
