@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, Batch
+from farelake.functions.batches import BATCH_COLUMNS, Batch, path_period
 from farelake.layouts import TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.trips import with_batch
 from farelake.runtime import files
 from farelake.runtime.session import collect_bounded, run_together
-from farelake.runtime.workspace import park
+from farelake.runtime.workspace import checkpoint, park
 from farelake.sources import tables
 from farelake.sources.batch_folders import list_batches, type_folder
 from farelake.sources.lake import Lake
@@ -25,6 +25,8 @@ from farelake.sources.zones import write_zone_csv
 
 log = logging.getLogger(__name__)
 
+MAX_NAMED_PATHS = 1_000
+
 
 def manifest(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """One row per delivered file: its ``table_name`` and ``source_path``."""
@@ -41,26 +43,24 @@ def land_deliveries(
     landing is safe to repeat and a further file never erases an earlier one. Rows are written by
     the tasks that read them: there is no shuffle for a large batch to congest.
     """
-    targets = with_batch(manifest(deliveries), keep_misfiled=True).drop("source_path").distinct()
+    arrivals = checkpoint(with_batch(manifest(deliveries), keep_misfiled=True))
     batches: set[Batch] = set()
     tables_by_type: dict[str | None, set[str]] = {}
-    for table, vehicle_type, year, month in collect_bounded(targets, "batches"):
-        tables_by_type.setdefault(vehicle_type, set()).add(table)
-        if vehicle_type is not None:
-            batches.add(Batch(vehicle_type, year, month))
-
+    for target in collect_bounded(arrivals.drop("source_path").distinct(), "batches"):
+        tables_by_type.setdefault(target.vehicle_type, set()).add(target.table_name)
+        if target.vehicle_type is not None:
+            batches.add(Batch.of(target))
     fresh = _not_landed_yet(spark, deliveries, lake, batches)
-    tagged = {name: with_batch(rows, keep_misfiled=True) for name, rows in fresh.items()}
 
     def land(vehicle_type: str) -> None:
         for table in sorted(tables_by_type[vehicle_type]):
-            rows = tagged[table].where(F.col("vehicle_type") == vehicle_type).drop("vehicle_type")
-            writer = rows.write.mode("append").partitionBy("year", "month")
+            rows = with_batch(fresh[table]).where(F.col("vehicle_type") == vehicle_type)
+            writer = rows.drop("vehicle_type").write.mode("append").partitionBy("year", "month")
             writer.parquet(type_folder(lake.raw, vehicle_type))
 
     def reject(table: str) -> None:
         log.info("%s has rows without a period; they go to %s", table, lake.rejected)
-        rows = tagged[table].where(F.col("year").isNull()).drop(*BATCH_COLUMNS)
+        rows = _misfiled_rows(fresh[table], arrivals)
         rows.write.mode("append").parquet(f"{lake.rejected}/{files.folder_name(table)}")
 
     rejections = [partial(reject, table) for table in tables_by_type.pop(None, ())]
@@ -68,6 +68,14 @@ def land_deliveries(
     return sorted(batches)
 
 
+def _misfiled_rows(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows without a period. Naming their few paths lets the scan skip all other row groups."""
+    paths = arrivals.where(F.col("year").isNull()).select("source_path").take(MAX_NAMED_PATHS + 1)
+    if len(paths) <= MAX_NAMED_PATHS:
+        return rows.where(F.col("source_path").isin([path for (path,) in paths]))
+    return rows.where(path_period(F.col("source_path")) == "")
+
+
 def _not_landed_yet(
     spark: SparkSession, deliveries: Mapping[str, DataFrame], lake: Lake, batches: set[Batch]
 ) -> Mapping[str, DataFrame]:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, batch_month_label
+from farelake.functions.batches import BATCH_COLUMNS, Batch, batch_month_label, mentions_period
 from farelake.layouts import ALL_LAYOUTS, MEASURES, METERED, YELLOW, TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.trips import delivered_files, distinct_batches, enrich, with_batch
@@ -152,10 +152,12 @@ def cumulative_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the metric history of the earlier months, then extend it by the latest one alone."""
     history = MetricHistory(spark, f"{new_workspace(spark, 'quality')}/history")
     delivered = tables.read_trips(spark, data_dir, METERED)
-    (latest,) = distinct_batches(delivered).agg(F.max(batch_month_label())).first()
-    trips = with_batch(delivered)
-    history.add(trips.where(batch_month_label() < latest))
-    history.add(trips.where(batch_month_label() == latest))
+    latest = distinct_batches(delivered).orderBy(F.desc("year"), F.desc("month")).first()
+    if latest:
+        label = f"{latest.year}-{latest.month}"
+        history.add(with_batch(delivered).where(batch_month_label() < label))
+        newest = delivered.where(mentions_period(F.col("source_path"), Batch.of(latest)))
+        history.add(with_batch(newest).where(batch_month_label() == label))
     return history.read()
 
 

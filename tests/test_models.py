@@ -31,15 +31,7 @@ def duck(data_dir):
 
 
 def test_tariffs_equal_least_squares(spark, data_dir, duck):
-    batches = duck.sql(
-        f"""SELECT vehicle_type, year, month,
-                   list([1, trip_distance, duration_seconds / 60, fare_amount])
-            FROM ({METERED_TRIPS})
-            WHERE kept AND ratecodeid = 1 AND least(trip_distance, fare_amount) > 0
-              AND trip_distance <= 100 AND fare_amount <= 500
-              AND duration_seconds BETWEEN 1 AND 10800
-            GROUP BY ALL HAVING count(*) >= 10 ORDER BY 1, 2, 3"""
-    ).fetchall()
+    batches = duck.sql(plain_sql("models/tariff_observations")).fetchall()
     result = rows_of(queries.fit_fare_model(spark, data_dir))
     assert [row[:4] for row in result] == [(*batch[:3], len(batch[3])) for batch in batches]
     for row, batch in zip(result, batches):
@@ -67,17 +59,12 @@ def test_a_tariff_is_recovered_unless_it_is_ambiguous(spark, miles, expected):
 
 
 def test_predicted_durations_beat_a_fixed_pace(spark, data_dir, duck):
-    usable = f"""
-        SELECT table_name, pickup_datetime, pulocationid, dolocationid, trip_distance,
-               duration_seconds / 60 AS trip_duration
-        FROM ({METERED_TRIPS})
-        WHERE has_route AND trip_distance > 0 AND trip_distance <= 100
-          AND trip_duration BETWEEN 1 AND 180"""
+    usable = f"SELECT * FROM ({plain_sql('models/plausible_trips')})"
     result = queries.predict_trip_duration(spark, data_dir)
-    later = f"{usable} AND pickup_datetime >= '2024-03-01'"
+    later = f"{usable} WHERE pickup_datetime >= '2024-03-01'"
     assert_equals_sql(result.drop("predicted_duration"), duck, later)
 
-    training = duck.sql(f"{usable} AND pickup_datetime < '2024-03-01'").df()
+    training = duck.sql(f"{usable} WHERE pickup_datetime < '2024-03-01'").df()
     scored = result.toPandas()
     assert scored.predicted_duration.between(1, 180).all()
     if len(scored) >= 100:
@@ -148,23 +135,12 @@ def test_few_distinct_profiles_give_fewer_clusters(spark, hours, expected):
 
 
 def test_imputed_boroughs_beat_the_commonest_one(spark, data_dir, duck):
-    labelled = f"""
-        SELECT table_name, pickup_datetime, dropoff_datetime, dolocationid,
-               CASE WHEN pulocationid IS NULL THEN 'missing'
-                    WHEN actual_borough IS NULL THEN 'unused'
-                    WHEN pickup_datetime < '2024-03-01' THEN 'train' ELSE 'test' END AS row_role,
-               actual_borough
-        FROM ({ALL_TRIPS})
-        LEFT JOIN (SELECT zone_id, min(borough) AS actual_borough
-                   FROM ({plain_sql("operators/zones")})
-                   GROUP BY 1 HAVING count(DISTINCT borough) = 1) ON zone_id = pulocationid
-        WHERE table_name LIKE 'fhv%'
-          AND duration_seconds IS NOT NULL AND dolocationid IS NOT NULL"""
+    labelled = f"SELECT * FROM ({plain_sql('models/borough_roles')})"
     result = queries.impute_pickup_borough(spark, data_dir)
-    wanted = f"{labelled} AND row_role IN ('missing', 'test')"
+    wanted = f"{labelled} WHERE row_role IN ('missing', 'test')"
     assert_equals_sql(result.drop("predicted_borough"), duck, wanted)
 
-    seen = duck.sql(f"{labelled} AND row_role = 'train'").df().actual_borough
+    seen = duck.sql(f"{labelled} WHERE row_role = 'train'").df().actual_borough
     scored = result.toPandas()
     assert scored.predicted_borough.isin(seen).all()
     test = scored[scored.row_role == "test"]

@@ -74,7 +74,9 @@ def test_query_matches_plain_sql(spark, data_dir, duck, query, statement):
     assert_matches(query(spark, data_dir), duck, statement)
 
 
-def test_landing_again_adds_only_new_files(spark, lake):
+@pytest.mark.parametrize("named_paths", [0, 10])
+def test_landing_again_adds_only_new_files(spark, lake, monkeypatch, named_paths):
+    monkeypatch.setattr("farelake.plans.landing.MAX_NAMED_PATHS", named_paths)
     first = [trip(), trip(), trip(source_path="misfiled.parquet")]
     assert land(spark, lake, first) == [JANUARY]
     land(spark, lake, [*first, trip(source_path=raw_path(name="more"))])

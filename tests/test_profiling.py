@@ -32,12 +32,7 @@ def assert_ranks_within(values, estimates, fractions, error):
 
 
 def test_estimated_quartiles_keep_their_rank_error(spark, data_dir, duck):
-    columns = duck.sql(
-        f"""SELECT table_name, column_name,
-                   list_sort(list(try_cast(value AS DOUBLE)) FILTER (value IS NOT NULL))
-            FROM ({plain_sql("sources/trip_cells")})
-            WHERE kind IN ('BIGINT', 'DOUBLE') GROUP BY ALL ORDER BY 1, 2"""
-    ).fetchall()
+    columns = duck.sql(plain_sql("profiling/sorted_numbers")).fetchall()
     result = rows_of(queries.approx_describe_quartiles(spark, data_dir))
     assert [row[:3] for row in result] == [(*row[:2], len(row[2] or [])) for row in columns]
     for (*_, values), (_, _, _, low, *quartiles, high) in zip(columns, result):
@@ -55,11 +50,7 @@ def test_estimated_quartiles_of_far_more_values_than_a_sketch_holds(spark):
 
 
 def test_estimated_travel_times_keep_their_rank_error(spark, data_dir, duck):
-    routes = duck.sql(
-        f"""SELECT pulocationid, dolocationid, list_sort(list(duration_seconds / 60))
-            FROM ({plain_sql("sources/all_trips")})
-            WHERE has_route AND duration_seconds > 0 GROUP BY ALL ORDER BY 1, 2"""
-    ).fetchall()
+    routes = duck.sql(plain_sql("profiling/sorted_travel_times")).fetchall()
     result = rows_of(queries.approx_route_duration_percentiles(spark, data_dir))
     assert [row[:3] for row in result] == [(*row[:2], len(row[2])) for row in routes]
     for (*_, minutes), row in zip(routes, result):
@@ -67,13 +58,7 @@ def test_estimated_travel_times_keep_their_rank_error(spark, data_dir, duck):
 
 
 def test_estimated_distinct_keys_are_within_two_percent(spark, data_dir, duck):
-    exact = duck.sql(
-        f"""SELECT vehicle_type, year_month, count(*),
-                   count(DISTINCT (pickup_datetime, dropoff_datetime, pulocationid, dolocationid))
-            FROM (SELECT *, unnest([year || '-' || month, 'all']) AS year_month
-                  FROM ({plain_sql("sources/all_trips")}) WHERE has_key AND year IS NOT NULL)
-            GROUP BY ALL ORDER BY 1, 2"""
-    ).fetchall()
+    exact = duck.sql(plain_sql("profiling/distinct_trip_keys")).fetchall()
     result = rows_of(queries.approx_distinct_trip_keys(spark, data_dir))
     assert result == [(*row[:3], pytest.approx(row[3], rel=0.02, abs=2)) for row in exact]
 
