@@ -13,20 +13,22 @@ from farelake.operators.frames import all_present
 def duplicate_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per complete key that repeats: its ``copies``, ``files`` and distinct ``versions``.
 
-    Versions differ in any column but ``source_path``, so 1 means plain copies. The costly distinct
-    counts are taken only over the few keys that a plain count finds repeated.
+    Versions differ in any column but ``source_path``, so 1 means plain copies. A key's files and
+    versions are first spread over the cluster and counted there, so a hot key is never gathered.
     """
-    keyed = rows.where(all_present(key))
-    repeated = keyed.groupBy(*key).count().where(F.col("count") > 1)
-    details = [name for name in rows.columns if name != "source_path" and name not in key]
+    record = [name for name in rows.columns if name != "source_path"]
+    is_file = F.col("source_path").isNotNull()
     return (
-        keyed.join(repeated, list(key), "left_semi")
+        rows.where(all_present(key))
+        .groupingSets([[*key, "source_path"], record], *rows.columns)
+        .count()
         .groupBy(*key)
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("source_path").alias("files"),
-            F.count_distinct(F.struct(*details)).alias("versions"),
+            F.sum(F.when(is_file, F.col("count"))).alias("copies"),
+            F.count_if(is_file).alias("files"),
+            F.count_if(~is_file).alias("versions"),
         )
+        .where(F.col("copies") > 1)
     )
 
 

@@ -73,8 +73,8 @@ def non_negative_minimums(rows: DataFrame, names: Sequence[str], by: Sequence[st
         names,
         lambda name: {
             "min_value": F.min(column(name)).cast("double"),
-            "negative_rows": F.count("*") - F.count_if(NonNegativity(name).passes()),
-            "compliance": NonNegativity(name).aggregate(),
+            "negative_rows": F.count("*") - NonNegativity(name).partial(),
+            "compliance": F.try_divide(NonNegativity(name).partial(), F.count("*")),
         },
         by,
     )

@@ -19,20 +19,27 @@ from farelake.operators.frames import any_of, named
 
 
 class ScanMetric(ABC):
-    """A metric that is a single aggregate, so that any number of them can share one scan."""
+    """A metric that can be taken over parts of the rows and combined, and so fits in any scan."""
 
     @abstractmethod
-    def aggregate(self) -> Column:
-        """The metric over a group of rows."""
+    def partial(self) -> Column:
+        """Aggregate: the state of one part."""
+
+    @abstractmethod
+    def combine(self, state: Column, rows: Column) -> Column:
+        """Aggregate: the metric, from each part's ``state`` and number of ``rows``."""
 
 
 @dataclass(frozen=True)
 class Size(ScanMetric):
     """The number of rows."""
 
-    def aggregate(self) -> Column:
+    def partial(self) -> Column:
         return F.count("*")
 
+    def combine(self, state: Column, rows: Column) -> Column:
+        return F.sum(state)
+
 
 @dataclass(frozen=True)
 class Minimum(ScanMetric):
@@ -40,17 +47,23 @@ class Minimum(ScanMetric):
 
     name: str
 
-    def aggregate(self) -> Column:
+    def partial(self) -> Column:
         return F.min(column(self.name))
 
+    def combine(self, state: Column, rows: Column) -> Column:
+        return F.min(state)
+
 
 @dataclass(frozen=True)
 class Unmeasurable(ScanMetric):
     """Always null. Stands in for a declared metric that does not fit its table."""
 
-    def aggregate(self) -> Column:
+    def partial(self) -> Column:
         return F.lit(None).cast("double")
 
+    def combine(self, state: Column, rows: Column) -> Column:
+        return F.min(state)
+
 
 class RowShare(ScanMetric):
     """The share of rows that pass a test."""
@@ -59,8 +72,11 @@ class RowShare(ScanMetric):
     def passes(self) -> Column:
         """The test of one row; never null."""
 
-    def aggregate(self) -> Column:
-        return F.try_divide(F.count_if(self.passes()), F.count("*"))
+    def partial(self) -> Column:
+        return F.count_if(self.passes())
+
+    def combine(self, state: Column, rows: Column) -> Column:
+        return F.try_divide(F.sum(state), F.sum(rows))
 
 
 @dataclass(frozen=True)
@@ -105,24 +121,42 @@ class Uniqueness:
 Metric = ScanMetric | Uniqueness
 
 
+def _per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str], *more: Column) -> DataFrame:
+    """One row per group and key: its ``_copies``, whether it ``_has_value``, and ``more``."""
+    parts = {f"_key_{place}": column(name) for place, name in enumerate(key)}
+    counted = rows.groupBy(*by, *named(parts)).agg(F.count("*").alias("_copies"), *more)
+    return counted.withColumn("_has_value", any_of(map(F.isnotnull, parts)))
+
+
+def _key_aggregates() -> dict[str, Column]:
+    copies = F.when(F.col("_has_value"), F.col("_copies"))
+    return {
+        "key_rows": F.zeroifnull(F.sum(copies)),
+        "distinct_keys": F.count(copies),
+        "single_keys": F.count_if(copies == 1),
+        "uniqueness": F.count_if(copies == 1) / F.sum(copies),
+    }
+
+
 def key_statistics(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``key_rows``, ``distinct_keys``, ``single_keys`` and their ``uniqueness``.
 
     Rows whose key columns are all null are ignored; otherwise null equals null. Two identical
     rows both count against uniqueness.
     """
-    parts = [column(name).alias(f"_key_{place}") for place, name in enumerate(key)]
-    copies = (
-        rows.where(any_of(column(name).isNotNull() for name in key))
-        .groupBy(*by, *parts)
-        .agg(F.count("*").alias("_copies"))
-    )
-    statistics = copies.groupBy(*by).agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("key_rows"),
-        F.count("*").alias("distinct_keys"),
-        F.count_if(F.col("_copies") == 1).alias("single_keys"),
-    )
-    return statistics.withColumn("uniqueness", F.try_divide("single_keys", "key_rows"))
+    return _per_key(rows, key, by).groupBy(*by).agg(*named(_key_aggregates()))
+
+
+def _one_scan(
+    rows: DataFrame, key: Sequence[str], metrics: Mapping[str, Metric], by: Sequence[str]
+) -> DataFrame:
+    """Any scan metrics, together with the uniqueness of ``key``."""
+    scanned = {name: metric for name, metric in metrics.items() if isinstance(metric, ScanMetric)}
+    states = {name: metric.partial() for name, metric in scanned.items()}
+    results = dict.fromkeys(metrics, _key_aggregates()["uniqueness"])
+    for name, metric in scanned.items():
+        results[name] = metric.combine(F.col(name), F.col("_copies"))
+    return _per_key(rows, key, by, *named(states)).groupBy(*by).agg(*named(results))
 
 
 def measure(
@@ -133,15 +167,15 @@ def measure(
 ) -> DataFrame:
     """One row per group with a column per named metric; one row in all without ``by``.
 
-    All scan metrics share one scan, and each uniqueness key adds one shuffle. Groups listed in
-    ``groups`` appear even if they have no rows.
+    Each uniqueness key takes one scan and shuffle, and all other metrics ride along with the first.
+    Groups listed in ``groups`` appear even if they have no rows.
     """
-    scanned = {name: m.aggregate() for name, m in metrics.items() if isinstance(m, ScanMetric)}
-    parts = [rows.groupBy(*by).agg(*named(scanned))] if scanned else []
+    keys = {name: metric.key for name, metric in metrics.items() if isinstance(metric, Uniqueness)}
+    first_key = next(iter(keys.values()), ())
+    scans: dict[tuple[str, ...], dict[str, Metric]] = {}
     for name, metric in metrics.items():
-        if isinstance(metric, Uniqueness):
-            statistics = key_statistics(rows, metric.key, by)
-            parts.append(statistics.select(*by, F.col("uniqueness").alias(name)))
+        scans.setdefault(keys.get(name, first_key), {})[name] = metric
+    parts = [_one_scan(rows, key, own, by) for key, own in scans.items()]
     if groups is not None:
         parts.append(groups.select(*by))
 

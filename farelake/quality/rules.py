@@ -71,7 +71,7 @@ def verify_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame
     """Evaluate each rule on its ``target_table``, with statuses per rule, check and table.
 
     A rule that cannot be evaluated, for an unknown table or kind or an unfit column, gets a null
-    metric and fails alone. All rules of a table share one scan, plus one per uniqueness key.
+    metric and fails alone. A table is scanned once, or once per uniqueness key.
     """
     spark = rules.sparkSession
     suites: dict[str, dict[tuple[str, str], Check]] = {}

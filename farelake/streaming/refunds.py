@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
@@ -18,6 +18,7 @@ from farelake.layouts import METERED, PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
 from farelake.operators.frames import all_present
 from farelake.operators.joins import broadcast_if_small
 from farelake.runtime.session import run_together
+from farelake.sources.stored import StoredTable
 from farelake.streaming.runner import StreamJob, TripFeed
 
 REFUND_FEED = TripFeed(METERED, [*TRIP_KEY, "total_amount"])
@@ -29,14 +30,15 @@ _KEY_SCHEMA = f"table_name string, {TRIP_KEY_SCHEMA}, amount_cents bigint, picku
 def match_refunds(refunds: DataFrame, charges: DataFrame) -> DataFrame:
     """Per refunded trip and amount: ``refunds``, ``charges`` and the uncovered ``open_refunds``.
 
-    ``refunds`` holds counts and ``charges`` single rows. The two sides are added up rather than
-    paired, so repeats on both sides never multiply.
+    Both sides hold counts of ``rows``. They are added up rather than paired, so repeats on both
+    sides never multiply.
     """
     disputed = charges.join(broadcast_if_small(refunds), _KEY, "left_semi")
     return (
-        refunds.unionByName(disputed, allowMissingColumns=True)
+        refunds.withColumnRenamed("rows", "refunds")
+        .unionByName(disputed.withColumnRenamed("rows", "charges"), allowMissingColumns=True)
         .groupBy(_KEY)
-        .agg(F.sum("refunds").alias("refunds"), F.count_if(F.isnull("refunds")).alias("charges"))
+        .agg(F.sum("refunds").alias("refunds"), F.zeroifnull(F.sum("charges")).alias("charges"))
         .withColumn("open_refunds", F.greatest(F.col("refunds") - F.col("charges"), F.lit(0)))
     )
 
@@ -46,22 +48,24 @@ def update_refund_matches(job: StreamJob) -> DataFrame:
 
     Every write replaces partitions that follow from the increment alone, so a replay is harmless.
     """
-    by_arrival = ["pickup_month", "increment"]
-    charges = job.table("charges", f"{_KEY_SCHEMA}, increment bigint", by_arrival)
-    refunds = job.table("refunds", f"{_KEY_SCHEMA}, refunds bigint, increment bigint", by_arrival)
+    side_schema = f"{_KEY_SCHEMA}, rows bigint, increment bigint"
+    charges = job.table("charges", side_schema, ["pickup_month", "increment"])
+    refunds = job.table("refunds", side_schema, ["pickup_month", "increment"])
     counts = "refunds bigint, charges bigint, open_refunds bigint"
     matches = job.table("matches", f"{_KEY_SCHEMA}, {counts}", ["pickup_month"])
     amount = F.col("total_amount")
 
     def take_in(rows: DataFrame, number: int) -> None:
-        arrived = rows.withColumn("increment", F.lit(number))
-        refunded = arrived.where(amount < 0).groupBy(*_KEY, "increment")
+        def store(side: StoredTable, belongs: Column) -> None:
+            counted = rows.where(belongs).groupBy(_KEY).agg(F.count("*").alias("rows"))
+            side.replace_partitions(counted.withColumn("increment", F.lit(number)), rebalance=False)
+
         months, *_ = run_together(
             job.spark,
             [
                 partial(matches.in_partitions_of, rows),
-                partial(charges.replace_partitions, arrived.where(amount > 0)),
-                partial(refunds.replace_partitions, refunded.agg(F.count("*").alias("refunds"))),
+                partial(store, charges, amount > 0),
+                partial(store, refunds, amount < 0),
             ],
         )
         matched = match_refunds(refunds.read().where(months), charges.read().where(months))

@@ -6,7 +6,7 @@ import pytest
 
 from farelake.layouts import TRIP_KEY, YELLOW
 from farelake.operators import queries
-from farelake.operators.duplicates import survivors
+from farelake.operators.duplicates import duplicate_groups, survivors
 from farelake.operators.near_duplicates import near_duplicate_clusters
 from farelake.operators.summary import summarise
 from farelake.operators.trips import enrich, normalize, with_batch
@@ -86,6 +86,7 @@ def largest_shuffle_read(spark, folder, run):
     "job",
     [
         pytest.param(lambda trips: key_statistics(trips, TRIP_KEY), id="uniqueness"),
+        pytest.param(lambda trips: duplicate_groups(trips, TRIP_KEY), id="duplicate groups"),
         pytest.param(lambda trips: survivors(trips, TRIP_KEY), id="deduplication"),
         pytest.param(lambda trips: describe_numbers({"trips": trips}), id="number quartiles"),
         pytest.param(lambda trips: describe_times({"trips": trips}), id="time quartiles"),

@@ -52,8 +52,8 @@ def die_after(monkeypatch, owner, name, run):
     """Let a step of a stream do its work and then fail, before the increment is committed."""
     step = getattr(owner, name)
 
-    def step_then_die(*arguments):
-        step(*arguments)
+    def step_then_die(*arguments, **options):
+        step(*arguments, **options)
         raise OSError("lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
