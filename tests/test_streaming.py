@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelake.layouts import YELLOW
+from farelake.plans.landing import land_deliveries
 from farelake.quality.records import read_audit_log
 from farelake.runtime.workspace import checkpoint
+from farelake.sources.stage import StageTable
 from farelake.sources.stored import StoredTable
 from farelake.sources.zones import write_zone_csv
 from farelake.streaming import frequent_routes, ingest, ledger, queries, refunds, trips
-from farelake.streaming.runner import StreamJob
+from farelake.streaming.runner import Pace, StreamJob
 from farelake.streaming.triggered import UploadTrigger
 from tests.odd_rows import payload, record
 from tests.support import (
@@ -19,6 +21,7 @@ from tests.support import (
     assert_matches,
     at,
     data_files,
+    delivery,
     frame,
     name_of,
     raw_path,
@@ -175,6 +178,22 @@ def test_ingest_refreshes_only_batches_with_a_new_file(spark, lake, monkeypatch)
     assert read_audit_log(spark, lake.audit).count() == 21
 
 
+def test_a_running_watch_takes_up_files_as_they_come(spark, lake):
+    write_zone_csv(zone_frame(spark), lake.zones)
+    upload(lake, raw_path(), [trip()])
+    watch = ingest.watch_vehicle_type(spark, lake, YELLOW.vehicle_type, Pace("1 second", 1))
+    try:
+        watch.processAllAvailable()
+        later = delivery(spark, [trip("2024-02-05", source_path=raw_path("2024/02"))])
+        land_deliveries(spark, {YELLOW.table: later}, lake)
+        # The first wait may end on a listing that began before the file landed.
+        for _ in range(2):
+            watch.processAllAvailable()
+    finally:
+        watch.stop()
+    assert rows_of(StageTable.of(spark, lake).read(), "month") == [("01",), ("02",)]
+
+
 def test_the_last_upload_wins_whenever_its_message_arrives(spark, job, lake):
     write_zone_csv(zone_frame(spark), lake.zones)
     old, new, useless = (raw_path(name=name) for name in ("old", "new", "useless"))
