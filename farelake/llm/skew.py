@@ -1,0 +1,71 @@
+"""Joins and groupings that stay even when one key holds a large part of all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farelake.operators.joins import broadcast_if_small
+from farelake.runtime.workspace import park
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys``, dealing the ``rows`` of each key over all tasks by column ``spread``.
+
+    A row of ``table`` is copied only to the salts that its key occurs with, so rare keys are not
+    multiplied. ``rows`` is read twice, the first time only for its keys and ``spread``.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast a stored ``table`` that is within the session's limit; else :func:`salted_join`."""
+    hinted = broadcast_if_small(table)
+    if hinted is table:
+        return salted_join(rows, table, keys, spread, how)
+    return rows.join(hinted, list(keys), how)
+
+
+def tiles(members: DataFrame, block_rows: int, settled: Column | None = None) -> DataFrame:
+    """Deal each ``bucket`` into tiles, so that every two of its ``node`` rows meet in one.
+
+    A small bucket is one ``tile``. A large one is cut into blocks of about ``block_rows``, and each
+    pair of blocks is a tile, so no task holds much over two blocks. Members for which ``settled``
+    holds need not meet each other.
+    """
+    members = members.withColumn("_settled", F.lit(False) if settled is None else settled)
+    is_settled = F.col("_settled")
+    large = (
+        members.groupBy("bucket")
+        .agg(F.count_if(~is_settled).alias("open"), F.count_if(is_settled).alias("closed"))
+        .where(F.col("open") + F.col("closed") > 2 * block_rows)
+        .select(
+            "bucket",
+            F.ceil(F.col("open") / block_rows).alias("_open"),
+            F.ceil(F.col("closed") / block_rows).alias("_closed"),
+        )
+    )
+    opened, closed, draw = F.col("_open"), F.col("_closed"), F.xxhash64("node", "bucket")
+    own = F.when(is_settled, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
+    partners = F.when(is_settled, opened).otherwise(opened + closed)
+    others = F.filter(F.sequence(F.lit(0), partners), lambda one: (one != own) & (one < partners))
+    pairs = F.transform(others, lambda one: F.least(own, one) * 2**32 + F.greatest(own, one))
+    return (
+        look_up(members, park(large), ["bucket"], "node", "left")
+        .withColumn("tile", F.explode(F.when(opened.isNull(), F.array(F.lit(0))).otherwise(pairs)))
+        .drop("_settled", "_open", "_closed")
+    )
