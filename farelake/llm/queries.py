@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.byte_network import ByteNetwork
+from farelake.llm.columns import text_of
+from farelake.llm.edit_groups import edit_distance_groups
+from farelake.llm.mixing import mix_sources, tempered_weights
+from farelake.llm.pieces import decode_pieces, encode_pieces, load_model
 from farelake.llm.quality_classifier import fit_quality_classifier, score_quality
 from farelake.llm.quality_rules import apply_quality_rules
 from farelake.llm.simhash import simhash_groups
+from farelake.llm.warc import read_records, write_archives
+from farelake.runtime.workspace import new_workspace
 from farelake.sources.tables import read_table
 
 FOLDS = 5
@@ -40,3 +46,35 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the first document of its group of near copies."""
     return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def edit_distance_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are a few edits apart, by banding and verifying fingerprints."""
+    return edit_distance_groups(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to indexed WARC files, and describe each record as it is read back."""
+    folder = new_workspace(spark, "archive")
+    index = write_archives(read_table(spark, data_dir, "pages"), folder)
+    described = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
+    return read_records(index, folder).select(*described)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as piece ids, and check that they decode to its text."""
+    model = load_model()
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded, model, text_column="decoded").select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == text_of("text")).alias("round_trip"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule every document in a mixture that tempers the weight of large sources."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, tempered_weights(docs))
