@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farelake.functions.names import column
 from farelake.llm.columns import let, text_of
 from farelake.llm.skew import look_up
+from farelake.runtime.files import decode_uri
 from farelake.runtime.workspace import park
 
 # What an entry can say, from the weakest to the strongest in a tie.
@@ -49,7 +50,7 @@ def path_segments(url: Column) -> Column:
         return F.when(F.array_contains(segments, ".."), resolved).otherwise(segments)
 
     raw = F.trim(F.regexp_extract(url, URL, 2))
-    decoded = F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+    decoded = decode_uri(F.regexp_replace(raw, r"%(?!\p{XDigit}{2})", "%25"))
     return let(F.filter(F.split(decoded, r"[/\\]"), lambda one: ~one.isin("", ".")), resolve)
 
 
