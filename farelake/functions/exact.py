@@ -1,57 +1,103 @@
 """Decimal-exact sums and rounding for amounts that are stored as doubles.
 
 A floating-point sum depends on the order of its terms, so a mean that lies on half a cent would
-round up in one run and down in the next. Amounts are therefore summed as two integers, whole units
-and millionths. That is exact to six places, has room for trillions of rows per group, and avoids
-the per-row text conversion behind a cast from double to decimal.
+round up in one run and down in the next. Each amount is therefore read as the decimal that it
+prints as, and split into four parts that are whole numbers and so add up exactly: a multiple of
+2**20, units, millionths, and what remains in steps of 1e-18. The first and the last are summed as
+doubles, which cannot overflow or lose a tiny amount. Only amounts that have such parts pay for the
+text conversion behind a cast from double to decimal.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MILLION = 1_000_000
+from farelake.functions.binding import let
 
+_MILLION = 1e6
+_LARGE = 2.0**20
+_STEPS_PER_MILLIONTH = 1e12
 
-def _whole_units(amount: Column) -> Column:
-    """The amount cut toward zero; null for NaN, infinities and anything beyond a bigint."""
-    return amount.try_cast("bigint")
+
+def _parts(amount: Column) -> dict[str, Column]:
+    """The four parts of an amount, all null unless it is finite."""
+    size = F.abs(amount)
+    is_small = size < _LARGE
+    low = F.when(is_small, amount).when(size < float("inf"), amount % _LARGE)
+    units = low.cast("bigint")
+    millionths = F.rint((low - units) * _MILLION).cast("bigint")
+    fraction = (amount.try_cast("decimal(38,22)") % 1).cast("decimal(22,22)")
+    is_tiny = (size < 1e-7) & (fraction.cast("double") != amount)
+    remainder = (
+        F.when(is_small & (F.rint(amount * _MILLION) / _MILLION == amount), 0.0)
+        .when(is_tiny, amount * (_MILLION * _STEPS_PER_MILLIONTH))
+        .otherwise(((fraction * 10**6 - millionths) * 10**6 * 10**6).cast("double"))
+    )
+    return {"high": amount - low, "units": units, "millionths": millionths, "steps": remainder}
+
+
+def _summed(amount: Column, weight: Column | None, finish: Callable[[Column], Column]) -> Column:
+    parts = _parts(amount).items()
+    sums = (F.sum(part if weight is None else part * weight).alias(name) for name, part in parts)
+    return let(F.struct(*sums), finish)
+
+
+def _in_millionths(sums: Column) -> Column:
+    """A sum without its steps as a whole decimal; null from 1e24 on."""
+    units = sums["high"].try_cast("decimal(24,0)") + sums["units"]
+    return units * 10**6 + sums["millionths"]
 
 
-def _millionths(amount: Column) -> Column:
-    return F.rint((amount - _whole_units(amount)) * _MILLION).cast("bigint")
+def _as_double(sums: Column) -> Column:
+    exact = (_in_millionths(sums) / 10**6).cast("double")
+    coarse = F.coalesce(exact, sums["high"] + sums["units"])
+    return coarse + F.zeroifnull(sums["steps"]) / (_MILLION * _STEPS_PER_MILLIONTH)
 
 
-def exact_sum(amount: Column) -> Column:
-    """Aggregate: the sum as a decimal. Skips nulls and non-finite values; null without values."""
-    units = F.sum(_whole_units(amount)).cast("decimal(19,0)")
-    millionths = F.sum(_millionths(amount)).cast("decimal(19,0)")
-    return units + millionths * F.lit(Decimal("0.000001"))
+def exact_sum(amount: Column, weight: Column | None = None) -> Column:
+    """Aggregate: the unrounded sum as a double, each amount counting ``weight`` times.
+
+    Skips nulls and non-finite values, and is null without values.
+    """
+    return _summed(amount, weight, _as_double)
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
-    """An exact number over a count, as a double of two places with halves away from zero.
+    """A whole number over a whole number, as a double of two places with halves away from zero.
 
-    Integer division is used because decimal division would round once before the rounding that
-    is asked for. The result is null unless the count is positive.
+    The remainder is taken off first, because decimal division would round once before the rounding
+    that is asked for. The result is null unless the denominator is positive.
     """
-    count = denominator.cast("decimal(19,0)")
-    doubled_cents = F.abs(numerator).cast("decimal(30,6)") * 200
-    cents = F.call_function("div", doubled_cents + count, count * 2)
-    return F.when(denominator > 0, cents * F.when(numerator < 0, -1).otherwise(1) / 100)
+    count = denominator.cast("decimal(28,0)")
+    doubled = F.abs(numerator).cast("decimal(34,0)") * 200 + count
+    size = ((doubled - doubled % (count * 2)) / (count * 200)).cast("double")
+    return F.when(denominator > 0, size * F.signum(numerator) + 0.0)
+
+
+def rounded_share(amount: Column, count: Column, weight: Column | None = None) -> Column:
+    """Aggregate: :func:`exact_sum` over ``count``, rounded like :func:`rounded_ratio`."""
+
+    def finish(sums: Column) -> Column:
+        rest = F.zeroifnull(sums["steps"]) / _STEPS_PER_MILLIONTH
+        # A sum between two millionths rounds to the same cent as the point halfway between them.
+        halves = _in_millionths(sums) * 2 + F.floor(rest) + F.ceil(rest)
+        exact = rounded_ratio(halves, count.cast("decimal(19,0)") * 2_000_000)
+        return F.coalesce(exact, F.when(count > 0, (sums["high"] + sums["units"]) / count))
+
+    return _summed(amount, weight, finish)
 
 
 def rounded_sum(amount: Column) -> Column:
     """Aggregate: the exact sum as a double of two places, halves away from zero."""
-    return F.round(exact_sum(amount), 2).cast("double")
+    return rounded_share(amount, F.lit(1))
 
 
 def rounded_mean(amount: Column) -> Column:
     """Aggregate: the exact mean as a double of two places, halves away from zero."""
-    return rounded_ratio(exact_sum(amount), F.count(_whole_units(amount)))
+    return rounded_share(amount, F.count_if(F.abs(amount) < float("inf")))
 
 
 def to_cents(amount: Column) -> Column:

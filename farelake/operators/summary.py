@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,13 +31,9 @@ SUMMARY_MEASURES = {
 SUMMARY_COLUMNS = {**dict.fromkeys(BOROUGH_PAIR, "string"), **SUMMARY_MEASURES}
 
 
-def summarise(enriched: DataFrame) -> DataFrame:
-    """One row per batch and borough pair, a null borough being a group of its own.
-
-    ``total_trips`` counts only trips with a vendor, while the means and sums cover all trips.
-    There are few groups, so each task reduces its rows to a handful before the shuffle, however
-    hot one pair is.
-    """
+@cache
+def _measures() -> list[Column]:
+    """The aggregates of ``SUMMARY_MEASURES``, built once, as every increment needs them."""
     seconds = F.sum("duration_seconds")
     measures = {
         "total_trips": F.count("vendorid"),
@@ -44,15 +42,17 @@ def summarise(enriched: DataFrame) -> DataFrame:
         "total_trip_distance": rounded_sum(F.col("trip_distance")),
         "total_trip_duration": rounded_ratio(seconds, F.lit(60)),
     }
-    return enriched.groupBy(SUMMARY_KEY).agg(
-        *(measures[name].alias(name) for name in SUMMARY_MEASURES)
-    )
+    return [measures[name].alias(name) for name in SUMMARY_MEASURES]
+
 
+def summarise(enriched: DataFrame) -> DataFrame:
+    """One row per batch and borough pair, a null borough being a group of its own.
 
-def summary_revenue() -> Column:
-    """Aggregate over summary rows: the stored mean amount times the trips, as an exact decimal."""
-    mean_amount = F.col("avg_total_amount").cast("decimal(20,2)")
-    return F.sum(mean_amount * F.col("total_trips").cast("decimal(17,0)"))
+    ``total_trips`` counts only trips with a vendor, while the means and sums cover all trips.
+    There are few groups, so each task reduces its rows to a handful before the shuffle, however
+    hot one pair is.
+    """
+    return enriched.groupBy(SUMMARY_KEY).agg(*_measures())
 
 
 def step_row_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -100,11 +100,11 @@ def reconcile(trips: DataFrame, zones: DataFrame, stage: DataFrame) -> DataFrame
         "dropped_rows": F.count_if(~kept),
         "multiplied_rows": F.sum(F.when(kept, copies - 1)),
         "vendorless_rows": F.sum(F.when(kept & F.col("vendorid").isNull(), copies)),
-        "kept_revenue": exact_sum(F.when(kept, F.col("total_amount"))).cast("double"),
+        "kept_revenue": exact_sum(F.when(kept, F.col("total_amount"))),
     }
     stored = {
         "stage_trips": F.sum("total_trips"),
-        "stage_revenue": summary_revenue().cast("double"),
+        "stage_revenue": exact_sum(F.col("avg_total_amount"), weight=F.col("total_trips")),
     }
     return (
         counted.groupBy(BATCH_COLUMNS)

@@ -17,9 +17,9 @@ from farelake.sources.stored import StoredTable
 KEY = ["vehicle_type", "pickup_month", *BOROUGH_PAIR]
 _SCHEMA = (
     "vehicle_type string, pickup_month string, puborough string, doborough string, "
-    "trips bigint, late_trips bigint, total_trip_distance decimal(38,6), deliveries array<string>"
+    "trips bigint, late_trips bigint, total_trip_distance double, deliveries array<string>"
 )
-_TOTALS = ["trips", "late_trips", "total_trip_distance"]
+_TOTALS = {"trips": F.sum, "late_trips": F.sum, "total_trip_distance": exact_sum}
 
 
 def delivery_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -61,8 +61,7 @@ class PickupMonthTotals:
 
     def read(self) -> DataFrame:
         """One row per vehicle type, pickup month and borough pair."""
-        distance = F.col("total_trip_distance").cast("double")
-        return self._table.read().withColumn("total_trip_distance", distance).drop("deliveries")
+        return self._table.read().drop("deliveries")
 
     def merge_all(self, totals: DataFrame) -> list[str]:
         """Merge each delivery of :func:`delivery_totals` in turn, and return their names.
@@ -83,10 +82,10 @@ class PickupMonthTotals:
             included = F.coalesce(F.max("deliveries"), F.array())
             is_replay = F.array_contains(included, delivery)
             sums = (
-                F.when(is_replay, F.sum(F.when(is_stored, F.col(name))))
-                .otherwise(F.sum(name))
+                F.when(is_replay, F.max(F.when(is_stored, F.col(name))))
+                .otherwise(add_up(F.col(name)))
                 .alias(name)
-                for name in _TOTALS
+                for name, add_up in _TOTALS.items()
             )
             return (
                 stored.unionByName(arriving, allowMissingColumns=True)

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, batch_month_index, batch_month_label
-from farelake.functions.exact import exact_sum, rounded_ratio, rounded_sum
-from farelake.operators.summary import summary_revenue
+from farelake.functions.exact import rounded_share, rounded_sum
 
 # Routes with no more trips than this are too thin for the revenue ranking.
 MIN_ROUTE_TRIPS = 100
@@ -35,7 +34,7 @@ def _highest_first(report: DataFrame, measure: str) -> DataFrame:
 
 
 def _per_trip(stage: DataFrame, borough: Column, total: str, name: str) -> DataFrame:
-    average = rounded_ratio(exact_sum(F.col(total)), F.sum("total_trips"))
+    average = rounded_share(F.col(total), F.sum("total_trips"))
     return _highest_first(stage.groupBy(borough).agg(average.alias(name)), name)
 
 
@@ -60,9 +59,10 @@ def trips_by_month(stage: DataFrame) -> DataFrame:
 
 def revenue_by_route(stage: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """Revenue per trip by vehicle type and borough pair with over ``min_trips``, highest first."""
+    trips = F.col("total_trips")
+    per_trip = rounded_share(F.col("avg_total_amount"), F.sum(trips), weight=trips)
     routes = stage.groupBy("vehicle_type", _pickup_borough(), _dropoff_borough()).agg(
-        rounded_ratio(summary_revenue(), F.sum("total_trips")).alias("avg_revenue_per_trip"),
-        _total_trips(),
+        per_trip.alias("avg_revenue_per_trip"), _total_trips()
     )
     busy = routes.where(F.col("total_trips") > min_trips).drop("total_trips")
     return _highest_first(busy, "avg_revenue_per_trip")

@@ -1,6 +1,6 @@
 import random
 from datetime import datetime, timedelta
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,11 +54,30 @@ def test_sums_and_means_round_like_decimals(spark):
         .agg(exact.exact_sum(amount), exact.rounded_sum(amount), exact.rounded_mean(amount))
     )
     assert rows_of(result) == [
-        (key, sum(group), float(half_up(sum(group))), float(half_up(sum(group) / len(group))))
+        (key, *map(float, (sum(group), half_up(sum(group)), half_up(sum(group) / len(group)))))
         for key, group in enumerate(groups)
     ]
 
 
+def test_amounts_of_any_precision_and_size_round_like_decimals(spark):
+    draw = random.Random(2)
+    groups = [[1.0049996], [-1.0049996], [1.0049996, 1.0050004], [1.0049999999999997], [4e-7]]
+    groups += [[1e19, 2.0], [1e17], [1e19, 2.5, -1e19], [99999999999.995], [1e-30], [1e300, 1e299]]
+    groups += [[draw.uniform(-1, 1) * 10 ** draw.randint(-9, 14) for _ in "ab"] for _ in range(500)]
+    rows = [(key, value) for key, group in enumerate(groups) for value in group]
+    amount = F.col("amount")
+    result = (
+        frame(spark, rows, key="bigint", amount="double")
+        .groupBy("key")
+        .agg(exact.exact_sum(amount), exact.rounded_sum(amount), exact.rounded_mean(amount))
+    )
+    with localcontext(Context(prec=400)):
+        for group, (_, unrounded, *rounded) in zip(groups, rows_of(result), strict=True):
+            total = sum(Decimal(repr(value)) for value in group)
+            assert unrounded == pytest.approx(float(total), rel=1e-13, abs=0)
+            assert rounded == [float(half_up(total)), float(half_up(total / len(group)))]
+
+
 def test_a_ratio_just_below_half_a_cent_is_not_rounded_twice(spark):
     ratio = exact.rounded_ratio(F.lit(5 * 10**9 - 1), F.lit(10**12))
     assert rows_of(spark.range(1).select(ratio, exact.rounded_ratio(F.lit(1), F.lit(0)))) == [
