@@ -20,22 +20,25 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_payloads(events: DataFrame) -> DataFrame:
     """Add ``is_json``, and the list of ``records``, which is null unless the payload is JSON.
 
-    Spark's parser stops after the first value and salvages parts of broken text. The payload is
-    therefore parsed inside an envelope whose last field is reached only if it is well-formed.
+    Spark's parser stops after the first value and salvages parts of broken text. A payload is
+    therefore put first in a list that ends with its own hash, which it cannot hold itself. That
+    list has just these two entries only if the payload is exactly one value.
     """
+    seal = F.sha2("payload", 256)
+    sealed = F.concat(F.lit("["), "payload", F.lit(',"'), seal, F.lit('"]'))
+    after_payload = F.slice(F.from_json(sealed, "array<string>", _STRICT_JSON), 2, 2)
+    is_json = after_payload.eqNullSafe(F.array(seal))
     envelope = F.from_json(
-        F.concat(F.lit('{"message":'), "payload", F.lit(',"is_json":true}')),
-        f"message struct<Records: {RECORDS_SCHEMA}>, is_json boolean",
+        F.concat(F.lit('{"message":'), "payload", F.lit("}")),
+        f"message struct<Records: {RECORDS_SCHEMA}>",
         _STRICT_JSON,
     )
     # One list entry that is no object voids the typed list; a variant keeps the other entries.
     one_by_one = F.try_variant_get(F.try_parse_json("payload"), "$.Records", RECORDS_SCHEMA)
-    records = F.when(F.col("is_json"), F.coalesce("message.Records", one_by_one))
-    return (
-        events.select("*", F.inline(F.array(envelope)))
-        .withColumns({"records": records, "is_json": F.col("is_json").eqNullSafe(True)})
-        .drop("message")
-    )
+    records = F.when(F.col("is_json"), F.coalesce(envelope["message"]["Records"], one_by_one))
+    # Generators keep Spark from parsing a payload again for every later use of these columns.
+    checked = events.withColumn("is_json", F.explode(F.array(is_json)))
+    return checked.withColumn("records", F.explode(F.array(records)))
 
 
 def decode_equals(key: Column) -> Column:
