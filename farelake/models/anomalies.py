@@ -2,11 +2,13 @@
 
 Each aspect of a trip is compared with trips of the same context: its distance with its route, its
 duration with its distance and hour, and so on. Norms are medians and quartile ranges, which the
-anomalies themselves cannot drag along.
+anomalies themselves cannot drag along. Where a context has too few trips for a norm, the next wider
+one takes its place, up to the whole table, so that rare trips are judged too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from farelake.layouts import PICKUP, ROUTE
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.trips import duration_seconds
 
-MIN_CONTEXT_TRIPS = 5
+MIN_CONTEXT_TRIPS = 12
 ANOMALY_SCORE = 6.0
 
 # Values are logarithms, so these are relative: 2% steps, and a spread of at least 15%.
@@ -27,10 +29,10 @@ _QUARTILE_RANGE_PER_DEVIATION = 1.349
 
 
 class Aspect(NamedTuple):
-    """A value, and a key that is equal for the trips on which it should be similar."""
+    """A value, and ever wider keys that are equal for the trips on which it should be similar."""
 
     value: Column
-    context: Column
+    contexts: list[Column]
 
 
 def _scaled(value: Column) -> Column:
@@ -40,19 +42,27 @@ def _scaled(value: Column) -> Column:
 
 def _aspects() -> dict[str, Aspect]:
     miles, minutes = _scaled(F.col("trip_distance")), _scaled(duration_seconds() / 60)
-    fare = _scaled(F.col("fare_amount"))
+    fare, total = _scaled(F.col("fare_amount")), _scaled(F.col("total_amount"))
     mile_band, minute_band, fare_band = (F.floor(value * 4) for value in (miles, minutes, fare))
     time_of_week = [F.floor(F.hour(PICKUP) / 3), is_weekend(F.col(PICKUP))]
+    rate, payment = F.col("ratecodeid"), F.col("payment_type")
 
-    def aspect(value: Column, *context: Column) -> Aspect:
+    def aspect(value: Column, *contexts: Sequence[Column]) -> Aspect:
         # A hash skips nulls, which would make (null, 1) the same context as (1, null).
-        return Aspect(value, F.xxhash64(*(part for one in context for part in (one.isNull(), one))))
+        keys = (
+            F.xxhash64(F.lit(width), *(part for one in context for part in (one.isNull(), one)))
+            for width, context in enumerate([*contexts, []])
+        )
+        return Aspect(value, list(keys))
 
+    # Differences of logarithms are ratios, which still mean something in the widest context.
     return {
-        "distance_for_route": aspect(miles, *map(F.col, ROUTE)),
-        "duration_for_distance": aspect(minutes, mile_band, *time_of_week),
-        "fare_for_ride": aspect(fare, F.col("ratecodeid"), mile_band, F.floor(minute_band / 2)),
-        "total_for_fare": aspect(_scaled(F.col("total_amount")), fare_band, F.col("payment_type")),
+        "distance_for_route": aspect(miles, [*map(F.col, ROUTE)], [F.col(ROUTE[0])]),
+        "duration_for_distance": aspect(minutes - miles, [mile_band, *time_of_week], [mile_band]),
+        "fare_for_ride": aspect(
+            fare - miles, [rate, mile_band, F.floor(minute_band / 2)], [rate, mile_band], [rate]
+        ),
+        "total_for_fare": aspect(total - fare, [fare_band, payment], [fare_band]),
     }
 
 
@@ -66,24 +76,26 @@ def learn_norms(trips: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("aspect"),
             context.alias("context"),
+            F.lit(context is contexts[-1]).alias("is_widest"),
             F.rint(value / _STEP).alias("step"),
         )
-        for name, (value, context) in _aspects().items()
+        for name, (value, contexts) in _aspects().items()
+        for context in contexts
     )
     quartiles = F.percentile(F.col("step") * _STEP, [0.25, 0.5, 0.75], F.col("count"))
     spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_DEVIATION
     return (
         trips.select(F.inline(F.array(*observations)))
         .where(F.col("step").isNotNull())
-        .groupBy("aspect", "context", "step")
+        .groupBy("aspect", "context", "is_widest", "step")
         .count()
-        .groupBy("aspect", "context")
+        .groupBy("aspect", "context", "is_widest")
         .agg(
             F.sum("count").alias("trips"),
             quartiles[1].alias("centre"),
             F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
         )
-        .where(F.col("trips") >= MIN_CONTEXT_TRIPS)
+        .where(F.col("is_widest") | (F.col("trips") >= MIN_CONTEXT_TRIPS))
     )
 
 
@@ -91,18 +103,21 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """Add each aspect's signed deviation in spreads, and what they come to together.
 
     ``anomaly_score`` is the length of the deviations as a vector, and ``oddest_aspect`` the largest
-    of them. An aspect without a value or a norm is null and adds nothing. No trip is dropped.
+    of them. An aspect without a value is null and adds nothing. No trip is dropped.
     """
     aspects = _aspects()
     scored = trips
-    for name, (value, context) in aspects.items():
+    for name, (value, contexts) in aspects.items():
         own = norms.where(F.col("aspect") == name).select("context", "centre", "spread")
-        scored = (
-            scored.withColumn("context", context)
-            .join(broadcast_if_small(own), "context", "left")
-            .withColumn(name, (value - F.col("centre")) / F.col("spread"))
-            .drop(*own.columns)
-        )
+        own, deviation = broadcast_if_small(own), (value - F.col("centre")) / F.col("spread")
+        scored = scored.withColumn(name, F.lit(None).cast("double"))
+        for context in contexts:
+            scored = (
+                scored.withColumn("context", context)
+                .join(own, "context", "left")
+                .withColumn(name, F.coalesce(name, deviation))
+                .drop(*own.columns)
+            )
     sizes = [F.struct(F.abs(name).alias("size"), F.lit(name).alias("aspect")) for name in aspects]
     oddest = F.greatest(*sizes)
     score = F.sqrt(sum(F.zeroifnull(F.col(name) * F.col(name)) for name in aspects))

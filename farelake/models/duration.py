@@ -1,20 +1,20 @@
 """Predicting a trip's duration from its distance, its zones and the hour at which it starts.
 
 Traffic and districts scale a trip's time rather than add to it, so the model is linear in the
-logarithm of the minutes. Its prediction is then a median, which suits absolute error. It is solved
-from the normal equations, in a single pass over the trips.
+logarithm of the minutes. Its prediction is then a median, which suits absolute error. A zone or an
+hour that was never seen has no effect on it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import is_weekend
-from farelake.layouts import PICKUP, TRIP_KEY
+from farelake.layouts import PICKUP, ROUTE, TRIP_KEY
 from farelake.operators.frames import all_present
 from farelake.operators.trips import with_duration
 
@@ -22,12 +22,10 @@ MAX_MILES = 100
 MIN_MINUTES, MAX_MINUTES = 1, 180
 DEFAULT_MINUTES_PER_MILE = 5.0
 
-# Ids are folded into this many slots, so the model has a fixed size and takes unseen ids.
-ZONE_SLOTS = 269
-# Makes the solution unique, and leaves zones and hours that were never seen without an effect.
+# Makes the solution unique.
 RIDGE_PENALTY = 1e-3
 
-_CATEGORY_SIZES = {"hour_slot": 48, "pickup_slot": ZONE_SLOTS, "dropoff_slot": ZONE_SLOTS}
+_CATEGORIES = ["hour", *ROUTE]
 _DISTANCE_TERMS = ["short_range", "middle_range", "long_range"]
 
 
@@ -39,21 +37,12 @@ def plausible_trips(trips: DataFrame) -> DataFrame:
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
-    slots = {
-        "hour_slot": F.hour(PICKUP) + 24 * is_weekend(F.col(PICKUP)).cast("int"),
-        "pickup_slot": F.pmod("pulocationid", F.lit(ZONE_SLOTS)),
-        "dropoff_slot": F.pmod("dolocationid", F.lit(ZONE_SLOTS)),
-    }
-    # Declaring the number of categories saves the encoder a pass over the trips.
-    categories = (
-        slots[name].alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-        for name, size in _CATEGORY_SIZES.items()
-    )
+    hour = F.hour(PICKUP) + 24 * is_weekend(F.col(PICKUP)).cast("int")
     distance_terms = (
         F.log1p(F.col("trip_distance") / miles).alias(name)
         for name, miles in zip(_DISTANCE_TERMS, (0.1, 1, 10))
     )
-    return trips.select("*", *categories, *distance_terms)
+    return trips.select("*", hour.alias("hour"), *distance_terms)
 
 
 def _within_range(minutes: Column) -> Column:
@@ -62,11 +51,13 @@ def _within_range(minutes: Column) -> Column:
 
 def train(trips: DataFrame, path: str) -> None:
     """Fit the model to at least one of :func:`plausible_trips`, and save it in a new folder."""
-    encoded = [f"{name}_vector" for name in _CATEGORY_SIZES]
+    slots, encoded = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("slot", "vector"))
     stages = [
-        OneHotEncoder(inputCols=list(_CATEGORY_SIZES), outputCols=encoded, dropLast=False),
+        # Every value seen in training has a slot. All others share the last, which is not encoded.
+        StringIndexer(inputCols=_CATEGORIES, outputCols=slots, handleInvalid="keep"),
+        OneHotEncoder(inputCols=slots, outputCols=encoded, dropLast=True),
         VectorAssembler(inputCols=[*_DISTANCE_TERMS, *encoded], outputCol="features"),
-        GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY),
+        LinearRegression(regParam=RIDGE_PENALTY),
     ]
     labelled = _with_features(trips).withColumn("label", F.log("trip_duration"))
     Pipeline(stages=stages).fit(labelled).save(path)

@@ -40,7 +40,7 @@ def hourly_profiles(trips: DataFrame, min_trips: int = MIN_ZONE_TRIPS) -> DataFr
 
 
 def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Run k-means to its fixed point, starting again in the rare case that a cluster runs empty."""
+    """Run k-means to its fixed point, starting again if it finds none or a cluster runs empty."""
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
@@ -48,9 +48,9 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
     for seed in range(_MAX_STARTS):
         k_means = KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=_MAX_ITERATIONS)
         model = k_means.setPredictionCol("cluster").fit(points)
-        if all(model.summary.clusterSizes):
+        if all(model.summary.clusterSizes) and model.summary.numIter < _MAX_ITERATIONS:
             return model.transform(points)
-    raise RuntimeError(f"k-means did not find {clusters} non-empty clusters")
+    raise RuntimeError(f"k-means did not settle on {clusters} non-empty clusters")
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

@@ -20,8 +20,8 @@ METERED_TRIPS = plain_sql("sources/metered_trips")
 
 
 @pytest.fixture(scope="module")
-def data_dir(request, data_root):
-    return str(data_root / (request.config.getoption("--tables") or "sf0.01"))
+def data_dir(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -67,10 +67,10 @@ def test_predicted_durations_beat_a_fixed_pace(spark, data_dir, duck):
     training = duck.sql(f"{usable} WHERE pickup_datetime < '2024-03-01'").df()
     scored = result.toPandas()
     assert scored.predicted_duration.between(1, 180).all()
-    if len(scored) >= 100:
-        pace = training.trip_duration.sum() / training.trip_distance.sum()
-        error = (scored.predicted_duration - scored.trip_duration).abs().mean()
-        assert error <= 0.9 * (scored.trip_distance * pace - scored.trip_duration).abs().mean()
+    assert len(scored) >= 100
+    pace = training.trip_duration.sum() / training.trip_distance.sum()
+    error = (scored.predicted_duration - scored.trip_duration).abs().mean()
+    assert error <= 0.9 * (scored.trip_distance * pace - scored.trip_duration).abs().mean()
 
 
 def test_a_prediction_takes_unseen_zones_and_ignores_the_actual_duration(spark, tmp_path):
@@ -81,6 +81,24 @@ def test_a_prediction_takes_unseen_zones_and_ignores_the_actual_duration(spark,
     assert rows_of(scored, "predicted_duration") == [(pytest.approx(10.0),)] * 2
 
 
+def test_an_unseen_zone_borrows_no_other_zones_effect(spark, tmp_path):
+    path = str(tmp_path / "model")
+    seen = [trip(minutes=minutes, route=(zone, 2)) for zone, minutes in [(1, 5), (192, 80)] * 9]
+    duration.train(duration.plausible_trips(batched(spark, seen)), path)
+    asked = batched(spark, [trip(route=(zone, 2)) for zone in (1, 192, 270, 999)])
+    scored = duration.predict(duration.plausible_trips(asked), path)
+    minutes = [row[1] for row in rows_of(scored, "pulocationid", "predicted_duration")]
+    assert minutes == pytest.approx([5, 80, 20, 20], rel=0.01)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(zone_rhythms, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(zone_rhythms, "_MAX_STARTS", 1)
+    rows = [trip(f"2024-01-05 {zone:02}:00", route=(zone, 1)) for zone in range(9)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        zone_rhythms.cluster_profiles(zone_rhythms.hourly_profiles(batched(spark, rows * 20)))
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_dir, duck):
     pickups = f"SELECT pulocationid, pickup_datetime::DATE FROM ({ALL_TRIPS})"
     counts = Counter(row for row in duck.sql(pickups).fetchall() if None not in row)
@@ -89,11 +107,11 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, duck):
     result = rows_of(queries.forecast_zone_demand(spark, data_dir))
     assert [row[:3] for row in result] == [(z, day, counts[z, day]) for z in zones for day in days]
     assert all(0 <= row[3] < np.inf for row in result)
-    if sum(row[2] for row in result) >= 2000:
-        monday = date(2024, 3, 11)
-        repeated = (counts[zone, monday + timedelta(day.weekday())] for zone, day, *_ in result)
-        baseline = sum(abs(guess - row[2]) for guess, row in zip(repeated, result))
-        assert sum(abs(row[3] - row[2]) for row in result) <= 0.95 * baseline
+    assert sum(row[2] for row in result) >= 2000
+    monday = date(2024, 3, 11)
+    repeated = (counts[zone, monday + timedelta(day.weekday())] for zone, day, *_ in result)
+    baseline = sum(abs(guess - row[2]) for guess, row in zip(repeated, result))
+    assert sum(abs(row[3] - row[2]) for row in result) <= 0.95 * baseline
 
 
 def test_the_forecast_follows_the_week_and_never_sees_the_future(spark):
@@ -144,9 +162,9 @@ def test_imputed_boroughs_beat_the_commonest_one(spark, data_dir, duck):
     scored = result.toPandas()
     assert scored.predicted_borough.isin(seen).all()
     test = scored[scored.row_role == "test"]
-    if len(test) >= 1000:
-        accuracy = (test.predicted_borough == test.actual_borough).mean()
-        assert accuracy >= (test.actual_borough == seen.mode()[0]).mean() + 0.1
+    assert len(test) >= 1000
+    accuracy = (test.predicted_borough == test.actual_borough).mean()
+    assert accuracy >= (test.actual_borough == seen.mode()[0]).mean() + 0.1
 
 
 @pytest.mark.parametrize(
@@ -164,6 +182,8 @@ def test_every_trip_gets_a_score_and_few_are_anomalies(spark, data_dir, duck):
     assert len(scores) == len(duck.sql(METERED_TRIPS).df())
     assert np.isfinite(scores.anomaly_score).all()
     assert scores.is_anomaly.sum() <= 0.05 * len(scores)
+    far = scores[scores.trip_distance > 500]
+    assert len(far) > 0 and far.is_anomaly.all()
 
 
 def test_ordinary_values_in_an_odd_combination_stand_out(spark):
@@ -187,9 +207,10 @@ def test_ordinary_values_in_an_odd_combination_stand_out(spark):
         ride((1, 3), 18.0, 6, 60.0, "duration_for_distance"),
         ride((1, 2), 1.0, 6, 60.0, "fare_for_ride"),
         ride((1, 2), 1.0, 6, 7.0, "total_for_fare", total=72.0),
+        ride((7, 8), 4.0, 15, 900.0, "fare_for_ride"),
         {"source_path": rows[0]["source_path"]},
     ]
     trips = batched(spark, rows)
     flagged = anomalies.score_trips(trips, anomalies.learn_norms(trips)).where("is_anomaly")
-    labels = [row["store_and_fwd_flag"] for row in rows[400:404]]
+    labels = sorted(row["store_and_fwd_flag"] for row in rows[400:405])
     assert rows_of(flagged, "store_and_fwd_flag", "oddest_aspect") == list(zip(labels, labels))
