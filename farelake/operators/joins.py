@@ -1,4 +1,4 @@
-"""Joins that choose their strategy by size, and joins in which null is a key like any other."""
+"""Joins that choose their strategy by size, spread hot keys, or take null as a key."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.names import column
 from farelake.operators.frames import all_of
+from farelake.runtime.session import shuffle_partitions
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -32,3 +33,27 @@ def join_null_safe(
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(column(key), twins[key]) for key in keys})
     return joined.drop(*twins.values())
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys``, dealing the ``rows`` of each key over all tasks by column ``spread``.
+
+    A row of ``table`` is copied only to the salts that its key occurs with, so rare keys are not
+    multiplied. ``rows`` is read twice, the first time only for its keys and ``spread``.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast a stored ``table`` that is within the session's limit; else :func:`salted_join`."""
+    hinted = broadcast_if_small(table)
+    if hinted is table:
+        return salted_join(rows, table, keys, spread, how)
+    return rows.join(hinted, list(keys), how)

@@ -8,34 +8,46 @@ runs over a group's bucket totals and another within each bucket, so no task see
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import any_of, named
 from farelake.operators.joins import broadcast_if_small, join_null_safe
-from farelake.runtime.workspace import park
+from farelake.runtime.session import shuffle_partitions
+from farelake.runtime.workspace import checkpoint, park
 
-# Maps a value to its bucket. Any function that never decreases gives exact results.
-Bucketing = Callable[[Column], Column]
+_LIGHT_BUCKET_ROWS = 4096
+_PARTS_PER_SPLIT = 256
+
+
+class Bucketing(NamedTuple):
+    """The bucket ``of`` a value, and whether a bucket can hold only so many distinct values.
+
+    Any function that never decreases gives exact results.
+    """
+
+    of: Callable[[Column], Column]
+    is_bounded: bool
 
 
 def linear_buckets(width: int) -> Bucketing:
     """Buckets of equal width; for integers, each holds at most ``width`` distinct values."""
-    return lambda value: F.floor(value / width)
+    return Bucketing(lambda value: F.floor(value / width), is_bounded=True)
 
 
 def log_buckets(steps: int = 1024) -> Bucketing:
     """Buckets whose width is one ``steps``-th of their distance from zero.
 
-    Outliers add few buckets, and none of the data has to be looked at to choose the bounds.
+    Outliers add few buckets. Those that turn out crowded, as by large and close ids, are split.
     """
 
     def bucket(value: Column) -> Column:
         number = F.nanvl(value.cast("double"), F.lit(float("inf")))
         return F.floor(F.signum(number) * F.log1p(F.abs(number)) * steps)
 
-    return bucket
+    return Bucketing(bucket, is_bounded=False)
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,6 +84,27 @@ def _run_on(
     )
 
 
+def _split_heavy_buckets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut buckets into equal widths, again and again, until none holds over a task's share.
+
+    No more buckets than tasks can hold that much, which bounds what is broadcast.
+    """
+    bucketed, place = checkpoint(bucketed), [*keys, "_bucket"]
+    value, low = F.col("value"), F.col("_low")
+    share = bucketed.agg(F.count("*") / shuffle_partitions(bucketed.sparkSession)).scalar()
+    extent = {"rows": F.count("*"), "_low": F.min(value), "_high": F.max(value)}
+    part = F.floor(F.try_divide(value - low, F.col("_high") - low) * _PARTS_PER_SPLIT)
+    while True:
+        sizes = bucketed.groupBy(place).agg(*named(extent))
+        heavy = sizes.where(F.col("rows") > F.greatest(share, F.lit(_LIGHT_BUCKET_ROWS)))
+        heavy = heavy.where(low < F.col("_high")).drop("rows")
+        if heavy.isEmpty():
+            return bucketed
+        marked = join_null_safe(bucketed, F.broadcast(checkpoint(heavy)), place, "left")
+        finer = F.struct("_bucket", F.zeroifnull(part).alias("part"))
+        bucketed = marked.withColumn("_bucket", finer).drop("_low", "_high")
+
+
 def running_totals(
     histogram: DataFrame, keys: Sequence[str], weights: Sequence[str], bucketing: Bucketing
 ) -> DataFrame:
@@ -79,7 +112,9 @@ def running_totals(
 
     ``histogram`` has one row, or at most a few, per group of ``keys`` and non-null ``value``.
     """
-    bucketed = histogram.withColumn("_bucket", bucketing(F.col("value")))
+    bucketed = histogram.withColumn("_bucket", bucketing.of(F.col("value")))
+    if not bucketing.is_bounded:
+        bucketed = _split_heavy_buckets(bucketed, keys)
     return _run_on(_openings(bucketed, keys, weights), bucketed, keys, weights)
 
 
@@ -110,7 +145,7 @@ def order_statistics(
     count = F.col("count")
     if scan_twice:
         values = rows.where(F.col("value").isNotNull()).select(*keys, "value")
-        bucketed = values.withColumns({"_bucket": bucketing(F.col("value")), "count": F.lit(1)})
+        bucketed = values.withColumns({"_bucket": bucketing.of(F.col("value")), "count": F.lit(1)})
         openings = _openings(bucketed, keys, ["count"])
         openings = park(openings.where(holds_a_quantile(count, F.col("count_within"))))
         near = join_null_safe(bucketed, broadcast_if_small(openings), [*keys, "_bucket"], "semi")
