@@ -16,7 +16,7 @@ from farelake.layouts import ALL_LAYOUTS
 from farelake.plans.backfill import BATCHES_PER_STEP, backfill
 from farelake.plans.gate import MIN_METRIC, run_gated_etl
 from farelake.plans.landing import land_tables
-from farelake.plans.monthly import run_monthly_etl
+from farelake.plans.monthly import run_file_etl, run_monthly_etl
 from farelake.quality.records import RUN_TIME_FORMAT, Run
 from farelake.reports import from_summary
 from farelake.runtime.session import build_session
@@ -92,9 +92,13 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the monthly job on some or all batches of the raw layer."""
+    """Run the monthly job on one file, or on some or all batches of the raw layer."""
     run = Run.start(options.run_time)
-    result = run_monthly_etl(spark, _lake(options), options.batch, run, options.drifted)
+    if options.file:
+        folder, _, name = options.file.rpartition("/")
+        result = run_file_etl(spark, _lake(options), folder, name, run)
+    else:
+        result = run_monthly_etl(spark, _lake(options), options.batch, run)
     for batch, status in result.statuses.items():
         print(batch, status)
 
@@ -102,27 +106,25 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
 def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the monthly job, but publish only the batches of good quality."""
     lake = _lake(options)
-    _deliver(run_gated_etl(spark, lake, options.batch, options.minimum, options.drifted), options)
+    _deliver(run_gated_etl(spark, lake, options.batch, options.minimum), options)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load every batch that an earlier run of this backfill did not finish."""
-    loaded = backfill(
-        spark, _lake(options), options.name, options.step, options.stop_after, options.drifted
-    )
+    loaded = backfill(spark, _lake(options), options.name, options.step, options.stop_after)
     print(*loaded, sep="\n")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload the batches that got a raw file since the last run."""
-    ingest_new_files(spark, _lake(options), Pace(options.every), options.drifted)
+    ingest_new_files(spark, _lake(options), Pace(options.every))
 
 
 def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that new upload notifications announce."""
     lake = _lake(options)
     job = StreamJob(spark, options.inbox, f"{lake.progress}/uploads", Pace(options.every))
-    UploadTrigger(job, lake, options.drifted).update()
+    UploadTrigger(job, lake).update()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -162,11 +164,6 @@ def _lake_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--table", help="name of the stage table, if not trip_summary")
 
 
-def _load_options(command: argparse.ArgumentParser) -> None:
-    _lake_options(command)
-    command.add_argument("--drifted", action="store_true", help="read each file's own schema first")
-
-
 def _batch_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--batch", action="append", type=Batch.parse, metavar="TYPE/YYYY/MM")
 
@@ -203,16 +200,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     land = add("land", _land, _lake_options, _data_options)
     land.add_argument("--tables", nargs="+", choices=TRIP_TABLES, default=TRIP_TABLES)
-    etl = add("etl", _etl, _load_options, _batch_options)
+    etl = add("etl", _etl, _lake_options)
+    scope = etl.add_mutually_exclusive_group()
+    _batch_options(scope)
+    scope.add_argument("--file", metavar="raw/TYPE/year=YYYY/month=MM/NAME")
     etl.add_argument("--run-time", type=run_time, help="as 2024-05-01T06:00:00Z; repeat to retry")
-    gate = add("gate", _gate, _load_options, _batch_options, _result_options)
+    gate = add("gate", _gate, _lake_options, _batch_options, _result_options)
     gate.add_argument("--minimum", type=float, default=MIN_METRIC, help="of every quality metric")
-    resume = add("backfill", _backfill, _load_options)
+    resume = add("backfill", _backfill, _lake_options)
     resume.add_argument("--name", default="default", help="a new name starts over")
     resume.add_argument("--step", type=int, default=BATCHES_PER_STEP, help="batches per step")
     resume.add_argument("--stop-after", type=int, help="load at most this many batches now")
-    add("ingest", _ingest, _load_options, _pace_options)
-    add("uploads", _uploads, _load_options, _inbox_options)
+    add("ingest", _ingest, _lake_options, _pace_options)
+    add("uploads", _uploads, _lake_options, _inbox_options)
     stream = add("stream", _stream, _lake_options, _inbox_options, _result_options)
     stream.add_argument("name", choices=[*STREAMS, *STREAMS_BY_BOROUGH])
     add("register", _register, _lake_options)

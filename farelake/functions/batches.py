@@ -37,6 +37,14 @@ class Batch(NamedTuple):
             raise ValueError(f"expected TYPE/YYYY/MM, got {text!r}")
         return cls(*match.groups())
 
+    @classmethod
+    def of_path(cls, path: str) -> Batch:
+        """The batch of a delivery path, as :func:`batch_columns` reads it."""
+        period = re.search(PERIOD_PATTERN, path, re.ASCII)
+        if not period:
+            raise ValueError(f"{path!r} names no period year=YYYY/month=MM")
+        return cls(path.split("/")[1], *re.findall("[0-9]+", period[0]))
+
     def __str__(self) -> str:
         return "/".join(self)
 

@@ -66,6 +66,11 @@ def month_label(time: Column) -> Column:
     return F.substring_index(F.to_date(time).cast("string"), "-", 2)
 
 
+def day_label(time: Column) -> Column:
+    """The ``YYYY-MM-DD`` of a time, or ``none`` for a null one."""
+    return F.coalesce(F.to_date(time).cast("string"), F.lit("none"))
+
+
 def iso_weekday(time: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(time) + 1

@@ -27,7 +27,6 @@ def backfill(
     name: str = "default",
     batches_per_step: int = BATCHES_PER_STEP,
     stop_after: int | None = None,
-    drifted: bool = False,
 ) -> list[Batch]:
     """Load the raw batches that the backfill ``name`` has not finished, and return them.
 
@@ -40,7 +39,6 @@ def backfill(
         name: Identifies the backfill across restarts. A new name starts over.
         batches_per_step: More batches per step use a cluster better; fewer lose less to a failure.
         stop_after: Leave all but this many batches for a later run.
-        drifted: Whether raw files may depart from their type's schema.
     """
     ledger = StoredTable(spark, f"{lake.progress}/backfill/{files.folder_name(name)}", BATCH_SCHEMA)
     finished = set(batches_in(ledger.read()))
@@ -51,6 +49,6 @@ def backfill(
     run = Run.start(run_id=f"backfill-{name}")
     for start in range(0, len(due), batches_per_step):
         step = due[start : start + batches_per_step]
-        load_batches(read_raw_trips(spark, lake.raw, step, drifted), step, lake, run)
+        load_batches(read_raw_trips(spark, lake.raw, step), step, lake, run)
         ledger.append(text_frame(spark, BATCH_COLUMNS, step))
     return due

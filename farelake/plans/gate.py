@@ -60,7 +60,7 @@ def publish_if_good(
     published = batches_in(decisions.where(good_enough))
 
     stage = StageTable.of(spark, lake)
-    held = StageTable(spark, lake.held, f"{lake.table}_held")
+    held = StageTable(spark, lake.held, lake.held_table)
     run_together(
         spark,
         [
@@ -78,10 +78,9 @@ def run_gated_etl(
     lake: Lake,
     batches: Sequence[Batch] | None = None,
     min_metric: float = MIN_METRIC,
-    drifted: bool = False,
 ) -> DataFrame:
     """Apply :func:`publish_if_good` to some or all batches of the raw layer."""
     batches = list_batches(spark, lake.raw) if batches is None else batches
-    trips = read_raw_trips(spark, lake.raw, batches, drifted)
+    trips = read_raw_trips(spark, lake.raw, batches)
     enriched = enrich(trips, read_zone_csv(spark, lake.zones))
     return publish_if_good(enriched, text_frame(spark, BATCH_COLUMNS, batches), lake, min_metric)

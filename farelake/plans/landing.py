@@ -1,99 +1,132 @@
-"""Laying delivered tables out as the raw layer."""
+"""Laying delivered tables out as the raw layer.
+
+A delivery is one table's rows with one ``source_path``. Its rows are written out of sight, moved
+into their batch's folder in one step, and only then recorded in the manifest. Whatever the manifest
+does not show with the same rows is landed again, so an interrupted landing completes on retry.
+"""
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, Batch, path_period
+from farelake.functions.batches import BATCH_COLUMNS, Batch
+from farelake.functions.names import column
 from farelake.layouts import TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.trips import with_batch
 from farelake.runtime import files
-from farelake.runtime.session import collect_bounded, run_together
+from farelake.runtime.session import run_together
 from farelake.runtime.workspace import checkpoint, park
 from farelake.sources import tables
-from farelake.sources.batch_folders import list_batches, type_folder
+from farelake.sources.batch_folders import batch_folder
 from farelake.sources.lake import Lake
-from farelake.sources.raw import read_raw_trips, read_rejected_paths
+from farelake.sources.manifest import DELIVERY, landing_folder, manifest_log, recorded_deliveries
+from farelake.sources.raw import read_raw_trips, read_rejected
 from farelake.sources.zones import write_zone_csv
 
 log = logging.getLogger(__name__)
 
-MAX_NAMED_PATHS = 1_000
 
+def _path_key() -> Column:
+    return F.xxhash64("source_path")
+
+
+def _inventory(deliveries: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``delivery``, with its batch, ``row_count`` and a ``checksum`` of its rows."""
+
+    def tally(rows: DataFrame) -> DataFrame:
+        # Signed 32-bit hashes, so that the sum stays far from overflow.
+        checksum = F.sum(F.hash(*map(column, rows.columns))).alias("checksum")
+        return rows.groupBy("source_path").agg(F.count("*").alias("row_count"), checksum)
+
+    counted = stack_tables({name: tally(rows) for name, rows in deliveries.items()})
+    name = F.format_string("%s-%016x", "table_name", _path_key())
+    return with_batch(counted.withColumns({"key": _path_key(), DELIVERY: name}), keep_misfiled=True)
+
+
+def _with_versions(inventory: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Add the ``version`` to land a delivery as; null if it is recorded with the same rows."""
+    latest = F.max(F.struct("version", "row_count", "checksum")).alias("latest")
+    is_same = F.expr("latest.row_count = row_count AND latest.checksum = checksum")
+    version = F.when(is_same, None).otherwise(F.zeroifnull("latest.version") + 1)
+    compared = inventory.join(recorded.groupBy(DELIVERY).agg(latest), DELIVERY, "left")
+    return compared.withColumn("version", version).drop("latest")
 
-def manifest(deliveries: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per delivered file: its ``table_name`` and ``source_path``."""
-    paths = {name: rows.select("source_path") for name, rows in deliveries.items()}
-    return stack_tables(paths).distinct()
+
+def _stage(rows: DataFrame, folder: str) -> None:
+    rows.withColumn("_key", _path_key()).write.partitionBy("_key").parquet(folder)
+
+
+def _publish(spark: SparkSession, delivery: Row, staging: str, lake: Lake) -> None:
+    """Move a staged delivery into place. What lay there before is kept under ``superseded``."""
+    folder = lake.rejected if delivery.year is None else batch_folder(lake.raw, Batch.of(delivery))
+    target = f"{folder}/{DELIVERY}={delivery[DELIVERY]}"
+    if delivery.year is None:
+        log.info("%s names no period and goes to %s", delivery.source_path, lake.rejected)
+    if files.exists(spark, target):
+        kept = f"{landing_folder(lake.raw)}/superseded/{delivery[DELIVERY]}-{uuid.uuid4().hex}"
+        log.warning("%s is landed anew; its earlier rows are now in %s", delivery.source_path, kept)
+        files.move(spark, target, kept)
+    files.move(spark, f"{staging}/{delivery.table_name}/_key={delivery.key}", target)
 
 
 def land_deliveries(
     spark: SparkSession, deliveries: Mapping[str, DataFrame], lake: Lake
 ) -> list[Batch]:
-    """Add each table's rows, unchanged, to their batch's raw folder; return those batches.
+    """Store each table's rows, unchanged, in their batch's raw folder; return those batches.
 
-    Misfiled rows go to the reject folder. A ``source_path`` that has landed before is skipped, so
-    landing is safe to repeat and a further file never erases an earlier one. Rows are written by
-    the tasks that read them: there is no shuffle for a large batch to congest.
+    Misfiled rows go to the reject folder, which must lie on the same file system. Landing the same
+    rows again changes nothing, other rows under a known path replace that file's, and a further
+    file never erases an earlier one. Rows are written by the tasks that read them, so there is no
+    shuffle for a large batch to congest. Table names must be plain words.
     """
-    arrivals = checkpoint(with_batch(manifest(deliveries), keep_misfiled=True))
-    batches: set[Batch] = set()
-    tables_by_type: dict[str | None, set[str]] = {}
-    for target in collect_bounded(arrivals.drop("source_path").distinct(), "batches"):
-        tables_by_type.setdefault(target.vehicle_type, set()).add(target.table_name)
-        if target.vehicle_type is not None:
-            batches.add(Batch.of(target))
-    fresh = _not_landed_yet(spark, deliveries, lake, batches)
-
-    def land(vehicle_type: str) -> None:
-        for table in sorted(tables_by_type[vehicle_type]):
-            rows = with_batch(fresh[table]).where(F.col("vehicle_type") == vehicle_type)
-            writer = rows.drop("vehicle_type").write.mode("append").partitionBy("year", "month")
-            writer.parquet(type_folder(lake.raw, vehicle_type))
-
-    def reject(table: str) -> None:
-        log.info("%s has rows without a period; they go to %s", table, lake.rejected)
-        rows = _misfiled_rows(fresh[table], arrivals)
-        rows.write.mode("append").parquet(f"{lake.rejected}/{files.folder_name(table)}")
-
-    rejections = [partial(reject, table) for table in tables_by_type.pop(None, ())]
-    run_together(spark, [*(partial(land, kind) for kind in tables_by_type), *rejections])
-    return sorted(batches)
+    manifest = manifest_log(spark, lake.raw)
+    staging = f"{landing_folder(lake.raw)}/staging-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, staging)
 
+    def stage_all(due: Mapping[str, DataFrame]) -> None:
+        run_together(spark, (partial(_stage, due[name], f"{staging}/{name}") for name in due))
 
-def _misfiled_rows(rows: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows without a period. Naming their few paths lets the scan skip all other row groups."""
-    paths = arrivals.where(F.col("year").isNull()).select("source_path").take(MAX_NAMED_PATHS + 1)
-    if len(paths) <= MAX_NAMED_PATHS:
-        return rows.where(F.col("source_path").isin([path for (path,) in paths]))
-    return rows.where(path_period(F.col("source_path")) == "")
+    def changed_rows(name: str) -> DataFrame:
+        changed = inventory.where(F.isnotnull("version") & (F.col("table_name") == name))
+        return deliveries[name].join(broadcast_if_small(changed), "source_path", "semi")
 
-
-def _not_landed_yet(
-    spark: SparkSession, deliveries: Mapping[str, DataFrame], lake: Lake, batches: set[Batch]
-) -> Mapping[str, DataFrame]:
-    if batches.isdisjoint(list_batches(spark, lake.raw)) and not files.exists(spark, lake.rejected):
-        return deliveries
-    in_raw = read_raw_trips(spark, lake.raw, batches).select("source_path")
-    landed = broadcast_if_small(park(in_raw.union(read_rejected_paths(spark, lake)).distinct()))
-    return {name: rows.join(landed, "source_path", "anti") for name, rows in deliveries.items()}
+    inventory = _with_versions(_inventory(deliveries), manifest.read())
+    if manifest.is_new():
+        steps = [partial(checkpoint, inventory), partial(stage_all, deliveries)]
+        inventory, _ = run_together(spark, steps)
+    else:
+        inventory = park(inventory)
+        stage_all({name: changed_rows(name) for name in deliveries})
+
+    batches = set()
+    for delivery in inventory.coalesce(1).toLocalIterator():
+        if delivery.version:
+            _publish(spark, delivery, staging, lake)
+        if delivery.year is not None:
+            batches.add(Batch.of(delivery))
+    manifest.append(inventory.where(F.isnotnull("version")))
+    return sorted(batches)
 
 
 def landed_files(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Per ``source_path``, the rows found in the lake and the batch of the folder they lie in."""
+    """Per delivery, the rows found in the lake and the batch of the folder they lie in."""
     landed = read_raw_trips(spark, lake.raw).withColumn("status", F.lit("landed"))
-    rejected = read_rejected_paths(spark, lake).withColumn("status", F.lit("rejected"))
+    rejected = read_rejected(spark, lake).withColumn("status", F.lit("rejected"))
+    described = ["source_path", "status", *BATCH_COLUMNS]
     return (
         landed.unionByName(rejected, allowMissingColumns=True)
-        .groupBy("source_path", "status", *BATCH_COLUMNS)
+        .groupBy(DELIVERY, *described)
         .agg(F.count("*").alias("row_count"))
+        .join(recorded_deliveries(spark, lake.raw).select(DELIVERY, "table_name"), DELIVERY, "left")
+        .select("table_name", *described, "row_count")
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, Batch
@@ -21,9 +21,10 @@ from farelake.quality.suites import batch_verdicts, validate_batches
 from farelake.runtime import files
 from farelake.runtime.session import collect_bounded, run_together
 from farelake.runtime.workspace import checkpoint
-from farelake.sources.batch_folders import list_batches
+from farelake.sources.batch_folders import batch_folder, list_batches
 from farelake.sources.lake import Lake
-from farelake.sources.raw import misfiled_paths, read_raw_trips
+from farelake.sources.manifest import raw_files
+from farelake.sources.raw import misfiled_paths, read_raw_paths, read_raw_trips
 from farelake.sources.stage import StageTable
 from farelake.sources.zones import CSV_DIALECT, read_zone_csv
 
@@ -45,24 +46,23 @@ def run_monthly_etl(
     lake: Lake,
     batches: Sequence[Batch] | None = None,
     run: Run | None = None,
-    drifted: bool = False,
 ) -> LoadResult:
     """Load batches from the raw folder ``lake.raw``, using the lookup at ``lake.zones``.
 
     Each batch is recomputed from all its files, and one without any is cleared from the summary.
+    Files may differ in numeric types, name case and columns.
 
     Args:
         spark: The session to run in.
         lake: Where to read and write.
         batches: The batches to run; by default all that have a raw folder.
         run: The time and identity under which to audit; by default a new run, now.
-        drifted: Whether raw files may depart from their type's schema.
     """
     if not files.exists(spark, lake.raw):
         raise FileNotFoundError(f"there is no raw folder at {lake.raw}")
     run = run or Run.start()
     batches = list_batches(spark, lake.raw) if batches is None else batches
-    trips = read_raw_trips(spark, lake.raw, batches, drifted)
+    trips = read_raw_trips(spark, lake.raw, batches)
     result, _ = run_together(
         spark,
         [
@@ -80,6 +80,46 @@ def rerun_month(
     return run_monthly_etl(spark, lake, [Batch.parse(f"{vehicle_type}/{year}/{month}")])
 
 
+def run_file_etl(
+    spark: SparkSession,
+    lake: Lake,
+    folder: str,
+    name: str,
+    run: Run | None = None,
+    table_name: str | None = None,
+) -> LoadResult:
+    """Make one file the whole content of its batch in the summary; no other trip file is read.
+
+    Args:
+        spark: The session to run in.
+        lake: The storage root and the lookup path, as in ``Lake.at(root, zones=path)``.
+        folder: The file's folder below the root, such as ``raw/TYPE/year=2024/month=01``.
+        name: The file's name.
+        run: The time and identity under which to audit; by default a new run, now.
+        table_name: Which table's file, if several have landed one under this path; by default all.
+
+    Raises:
+        ValueError: The path names no period. Nothing has been written.
+        FileNotFoundError: The raw layer has no such file. Nothing has been written.
+    """
+    path = f"{folder}/{name}"
+    found = raw_files(spark, lake.raw, [Batch.of_path(path)]).where(F.col("source_path") == path)
+    if table_name:
+        found = found.where(F.col("table_name") == table_name)
+    entries = collect_bounded(found, "files under one path")
+    if not entries:
+        raise FileNotFoundError(f"{lake.raw} has no file {path}")
+    return load_files(spark, entries, lake, run or Run.start())
+
+
+def load_files(spark: SparkSession, entries: Sequence[Row], lake: Lake, run: Run) -> LoadResult:
+    """Make these rows of :func:`raw_files` the whole content of their batches in the summary."""
+    batches = [Batch.of(row) for row in entries]
+    paths = [f"{batch_folder(lake.raw, Batch.of(row))}/{row.entry}" for row in entries]
+    trips = read_raw_paths(spark, lake.raw, zip(batches, paths))
+    return load_batches(trips, sorted(set(batches)), lake, run)
+
+
 def load_batches(trips: DataFrame, batches: Sequence[Batch], lake: Lake, run: Run) -> LoadResult:
     """Make ``trips`` the whole content of ``batches`` in the summary, and record their quality.
 

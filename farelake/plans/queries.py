@@ -8,8 +8,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from farelake.functions.batches import BATCH_SCHEMA, Batch, in_batches
+from farelake.functions.exact import exact_sum
 from farelake.layouts import ALL_LAYOUTS, METERED, TRIP_KEY, TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.summary import reconcile
@@ -18,61 +21,100 @@ from farelake.plans import cleaning, landing
 from farelake.plans.backfill import backfill
 from farelake.plans.gate import publish_if_good
 from farelake.plans.late_trips import PickupMonthTotals, delivery_totals
-from farelake.plans.monthly import run_monthly_etl
+from farelake.plans.monthly import run_file_etl, run_monthly_etl
 from farelake.plans.restate import restate
-from farelake.plans.snapshot import store_summary
+from farelake.plans.snapshot import store_summary, stored_summary
 from farelake.runtime.session import run_together
-from farelake.runtime.workspace import checkpoint, new_workspace
+from farelake.runtime.workspace import checkpoint, new_workspace, park
 from farelake.sources import tables
-from farelake.sources.lake import Lake
+from farelake.sources.lake import Lake, scratch_lake
+from farelake.sources.manifest import recorded_deliveries
 from farelake.sources.stage import StageTable
 
+_FILE_RUN_SCHEMA = (
+    f"table_name string, source_path string, outcome string, {BATCH_SCHEMA}, raw_rows bigint, "
+    "quality_status string, stage_rows bigint, total_trips bigint, total_trip_distance double"
+)
+
 
 def land_raw_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the trip tables out as a raw layer, then count each file's rows in the lake."""
-    lake = Lake.scratch(spark)
-    deliveries = tables.read_deliveries(spark, data_dir)
-    landing.land_deliveries(spark, deliveries, lake)
-    found = landing.landed_files(spark, lake)
-    traced = landing.manifest(deliveries).join(found, "source_path")
-    return traced.select("table_name", *found.columns)
+    with scratch_lake(spark) as lake:
+        landing.land_deliveries(spark, tables.read_deliveries(spark, data_dir), lake)
+        return landing.landed_files(spark, lake)
 
 
 def monthly_trip_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the metered trips, run the monthly job on every batch, and read the stored summary."""
-    lake = Lake.scratch(spark)
-    run_monthly_etl(spark, lake, landing.land_tables(spark, data_dir, lake, METERED))
-    return StageTable.of(spark, lake).read()
+    with scratch_lake(spark) as lake:
+        run_monthly_etl(spark, lake, landing.land_tables(spark, data_dir, lake, METERED))
+        return checkpoint(StageTable.of(spark, lake).read())
+
+
+def single_file_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monthly job on each metered file alone, and report what each run stored."""
+    with scratch_lake(spark) as lake:
+        batches = landing.land_tables(spark, data_dir, lake, METERED)
+        delivered = park(recorded_deliveries(spark, lake.raw))
+
+        def run_files_of(batch: Batch) -> None:
+            for file in delivered.where(in_batches([batch])).toLocalIterator():
+                _report_file_run(spark, lake, file).write.parquet(f"{lake.live}/{file.delivery}")
+
+        run_together(spark, (partial(run_files_of, batch) for batch in batches))
+        refused = delivered.where(F.isnull("year")).withColumn("outcome", F.lit("no_period"))
+        refused.write.parquet(f"{lake.live}/refused")
+        return spark.read.schema(_FILE_RUN_SCHEMA).parquet(lake.live, recursiveFileLookup=True)
+
+
+def _report_file_run(spark: SparkSession, lake: Lake, file: Row) -> DataFrame:
+    """Load one file, and describe the run and what the stage table now holds for its batch."""
+    folder, _, name = file.source_path.rpartition("/")
+    result = run_file_etl(spark, lake, folder, name, table_name=file.table_name)
+    facts = {
+        **file.asDict(),
+        "outcome": "loaded",
+        "raw_rows": result.row_counts["raw"],
+        "quality_status": result.statuses[Batch.of(file)],
+    }
+    stored = StageTable.of(spark, lake).read_batch(Batch.of(file))
+    return stored.agg(
+        *(F.lit(value).alias(fact) for fact, value in facts.items()),
+        F.count("*").alias("stage_rows"),
+        F.zeroifnull(F.sum("total_trips")).alias("total_trips"),
+        F.zeroifnull(exact_sum(F.col("total_trip_distance"))).alias("total_trip_distance"),
+    )
 
 
 def backfill_all_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the summary of all four vehicle types, stopping halfway and resuming."""
-    lake = Lake.scratch(spark)
-    batches = landing.land_tables(spark, data_dir, lake, ALL_LAYOUTS)
-    backfill(spark, lake, stop_after=len(batches) // 2)
-    backfill(spark, lake)
-    return StageTable.of(spark, lake).read()
+    with scratch_lake(spark) as lake:
+        batches = landing.land_tables(spark, data_dir, lake, ALL_LAYOUTS)
+        backfill(spark, lake, stop_after=len(batches) // 2)
+        backfill(spark, lake)
+        return checkpoint(StageTable.of(spark, lake).read())
 
 
 def gate_stage_on_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the metered batches of good quality, hold the others, and list the decisions."""
     trips = tables.read_trips(spark, data_dir, METERED)
     enriched = enrich(with_batch(trips), tables.read_zones(spark, data_dir))
-    return publish_if_good(enriched, distinct_batches(trips), Lake.scratch(spark))
+    with scratch_lake(spark) as lake:
+        return checkpoint(publish_if_good(enriched, distinct_batches(trips), lake))
 
 
 def reconcile_stage_with_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per batch how the delivered rows and revenue became the stored summary's."""
     trips = tables.read_batched_trips(spark, data_dir, METERED)
-    stage = store_summary(spark, data_dir)
-    return reconcile(trips, tables.read_zones(spark, data_dir), stage.read())
+    return reconcile(trips, tables.read_zones(spark, data_dir), stored_summary(spark, data_dir))
 
 
 def restate_after_zone_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary, restate it under ``zone_lookup_next``, and list the rows that changed."""
     trips = tables.read_batched_trips(spark, data_dir, METERED)
     next_zones = tables.read_zones(spark, data_dir, "zone_lookup_next")
-    return restate(store_summary(spark, data_dir), trips, next_zones)
+    with scratch_lake(spark) as lake:
+        return checkpoint(restate(store_summary(spark, data_dir, lake), trips, next_zones))
 
 
 def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farelake.layouts import METERED
 from farelake.operators.summary import summarise
 from farelake.operators.trips import enrich
+from farelake.runtime.workspace import checkpoint
 from farelake.sources import tables
-from farelake.sources.lake import Lake
+from farelake.sources.lake import Lake, scratch_lake
 from farelake.sources.stage import StageTable
 
 
-def store_summary(spark: SparkSession, data_dir: str) -> StageTable:
-    """Store the metered trips' summary in a scratch stage table.
+def store_summary(spark: SparkSession, data_dir: str, lake: Lake) -> StageTable:
+    """Store the metered trips' summary in a lake's stage table.
 
     The rows equal the monthly job's, without the cost of landing and validating the trips.
     """
     trips = tables.read_batched_trips(spark, data_dir, METERED)
-    stage = StageTable.of(spark, Lake.scratch(spark))
+    stage = StageTable.of(spark, lake)
     stage.replace(summarise(enrich(trips, tables.read_zones(spark, data_dir))))
     return stage
+
+
+def stored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`store_summary`, as read by name from a scratch table."""
+    with scratch_lake(spark) as lake:
+        return checkpoint(store_summary(spark, data_dir, lake).read())

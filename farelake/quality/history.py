@@ -6,21 +6,23 @@ totals, and the copies of each trip key per batch. The latter catches duplicates
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, batch_month_label
-from farelake.functions.clock import time_slot
+from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, Batch, batch_month_label
+from farelake.functions.clock import day_label, time_slot
 from farelake.layouts import PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
 from farelake.operators.frames import any_of
 from farelake.operators.joins import broadcast_if_small, join_null_safe
-from farelake.runtime.session import run_together
+from farelake.runtime.session import collect_bounded, run_together
 from farelake.runtime.workspace import checkpoint, park
+from farelake.sources.raw import read_raw_trips
 from farelake.sources.stored import StoredTable
 
-_KEYS_SCHEMA = f"{TRIP_KEY_SCHEMA}, copies bigint"
+_KEYS_SCHEMA = f"{TRIP_KEY_SCHEMA}, copies bigint, pickup_day string"
 _ADDITIONS_SCHEMA = (
     "rows bigint, vendor_rows bigint, smallest_amount double, key_rows bigint, single_keys bigint"
 )
@@ -44,6 +46,10 @@ class MetricHistory:
         """Each batch's metrics over itself and all earlier batches of its vehicle type."""
         return self._metrics.read()
 
+    def add_raw_batches(self, raw: str, batches: Iterable[Batch]) -> None:
+        """:meth:`add` batches of the raw layer. No other batch's files are opened."""
+        self.add(read_raw_trips(self._keys.spark, raw, batches))
+
     def add(self, trips: DataFrame) -> None:
         """Take in whole batches; one that is already known is replaced.
 
@@ -69,15 +75,18 @@ class MetricHistory:
     def _keys_that_matter(self, since: str) -> DataFrame:
         """The keys from month ``since`` on, and the earlier ones that share a pickup minute.
 
-        All other history stays out of the shuffle, so a month costs no more as history grows.
+        Keys are stored in the order of their pickup day, so the scan skips the untouched days, and
+        the untouched minutes of the others stay out of the shuffle.
         """
         keys = self._keys.read().withColumn("minute", time_slot(F.col(PICKUP), 60))
         if self._additions.is_new():
             return keys
         is_recent = batch_month_label() >= since
         place = ["vehicle_type", "minute"]
-        touched = broadcast_if_small(park(keys.where(is_recent).select(place).distinct()))
-        earlier = join_null_safe(keys.where(~is_recent), touched, place, "left_semi")
+        touched = park(keys.where(is_recent).select(*place, "pickup_day").distinct())
+        days = [day for (day,) in collect_bounded(touched.select("pickup_day").distinct(), "days")]
+        near = keys.where(~is_recent & F.col("pickup_day").isin(days))
+        earlier = join_null_safe(near, broadcast_if_small(touched.select(place)), place, "semi")
         return keys.where(is_recent).unionByName(earlier)
 
 
@@ -91,7 +100,9 @@ def _batch_totals(trips: DataFrame) -> DataFrame:
 
 def _key_copies(trips: DataFrame) -> DataFrame:
     keyed = trips.where(any_of(F.col(name).isNotNull() for name in TRIP_KEY))
-    return keyed.groupBy(*BATCH_COLUMNS, *TRIP_KEY).agg(F.count("*").alias("copies"))
+    copies = keyed.groupBy(*BATCH_COLUMNS, *TRIP_KEY).agg(F.count("*").alias("copies"))
+    dated = copies.withColumn("pickup_day", day_label(F.col(PICKUP)))
+    return dated.sortWithinPartitions(*BATCH_COLUMNS, "pickup_day")
 
 
 def _key_changes(keys: DataFrame) -> DataFrame:

@@ -7,37 +7,40 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, Batch, batch_month_label, mentions_period
+from farelake.functions.batches import BATCH_COLUMNS
 from farelake.layouts import ALL_LAYOUTS, MEASURES, METERED, YELLOW, TripLayout
 from farelake.operators.frames import stack_tables
 from farelake.operators.trips import delivered_files, distinct_batches, enrich, with_batch
-from farelake.quality import deliveries, filing, monitors, records
+from farelake.plans.landing import land_deliveries
+from farelake.quality import deliveries, filing, incidents, monitors, records
 from farelake.quality.checks import status, verify
 from farelake.quality.history import MetricHistory
 from farelake.quality.metrics import key_statistics
 from farelake.quality.rules import verify_rules
 from farelake.quality.suggestions import suggest_rules, try_suggestions
 from farelake.quality.suites import batch_verdicts, review_checks, validate_batches
-from farelake.runtime.workspace import checkpoint, new_workspace
+from farelake.runtime.workspace import new_workspace
 from farelake.sources import tables
+from farelake.sources.lake import scratch_lake
 
 
-def _validation(spark: SparkSession, data_dir: str, layouts: tuple[TripLayout, ...]) -> DataFrame:
+def _trips_and_batches(
+    spark: SparkSession, data_dir: str, layouts: tuple[TripLayout, ...] = ALL_LAYOUTS
+) -> tuple[DataFrame, DataFrame]:
     trips = tables.read_trips(spark, data_dir, layouts)
-    enriched = enrich(with_batch(trips), tables.read_zones(spark, data_dir))
-    return validate_batches(enriched, distinct_batches(trips))
+    return enrich(with_batch(trips), tables.read_zones(spark, data_dir)), distinct_batches(trips)
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each batch against the seven trip constraints and publish one CSV report per batch."""
     path = f"{new_workspace(spark, 'quality')}/reports"
-    records.write_quality_report(_validation(spark, data_dir, ALL_LAYOUTS), path)
+    records.write_quality_report(validate_batches(*_trips_and_batches(spark, data_dir)), path)
     return records.read_quality_report(spark, path)
 
 
 def trip_quality_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each batch one verdict, Success, Warning or Error, for a scheduler to act on."""
-    return batch_verdicts(_validation(spark, data_dir, ALL_LAYOUTS))
+    return batch_verdicts(validate_batches(*_trips_and_batches(spark, data_dir)))
 
 
 def quality_audit_log(
@@ -45,14 +48,23 @@ def quality_audit_log(
     data_dir: str,
     run_times: tuple[datetime, ...] = (datetime(2024, 5, 1, 6), datetime(2024, 5, 2, 6)),
 ) -> DataFrame:
-    """Log the metered batches' validation at each run time, retry the last, and read the log."""
+    """Validate and log the metered batches at each run time, retry the last, and read the log."""
     path = f"{new_workspace(spark, 'quality')}/audit"
-    validation = checkpoint(_validation(spark, data_dir, METERED))
     for run_time in (*run_times, run_times[-1]):
-        records.append_audit_log(validation, path, records.Run.start(run_time))
+        records.audit_batches(*_trips_and_batches(spark, data_dir, METERED), path, run_time)
     return records.read_audit_log(spark, path).drop("run_id")
 
 
+def quality_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the constraints whose status changed between each batch's last two audited runs."""
+    return incidents.changes_between_runs(tables.read_table(spark, data_dir, "audit_history"))
+
+
+def quality_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the audit log into incidents: when a constraint began to fail, and for how long."""
+    return incidents.failure_episodes(tables.read_table(spark, data_dir, "audit_history"))
+
+
 def review_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one constraint of each kind, at both severities, over all yellow trips."""
     flag = "store_and_fwd_flag"
@@ -150,15 +162,14 @@ def resent_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the metric history of the earlier months, then extend it by the latest one alone."""
-    history = MetricHistory(spark, f"{new_workspace(spark, 'quality')}/history")
-    delivered = tables.read_trips(spark, data_dir, METERED)
-    latest = distinct_batches(delivered).orderBy(F.desc("year"), F.desc("month")).first()
-    if latest:
-        label = f"{latest.year}-{latest.month}"
-        history.add(with_batch(delivered).where(batch_month_label() < label))
-        newest = delivered.where(mentions_period(F.col("source_path"), Batch.of(latest)))
-        history.add(with_batch(newest).where(batch_month_label() == label))
-    return history.read()
+    with scratch_lake(spark) as lake:
+        batches = land_deliveries(spark, tables.read_deliveries(spark, data_dir, METERED), lake)
+        latest = max(((batch.year, batch.month) for batch in batches), default=None)
+        newest = [batch for batch in batches if (batch.year, batch.month) == latest]
+        history = MetricHistory(spark, f"{lake.live}/quality-history")
+        history.add_raw_batches(lake.raw, set(batches).difference(newest))
+        history.add_raw_batches(lake.raw, newest)
+        return history.read()
 
 
 def quality_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

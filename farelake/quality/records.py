@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA
 from farelake.layouts import schema_text
+from farelake.quality.suites import validate_batches
 from farelake.runtime import files
 from farelake.sources.stored import StoredTable
 from farelake.sources.zones import CSV_DIALECT
@@ -93,6 +94,16 @@ def append_audit_log(validation: DataFrame, path: str, run: Run) -> None:
     log.append_unseen(entries, [*BATCH_COLUMNS, "check_name", "constraint_name"])
 
 
+def audit_batches(
+    enriched: DataFrame, batches: DataFrame, path: str, run_time: datetime | None = None
+) -> None:
+    """Validate the batches and log the results under ``run_time``, by default the current second.
+
+    Giving the time of an earlier run retries that run, and adds only what it did not log.
+    """
+    append_audit_log(validate_batches(enriched, batches), path, Run.start(run_time))
+
+
 def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
     """The whole log, each row with the ``run_id`` that wrote it."""
     return StoredTable(spark, path, f"{AUDIT_SCHEMA}, run_id string", ["run_id"]).read()

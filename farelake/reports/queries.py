@@ -9,39 +9,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.layouts import METERED, RIDE_APP
-from farelake.plans.snapshot import store_summary
+from farelake.plans.snapshot import stored_summary
 from farelake.reports import from_summary, from_trips
 from farelake.sources import tables
 
 
 def avg_distance_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank pickup boroughs by the average distance of a trip."""
-    return from_summary.distance_by_pickup_borough(store_summary(spark, data_dir).read())
+    return from_summary.distance_by_pickup_borough(stored_summary(spark, data_dir))
 
 
 def avg_duration_by_dropoff_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank dropoff boroughs by the average duration of a trip."""
-    return from_summary.duration_by_dropoff_borough(store_summary(spark, data_dir).read())
+    return from_summary.duration_by_dropoff_borough(stored_summary(spark, data_dir))
 
 
 def trips_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips of each pickup borough and month."""
-    return from_summary.trips_by_month(store_summary(spark, data_dir).read())
+    return from_summary.trips_by_month(stored_summary(spark, data_dir))
 
 
 def revenue_by_vehicle_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each vehicle type's busy borough pairs by revenue per trip."""
-    return from_summary.revenue_by_route(store_summary(spark, data_dir).read())
+    return from_summary.revenue_by_route(stored_summary(spark, data_dir))
 
 
 def stage_rollup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give dashboards the summary's subtotals at every level, with a grand total."""
-    return from_summary.rollup_totals(store_summary(spark, data_dir).read())
+    return from_summary.rollup_totals(stored_summary(spark, data_dir))
 
 
 def monthly_trip_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each vehicle type's trips per pickup borough from month to month."""
-    return from_summary.trip_growth(store_summary(spark, data_dir).read())
+    return from_summary.trip_growth(stored_summary(spark, data_dir))
 
 
 def top_zone_routes_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

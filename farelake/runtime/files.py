@@ -13,7 +13,7 @@ _EMPTY_NAME = "%"
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location
 
@@ -59,9 +59,15 @@ def list_matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     )
 
 
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the visible entries of a folder; none if it is a file."""
+    return [f"{folder}/{name}" for name in list_matching(spark, folder, "*")]
+
+
 def decode_uri(text: Column) -> Column:
-    """Undo the percent-encoding of the paths and names in a scan's ``_metadata`` column."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    """Undo the percent-encoding of a path. A plus, and a percent sign that starts no code, stay."""
+    well_formed = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(F.replace(well_formed, F.lit("+"), F.lit("%2B")))
 
 
 def list_files(spark: SparkSession, folders: Iterable[str], pattern: str = "*") -> DataFrame:
@@ -87,9 +93,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a new path on the same file system."""
-    file_system, location = _open(spark, source)
-    if not file_system.rename(location, _open(spark, target)[1]):
+    """Give a file or folder a new path on the same file system, making the folders above it."""
+    (file_system, location), (_, destination) = _open(spark, source), _open(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 

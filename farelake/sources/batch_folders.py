@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, Batch
 from farelake.runtime import files
@@ -41,6 +42,22 @@ def list_batches(spark: SparkSession, root: str) -> list[Batch]:
     return sorted(filter(None, map(folder_batch, folders)))
 
 
+def with_place(listed: DataFrame, root: str) -> DataFrame:
+    """Add to the ``path`` of each file in a batch folder that batch, and the ``entry`` it is in."""
+    prefix = F.lit(f"{files.qualified(listed.sparkSession, root)}/")
+    names = F.split(F.substr("path", F.length(prefix) + 1), "/")
+    return listed.withColumns(
+        {
+            "vehicle_type": F.when(names[0] == files.folder_name(""), "").otherwise(
+                files.decode_uri(names[0])
+            ),
+            "year": F.substring_index(names[1], "=", -1),
+            "month": F.substring_index(names[2], "=", -1),
+            "entry": names[3],
+        }
+    )
+
+
 def outside_batches(spark: SparkSession, root: str) -> list[str]:
     """The files and folders under ``root`` that do not fit the layout. No batch is listed."""
     return [

@@ -1,57 +1,52 @@
 """Reading Parquet files as one table although their types, name case and columns have drifted.
 
-``mergeSchema`` gives up when a column is text in one file and a number in another. Here the
-executors read each file's footer, files with equal schemas are scanned together, and each scan is
-cast to the wanted schema.
+Spark merges the footers of many files on its executors, but gives up when a column is an integer in
+one file and a double in another. The paths are therefore halved until each part merges, first by
+folders and only then within one. Parts of equal schema are scanned together and cast.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
-from urllib.parse import quote
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from farelake.functions.names import column
 from farelake.layouts import schema_text
 from farelake.operators.frames import empty_frame, union_all
 from farelake.runtime import files
-from farelake.runtime.session import collect_bounded
 
-# A scan is planned from its list of files, so one read covers at most this many.
-MAX_FILES = 2_000_000
+# Spark's conditions for files that disagree in a type, a name's case or their folder depth.
+_DISAGREEMENTS = ("CANNOT_MERGE", "COLUMN_ALREADY_EXISTS", "CONFLICTING_PARTITION_COLUMN_NAMES")
 
 
-def file_schemas(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Each file's ``path``, and a ``signature`` that is equal for files of equal schema."""
-
-    # Nested, so that it travels by value and executors need not have this package installed.
-    def read_footers(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listing in listings:
-            signatures = []
-            for path in listing["path"].to_pylist():
-                scheme, rest = path.split(":", 1)
-                uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@=')}"
-                file_system, name = FileSystem.from_uri(uri)
-                footer = pq.read_metadata(name, filesystem=file_system)
-                fields = [(f.path, f.physical_type, str(f.logical_type)) for f in footer.schema]
-                signatures.append(json.dumps(sorted(fields)))
-            yield listing.append_column("signature", pa.array(signatures, pa.string()))
-
-    listing = files.list_files(spark, folders)
-    return listing.mapInArrow(read_footers, "path string, signature string")
+def _alike(
+    spark: SparkSession, base: str, paths: Sequence[str]
+) -> list[tuple[StructType, Sequence[str]]]:
+    """Parts of ``paths`` that can each be read with one schema. Empty folders are left out."""
+    try:
+        reader = spark.read.options(basePath=base, mergeSchema=True)
+        return [(reader.parquet(*map(files.escape_glob, paths)).schema, paths)]
+    except (Py4JJavaError, PySparkException) as error:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return []
+        parts = paths if len(paths) > 1 else files.list_folder(spark, paths[0])
+        if not parts or not any(condition in str(error) for condition in _DISAGREEMENTS):
+            raise
+    halves = filter(None, (parts[: len(parts) // 2], parts[len(parts) // 2 :]))
+    return [found for half in halves for found in _alike(spark, base, half)]
 
 
 def _convert(field: StructField | None, kind: str) -> Column:
     if field is None:
         return F.lit(None).cast(kind)
     value = column(field.name)
+    if field.dataType.simpleString() == kind:
+        return value
     if field.dataType.typeName() == "string" and kind == "bigint":
         # Ids that have passed through a spreadsheet arrive as "7.0".
         return F.coalesce(value.try_cast(kind), value.try_cast("decimal(38,9)").try_cast(kind))
@@ -67,28 +62,33 @@ def conform(schema: StructType, columns: Mapping[str, str]) -> list[Column]:
     return [_convert(fields.get(name.lower()), kind).alias(name) for name, kind in columns.items()]
 
 
+def _as_read(field: StructField, partitions: Sequence[str]) -> StructField:
+    """Folder values are text, or month=01 would be the number 1, and times are never converted."""
+    if field.name.lower() in partitions:
+        return StructField(field.name, StringType())
+    if field.dataType == TimestampType():
+        return StructField(field.name, TimestampNTZType())
+    return field
+
+
 def read_drifted(
     spark: SparkSession,
     base: str,
-    folders: Sequence[str],
+    paths: Sequence[str],
     columns: Mapping[str, str],
-    partitions: Mapping[str, str],
+    partitions: Sequence[str],
 ) -> DataFrame:
-    """The folders' rows as ``columns``, the ``partitions`` below ``base``, and ``file_name``."""
-    footers = file_schemas(spark, folders).select("path", F.md5("signature"))
-    alike: dict[str, list[str]] = {}
-    for path, signature in collect_bounded(footers, "files in one read", MAX_FILES):
-        alike.setdefault(signature, []).append(files.escape_glob(path))
-    if not alike:
-        return empty_frame(spark, schema_text({**columns, **partitions, "file_name": "string"}))
-
-    partition_fields = StructType.fromDDL(schema_text(partitions)).fields if partitions else []
-
-    def scan(paths: list[str]) -> DataFrame:
-        stored = spark.read.parquet(paths[0]).schema
-        own_fields = [field for field in stored if field.name.lower() not in partitions]
-        reader = spark.read.schema(StructType(own_fields + partition_fields))
-        rows = reader.option("basePath", base).parquet(*paths)
-        return rows.select(*conform(stored, columns), *partitions, "_metadata.file_name")
-
-    return union_all(scan(paths) for paths in alike.values())
+    """The paths' rows as ``columns``, the ``partitions`` below ``base``, and ``file_name``."""
+    wanted = {**columns, **dict.fromkeys(partitions, "string")}
+    by_schema: dict[StructType, list[str]] = {}
+    for stored, part in _alike(spark, base, paths):
+        schema = StructType([_as_read(field, partitions) for field in stored])
+        by_schema.setdefault(schema, []).extend(map(files.escape_glob, part))
+    if not by_schema:
+        return empty_frame(spark, schema_text({**wanted, "file_name": "string"}))
+
+    def scan(schema: StructType) -> DataFrame:
+        rows = spark.read.schema(schema).option("basePath", base).parquet(*by_schema[schema])
+        return rows.select(*conform(schema, wanted), "_metadata.file_name")
+
+    return union_all(map(scan, by_schema))

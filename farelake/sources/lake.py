@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -59,7 +61,21 @@ class Lake:
         )
         return replace(standard, **overrides)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
-        """An empty lake in the shared scratch folder, with a table name of its own."""
-        return cls.at(new_workspace(spark, "lake"), table=f"trip_summary_{uuid.uuid4().hex}")
+    @property
+    def held_table(self) -> str:
+        """The catalog name of the summaries that failed the quality gate."""
+        return f"{self.table}_held"
+
+
+@contextmanager
+def scratch_lake(spark: SparkSession) -> Iterator[Lake]:
+    """An empty lake in the shared scratch folder, whose tables leave the catalog after the block.
+
+    Its files last until the application exits. Checkpoint what is read from its tables by name.
+    """
+    lake = Lake.at(new_workspace(spark, "lake"), table=f"trip_summary_{uuid.uuid4().hex}")
+    try:
+        yield lake
+    finally:
+        for table in (lake.table, lake.held_table):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")

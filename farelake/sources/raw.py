@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, Batch
-from farelake.layouts import TripLayout, columns_of_type, schema_text
+from farelake.layouts import TripLayout, columns_of_type
 from farelake.operators.frames import empty_frame, text_frame, union_all
 from farelake.operators.trips import normalize
 from farelake.runtime import files
+from farelake.runtime.session import run_together
 from farelake.sources.batch_folders import (
     batch_folder,
     by_vehicle_type,
@@ -21,74 +23,61 @@ from farelake.sources.batch_folders import (
 )
 from farelake.sources.drift import read_drifted
 from farelake.sources.lake import Lake
+from farelake.sources.manifest import DELIVERY, recorded_deliveries
+from farelake.sources.stored import StoredTable
 
-# Declared rather than inferred, or month=01 would come back as the number 1.
-PERIOD_COLUMNS = {"year": "string", "month": "string"}
+_FOLDER_COLUMNS = ["year", "month", DELIVERY]
 
 
-def raw_schema(columns: Mapping[str, str]) -> str:
-    """The schema of a type folder whose files hold ``columns``."""
-    return schema_text({**columns, **PERIOD_COLUMNS})
-
-
-def read_raw_type(
-    spark: SparkSession,
-    raw: str,
-    batches: Sequence[Batch],
-    drifted: bool = False,
-    columns: Mapping[str, str] | None = None,
+def _read_type(
+    spark: SparkSession, raw: str, kind: str, paths: Sequence[str], columns: Mapping[str, str]
 ) -> DataFrame:
-    """Existing batches of one vehicle type, in ``columns`` or the type's own, plus the batch.
+    """Files or folders of the vehicle type ``kind`` in ``columns``, with batch and ``delivery``.
 
-    With ``drifted``, every file's schema is looked up first and converted to the declared one.
-    Files that hold no ``source_path`` get their own place in the raw layer as that.
+    Every file is read by its own schema and converted. Files that hold no ``source_path`` get their
+    own place in the raw layer as that.
     """
-    vehicle_type = batches[0].vehicle_type
-    base = type_folder(raw, vehicle_type)
-    folders = [batch_folder(raw, batch) for batch in batches]
-    columns = columns or columns_of_type(vehicle_type)
-    if drifted:
-        rows = read_drifted(spark, base, folders, columns, PERIOD_COLUMNS)
-    else:
-        reader = spark.read.schema(raw_schema(columns)).option("basePath", base)
-        rows = reader.parquet(*map(files.escape_glob, folders)).select("*", "_metadata.file_name")
-
-    own_path = F.format_string(
-        "raw/%s/year=%s/month=%s/%s",
-        "vehicle_type",
-        "year",
-        "month",
-        files.decode_uri(F.col("file_name")),
-    )
+    rows = read_drifted(spark, type_folder(raw, kind), paths, columns, _FOLDER_COLUMNS)
+    name = files.decode_uri(F.col("file_name"))
+    own_path = F.format_string("raw/%s/year=%s/month=%s/%s", *BATCH_COLUMNS, name)
     return (
-        rows.withColumn("vehicle_type", F.lit(vehicle_type))
+        rows.withColumn("vehicle_type", F.lit(kind))
         .withColumn("source_path", F.coalesce("source_path", own_path))
         .drop("file_name")
     )
 
 
+def read_raw_paths(spark: SparkSession, raw: str, paths: Iterable[tuple[Batch, str]]) -> DataFrame:
+    """Normalised trips of just these files or folders, each given with the batch it lies in."""
+    by_type: dict[str, list[str]] = {}
+    for batch, path in sorted(set(paths)):
+        by_type.setdefault(batch.vehicle_type, []).append(path)
+
+    def read(kind: str) -> DataFrame:
+        return _read_type(spark, raw, kind, by_type[kind], columns_of_type(kind))
+
+    carried = [*BATCH_COLUMNS, DELIVERY]
+    parts = run_together(spark, (partial(read, kind) for kind in by_type))
+    return union_all(normalize(one, *carried) for one in parts or [text_frame(spark, carried, [])])
+
+
 def read_raw_trips(
-    spark: SparkSession, raw: str, batches: Iterable[Batch] | None = None, drifted: bool = False
+    spark: SparkSession, raw: str, batches: Iterable[Batch] | None = None
 ) -> DataFrame:
     """Normalised trips of the given batches, or of all; a batch without a folder has no rows."""
     present = set(list_batches(spark, raw))
     wanted = present if batches is None else present.intersection(batches)
-    parts = [read_raw_type(spark, raw, own, drifted) for own in by_vehicle_type(wanted).values()]
-    return union_all(
-        normalize(part, *BATCH_COLUMNS) for part in parts or [text_frame(spark, BATCH_COLUMNS, [])]
-    )
+    return read_raw_paths(spark, raw, ((batch, batch_folder(raw, batch)) for batch in wanted))
 
 
-def read_raw_layout(
-    spark: SparkSession, raw: str, layout: TripLayout, drifted: bool = False
-) -> DataFrame:
+def read_raw_layout(spark: SparkSession, raw: str, layout: TripLayout) -> DataFrame:
     """A raw layer that holds one layout, as one table with that layout's names and types."""
     no_rows = empty_frame(spark, f"{BATCH_SCHEMA}, {layout.schema}")
     parts = (
-        read_raw_type(spark, raw, batches, drifted, layout.columns).select(no_rows.columns)
-        for batches in by_vehicle_type(list_batches(spark, raw)).values()
+        _read_type(spark, raw, kind, [batch_folder(raw, one) for one in batches], layout.columns)
+        for kind, batches in by_vehicle_type(list_batches(spark, raw)).items()
     )
-    return union_all([no_rows, *parts])
+    return union_all([no_rows, *(part.select(no_rows.columns) for part in parts)])
 
 
 def control_totals(rows: DataFrame) -> DataFrame:
@@ -105,11 +94,9 @@ def control_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_rejected_paths(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The ``source_path`` of every row in the reject folder."""
-    if not files.exists(spark, lake.rejected):
-        return text_frame(spark, ["source_path"], [])
-    return spark.read.schema("source_path string").parquet(lake.rejected, recursiveFileLookup=True)
+def read_rejected(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The ``source_path`` and ``delivery`` of every row in the reject folder."""
+    return StoredTable(spark, lake.rejected, f"source_path string, {DELIVERY} string").read()
 
 
 def misfiled_paths(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -117,7 +104,7 @@ def misfiled_paths(spark: SparkSession, lake: Lake) -> DataFrame:
 
     These are the rejected deliveries, and Parquet files put into the raw layer outside a batch.
     """
-    paths = read_rejected_paths(spark, lake)
+    paths = recorded_deliveries(spark, lake.raw).where(F.isnull("year")).select("source_path")
     if strays := outside_batches(spark, lake.raw):
         below_raw = F.substr("path", F.lit(len(files.qualified(spark, lake.raw)) + 1))
         stray_files = files.list_files(spark, strays, "*.parquet")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, Batch
 from farelake.functions.names import quote_name, quote_text
 from farelake.layouts import schema_text
+from farelake.operators.frames import all_of
 from farelake.operators.summary import SUMMARY_COLUMNS
 from farelake.runtime import files
 from farelake.runtime.session import run_together
@@ -27,7 +28,7 @@ from farelake.sources.batch_folders import (
 )
 from farelake.sources.lake import Lake
 
-# Streams of different vehicle types share one table, and looking before creating is not atomic.
+# Runs on different batches share one table, and looking before creating is not atomic.
 _CATALOG_LOCK = threading.Lock()
 
 
@@ -65,6 +66,12 @@ class StageTable:
         measures = [quote_name(name) for name in rows.columns if name not in BATCH_COLUMNS]
         return rows.select(*BATCH_COLUMNS, *measures).fillna("", subset=["vehicle_type"])
 
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """One batch's rows. No other folder is listed, so other batches may be changing."""
+        self.ensure_registered()
+        values = (F.col(name).eqNullSafe(part or None) for name, part in zip(BATCH_COLUMNS, batch))
+        return self.spark.table(self.name).where(all_of(values))
+
     def inventory(self, column: str, label: str) -> DataFrame:
         """Per batch: ``stage_rows``, ``total_trips``, and as ``label`` the rows with ``column``.
 
@@ -97,9 +104,13 @@ class StageTable:
         all other batches are not touched. Returns the batches that were written.
         """
         filled = self.write(summary)
-        stored = list_batches(self.spark, self.path)
-        self._declare(summary.drop(*BATCH_COLUMNS).schema.fields, stored)
-        for batch in set(batches).intersection(stored).difference(filled):
+        emptied = [
+            batch
+            for batch in set(batches).difference(filled)
+            if files.exists(self.spark, batch_folder(self.path, batch))
+        ]
+        self._declare(summary.drop(*BATCH_COLUMNS).schema.fields, [*filled, *emptied])
+        for batch in emptied:
             self._clear(batch)
         return filled
 
@@ -123,7 +134,7 @@ class StageTable:
             self.register()
 
     def _declare(self, fields: list[StructField], batches: list[Batch]) -> None:
-        """Make the catalog know the table with at least these columns and partitions."""
+        """Make the catalog know these columns and partitions; a new table gets all stored ones."""
         root = files.qualified(self.spark, self.path)
         with _CATALOG_LOCK:
             if self.spark.catalog.tableExists(self.name):
@@ -133,6 +144,7 @@ class StageTable:
                     self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_definitions(added)})")
             else:
                 files.make_folder(self.spark, root)
+                batches = list_batches(self.spark, self.path)
                 self.spark.sql(
                     f"CREATE TABLE {self.name} ({_definitions(fields)}) USING parquet "
                     f"PARTITIONED BY ({BATCH_SCHEMA}) LOCATION {quote_text(root)}"
@@ -155,5 +167,6 @@ class StageTable:
         """Overwrite one partition with no rows, then take it out of the catalog."""
         width = len(self.spark.table(self.name).columns) - len(BATCH_COLUMNS)
         no_rows = f"SELECT {', '.join(['NULL'] * width)} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {_partition(batch)} {no_rows}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(batch)}")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {_partition(batch)} {no_rows}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(batch)}")

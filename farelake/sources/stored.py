@@ -6,15 +6,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators.frames import empty_frame
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.runtime import files
 from farelake.runtime.session import collect_bounded
-from farelake.runtime.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint, park
 
 
 @dataclass(frozen=True)
@@ -47,17 +47,27 @@ class StoredTable:
         # Folder names cannot tell empty text from null.
         return rows.fillna("", subset=list(self.partition_by)) if self.partition_by else rows
 
-    def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter, which prunes folders, for the partitions into which ``rows`` fall."""
-        partition = F.concat_ws("/", *self.partition_by)
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions into which ``rows`` fall, by the columns they have."""
+        names = [name for name in self.partition_by if name in rows.columns]
+        if not names or self.is_new():
+            return self.read()
+        partition = F.concat_ws("/", *names)
         touched = collect_bounded(rows.select(partition).distinct(), "partitions in one update")
-        return partition.isin([name for (name,) in touched])
+        return self.read().where(partition.isin([name for (name,) in touched]))
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions into which ``rows`` fall."""
-        if not self.partition_by or self.is_new():
+    def resembling(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that have the ``key`` of one of ``rows``, and by rare chance others.
+
+        Only the partitions of ``rows`` are scanned, against a broadcast of their keys' hashes if
+        that is small enough. So the history stays out of the shuffle that compares the rest.
+        """
+        if self.is_new():
             return self.read()
-        return self.read().where(self.in_partitions_of(rows))
+        digest, folders = F.xxhash64(*key), [name for name in self.partition_by if name in key]
+        hashes = park(rows.select(*folders, digest.alias("_hash")).distinct())
+        wanted = broadcast_if_small(hashes.select("_hash"))
+        return self.partitions_of(hashes).join(wanted, digest == F.col("_hash"), "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, leaving all stored files as they are."""
@@ -74,7 +84,8 @@ class StoredTable:
         New and stored rows meet in one aggregation, which collapses copies before the shuffle.
         """
         arriving = rows.select(*self.columns, F.lit(False).alias("_stored"))
-        both = arriving.unionByName(self.partitions_of(rows).withColumn("_stored", F.lit(True)))
+        stored = self.resembling(rows, self.columns).withColumn("_stored", F.lit(True))
+        both = arriving.unionByName(stored)
         known = both.groupBy(self.columns).agg(F.max("_stored").alias("_stored"))
         self.append(known.where(~F.col("_stored")))
 

@@ -3,66 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.layouts import columns_of_type
 from farelake.plans.monthly import load_batches, report_misfiled_paths
 from farelake.quality.records import Run
 from farelake.runtime import files
-from farelake.sources.batch_folders import batches_in, by_vehicle_type, list_batches, type_folder
+from farelake.sources.batch_folders import batches_in, with_place
 from farelake.sources.lake import Lake
-from farelake.sources.raw import raw_schema, read_raw_trips
+from farelake.sources.raw import read_raw_trips
 from farelake.sources.stage import StageTable
 from farelake.streaming.runner import Pace, increment_run, start_stream
 
-_MONTH_FOLDERS = "year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]"
-_POLL_SECONDS = 1
+_BATCH_FOLDERS = "[!._]*/year=[0-9][0-9][0-9][0-9]/month=[0-9][0-9]"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_vehicle_type(
-    spark: SparkSession, lake: Lake, vehicle_type: str, pace: Pace = Pace(), drifted: bool = False
-) -> StreamingQuery:
-    """Start a stream that reloads each of a type's batches whenever it gets a file.
+def watch_raw_files(spark: SparkSession, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+    """Start a stream that reloads a batch, of any vehicle type, whenever it gets a file.
 
-    The stream only finds the batches. They are recomputed from all their files, because neither
-    rounded means nor the duplicates check can be extended from the new file alone.
+    The stream carries only file names. Their batches are then read, each file by its own schema,
+    and recomputed whole, because the duplicates check cannot be extended from a new file alone.
     """
-    folder = type_folder(lake.raw, vehicle_type)
-    arrivals = (
-        spark.readStream.schema(raw_schema(columns_of_type(vehicle_type)))
-        .options(basePath=folder, **pace.source_options)
-        .parquet(f"{files.escape_glob(folder)}/{_MONTH_FOLDERS}")
-        .select(F.lit(vehicle_type).alias("vehicle_type"), "year", "month")
+    arrivals = spark.readStream.options(**pace.source_options).load(
+        f"{files.escape_glob(lake.raw)}/{_BATCH_FOLDERS}",
+        "binaryFile",
+        _FILE_SCHEMA,
+        recursiveFileLookup=True,
     )
 
-    def refresh(new_rows: DataFrame, number: int) -> None:
-        if batches := batches_in(new_rows):
-            trips = read_raw_trips(spark, lake.raw, batches, drifted)
+    def refresh(new_files: DataFrame, number: int) -> None:
+        if batches := batches_in(with_place(new_files, lake.raw).coalesce(1)):
+            trips = read_raw_trips(spark, lake.raw, batches)
             load_batches(trips, batches, lake, increment_run(spark, number))
 
-    progress = type_folder(f"{lake.progress}/ingest", vehicle_type)
-    return start_stream(arrivals, refresh, progress, pace)
+    return start_stream(arrivals.select("path"), refresh, f"{lake.progress}/raw-files", pace)
 
 
-def ingest_new_files(
-    spark: SparkSession, lake: Lake, pace: Pace = Pace(), drifted: bool = False
-) -> DataFrame:
-    """Take up the raw files that came since the last run, and return the stored summary.
-
-    Each vehicle type has its own stream and progress, so a new type can appear between runs.
-    """
-    stage = StageTable.of(spark, lake)
-    stage.ensure_registered()
-    streams: list[StreamingQuery] = []
+def ingest_new_files(spark: SparkSession, lake: Lake, pace: Pace = Pace()) -> DataFrame:
+    """Take up the raw files that came since the last run, and return the stored summary."""
+    stream = watch_raw_files(spark, lake, pace)
     try:
-        for vehicle_type in by_vehicle_type(list_batches(spark, lake.raw)):
-            streams.append(watch_vehicle_type(spark, lake, vehicle_type, pace, drifted))
         report_misfiled_paths(spark, lake, Run.start())
-        running = streams
-        while running:
-            running = [one for one in running if not one.awaitTermination(_POLL_SECONDS)]
+        stream.awaitTermination()
     finally:
-        for stream in streams:
-            stream.stop()
-    return stage.read()
+        stream.stop()
+    return StageTable.of(spark, lake).read()

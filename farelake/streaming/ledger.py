@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import month_label
+from farelake.functions.clock import day_label
+from farelake.operators.frames import union_all
 from farelake.operators.uploads import announced_objects, parse_payloads
 from farelake.runtime.session import run_together
 from farelake.runtime.workspace import checkpoint
@@ -15,35 +16,34 @@ from farelake.sources.stored import StoredTable
 from farelake.sources.tables import UPLOAD_SCHEMA, UPLOAD_TABLE
 from farelake.streaming.runner import StreamJob
 
-# Objects of one folder share a shard, so a burst of uploads rewrites only part of the ledger.
-SHARDS = 8
+# The ledger is rewritten once in so many increments. Do not change this for an existing ledger.
+INCREMENTS_PER_COMPACTION = 64
 
 _OBJECT = ["bucket_name", "object_path"]
+_HANDLED_SCHEMA = "message_id bigint, increment bigint, sent_day string"
 _LEDGER_SCHEMA = (
     "bucket_name string, object_path string, messages bigint, first_sent_at timestamp_ntz, "
-    "latest struct<sent_at: timestamp_ntz, message_id: bigint, position: int, size_bytes: bigint>, "
-    "shard int"
+    "latest struct<sent_at: timestamp_ntz, message_id: bigint, position: int, size_bytes: bigint>"
 )
 
 
 def _entries(parsed: DataFrame) -> DataFrame:
     """One ledger row per message and object that it names."""
     latest = F.max(F.struct("sent_at", "message_id", "position", "size_bytes"))
-    folder = F.regexp_extract("object_path", "^.*/", 0)
     return (
         announced_objects(parsed)
         .where(F.col("bucket_name").isNotNull())
         .groupBy(*_OBJECT, "message_id")
         .agg(F.min("sent_at").alias("first_sent_at"), latest.alias("latest"))
-        .withColumns({"messages": F.lit(1), "shard": F.pmod(F.hash(folder), F.lit(SHARDS))})
+        .withColumn("messages", F.lit(1))
         .drop("message_id")
     )
 
 
-def _add_up(stored: DataFrame, entries: DataFrame) -> DataFrame:
+def _add_up(*parts: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(entries)
-        .groupBy(*_OBJECT, "shard")
+        union_all(part.select(*_OBJECT, "messages", "first_sent_at", "latest") for part in parts)
+        .groupBy(_OBJECT)
         .agg(
             F.sum("messages").alias("messages"),
             F.min("first_sent_at").alias("first_sent_at"),
@@ -52,6 +52,33 @@ def _add_up(stored: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+class Ledger:
+    """The stored ledger: a compacted table, and the upserts since then, combined on reading.
+
+    Upserts take turns in a fixed set of folders, so neither files nor rows pile up.
+    """
+
+    def __init__(self, job: StreamJob) -> None:
+        schema = f"{_LEDGER_SCHEMA}, increment bigint"
+        self._compacted = job.table("ledger", schema)
+        self._upserts = job.table("ledger-upserts", f"{schema}, turn int", ["turn"])
+
+    def upsert(self, entries: DataFrame, number: int) -> None:
+        """Add the entries of an increment. Repeating the latest increment changes nothing."""
+        turn, increment = number % INCREMENTS_PER_COMPACTION, F.lit(number).cast("bigint")
+        stamps = {"increment": increment, "turn": F.lit(turn)}
+        self._upserts.replace_partitions(_add_up(entries).withColumns(stamps))
+        if turn == INCREMENTS_PER_COMPACTION - 1:
+            recent = self._upserts.read().where(F.col("increment") >= number - turn)
+            self._compacted.merge(recent, lambda *both: _add_up(*both).withColumns(stamps), number)
+
+    def read(self) -> DataFrame:
+        """One row per object."""
+        compacted = self._compacted.read()
+        (included,) = compacted.select("increment").first() or (-1,)
+        return _add_up(compacted, self._upserts.read().where(F.col("increment") > included))
+
+
 def unreadable_messages(job: StreamJob) -> StoredTable:
     """The messages whose payload is not JSON, each once."""
     return job.table("unreadable", UPLOAD_SCHEMA)
@@ -60,25 +87,25 @@ def unreadable_messages(job: StreamJob) -> StoredTable:
 def update_upload_ledger(job: StreamJob) -> DataFrame:
     """Per object: the messages that named it, when the first and last were sent, and its size.
 
-    The ids of handled messages are stored by the month in which they were sent, so a redelivery is
+    The ids of handled messages are stored by the day on which they were sent, so a redelivery is
     recognised however late it comes.
     """
-    ledger = job.table("ledger", _LEDGER_SCHEMA, ["shard"])
-    handled = job.table("handled", "message_id bigint, sent_month string", ["sent_month"])
+    ledger, message = Ledger(job), ["message_id", "sent_day"]
+    handled = job.table("handled", _HANDLED_SCHEMA, ["sent_day"])
 
     def take_in(events: DataFrame, number: int) -> None:
-        dated = events.withColumn("sent_month", month_label(F.col("sent_at")))
-        unseen = dated.distinct().join(handled.partitions_of(dated), "message_id", "left_anti")
-        fresh = checkpoint(parse_payloads(unseen))
+        dated = events.withColumn("sent_day", day_label(F.col("sent_at")))
+        # A replay must find the same messages unseen as the attempt that failed.
+        seen = handled.resembling(dated, message).where(F.col("increment") < number)
+        fresh = checkpoint(parse_payloads(dated.distinct().join(seen, message, "left_anti")))
         run_together(
             job.spark,
             [
-                partial(ledger.merge, _entries(fresh), _add_up, number),
+                partial(ledger.upsert, _entries(fresh), number),
                 partial(unreadable_messages(job).append_distinct, fresh.where(~F.col("is_json"))),
+                partial(handled.append, fresh.selectExpr(*message, f"{number}L AS increment")),
             ],
         )
-        # Last, so that a failure above leaves these messages unseen for the replay.
-        handled.append(fresh)
 
     job.run(job.read(UPLOAD_TABLE, UPLOAD_SCHEMA), take_in)
     return ledger.read().select(

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS
 from farelake.layouts import METERED, YELLOW
-from farelake.operators.trips import with_batch
 from farelake.plans import landing
-from farelake.runtime.session import collect_bounded
+from farelake.runtime import files
+from farelake.runtime.workspace import checkpoint
 from farelake.sources import tables
-from farelake.sources.lake import Lake
-from farelake.sources.zones import write_zone_csv
+from farelake.sources.lake import scratch_lake
 from farelake.streaming import trips
 from farelake.streaming.frequent_routes import ROUTE_FEED, update_frequent_routes
 from farelake.streaming.ingest import ingest_new_files
@@ -39,25 +37,27 @@ def _fed(spark: SparkSession, data_dir: str, feed: TripFeed) -> dict[str, DataFr
 
 def upload_triggered_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the metered trips and let the notifications decide which file fills each batch."""
-    lake = Lake.scratch(spark)
-    landing.land_tables(spark, data_dir, lake, METERED)
     events = _notifications(spark, data_dir)
-    return replay(spark, events, lambda job: UploadTrigger(job, lake).update(), increments=2)
+    with scratch_lake(spark) as lake:
+        landing.land_tables(spark, data_dir, lake, METERED)
+        summary = replay(spark, events, lambda job: UploadTrigger(job, lake).update(), increments=2)
+        return checkpoint(summary)
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the first file of every metered batch, stop, and then ingest all further files."""
-    lake = Lake.scratch(spark)
-    write_zone_csv(tables.read_zones(spark, data_dir), lake.zones)
-    deliveries = tables.read_deliveries(spark, data_dir, METERED)
-    by_batch = with_batch(landing.manifest(deliveries)).groupBy(BATCH_COLUMNS)
-    firsts = collect_bounded(by_batch.agg(F.min("source_path").alias("path")), "batches")
-    is_first = F.col("source_path").isin([row.path for row in firsts])
-    for arrives in (is_first, ~is_first):
-        arrived = {name: rows.where(arrives) for name, rows in deliveries.items()}
-        landing.land_deliveries(spark, arrived, lake)
-        summary = ingest_new_files(spark, lake)
-    return summary
+    """Ingest the metered files of the earlier batches, stop within one, and ingest the others."""
+    with scratch_lake(spark) as lake:
+        outside = replace(lake, raw=f"{lake.raw}-to-come")
+        landing.land_tables(spark, data_dir, outside, METERED)
+        waiting = files.list_matching(spark, outside.raw, "*/year=*/month=*/*")
+        folders = [path.rpartition("/")[0] for path in waiting]
+        within = [at for at in range(1, len(waiting)) if folders[at - 1] == folders[at]]
+        stop = within[len(within) // 2] if within else len(waiting) // 2
+        for arriving in (waiting[:stop], waiting[stop:]):
+            for path in arriving:
+                files.move(spark, f"{outside.raw}/{path}", f"{lake.raw}/{path}")
+            summary = ingest_new_files(spark, lake)
+        return checkpoint(summary)
 
 
 def stream_upload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

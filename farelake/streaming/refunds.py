@@ -2,80 +2,64 @@
 
 A refund may come at any time, so no charge can ever be forgotten. Charges are therefore kept in a
 Parquet table rather than in the stream's state: it takes a fraction of the space, needs no loading
-after a restart, and is searched only in the pickup months that an increment touches.
+after a restart, and is searched only in the pickup days that an increment touches.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import month_label
+from farelake.functions.clock import day_label
 from farelake.functions.exact import to_cents
 from farelake.layouts import METERED, PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
 from farelake.operators.frames import all_present
-from farelake.operators.joins import broadcast_if_small
-from farelake.runtime.session import run_together
-from farelake.sources.stored import StoredTable
+from farelake.runtime.workspace import park
 from farelake.streaming.runner import StreamJob, TripFeed
 
 REFUND_FEED = TripFeed(METERED, [*TRIP_KEY, "total_amount"])
 
-_KEY = [*TRIP_KEY, "amount_cents", "table_name", "pickup_month"]
-_KEY_SCHEMA = f"table_name string, {TRIP_KEY_SCHEMA}, amount_cents bigint, pickup_month string"
-
-
-def match_refunds(refunds: DataFrame, charges: DataFrame) -> DataFrame:
-    """Per refunded trip and amount: ``refunds``, ``charges`` and the uncovered ``open_refunds``.
-
-    Both sides hold counts of ``rows``. They are added up rather than paired, so repeats on both
-    sides never multiply.
-    """
-    disputed = charges.join(broadcast_if_small(refunds), _KEY, "left_semi")
-    return (
-        refunds.withColumnRenamed("rows", "refunds")
-        .unionByName(disputed.withColumnRenamed("rows", "charges"), allowMissingColumns=True)
-        .groupBy(_KEY)
-        .agg(F.sum("refunds").alias("refunds"), F.zeroifnull(F.sum("charges")).alias("charges"))
-        .withColumn("open_refunds", F.greatest(F.col("refunds") - F.col("charges"), F.lit(0)))
-    )
+_KEY = ["table_name", *TRIP_KEY, "amount_cents"]
+_COUNTS = ["refunds", "charges"]
+_SCHEMA = (
+    f"table_name string, {TRIP_KEY_SCHEMA}, amount_cents bigint, refunds bigint, charges bigint, "
+    "increment bigint"
+)
 
 
 def update_refund_matches(job: StreamJob) -> DataFrame:
-    """Store the newly arrived charges and refunds, match their months anew, and return all matches.
+    """Per refunded trip and amount: ``refunds``, ``charges`` and the uncovered ``open_refunds``.
 
-    Every write replaces partitions that follow from the increment alone, so a replay is harmless.
+    Payments are counted rather than paired, so repeats on both sides never multiply. An increment
+    stores its own counts, and a new version of just the matches that it changes. Counts only grow,
+    so the largest are the latest. Both writes replace the increment's own folders, which makes a
+    replay harmless.
     """
-    side_schema = f"{_KEY_SCHEMA}, rows bigint, increment bigint"
-    charges = job.table("charges", side_schema, ["pickup_month", "increment"])
-    refunds = job.table("refunds", side_schema, ["pickup_month", "increment"])
-    counts = "refunds bigint, charges bigint, open_refunds bigint"
-    matches = job.table("matches", f"{_KEY_SCHEMA}, {counts}", ["pickup_month"])
+    payments = job.table("payments", f"{_SCHEMA}, pickup_day string", ["pickup_day", "increment"])
+    matches = job.table("matches", _SCHEMA, ["increment"])
     amount = F.col("total_amount")
 
     def take_in(rows: DataFrame, number: int) -> None:
-        def store(side: StoredTable, belongs: Column) -> None:
-            counted = rows.where(belongs).groupBy(_KEY).agg(F.count("*").alias("rows"))
-            side.replace_partitions(counted.withColumn("increment", F.lit(number)), rebalance=False)
-
-        months, *_ = run_together(
-            job.spark,
-            [
-                partial(matches.in_partitions_of, rows),
-                partial(store, charges, amount > 0),
-                partial(store, refunds, amount < 0),
-            ],
+        arrived = park(
+            rows.groupBy(*_KEY, day_label(F.col(PICKUP)).alias("pickup_day"))
+            .agg(F.count_if(amount < 0).alias("refunds"), F.count_if(amount > 0).alias("charges"))
+            .withColumn("increment", F.lit(number))
         )
-        matched = match_refunds(refunds.read().where(months), charges.read().where(months))
-        matches.replace_partitions(matched)
+        earlier = payments.resembling(arrived, [*_KEY, "pickup_day"]).where(f"increment < {number}")
+        changed = (
+            arrived.unionByName(earlier)
+            .groupBy(_KEY)
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            .where(F.col("refunds") > 0)
+        )
+        matches.replace_partitions(changed.withColumn("increment", F.lit(number)))
+        payments.replace_partitions(arrived)
 
-    payments = (
-        job.read_trips(REFUND_FEED)
-        .withColumn("amount_cents", F.abs(to_cents(amount)))
-        .where(all_present(TRIP_KEY) & (F.col("amount_cents") > 0))
-        .withColumn("pickup_month", month_label(F.col(PICKUP)))
+    arriving = job.read_trips(REFUND_FEED).withColumn("amount_cents", F.abs(to_cents(amount)))
+    job.run(arriving.where(all_present(TRIP_KEY) & (F.col("amount_cents") > 0)), take_in)
+    return (
+        matches.read()
+        .groupBy(_KEY)
+        .agg(*(F.max(name).alias(name) for name in _COUNTS))
+        .withColumn("open_refunds", F.greatest(F.col("refunds") - F.col("charges"), F.lit(0)))
     )
-    job.run(payments, take_in)
-    return matches.read().drop("pickup_month")

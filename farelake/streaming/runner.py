@@ -19,6 +19,9 @@ from farelake.sources.stored import StoredTable
 # Stores one increment, given its number. After a failure the last increment is handled again.
 IncrementHandler = Callable[[DataFrame, int], None]
 
+# By default a file source silently skips files dated a week before the newest that it has seen.
+_ANY_AGE = "3650000d"
+
 # On a local disk, Spark's default manager starts several processes for every file that it commits.
 _LOCAL_PROGRESS_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -42,9 +45,10 @@ class Pace:
     max_files: int | None = None
 
     @property
-    def source_options(self) -> dict[str, int]:
-        """The options that make a file source keep this pace."""
-        return {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
+    def source_options(self) -> dict[str, int | str]:
+        """The options that make a file source keep this pace, and take files of any age."""
+        limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
+        return {"maxFileAge": _ANY_AGE, **limit}
 
 
 @dataclass(frozen=True)
@@ -76,6 +80,8 @@ def start_stream(
     """
     is_local = files.qualified(stream.sparkSession, progress).startswith("file:")
     settings = dict(_LOCAL_PROGRESS_SETTINGS) if is_local else {}
+    # Even a small increment may write to many day folders, which should not fall to one task.
+    settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -7,16 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA, Batch
+from farelake.functions.batches import BATCH_COLUMNS, BATCH_SCHEMA
+from farelake.operators.joins import look_up
 from farelake.operators.trips import with_batch
 from farelake.operators.uploads import first_uploads
-from farelake.plans.monthly import load_batches
+from farelake.plans.monthly import load_files
 from farelake.quality.records import Run
 from farelake.runtime.session import collect_bounded, run_together
-from farelake.runtime.workspace import checkpoint
+from farelake.runtime.workspace import checkpoint, park
 from farelake.sources.batch_folders import batches_in
 from farelake.sources.lake import Lake
-from farelake.sources.raw import read_raw_trips
+from farelake.sources.manifest import raw_files
 from farelake.sources.stage import StageTable
 from farelake.sources.tables import UPLOAD_SCHEMA, UPLOAD_TABLE
 from farelake.streaming.runner import StreamJob, increment_run
@@ -34,9 +35,8 @@ class UploadTrigger:
             ``bad_event``, ``no_period`` or ``unknown_file``.
     """
 
-    def __init__(self, job: StreamJob, lake: Lake, drifted: bool = False) -> None:
+    def __init__(self, job: StreamJob, lake: Lake) -> None:
         self._job, self._lake, self._spark = job, lake, job.spark
-        self._read_raw = partial(read_raw_trips, job.spark, lake.raw, drifted=drifted)
         self.winners = job.table("winners", _WINNER_SCHEMA)
         self.unusable = job.table("unusable", _UNUSABLE_SCHEMA, ["increment"])
 
@@ -54,41 +54,38 @@ class UploadTrigger:
         path = F.concat("object_key", F.lit("/"), "object_file")
         named = first_uploads(events.distinct()).select(*events.columns, path.alias("source_path"))
         messages = checkpoint(with_batch(named, keep_misfiled=True))
-        judged = checkpoint(self._with_reason(messages))
+        batches = batches_in(messages.where(F.col("year").isNotNull()))
+        known = park(raw_files(self._spark, self._lake.raw, batches))
+        judged = _with_reason(messages, known)
         unusable = judged.where(F.col("reason").isNotNull()).withColumn("increment", F.lit(number))
         usable = judged.where(F.col("reason").isNull()).select(self.winners.columns)
         run_together(
             self._spark,
             [
                 partial(self.unusable.replace_partitions, unusable),
-                partial(self._load_winners, usable, increment_run(self._spark, number)),
+                partial(self._load_winners, usable, known, increment_run(self._spark, number)),
             ],
         )
 
-    def _with_reason(self, messages: DataFrame) -> DataFrame:
-        """Add why a message is unusable. Only the batches that are named are searched for files."""
-        named = batches_in(messages.where(F.col("year").isNotNull()))
-        known = self._read_raw(named).select("source_path").distinct()
-        reason = (
-            F.when(F.col("source_path").isNull(), "bad_event")
-            .when(F.col("year").isNull(), "no_period")
-            .when(F.col("known").isNull(), "unknown_file")
-        )
-        matched = messages.join(known.withColumn("known", F.lit(True)), "source_path", "left")
-        return matched.withColumn("reason", reason).drop("known")
-
-    def _load_winners(self, usable: DataFrame, run: Run) -> None:
+    def _load_winners(self, usable: DataFrame, known: DataFrame, run: Run) -> None:
         earlier = self.winners.read()
         new_winners = checkpoint(_latest_per_batch(earlier.unionByName(usable)).subtract(earlier))
-        rows = collect_bounded(new_winners, "batches")
-        if not rows:
-            return
-        batches = [Batch.of(row) for row in rows]
-        trips = self._read_raw(batches)
-        in_winning_file = F.col("source_path").isin([row.source_path for row in rows])
-        load_batches(trips.where(in_winning_file), batches, self._lake, run)
-        # Last, so that a failed load is tried again when the increment is replayed.
-        self.winners.append(new_winners)
+        if entries := collect_bounded(known.join(new_winners, "source_path", "semi"), "batches"):
+            load_files(self._spark, entries, self._lake, run)
+            # Last, so that a failed load is tried again when the increment is replayed.
+            self.winners.append(new_winners)
+
+
+def _with_reason(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """Add why a message is unusable, given the ``known`` files."""
+    paths = known.select("source_path").distinct().withColumn("known", F.lit(True))
+    reason = (
+        F.when(F.col("source_path").isNull(), "bad_event")
+        .when(F.col("year").isNull(), "no_period")
+        .when(F.col("known").isNull(), "unknown_file")
+    )
+    matched = look_up(messages, paths, ["source_path"], "message_id", "left")
+    return matched.withColumn("reason", reason).drop("known")
 
 
 def _latest_per_batch(messages: DataFrame) -> DataFrame:

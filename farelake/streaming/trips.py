@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import hour_start, month_label
+from farelake.functions.clock import day_label, hour_start, month_label
 from farelake.functions.exact import exact_sum, rounded_mean
 from farelake.layouts import (
     ALL_LAYOUTS,
@@ -62,7 +62,7 @@ def update_hourly_pickups(job: StreamJob, zones: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(
             F.count("*").alias("trips"),
-            exact_sum(F.col("passenger_count")).cast("double").alias("passengers"),
+            exact_sum(F.col("passenger_count")).alias("passengers"),
         )
         .withColumn("pickup_month", month_label(F.col("hour_start")))
     )
@@ -115,12 +115,12 @@ def update_distinct_trips(job: StreamJob, layout: TripLayout = YELLOW) -> DataFr
 
     The stored table is itself the record of what has been seen; a stream's own deduplication would
     keep a second copy of it as state, and send all copies of a hot row to one task. An increment
-    is compared only with the pickup months that it touches.
+    is compared only with the pickup days that it touches.
     """
     record = {name: kind for name, kind in layout.columns.items() if name != "source_path"}
-    schema = schema_text({**record, "pickup_month": "string"})
-    table = job.table("distinct-trips", schema, ["pickup_month"])
-    pickup_month = F.coalesce(month_label(F.col(layout.pickup)), F.lit("none"))
-    stream = job.read(layout.table, layout.schema).withColumn("pickup_month", pickup_month)
+    schema = schema_text({**record, "pickup_day": "string"})
+    table = job.table("distinct-trips", schema, ["pickup_day"])
+    arriving = job.read(layout.table, layout.schema)
+    stream = arriving.withColumn("pickup_day", day_label(F.col(layout.pickup)))
     job.run(stream.select(table.columns), lambda rows, _number: table.append_distinct(rows))
-    return table.read().drop("pickup_month")
+    return table.read().drop("pickup_day")

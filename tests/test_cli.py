@@ -10,7 +10,7 @@ from tests.support import assert_matches, raw_path, rows_of, trip, write_file
 def test_land_load_and_report(spark, data_dir, duck, tmp_path):
     lake = ["--lake", str(tmp_path / "lake"), "--table", f"summary_{uuid.uuid4().hex}"]
     main(["land", *lake, "--data", data_dir, "--tables", "yellow_trips", "green_trips"])
-    main(["etl", *lake, "--run-time", "2024-05-01T06:00:00Z", "--drifted"])
+    main(["etl", *lake, "--run-time", "2024-05-01T06:00:00Z"])
     main(["report", "trips", *lake, "--output", str(tmp_path / "report")])
     assert_matches(spark.read.parquet(str(tmp_path / "report")), duck, "reports/trips_by_month")
 
@@ -32,6 +32,19 @@ def test_commands_run_on_plain_files(spark, tmp_path, command, column, expected)
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), column) == [(expected,)]
 
 
+def test_etl_takes_one_file_or_a_month_of_mixed_types(spark, tmp_path):
+    whole_riders = {**YELLOW.columns, "passenger_count": "bigint"}
+    write_file(tmp_path / raw_path(name="a"), whole_riders, [trip(passenger_count=3)])
+    write_file(tmp_path / raw_path(name="b [1]"), YELLOW.columns, [trip(passenger_count=2.0)])
+    (tmp_path / "zones.csv").write_text("LocationID,Borough\n3,Bronx\n")
+    table = f"summary_{uuid.uuid4().hex}"
+    etl = ["etl", "--lake", str(tmp_path), "--zones", f"{tmp_path}/zones.csv", "--table", table]
+    main(etl)
+    assert rows_of(spark.table(table), "total_trips", "avg_passenger_count") == [(2, 2.5)]
+    main([*etl, "--file", raw_path(name="b [1]")])
+    assert rows_of(spark.table(table), "total_trips", "avg_passenger_count") == [(1, 2.0)]
+
+
 def test_a_query_prints_its_result(spark, data_dir, capsys):
     main(["query", "profile_shape", "--data", data_dir])
     assert "zone_lookup" in capsys.readouterr().out

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from farelake.functions.batches import Batch
-from farelake.layouts import YELLOW
+from farelake.layouts import GREEN, YELLOW
 from farelake.operators.summary import summarise
 from farelake.operators.trips import enrich
 from farelake.plans import cleaning, queries
@@ -13,9 +13,11 @@ from farelake.plans.backfill import backfill
 from farelake.plans.gate import publish_if_good
 from farelake.plans.landing import land_deliveries, landed_files
 from farelake.plans.late_trips import PickupMonthTotals, delivery_totals
-from farelake.plans.monthly import rerun_month, run_monthly_etl
+from farelake.plans.monthly import rerun_month, run_file_etl, run_monthly_etl
 from farelake.plans.restate import restate
+from farelake.quality.history import MetricHistory
 from farelake.quality.records import read_audit_log, read_quality_report
+from farelake.sources.raw import read_raw_trips
 from farelake.sources.stage import StageTable
 from farelake.sources.stored import StoredTable
 from farelake.sources.zones import write_zone_csv
@@ -60,6 +62,7 @@ def landed(spark, lake):
     [
         (queries.land_raw_trip_files, "plans/landed_files"),
         (queries.monthly_trip_etl, "plans/metered_summary"),
+        (queries.single_file_etl, "plans/file_runs"),
         (queries.backfill_all_vehicle_types, "plans/summary_of_all_types"),
         (queries.gate_stage_on_quality, "plans/gate_decisions"),
         (queries.reconcile_stage_with_trips, "plans/stage_reconciliation"),
@@ -74,19 +77,71 @@ def test_query_matches_plain_sql(spark, data_dir, duck, query, statement):
     assert_matches(query(spark, data_dir), duck, statement)
 
 
-@pytest.mark.parametrize("named_paths", [0, 10])
-def test_landing_again_adds_only_new_files(spark, lake, monkeypatch, named_paths):
-    monkeypatch.setattr("farelake.plans.landing.MAX_NAMED_PATHS", named_paths)
+def test_landing_again_adds_only_new_files(spark, lake):
     first = [trip(), trip(), trip(source_path="misfiled.parquet")]
     assert land(spark, lake, first) == [JANUARY]
+    first_files = data_files(lake.raw)
     land(spark, lake, [*first, trip(source_path=raw_path(name="more"))])
+    assert first_files.items() <= data_files(lake.raw).items()
     assert rows_of(landed_files(spark, lake), "source_path", "status", "row_count") == [
         ("misfiled.parquet", "rejected", 1),
         (raw_path(name="more"), "landed", 1),
         (raw_path(), "landed", 2),
     ]
     stored = spark.read.parquet(f"{lake.raw}/yellow-trip-data/year=2024/month=01")
-    assert stored.dtypes == list(YELLOW.columns.items())
+    assert stored.drop("delivery").dtypes == list(YELLOW.columns.items())
+
+
+def test_a_partial_interrupted_or_corrected_delivery_is_landed_anew(spark, lake, monkeypatch):
+    def fail(*_):
+        raise OSError("lost")
+
+    land(spark, lake, [trip()] * 4)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(StoredTable, "append", fail)
+        land(spark, lake, [trip()] * 10)
+    for miles in (2.0, 3.0):
+        land(spark, lake, [trip(trip_distance=miles)] * 10)
+        assert rows_of(read_raw_trips(spark, lake.raw), "trip_distance") == [(miles,)] * 10
+
+
+def test_tables_that_share_a_path_are_counted_apart(spark, lake):
+    paths = ["raw/unsorted/x.parquet", raw_path()]
+    tables = {
+        one.table: delivery(spark, [trip(layout=one, source_path=path) for path in paths] * n, one)
+        for one, n in [(YELLOW, 2), (GREEN, 3)]
+    }
+    land_deliveries(spark, tables, lake)
+    assert rows_of(landed_files(spark, lake), "table_name", "source_path", "row_count") == [
+        *(("green_trips", path, 3) for path in paths),
+        *(("yellow_trips", path, 2) for path in paths),
+    ]
+
+
+def test_a_run_on_one_file_opens_no_other_and_refuses_bad_paths(spark, landed):
+    for path in data_files(f"{landed.raw}/yellow-trip-data"):
+        path.write_text("made unreadable for this test")
+    land(spark, landed, [trip(source_path=raw_path(name="new"))])
+    folder = raw_path().rpartition("/")[0]
+    with pytest.raises(ValueError, match="no period"):
+        run_file_etl(spark, landed, "raw/yellow-trip-data/unsorted", "rest.parquet")
+    with pytest.raises(FileNotFoundError):
+        run_file_etl(spark, landed, folder, "absent.parquet")
+    assert not Path(landed.stage).exists() and not Path(landed.audit).exists()
+
+    assert run_file_etl(spark, landed, folder, "new.parquet").row_counts["raw"] == 1
+    assert trips_per_month(spark, landed) == [("01", "Manhattan", 1)]
+    assert read_audit_log(spark, landed.audit).count() == 7
+
+
+def test_a_month_joins_the_metric_history_without_the_earlier_files(spark, lake):
+    land(spark, lake, [trip(), trip(source_path=raw_path("2024/02")), february_trip()])
+    history = MetricHistory(spark, lake.live)
+    history.add_raw_batches(lake.raw, [JANUARY])
+    for path in data_files(f"{lake.raw}/yellow-trip-data/year=2024/month=01"):
+        path.write_text("made unreadable for this test")
+    history.add_raw_batches(lake.raw, [FEBRUARY])
+    assert rows_of(history.read(), "row_count", "uniqueness") == [(1, 1.0), (3, 1 / 3)]
 
 
 def test_the_monthly_job_logs_reports_and_audits(spark, landed, caplog):

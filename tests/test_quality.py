@@ -54,6 +54,8 @@ def validation(spark, rows):
         (queries.delivery_timeliness, "quality/delivery_delays"),
         (queries.resent_rows_by_file, "quality/resent_rows"),
         (queries.cumulative_quality_metrics, "quality/cumulative_metrics"),
+        (queries.quality_changes_between_runs, "quality/status_changes"),
+        (queries.quality_failure_episodes, "quality/failure_episodes"),
         (queries.quality_metric_alerts, "quality/daily_alerts"),
         (queries.monthly_distribution_drift, "quality/distribution_drift"),
         (queries.vendor_reporting_gaps, "quality/reporting_gaps"),

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.layouts import TRIP_KEY, YELLOW
 from farelake.operators import queries
 from farelake.operators.duplicates import duplicate_groups, survivors
+from farelake.operators.joins import salted_join
 from farelake.operators.near_duplicates import near_duplicate_clusters
 from farelake.operators.summary import summarise
 from farelake.operators.trips import enrich, normalize, with_batch
@@ -16,6 +18,12 @@ from farelake.quality.monitors import reporting_gaps
 from farelake.reports.from_trips import daily_peaks
 from farelake.runtime.session import scoped_settings
 from farelake.sources import tables
+from farelake.streaming.ledger import update_upload_ledger
+from farelake.streaming.refunds import update_refund_matches
+from farelake.streaming.runner import StreamJob
+from farelake.streaming.trips import update_distinct_trips
+from tests.odd_rows import payload, record
+from tests.support import data_files, name_of, rows_of
 
 ROWS = 90_000
 
@@ -63,8 +71,8 @@ def skewed(spark):
     return with_batch(normalize(rows, "table_name"))
 
 
-def largest_shuffle_read(spark, folder, run):
-    """The most rows that one task receives from a shuffle, by an event log of ``run`` alone."""
+def task_figures(spark, folder, run, *names):
+    """Every task's figures of these names, by an event log of ``run`` alone."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -79,7 +87,7 @@ def largest_shuffle_read(spark, folder, run):
         context.removeSparkListener(event_log)
         event_log.stop()
     events = "".join(path.read_text() for path in folder.rglob("events_*"))
-    return max(map(int, re.findall('"Total Records Read":([0-9]+)', events)))
+    return [int(figure) for name in names for figure in re.findall(f'"{name}":([0-9]+)', events)]
 
 
 @pytest.mark.parametrize(
@@ -89,6 +97,10 @@ def largest_shuffle_read(spark, folder, run):
         pytest.param(lambda trips: duplicate_groups(trips, TRIP_KEY), id="duplicate groups"),
         pytest.param(lambda trips: survivors(trips, TRIP_KEY), id="deduplication"),
         pytest.param(lambda trips: describe_numbers({"trips": trips}), id="number quartiles"),
+        pytest.param(
+            lambda trips: describe_numbers({"ids": trips.selectExpr("1e12 + total_amount AS id")}),
+            id="quartiles of close ids",
+        ),
         pytest.param(lambda trips: describe_times({"trips": trips}), id="time quartiles"),
         pytest.param(daily_peaks, id="peaks"),
         pytest.param(reporting_gaps, id="gaps"),
@@ -103,4 +115,62 @@ def test_no_task_receives_the_hot_group(spark, skewed, tmp_path, job):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with scoped_settings(spark, settings):
-        assert 0 < largest_shuffle_read(spark, tmp_path, lambda: job(skewed).toArrow()) < ROWS / 6
+        read = task_figures(spark, tmp_path, lambda: job(skewed).toArrow(), "Total Records Read")
+    assert 0 < max(read) < ROWS / 6
+
+
+def test_quartiles_of_large_close_ids_are_exact(spark):
+    ids = spark.range(10**12, 10**12 + 20_001)
+    (described,) = describe_numbers({"ids": ids}).collect()
+    assert {10**12 + 5_000, 10**12 + 10_000, 10**12 + 15_000} <= set(described)
+
+
+def arrivals(spark, first, last):
+    """Ten days of trips, a tenth of them refunds, and of messages that each name an object."""
+    return spark.range(first, last).selectExpr(
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 8 SECOND * id AS sent_at",
+        "id AS message_id",
+        f"replace('{payload(record('KEY'))}', 'KEY', string(id)) AS payload",
+        "sent_at AS tpep_pickup_datetime",
+        "sent_at AS tpep_dropoff_datetime",
+        "id % 7 AS pulocationid",
+        "id % 5 AS dolocationid",
+        "if(id % 10 = 0, -9D, 9D) AS total_amount",
+    )
+
+
+@pytest.mark.parametrize(
+    "update, table, rows",
+    [
+        (update_distinct_trips, YELLOW.table, 100_050),
+        (update_refund_matches, YELLOW.table, 10_005),
+        (update_upload_ledger, tables.UPLOAD_TABLE, 100_050),
+    ],
+    ids=name_of,
+)
+def test_an_increment_costs_what_it_brings(spark, tmp_path, update, table, rows):
+    job = StreamJob(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    arrivals(spark, 0, 100_000).write.parquet(f"{job.inbox}/{table}/history")
+    update(job)
+    arrivals(spark, 99_950, 100_050).write.parquet(f"{job.inbox}/{table}/increment")
+    untouched = {p: p.read_bytes() for p in data_files(job.home) if "day=2024-01-0" in str(p)}
+    assert len(untouched) >= 9
+    for path in untouched:
+        path.write_text("made unreadable for this test")
+
+    moved = ["Shuffle Records Written", "Records Written"]
+    assert 0 < sum(task_figures(spark, tmp_path, lambda: update(job), *moved)) < 5_000
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert update(job).count() == rows
+
+
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 9, 3)) AS key")
+    table = spark.range(6).selectExpr("id AS key", "id * 10 AS value")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with scoped_settings(spark, shuffled):
+        joined = salted_join(rows, table, ["key"], "id", "left")
+        found = rows_of(joined, "id", "value", F.spark_partition_id())
+    assert [row[:2] for row in found] == rows_of(rows.join(table, "key", "left"), "id", "value")
+    assert len({task for _, value, task in found if value == 0}) >= 4

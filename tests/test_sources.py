@@ -11,6 +11,7 @@ from farelake.layouts import GREEN, YELLOW
 from farelake.runtime import files
 from farelake.runtime.session import collect_bounded
 from farelake.runtime.workspace import new_workspace
+from farelake.sources.lake import scratch_lake
 from farelake.sources.raw import control_totals, misfiled_paths, read_raw_layout, read_raw_trips
 from farelake.sources.stage import StageTable
 from farelake.sources.stored import StoredTable
@@ -77,11 +78,39 @@ def test_drifted_files_of_one_month_are_each_read_by_their_own_schema(spark, lak
     }
     for name, columns in variants.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
-    rows = read_raw_layout(spark, lake.raw, YELLOW, drifted=True)
+    rows = read_raw_layout(spark, lake.raw, YELLOW)
     assert dict(rows.drop(*BATCH_COLUMNS).dtypes) == YELLOW.columns
     assert rows_of(control_totals(rows)) == [("yellow-trip-data", "2024", "01", 4, 3, 100, 3.0, 1)]
 
 
+@pytest.mark.parametrize("int96", [False, True])
+def test_times_stored_as_instants_keep_their_reading(spark, lake, int96):
+    folder = Path(lake.raw, "yellow-trip-data/year=2024/month=01")
+    folder.mkdir(parents=True)
+    Path(lake.raw, "green-trip-data/year=2024/month=01").mkdir(parents=True)
+    times = pa.array([at("2024-01-05 10:00")], pa.timestamp("us", "UTC"))
+    table = pa.table({"tpep_pickup_datetime": times})
+    pq.write_table(table, folder / "a.parquet", use_deprecated_int96_timestamps=int96)
+    found = rows_of(read_raw_trips(spark, lake.raw), "pickup_datetime")
+    assert found == [(at("2024-01-05 10:00"),)]
+
+
+def test_scratch_tables_leave_the_catalog(spark):
+    with scratch_lake(spark) as lake:
+        StageTable.of(spark, lake).replace(summary(spark, [("green", "2024", "01", 5)]))
+        assert spark.catalog.tableExists(lake.table)
+    assert not spark.catalog.tableExists(lake.table)
+
+
+def test_a_run_registers_only_its_own_batches_in_a_known_table(spark, lake):
+    stage = StageTable.of(spark, lake)
+    stage.ensure_registered()
+    stage.write(summary(spark, [("green", "2024", "01", 5)]))
+    stage.replace(summary(spark, [("", "2024", "02", 7)]))
+    assert rows_of(stage.read(), "month") == [("02",)]
+    assert rows_of(stage.read_batch(Batch("", "2024", "02")), "total_trips") == [(7,)]
+
+
 def test_the_lookup_is_read_by_its_header(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_bytes(b'"Borough","LocationID"\r\n"N/A",007\r\n,tbd\r\n')

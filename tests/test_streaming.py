@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -142,8 +143,9 @@ def test_a_replayed_increment_emits_no_trip_twice(job, monkeypatch):
     assert trips.update_distinct_trips(job).count() == 3
 
 
-@pytest.mark.parametrize("failing_step", ["merge", "append"])
+@pytest.mark.parametrize("failing_step", ["replace_partitions", "merge", "append"])
 def test_the_ledger_counts_a_message_once_wherever_it_fails(job, monkeypatch, failing_step):
+    monkeypatch.setattr(ledger, "INCREMENTS_PER_COMPACTION", 1)
     # The cut-off payload is made up for the test.
     first = [(2, "2024-02-01", payload(record("a%3D1", size=9))), (3, "2024-02-01", '{"Rec')]
     send_messages(job, "first", first)
@@ -178,10 +180,28 @@ def test_ingest_refreshes_only_batches_with_a_new_file(spark, lake, monkeypatch)
     assert read_audit_log(spark, lake.audit).count() == 21
 
 
+def test_the_ledger_is_the_same_before_and_after_compaction(job, monkeypatch):
+    monkeypatch.setattr(ledger, "INCREMENTS_PER_COMPACTION", 2)
+    for increment, message_id in enumerate([1, 2, 3, 3]):
+        send_messages(job, str(increment), [(message_id, "2024-02-01", payload(record("a")))])
+        assert rows_of(ledger.update_upload_ledger(job), "messages") == [(message_id,)]
+
+
+def test_a_file_dated_long_ago_is_taken_up_after_newer_ones(spark, job, lake):
+    write_zone_csv(zone_frame(spark), lake.zones)
+    for count, name in enumerate(["new", "old"], 1):
+        upload(lake, raw_path(name=name), [trip(minutes=count)])
+        send_trips(job, name, [trip(minutes=count)])
+        for path in Path(job.inbox).parent.rglob("old.parquet"):
+            os.utime(path, (1e9, 1e9))
+        assert rows_of(ingest.ingest_new_files(spark, lake), "total_trips") == [(count,)]
+        assert trips.update_distinct_trips(job).count() == count
+
+
 def test_a_running_watch_takes_up_files_as_they_come(spark, lake):
     write_zone_csv(zone_frame(spark), lake.zones)
     upload(lake, raw_path(), [trip()])
-    watch = ingest.watch_vehicle_type(spark, lake, YELLOW.vehicle_type, Pace("1 second", 1))
+    watch = ingest.watch_raw_files(spark, lake, Pace("1 second", 1))
     try:
         watch.processAllAvailable()
         later = delivery(spark, [trip("2024-02-05", source_path=raw_path("2024/02"))])
@@ -200,6 +220,7 @@ def test_the_last_upload_wins_whenever_its_message_arrives(spark, job, lake):
     upload(lake, old, [trip()])
     upload(lake, new, [trip(), trip(minutes=3)])
     upload(lake, useless, [trip(route=(None, None))])
+    (Path(lake.raw).parent / old).write_text("made unreadable for this test")
     trigger = UploadTrigger(job, lake)
 
     send_messages(job, "first", [(2, "2024-02-02", payload(record(new)))])
