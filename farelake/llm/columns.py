@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +16,3 @@ def text_of(name: str) -> Column:
 def bytes_of(name: str) -> Column:
     """A text column as UTF-8, with null read as empty."""
     return text_of(name).cast("binary")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row.
-
-    The optimizer may otherwise copy ``value`` into a lambda, which computes it once per element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,8 +17,9 @@ from farelake.llm.columns import text_of
 from farelake.llm.edit_distance import edit_distance, verified_distance
 from farelake.llm.edit_embedding import EditEmbedding
 from farelake.llm.groups import with_component_ids
-from farelake.llm.skew import look_up, tiles
+from farelake.llm.tiles import tiles
 from farelake.operators.components import connected_components
+from farelake.operators.joins import look_up
 from farelake.runtime.workspace import park
 
 MAX_EDIT_SHARE = 0.02

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from farelake.functions.names import column
 from farelake.llm.columns import bytes_of
 from farelake.llm.groups import local_roots, with_component_ids
-from farelake.llm.skew import tiles
 from farelake.llm.tasks import batch_function
+from farelake.llm.tiles import tiles
 from farelake.runtime.workspace import park
 
 POSITIONS = 8

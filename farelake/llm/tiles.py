@@ -1,45 +1,14 @@
-"""Joins and groupings that stay even when one key holds a large part of all rows."""
+"""Cutting buckets of candidates into pieces of work that stay small however hot a bucket is."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small
+from farelake.operators.joins import look_up
 from farelake.runtime.workspace import park
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys``, dealing the ``rows`` of each key over all tasks by column ``spread``.
-
-    A row of ``table`` is copied only to the salts that its key occurs with, so rare keys are not
-    multiplied. ``rows`` is read twice, the first time only for its keys and ``spread``.
-    """
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
-) -> DataFrame:
-    """Broadcast a stored ``table`` that is within the session's limit; else :func:`salted_join`."""
-    hinted = broadcast_if_small(table)
-    if hinted is table:
-        return salted_join(rows, table, keys, spread, how)
-    return rows.join(hinted, list(keys), how)
-
-
 def tiles(members: DataFrame, block_rows: int, settled: Column | None = None) -> DataFrame:
     """Deal each ``bucket`` into tiles, so that every two of its ``node`` rows meet in one.
 

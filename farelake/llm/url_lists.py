@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.binding import let
 from farelake.functions.names import column
-from farelake.llm.columns import let, text_of
-from farelake.llm.skew import look_up
+from farelake.llm.columns import text_of
+from farelake.operators.joins import look_up
 from farelake.runtime.files import decode_uri
 from farelake.runtime.workspace import park
 
@@ -49,8 +50,7 @@ def path_segments(url: Column) -> Column:
         resolved = F.aggregate(segments, F.array().cast("array<string>"), descend)
         return F.when(F.array_contains(segments, ".."), resolved).otherwise(segments)
 
-    raw = F.trim(F.regexp_extract(url, URL, 2))
-    decoded = decode_uri(F.regexp_replace(raw, r"%(?!\p{XDigit}{2})", "%25"))
+    decoded = decode_uri(F.trim(F.regexp_extract(url, URL, 2)))
     return let(F.filter(F.split(decoded, r"[/\\]"), lambda one: ~one.isin("", ".")), resolve)
 
 

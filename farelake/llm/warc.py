@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farelake.llm.columns import bytes_of
-from farelake.llm.skew import look_up, salted_join, shuffle_partitions
 from farelake.llm.tasks import slices
 from farelake.llm.warc_records import (
     REVISIT_PROFILE,
@@ -35,7 +34,9 @@ from farelake.llm.warc_records import (
     target_uri,
     unpack_record,
 )
+from farelake.operators.joins import look_up, salted_join
 from farelake.runtime import files
+from farelake.runtime.session import shuffle_partitions
 from farelake.runtime.workspace import park
 
 _DESCRIPTION = [

@@ -15,7 +15,8 @@ def prose(seed, words=200):
     """Sentences of made-up words, a few to a line."""
     random = Random(seed)
     made = ("".join(random.choices(SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
-    return "".join(word + random.choices([" ", ". ", ".\n"], [30, 3, 1])[0] for word in made).strip()
+    ended = (word + random.choices([" ", ". ", ".\n"], [30, 3, 1])[0] for word in made)
+    return "".join(ended).strip()
 
 
 def words_of(text):
@@ -24,7 +25,7 @@ def words_of(text):
 
 def documents(spark, texts):
     """A table of numbered texts; a tuple stands for a whole row."""
-    rows = [one if isinstance(one, tuple) else (at, one, "en", "web") for at, one in enumerate(texts)]
+    rows = [one if isinstance(one, tuple) else (n, one, "en", "web") for n, one in enumerate(texts)]
     return frame(spark, rows, **DOCUMENT_COLUMNS)
 
 

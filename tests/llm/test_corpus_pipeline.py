@@ -24,7 +24,7 @@ def run_stage(spark, data_root):
 
 def test_the_classifier_drops_junk_and_keeps_clean_rows(run_stage, corpus):
     labelled = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1"
-    clean = "\n".join(text for (text,) in corpus.sql(f"{labelled} ORDER BY doc_id LIMIT 5").fetchall())
+    clean = "\n".join(corpus.sql(f"{labelled} ORDER BY doc_id LIMIT 5").df().text)
     # Made-up junk for the test.
     rows = [(1, clean), (1, clean), (None, clean * 30), (2, clean.replace(" ", "$$$ "))]
     kept = run_stage(corpus_pipeline.keep_classified_good, [*rows, (3, None), (3, "")])
@@ -55,7 +55,8 @@ def test_the_mixture_is_stored_in_order_and_encoded_with_its_positions(spark, ru
     assert Counter(source for _, source in order) == {"hot": 300, None: 40}
     assert {source for _, source in order[:40]} == {"hot", None}
 
-    encoded = corpus_pipeline.encode_documents(spark, write_and_read(mixed, f"{tmp_path}/mixed"), "")
+    stored = write_and_read(mixed, f"{tmp_path}/mixed")
+    encoded = corpus_pipeline.encode_documents(spark, stored, "")
     found = rows_of(encoded, "position", "doc_id", "n_tokens")
     assert found == [(at, doc, int(doc is not None)) for at, (doc, _) in enumerate(order)]
 

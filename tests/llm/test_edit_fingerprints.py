@@ -47,7 +47,8 @@ def edited(text, edits, seed):
     """The text with made-up typing errors."""
     random = Random(seed)
     for _ in range(edits):
-        at, (dropped, added) = random.randrange(len(text)), random.choice([(1, ""), (0, "x"), (1, "y")])
+        at = random.randrange(len(text))
+        dropped, added = random.choice([(1, ""), (0, "x"), (1, "y")])
         text = text[:at] + added + text[at + dropped :]
     return text
 

@@ -54,7 +54,8 @@ def model(spark):
 @pytest.mark.parametrize(
     "html, blocks",
     [
-        ("<p>a <b>b</b>c\n d<p>e&amp;f &lt;i&gt; &#233;&nbsp;g<br>h", ["a bc d", "e&f <i> é g", "h"]),
+        ("<p>a <b>b</b>c\n d<p>e<br>f", ["a bc d", "e", "f"]),
+        ("e&amp;f &lt;i&gt; &#233;&nbsp;g", ["e&f <i> é g"]),
         ("<title>t</title><SCRIPT>'</p>'</script ><!-- <p>x --><p title='>'>1 < 2", ["1 < 2"]),
         ("<p>a<svg><title>i</title></svg><span hidden>x<span>y</span>z</span>b", ["ab"]),
         ("<div style='display: none'><div>x</div>y</div>a<div><button>z</div>b", ["a", "b"]),
@@ -83,7 +84,8 @@ def test_the_gradient_matches_finite_differences():
     gradient = ContentModel(weights).gradient([tree])
 
     def loss(name, change):
-        potentials = ContentModel({**weights, name: weights[name] + change}).potentials(tree.features)
+        changed = ContentModel({**weights, name: weights[name] + change})
+        potentials = changed.potentials(tree.features)
         found = {cells[2]: weight for cells, weight in all_assignments(tree.parents, potentials)}
         return -np.log(found[tuple(tree.states)] / sum(found.values()))
 

@@ -44,7 +44,8 @@ def test_blocks_follow_earliest_deadlines_within_one_block_of_their_weights(spar
 
 
 def test_a_small_source_can_be_repeated_and_weighed_by_size(spark):
-    docs = corpus_of(spark, {"books": 4, "web": 100}).selectExpr("*", "if(doc_id < 4, 5, NULL) AS n")
+    docs = corpus_of(spark, {"books": 4, "web": 100})
+    docs = docs.selectExpr("*", "if(doc_id < 4, 5, NULL) AS n")
     mixed = mix_sources(docs, {"books": 0.5, "web": 0.5}, block_size=10, size_column="n", epochs=3)
     counts = Counter(rows_of(mixed.where("selected"), "source", "epoch"))
     assert counts == {("books", 0): 4, ("books", 1): 4, ("books", 2): 4, ("web", 0): 60}
@@ -52,7 +53,8 @@ def test_a_small_source_can_be_repeated_and_weighed_by_size(spark):
 
 def test_odd_rows_and_weights_have_defined_places(spark):
     rows = [(1, None, None, "a")] * 2 + [(None, "", None, None), (3, "x" * 10**6, None, "other")]
-    docs = with_clashes(documents(spark, [*rows, (4, "", None, "off")]), "slot", "row", "draw", "key")
+    rows.append((4, "", None, "off"))
+    docs = with_clashes(documents(spark, rows), "slot", "row", "draw", "key")
     mixed = mix_sources(docs, {"a": 1, None: 1, "off": 0, "absent": 5}, block_size=1)
     assert rows_of(mixed.where("selected"), "position") == [(0,), (1,), (2,), (3,)]
     assert rows_of(mixed.where("NOT selected"), "source", "slot", "row") == [("off", None, "extra")]

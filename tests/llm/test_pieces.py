@@ -17,6 +17,7 @@ from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, with_clashes
 from tests.support import rows_of
 
 VOCABULARIES = st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-9, -1))
+FRAGMENTS = st.sampled_from([" ", "  ", "\n", "a", "the", "ing", "=", "▁"]) | st.text(max_size=3)
 quickly = settings(deadline=None, database=None, max_examples=200)
 
 
@@ -68,10 +69,11 @@ def test_pieces_are_committed_while_an_endless_text_streams_in(encoder):
 
 
 @quickly
-@given(st.lists(st.sampled_from([" ", "  ", "\n", "a", "the", "ing", "=", "▁"]) | st.text(max_size=3)))
+@given(st.lists(FRAGMENTS))
 def test_ids_are_those_of_the_models_own_encoder(encoder, parts):
     text = "".join(parts)
-    assert encoder.encode(pa.array([text.encode()])).to_pylist() == [encoder.normalizer.encode(text)]
+    (found,) = encoder.encode(pa.array([text.encode()])).to_pylist()
+    assert found == encoder.normalizer.encode(text)
 
 
 def test_a_unigram_model_file_gives_its_own_encoders_ids():

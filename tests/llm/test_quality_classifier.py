@@ -56,8 +56,8 @@ def test_the_end_of_a_long_text_counts(network):
 
 def test_held_out_documents_are_classified_well(spark, data_root):
     folder = str(data_root / "sf0.01")
-    scored = quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id", "left")
-    rows = scored.collect()
+    labels = read_table(spark, folder, "labels")
+    rows = quality_scores(spark, folder).join(labels, "doc_id", "left").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):

@@ -70,7 +70,8 @@ def test_each_source_is_judged_by_its_own_norm(spark):
     found = rows_of(verdicts, "doc_id", "base_failed", "kept")
     assert len(found) == docs.count()
     assert [doc for doc, failed, _ in found if failed] == [400, 500, 501]
-    assert [doc for doc, _, kept in found if kept is not True] == [*range(100, 112), 301, 400, 500, 501]
+    rejected = [doc for doc, _, kept in found if kept is not True]
+    assert rejected == [*range(100, 112), 301, 400, 500, 501]
 
 
 def test_no_document_and_a_single_one_get_defined_verdicts(spark):

@@ -8,7 +8,14 @@ import xxhash
 
 from farelake.llm.groups import local_roots
 from farelake.llm.simhash import fingerprint_links, simhash_groups, tally_shared_bytes
-from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashes, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashes,
+    words_of,
+)
 from tests.support import frame, rows_of
 
 

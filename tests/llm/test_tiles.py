@@ -1,4 +1,4 @@
-"""Hot keys are spread without changing results."""
+"""Hot buckets are spread over tasks without losing a pair."""
 
 from collections import defaultdict
 from itertools import combinations
@@ -7,27 +7,15 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from farelake.llm.groups import local_roots
-from farelake.llm.skew import salted_join, tiles
-from farelake.runtime.session import scoped_settings
+from farelake.llm.tiles import tiles
 from tests.llm.support import smallest_reachable
 from tests.support import rows_of
 
 
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
-    rows = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 9, 3)) AS key")
-    table = spark.range(6).selectExpr("id AS key", "id * 10 AS value")
-    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with scoped_settings(spark, shuffled):
-        joined = salted_join(rows, table, ["key"], "id", "left")
-        found = rows_of(joined, "id", "value", F.spark_partition_id())
-    assert [row[:2] for row in found] == rows_of(rows.join(table, "key", "left"), "id", "value")
-    assert len({task for _, value, task in found if value == 0}) >= 4
-
-
 def test_tiles_are_bounded_and_let_every_unsettled_pair_meet(spark):
     members = spark.range(205).selectExpr("id AS node", "id div 200 AS bucket")
-    dealt = defaultdict(list)
-    for bucket, tile, node in rows_of(tiles(members, 20, F.col("node") >= 50), "bucket", "tile", "node"):
+    tiled, dealt = tiles(members, 20, settled=F.col("node") >= 50), defaultdict(list)
+    for bucket, tile, node in rows_of(tiled, "bucket", "tile", "node"):
         dealt[bucket, tile].append(node)
     met = {pair for nodes in dealt.values() for pair in combinations(nodes, 2)}
     assert met >= {pair for pair in combinations(range(200), 2) if pair[0] < 50}

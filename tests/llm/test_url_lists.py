@@ -36,8 +36,8 @@ def replayed(listed, url, time):
     matches = [(0, 0, False, None, None)]
     for (name, pattern), action in state.items():
         site, _, folder = pattern.partition("/")
-        covers = f".{host}".endswith(f".{site}") and (not folder or f"{path}/".startswith(f"{folder}/"))
-        if covers and action != "remove":
+        below = not folder or f"{path}/".startswith(f"{folder}/")
+        if f".{host}".endswith(f".{site}") and below and action != "remove":
             matches.append((len(site), pattern.count("/"), action == "block", name, pattern))
     return max(matches)[2:]
 
@@ -50,8 +50,8 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, broadcast_limit):
         host = random.choice(["a.test", "www.a.test", "x.www.a.test", "ba.test", "b.test"])
         return host + random.choice(["", "", "/ads", "/ads/x", "/adsx"])
 
-    times = range(0, 120, 6)
-    listed = [(random.choice("pq"), place(), *map(random.choice, (ACTIONS, times))) for _ in range(90)]
+    times, one_of = range(0, 120, 6), random.choice
+    listed = [(one_of("pq"), place(), one_of(ACTIONS), one_of(times)) for _ in range(90)]
     fetched = [(place(), random.choice(times)) for _ in range(600)]
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         judged = judge_captures(captures(spark, fetched), entries(spark, listed))
@@ -97,4 +97,5 @@ def test_an_entry_holds_until_the_next_for_its_pattern(spark):
 def test_either_table_may_be_empty(spark):
     one = captures(spark, [("a.test", 0)])
     assert rows_of(judge_captures(one, entries(spark, [])), "blocked") == [(False,)]
-    assert rows_of(judge_captures(one.limit(0), entries(spark, [("p", "a.test", "block", 0)]))) == []
+    listed = entries(spark, [("p", "a.test", "block", 0)])
+    assert rows_of(judge_captures(one.limit(0), listed)) == []
