@@ -7,6 +7,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
+from farelake.llm.markup_names import APART, name_groups
+
 TEXT = "#text"
 # Element names of the HTML standard, by their part in a page's text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -35,25 +37,27 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NO_HINTS = frozenset()
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Node:
-    """An element with the ``names`` in its class, id and role, or a run of ``text``."""
+    """An element with the ``hints`` in its class, id and role, or a run of ``text``."""
 
     tag: str
     parent: int
     depth: int
-    names: str = ""
+    hints: frozenset[str] = _NO_HINTS
     text: str = ""
     link_chars: int = 0
 
 
-def _names_and_visibility(attributes: str) -> tuple[str, bool]:
+def _hints_and_visibility(attributes: str) -> tuple[frozenset[str], bool]:
     found = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(found[key] for key in ("class", "id", "role", "itemprop") if key in found)
-    return names, "hidden" not in found and not _INVISIBLE.search(found.get("style", ""))
+    hidden = "hidden" in found or _INVISIBLE.search(found.get("style", ""))
+    return name_groups(names), not hidden
 
 
 class _Builder:
@@ -72,7 +76,7 @@ class _Builder:
     def end_run(self) -> None:
         if self.run and (text := " ".join("".join(self.run).split())):
             links = min(self.link_chars, len(text))
-            self.nodes.append(Node(TEXT, self.open[-1], len(self.open), "", text, links))
+            self.nodes.append(Node(TEXT, self.open[-1], len(self.open), _NO_HINTS, text, links))
         self.run, self.link_chars = [], 0
 
     def _close(self) -> str:
@@ -86,19 +90,22 @@ class _Builder:
         return tag
 
     def start(self, tag: str, attributes: str) -> None:
-        names, visible = _names_and_visibility(attributes) if attributes else ("", True)
-        if tag in BLOCKS or ("-" in tag and self.nodes[self.open[-1]].tag not in PROSE):
+        hints, visible = _hints_and_visibility(attributes) if attributes else (_NO_HINTS, True)
+        encloses = not (tag in VOID or tag in ("html", "body") or attributes.endswith("/"))
+        # Custom elements, and spans or links that are named as adverts, are blocks outside prose.
+        stands_apart = encloses and ("-" in tag or hints & APART)
+        if tag in BLOCKS or (stands_apart and self.nodes[self.open[-1]].tag not in PROSE):
             self.end_run()
             while self.nodes[self.open[-1]].tag in IMPLIED_ENDS.get(tag, _ALWAYS_ENDED):
                 self._close()
-            self.nodes.append(Node(tag, self.open[-1], len(self.open), names))
+            self.nodes.append(Node(tag, self.open[-1], len(self.open), hints))
             self.open.append(len(self.nodes) - 1)
             self.open_tags[tag] += 1
         elif tag in ("br", "hr"):
             self.end_run()
-        elif tag == "a" and "href" in attributes.lower():
+        if tag == "a" and "href" in attributes.lower():
             self.link_depth = len(self.open)
-        if tag in VOID or tag in ("html", "body") or attributes.endswith("/"):
+        if not encloses:
             return
         if self.muted and tag == self.muted[0]:
             self.muted.append(tag)

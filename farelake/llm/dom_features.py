@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from farelake.llm.dom import TEXT, Node
+from farelake.llm.markup_names import NAME_GROUPS
 
-# Tags that behave alike, and the words that sites commonly put in class, id and role attributes.
+# Tags that behave alike.
 TAG_GROUPS = {
     "text": TEXT,
     "paragraph": "p blockquote pre",
@@ -23,21 +23,7 @@ TAG_GROUPS = {
     "form": "form fieldset",
     "apart": "nav aside footer menu dialog address",
 }
-NAME_GROUPS = {
-    "content": "article body content entry main post prose story text",
-    "comments": "comment comments commentlist discussion disqus feedback replies reply respond "
-    "responses reviews thread",
-    "chrome": "ad ads adsense advert adverts advertisement advertising alert aside banner "
-    "breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination paywall popup promo promoted rail recommended related search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar "
-    "trending widget widgets",
-    "top": "head header top bottom",
-}
 _TAGS = {name: frozenset(words.split()) for name, words in TAG_GROUPS.items()}
-_NAMES = {name: frozenset(words.split()) for name, words in NAME_GROUPS.items()}
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The weight left to text under an element that is marked as standing apart from the article.
 MARKED_WEIGHT = 0.01
 
@@ -85,14 +71,13 @@ class Forest:
 
 
 def _markup_flags(nodes: Sequence[Node]) -> dict[str, np.ndarray]:
-    kinds: dict[tuple[str, str], int] = {}
-    codes = [kinds.setdefault((node.tag, node.names), len(kinds)) for node in nodes]
-    table = []
-    for tag, names in kinds:
-        words = {word.lower() for word in _WORD.findall(f"{names} {tag}" if "-" in tag else names)}
-        by_tag = [tag in group for group in _TAGS.values()]
-        table.append(by_tag + [not words.isdisjoint(group) for group in _NAMES.values()])
-    return dict(zip([*_TAGS, *_NAMES], np.array(table)[codes].T))
+    kinds: dict[tuple, int] = {}
+    codes = [kinds.setdefault((node.tag, node.hints), len(kinds)) for node in nodes]
+    table = [
+        [tag in group for group in _TAGS.values()] + [group in hints for group in NAME_GROUPS]
+        for tag, hints in kinds
+    ]
+    return dict(zip([*_TAGS, *NAME_GROUPS], np.array(table)[codes].T))
 
 
 def describe(pages: Sequence[Sequence[Node]]) -> tuple[Forest, np.ndarray]:

@@ -67,6 +67,16 @@ def test_markup_becomes_blocks_of_text(html, blocks):
     assert [node.text for node in parse_html(html) if node.text] == blocks
 
 
+def test_an_inline_advert_is_a_node_of_its_own_and_topics_are_no_hints():
+    nodes = parse_html("<div class='post tag-ads'>a<span class=adSlot>b</span></div>")
+    assert [(node.text or node.tag, set(node.hints)) for node in nodes[1:]] == [
+        ("div", {"content"}),
+        ("a", set()),
+        ("span", {"chrome"}),
+        ("b", set()),
+    ]
+
+
 def test_message_passing_gives_the_marginals_of_full_enumeration():
     parents, depths = [-1, 0, 1, 1, 0, 4], [0, 1, 2, 2, 1, 2]
     potentials = np.random.default_rng(0).normal(size=(6, 3, 3))
