@@ -10,7 +10,7 @@ text conversion behind a cast from double to decimal.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,10 +39,9 @@ def _parts(amount: Column) -> dict[str, Column]:
     return {"high": amount - low, "units": units, "millionths": millionths, "steps": remainder}
 
 
-def _summed(amount: Column, weight: Column | None, finish: Callable[[Column], Column]) -> Column:
+def _sums(amount: Column, weight: Column | None) -> list[Column]:
     parts = _parts(amount).items()
-    sums = (F.sum(part if weight is None else part * weight).alias(name) for name, part in parts)
-    return let(F.struct(*sums), finish)
+    return [F.sum(part if weight is None else part * weight).alias(name) for name, part in parts]
 
 
 def _in_millionths(sums: Column) -> Column:
@@ -62,7 +61,7 @@ def exact_sum(amount: Column, weight: Column | None = None) -> Column:
 
     Skips nulls and non-finite values, and is null without values.
     """
-    return _summed(amount, weight, _as_double)
+    return let(F.struct(*_sums(amount, weight)), _as_double)
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
@@ -77,17 +76,31 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, size * F.signum(numerator) + 0.0)
 
 
-def rounded_share(amount: Column, count: Column, weight: Column | None = None) -> Column:
-    """Aggregate: :func:`exact_sum` over ``count``, rounded like :func:`rounded_ratio`."""
+def finite_count(amount: Column) -> Column:
+    """Aggregate: the number of values that the sums here cover."""
+    return F.count_if(F.abs(amount) < float("inf"))
+
+
+def rounded_shares(shares: Iterable[tuple[Column, Column]], weight: Column | None = None) -> Column:
+    """Aggregate: an array of each amount's sum over its count, rounded as by :func:`rounded_ratio`.
+
+    The rounding is a large expression, which is planned only once for all shares.
+    """
 
     def finish(sums: Column) -> Column:
-        rest = F.zeroifnull(sums["steps"]) / _STEPS_PER_MILLIONTH
+        count, rest = sums["count"], F.zeroifnull(sums["steps"]) / _STEPS_PER_MILLIONTH
         # A sum between two millionths rounds to the same cent as the point halfway between them.
         halves = _in_millionths(sums) * 2 + F.floor(rest) + F.ceil(rest)
         exact = rounded_ratio(halves, count.cast("decimal(19,0)") * 2_000_000)
         return F.coalesce(exact, F.when(count > 0, (sums["high"] + sums["units"]) / count))
 
-    return _summed(amount, weight, finish)
+    totals = (F.struct(*_sums(amount, weight), count.alias("count")) for amount, count in shares)
+    return F.transform(F.array(*totals), finish)
+
+
+def rounded_share(amount: Column, count: Column, weight: Column | None = None) -> Column:
+    """Aggregate: the exact sum over ``count`` as a double of two places, halves away from zero."""
+    return rounded_shares([(amount, count)], weight)[0]
 
 
 def rounded_sum(amount: Column) -> Column:
@@ -97,7 +110,7 @@ def rounded_sum(amount: Column) -> Column:
 
 def rounded_mean(amount: Column) -> Column:
     """Aggregate: the exact mean as a double of two places, halves away from zero."""
-    return rounded_share(amount, F.count_if(F.abs(amount) < float("inf")))
+    return rounded_share(amount, finite_count(amount))
 
 
 def to_cents(amount: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.batches import BATCH_COLUMNS
-from farelake.functions.exact import exact_sum, rounded_mean, rounded_ratio, rounded_sum
+from farelake.functions.exact import exact_sum, finite_count, rounded_ratio, rounded_shares
 from farelake.layouts import MEASURES, ROUTE
 from farelake.operators.frames import named
 from farelake.operators.joins import join_null_safe
@@ -32,17 +32,17 @@ SUMMARY_COLUMNS = {**dict.fromkeys(BOROUGH_PAIR, "string"), **SUMMARY_MEASURES}
 
 
 @cache
-def _measures() -> list[Column]:
-    """The aggregates of ``SUMMARY_MEASURES``, built once, as every increment needs them."""
+def _aggregates() -> list[Column]:
+    """What the summary is made from. Built once, as every increment of a stream needs it."""
     seconds = F.sum("duration_seconds")
-    measures = {
-        "total_trips": F.count("vendorid"),
-        **{f"avg_{name}": rounded_mean(F.col(name)) for name in MEASURES},
-        "avg_trip_duration": rounded_ratio(seconds, F.count("duration_seconds") * 60),
-        "total_trip_distance": rounded_sum(F.col("trip_distance")),
-        "total_trip_duration": rounded_ratio(seconds, F.lit(60)),
-    }
-    return [measures[name].alias(name) for name in SUMMARY_MEASURES]
+    means = [(F.col(name), finite_count(F.col(name))) for name in MEASURES]
+    distance = (F.col("trip_distance"), F.lit(1).cast("bigint"))
+    return [
+        F.count("vendorid").alias("total_trips"),
+        rounded_ratio(seconds, F.count("duration_seconds") * 60).alias("avg_trip_duration"),
+        rounded_ratio(seconds, F.lit(60)).alias("total_trip_duration"),
+        rounded_shares([*means, distance]).alias("amounts"),
+    ]
 
 
 def summarise(enriched: DataFrame) -> DataFrame:
@@ -52,7 +52,10 @@ def summarise(enriched: DataFrame) -> DataFrame:
     There are few groups, so each task reduces its rows to a handful before the shuffle, however
     hot one pair is.
     """
-    return enriched.groupBy(SUMMARY_KEY).agg(*_measures())
+    amounts = [*(f"avg_{name}" for name in MEASURES), "total_trip_distance"]
+    unpacked = {name: f"amounts[{place}] AS {name}" for place, name in enumerate(amounts)}
+    grouped = enriched.groupBy(SUMMARY_KEY).agg(*_aggregates())
+    return grouped.selectExpr(*SUMMARY_KEY, *(unpacked.get(one, one) for one in SUMMARY_MEASURES))
 
 
 def step_row_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
