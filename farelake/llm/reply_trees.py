@@ -3,6 +3,7 @@
 Paths are found on ids alone. Each self-join doubles the distance to the ancestor that a message
 points at, and sums the scores on the way, so a depth of ``d`` takes ``log2(d)`` joins. The leaves
 are ranked, and the same pointers then list the messages above each chosen leaf. Texts join last.
+A tree may be of any size, but each chosen path becomes one row and must fit in memory.
 """
 
 from __future__ import annotations
