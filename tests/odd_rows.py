@@ -111,5 +111,5 @@ def write_tables_with_odd_rows(source, target):
         given = pq.read_table(source / f"{name}.parquet")
         added = arrow_table(columns, rows).cast(given.schema)
         pq.write_table(pa.concat_tables([given, added]), target / f"{name}.parquet")
-    for name in ("zone_lookup_next", "quality_rules"):
+    for name in ("zone_lookup_next", "quality_rules", "audit_history"):
         shutil.copyfile(source / f"{name}.parquet", target / f"{name}.parquet")

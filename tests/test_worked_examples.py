@@ -118,6 +118,20 @@ def test_a_duration_on_its_fence_is_no_outlier(run):
     assert run(quality.route_duration_outliers, *columns, yellow=rows) == [(960, 420.0, 900.0)]
 
 
+def test_rules_are_suggested_for_up_to_ten_values_and_hold_at_their_threshold(run):
+    rows = [
+        trip(route=(n % 10, n), extra=0.0 if n < 6 else None, source_path=raw_path("2023/12"))
+        for n in range(11)
+    ]
+    rows += [trip(route=(10 * (n == 0), 1), extra=-1.0 if n < 27 else None) for n in range(50)]
+    columns = ["column_name", "rule_kind", "threshold", "test_metric", "holds"]
+    found = {row[:2]: row[2:] for row in run(quality.suggest_quality_rules, *columns, yellow=rows)}
+    assert found["extra", "complete"] == (0.54, 0.54, True)
+    assert found["extra", "non_negative"] == (1.0, 0.46, False)
+    assert found["pulocationid", "contained_in"] == (1.0, 0.98, False)
+    assert ("dolocationid", "contained_in") not in found
+
+
 def test_a_file_belongs_to_the_earlier_of_two_equally_likely_months(run):
     both = ["2024-01-31 23:49", "2024-01-31 23:50"]
     rows = [trip(time, source_path=path) for time in both for path in (JANUARY, FEBRUARY, "x")]
