@@ -37,6 +37,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert numbers of thousands of digits, and no character has one.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 _NO_HINTS = frozenset()
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -70,7 +72,7 @@ class _Builder:
 
     def text(self, raw: str) -> None:
         if not self.muted:
-            self.run.append(unescape(raw))
+            self.run.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", raw)) if "&" in raw else raw)
             self.link_chars += len(self.run[-1]) if self.link_depth else 0
 
     def end_run(self) -> None:
@@ -130,7 +132,7 @@ def parse_html(html: str) -> list[Node]:
     Runs have their character references decoded and their white space collapsed. Comments, scripts,
     styles, controls and hidden elements give no text, and a line break ends a run.
     """
-    builder, done = _Builder(), int(html.startswith("﻿"))
+    builder, done = _Builder(), int(html.startswith("\ufeff"))
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
             builder.text(html[done : markup.start()])

@@ -29,7 +29,7 @@ Weights = Mapping[str | None, float]
 
 # The resolution of weights. It also bounds the weighted sources and the rows of a period.
 MAX_PERIOD = 4096
-SCHEDULE = ["epoch", "block", "release", "deadline", "slot", "position", "selected"]
+SCHEDULE = ["weight", "epoch", "block", "release", "deadline", "slot", "position", "selected"]
 
 
 def tempered_weights(
@@ -186,6 +186,7 @@ def mix_sources(
     release, deadline = _window(block, share, period)
     return (
         offsets.join(F.broadcast(streams), "pool", "left")
+        .withColumn("weight", F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("offset", F.col("epoch") * F.col("whole") + F.col("offset"))
         .withColumn("block", F.expr(f"offset div {block_size}"))

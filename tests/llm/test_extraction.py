@@ -61,6 +61,7 @@ def model(spark):
         ("<div style='display: none'><div>x</div>y</div>a<div><button>z</div>b", ["a", "b"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div>d<script>never closed", ["a", "b", "c", "d"]),
         pytest.param("ok" + "<a b='" * 50_000, ["ok"], id="unclosed"),
+        pytest.param("\ufeffa&#" + "9" * 5000 + ";b", ["a\ufffdb"], id="endless number"),
     ],
 )
 def test_markup_becomes_blocks_of_text(html, blocks):

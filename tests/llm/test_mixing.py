@@ -56,7 +56,7 @@ def test_odd_rows_and_weights_have_defined_places(spark):
     rows.append((4, "", None, "off"))
     docs = with_clashes(documents(spark, rows), "slot", "row", "draw", "key")
     mixed = mix_sources(docs, {"a": 1, None: 1, "off": 0, "absent": 5}, block_size=1)
-    assert rows_of(mixed.where("selected"), "position") == [(0,), (1,), (2,), (3,)]
+    assert rows_of(mixed.where("selected"), "position", "weight") == [(n, 0.5) for n in range(4)]
     assert rows_of(mixed.where("NOT selected"), "source", "slot", "row") == [("off", None, "extra")]
 
 
