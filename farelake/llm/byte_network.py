@@ -3,6 +3,9 @@
 A text is cut into overlapping chunks that cover all of it. Learned filters slide over the embedded
 bytes of each chunk and are max-pooled, and a hidden layer describes the chunk. The mean and the
 maximum of these descriptions over all chunks give one probability.
+
+Filters are too narrow to see that a word repeats, so a byte that echoes the text just before it has
+an embedding of its own.
 """
 
 from __future__ import annotations
@@ -19,8 +22,11 @@ CHUNK_BYTES = 256
 CHUNK_OVERLAP = 16
 # This byte never occurs in UTF-8.
 PADDING = b"\xff"
+# An echo is eight bytes that also start at most this far back.
+ECHO_REACH = 32
+SYMBOLS = 2 * 256
 EMBEDDING, WIDTH, FILTERS, HIDDEN = 8, 5, 32, 32
-CHUNKS_AT_ONCE = 16
+CHUNKS_AT_ONCE = 32
 # A training batch: whole texts, and excerpts that are cheaper and keep it from memorising them.
 BATCH_TEXTS, BATCH_EXCERPTS = 8, 40
 
@@ -40,11 +46,20 @@ def cut_chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return windows[(np.cumsum(lengths) - lengths)[owners] + offsets], counts
 
 
+def with_echoes(chunks: np.ndarray) -> np.ndarray:
+    """The chunks as symbols: each byte, plus 256 where an echo starts."""
+    ahead = np.ascontiguousarray(sliding_window_view(chunks, 8, axis=1).view(np.uint64)[..., 0].T)
+    echoes = np.zeros((CHUNK_BYTES, len(chunks)), bool)
+    for back in range(1, ECHO_REACH + 1):
+        echoes[back : len(ahead)] |= ahead[back:] == ahead[:-back]
+    return chunks + np.uint16(256) * echoes.T
+
+
 @dataclass(frozen=True)
 class _Pass:
     """What a forward pass computed, per chunk and per text."""
 
-    chunks: np.ndarray
+    symbols: np.ndarray
     counts: np.ndarray
     peaks: np.ndarray
     pooled: np.ndarray
@@ -55,7 +70,7 @@ class _Pass:
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """The network's ``weights``: some 4,500 numbers, which ``numpy.savez`` can store."""
+    """The network's ``weights``: some 6,500 numbers, which ``numpy.savez`` can store."""
 
     weights: Weights
 
@@ -64,7 +79,7 @@ class ByteNetwork:
         """A network with random filters that scores every text as ``prior``."""
         normal = np.random.default_rng(seed).normal
         weights = {
-            "embedding": normal(0, 0.2, (256, EMBEDDING)),
+            "embedding": normal(0, 0.2, (SYMBOLS, EMBEDDING)),
             "filters": normal(0, (WIDTH * EMBEDDING) ** -0.5, (FILTERS, WIDTH, EMBEDDING)),
             "filter_bias": np.full(FILTERS, -0.4),
             "hidden": normal(0, FILTERS**-0.5, (FILTERS, HIDDEN)),
@@ -84,7 +99,7 @@ class ByteNetwork:
         random = np.random.default_rng(seed)
 
         def excerpt(text: bytes) -> bytes:
-            length = int(CHUNK_BYTES * 4 ** random.uniform(-1, 1))
+            length = int(CHUNK_BYTES * 4 ** random.uniform(-2, 1))
             start = random.integers(max(1, len(text) - length + 1))
             return text[start : start + length]
 
@@ -98,23 +113,20 @@ class ByteNetwork:
             adam(network.weights, next_gradient, steps, rate=0.01, decay=0.1)
         return network
 
-    def _convolve(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per chunk and filter: where the response is strongest, and that response."""
-        filters = self.weights["filters"].reshape(FILTERS, -1)
-        peaks, strongest = [], []
-        for first in range(0, len(chunks), CHUNKS_AT_ONCE):
-            part = chunks[first : first + CHUNKS_AT_ONCE]
-            embedded = self.weights["embedding"].take(part, axis=0).reshape(len(part), -1)
-            windows = sliding_window_view(embedded, WIDTH * EMBEDDING, axis=1)[:, ::EMBEDDING]
-            responses = filters @ np.ascontiguousarray(windows).transpose(0, 2, 1)
-            peaks.append(responses.argmax(axis=2))
-            strongest.append(np.take_along_axis(responses, peaks[-1][..., None], 2)[..., 0])
-        return np.concatenate(peaks), np.concatenate(strongest)
+    def _convolve(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chunks' symbols, and per filter where its response is strongest and that response."""
+        symbols, filters = with_echoes(chunks), self.weights["filters"].reshape(FILTERS, -1)
+        embedded = self.weights["embedding"].take(symbols, axis=0).reshape(len(chunks), -1)
+        windows = sliding_window_view(embedded, WIDTH * EMBEDDING, axis=1)[:, ::EMBEDDING]
+        responses = filters @ np.ascontiguousarray(windows).transpose(0, 2, 1)
+        peaks = responses.argmax(axis=2)
+        return symbols, peaks, np.take_along_axis(responses, peaks[..., None], 2)[..., 0]
 
     def _forward(self, texts: Sequence[bytes]) -> _Pass:
         weights = self.weights
         chunks, counts = cut_chunks(texts)
-        peaks, strongest = self._convolve(chunks)
+        parts = np.split(chunks, range(CHUNKS_AT_ONCE, len(chunks), CHUNKS_AT_ONCE))
+        symbols, peaks, strongest = map(np.concatenate, zip(*map(self._convolve, parts)))
         # Double precision from here on keeps a score independent of the other texts in its batch.
         pooled = strongest.astype(np.float64) + weights["filter_bias"]
         hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
@@ -123,7 +135,7 @@ class ByteNetwork:
         summary = np.hstack([means, np.maximum.reduceat(hidden, firsts)])
         logits = summary @ weights["output"] + weights["output_bias"]
         probabilities = np.exp(-np.logaddexp(0, -logits))
-        return _Pass(chunks, counts, peaks, pooled, hidden, summary, probabilities)
+        return _Pass(symbols, counts, peaks, pooled, hidden, summary, probabilities)
 
     def predict(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability of label 1 for each text."""
@@ -143,10 +155,10 @@ class ByteNetwork:
 
         # Only the bytes under a filter's peak matter; sum their gradients per filter, tap and byte.
         rows = np.arange(len(owners))[:, None, None]
-        under = seen.chunks[rows, seen.peaks[..., None] + np.arange(WIDTH)]
-        cells = np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH) * 256 + under
-        by_byte = np.bincount(cells.ravel(), by_pooled.repeat(WIDTH), FILTERS * WIDTH * 256)
-        by_byte = by_byte.reshape(FILTERS * WIDTH, 256)
+        under = seen.symbols[rows, seen.peaks[..., None] + np.arange(WIDTH)]
+        cells = np.arange(FILTERS * WIDTH).reshape(FILTERS, WIDTH) * SYMBOLS + under
+        by_byte = np.bincount(cells.ravel(), by_pooled.repeat(WIDTH), FILTERS * WIDTH * SYMBOLS)
+        by_byte = by_byte.reshape(FILTERS * WIDTH, SYMBOLS)
         return {
             "embedding": by_byte.T @ weights["filters"].reshape(-1, EMBEDDING),
             "filters": (by_byte @ weights["embedding"]).reshape(FILTERS, WIDTH, EMBEDDING),

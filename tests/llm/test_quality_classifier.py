@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from farelake.llm.byte_network import CHUNK_BYTES, WIDTH, ByteNetwork, cut_chunks
+from farelake.llm.byte_network import CHUNK_BYTES, WIDTH, ByteNetwork, cut_chunks, with_echoes
 from farelake.llm.quality_classifier import fit_quality_classifier, score_quality, training_sample
 from farelake.llm.queries import quality_scores
 from farelake.sources.tables import read_table
@@ -30,6 +30,11 @@ def test_every_filter_position_lies_in_some_chunk(length):
     assert all(any(text[at : at + WIDTH] in chunk for chunk in own) for at in range(length))
 
 
+def test_only_a_repeat_of_eight_bytes_is_an_echo():
+    (symbols,) = with_echoes(cut_chunks([b"abcdefgh-abcdefg-abcdefgh" + bytes(range(231))])[0])
+    assert np.flatnonzero(symbols >= 256).tolist() == [17]
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     start = ByteNetwork.untrained().weights
@@ -62,7 +67,7 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
         right = [row.predicted == label for row in rows if row.held_out and row.quality == label]
-        assert len(right) >= 5 and np.mean(right) >= 0.85
+        assert len(right) >= 5 and np.mean(right) >= 0.95
 
 
 def test_odd_rows_are_scored_without_a_shuffle(spark, network):
