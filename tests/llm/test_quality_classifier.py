@@ -31,7 +31,7 @@ def test_every_filter_position_lies_in_some_chunk(length):
 
 
 def test_only_a_repeat_of_eight_bytes_is_an_echo():
-    (symbols,) = with_echoes(cut_chunks([b"abcdefgh-abcdefg-abcdefgh" + bytes(range(231))])[0])
+    (symbols,) = with_echoes(cut_chunks([b"abcdefgh-abcdefg+abcdefgh" + bytes(range(231))])[0])
     assert np.flatnonzero(symbols >= 256).tolist() == [17]
 
 
