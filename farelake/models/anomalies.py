@@ -56,11 +56,12 @@ def _aspects() -> dict[str, Aspect]:
         return Aspect(value, list(keys))
 
     # Differences of logarithms are ratios, which still mean something in the widest context.
+    pace, price = minutes - F.zeroifnull(miles), fare - F.zeroifnull(miles)
     return {
         "distance_for_route": aspect(miles, [*map(F.col, ROUTE)], [F.col(ROUTE[0])]),
-        "duration_for_distance": aspect(minutes - miles, [mile_band, *time_of_week], [mile_band]),
+        "duration_for_distance": aspect(pace, [mile_band, *time_of_week], [mile_band]),
         "fare_for_ride": aspect(
-            fare - miles, [rate, mile_band, F.floor(minute_band / 2)], [rate, mile_band], [rate]
+            price, [rate, mile_band, F.floor(minute_band / 2)], [rate, mile_band], [rate]
         ),
         "total_for_fare": aspect(total - fare, [fare_band, payment], [fare_band]),
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,13 @@ def parse_payloads(events: DataFrame) -> DataFrame:
     """Add ``is_json``, and the list of ``records``, which is null unless the payload is JSON.
 
     Spark's parser stops after the first value and salvages parts of broken text. A payload is
-    therefore put first in a list that ends with its own hash, which it cannot hold itself. That
+    therefore put first in a list that ends with a random word, which no sender can know. That
     list has just these two entries only if the payload is exactly one value.
     """
-    seal = F.sha2("payload", 256)
-    sealed = F.concat(F.lit("["), "payload", F.lit(',"'), seal, F.lit('"]'))
+    seal = uuid.uuid4().hex
+    sealed = F.concat(F.lit("["), "payload", F.lit(f',"{seal}"]'))
     after_payload = F.slice(F.from_json(sealed, "array<string>", _STRICT_JSON), 2, 2)
-    is_json = after_payload.eqNullSafe(F.array(seal))
+    is_json = after_payload.eqNullSafe(F.lit([seal]))
     envelope = F.from_json(
         F.concat(F.lit('{"message":'), "payload", F.lit("}")),
         f"message struct<Records: {RECORDS_SCHEMA}>",
