@@ -16,7 +16,13 @@ from farelake.functions.clock import (
 )
 from farelake.functions.names import column
 from farelake.operators.frames import columns_of, per_column, stack_tables, text_frame, union_all
-from farelake.operators.ranks import exact_quantiles, log_buckets, order_statistics, value_counts
+from farelake.operators.ranks import (
+    Bucketing,
+    exact_quantiles,
+    log_buckets,
+    order_statistics,
+    value_counts,
+)
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -117,7 +123,7 @@ def describe_times(tables: Mapping[str, DataFrame]) -> DataFrame:
         _all_values(times, "timestamp_ntz"),
         ["place"],
         QUARTILES,
-        lambda time: time_slot(time, _TIME_BUCKET_SECONDS),
+        Bucketing(lambda time: time_slot(time, _TIME_BUCKET_SECONDS), is_bounded=True),
         scan_twice=True,
     ).select("place", *(_time_between(F.col(name)).alias(name) for name in QUARTILES))
     return moments.join(quartiles.join(_places(times), "place"), _COLUMN, "left").select(
