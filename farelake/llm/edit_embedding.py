@@ -118,8 +118,7 @@ class EditEmbedding:
     def likeness(self, first: Column, second: Column) -> Column:
         """The share of equal bytes in two fingerprints: 1 for equal texts, about 0.06 by chance."""
 
-        def share_equal(left: pa.Array, right: pa.Array) -> pa.Array:
-            sides = [np.frombuffer(b"".join(side.to_pylist()), np.uint8) for side in (left, right)]
-            return pa.array((sides[0] == sides[1]).reshape(-1, self.size).mean(axis=1))
+        def equal_at(place: Column) -> Column:
+            return F.substring(first, place, 1) == F.substring(second, place, 1)
 
-        return F.arrow_udf(share_equal, "double")(first, second)
+        return F.size(F.filter(F.sequence(F.lit(1), F.lit(self.size)), equal_at)) / self.size
