@@ -144,3 +144,20 @@ def decode_pieces(
     decode = batch_function(PieceDecoder(model).decode, "string")
     ids = F.coalesce(column(ids_column).try_cast("array<int>"), F.array())
     return encoded.withColumn(text_column, decode(ids))
+
+
+def encode_and_decode(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+    """Add each text's ``ids``, and as ``decoded`` what they decode to, to show what a model loses.
+
+    This gives what :func:`encode_pieces` and :func:`decode_pieces` give in turn, with half as many
+    Python workers and without sending the ids back to one.
+    """
+    encoder, decoder = once_per_worker(docs.sparkSession, PieceEncoder(model)), PieceDecoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    compute = batch_function(there_and_back, "struct<ids: array<int>, decoded: string>")
+    both = compute(bytes_of(text_column))
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

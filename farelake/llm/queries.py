@@ -9,7 +9,7 @@ from farelake.llm.byte_network import ByteNetwork
 from farelake.llm.columns import text_of
 from farelake.llm.edit_groups import edit_distance_groups
 from farelake.llm.mixing import mix_sources, tempered_weights
-from farelake.llm.pieces import decode_pieces, encode_pieces, load_model
+from farelake.llm.pieces import encode_and_decode, load_model
 from farelake.llm.quality_classifier import fit_quality_classifier, score_quality
 from farelake.llm.quality_rules import apply_quality_rules
 from farelake.llm.simhash import simhash_groups
@@ -63,9 +63,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as piece ids, and check that they decode to its text."""
-    model = load_model()
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model, text_column="decoded").select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), load_model()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
