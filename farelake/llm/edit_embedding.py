@@ -14,17 +14,14 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.compute import binary_length
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.llm.tasks import batch_function
-
-BATCH_BYTES = 48 << 20
 CHARACTERS_AT_ONCE = 3 << 20
 STEPS_AT_ONCE = 128
 # Twice the expected walk over the longest string that Spark can hold.
@@ -66,7 +63,7 @@ class EditEmbedding:
 
     def walk(self, texts: Sequence[str], refills: Refills) -> np.ndarray:
         """One row of fingerprint bytes per text. All walks over all texts advance together."""
-        lengths = np.array([len(text) for text in texts])
+        lengths = np.array([len(text) for text in texts], np.int64)
         ends = np.cumsum(lengths + 1) - 1
         symbols = code_points("\0".join([*texts, ""])) + 1
         # A coin is the top bit of a product with the symbol, so no walk moves past a zero.
@@ -93,20 +90,23 @@ class EditEmbedding:
 
     def _fingerprints(self, texts: pa.Array, refills: Refills) -> pa.Array:
         """Walk texts of like length together, since a set of walks lasts as long as its longest."""
-        lengths = np.array([text.as_buffer().size for text in texts])
+        lengths = binary_length(texts).fill_null(0).to_numpy()
         order = np.argsort(-lengths)
         cuts = np.flatnonzero(np.diff(np.cumsum(lengths[order]) // CHARACTERS_AT_ONCE)) + 1
         found = np.empty((len(texts), self.size), np.uint8)
         for alike in np.split(order, cuts):
-            decoded = [text.decode(errors="replace") for text in texts.take(alike).to_pylist()]
-            found[alike] = self.walk(decoded, refills)
+            encoded = texts.take(alike).cast(pa.binary()).fill_null(b"").to_pylist()
+            found[alike] = self.walk([text.decode(errors="replace") for text in encoded], refills)
         return pa.array([row.tobytes() for row in found], pa.binary())
 
     def fingerprint(self, text: Column) -> Column:
         """The binary fingerprint of each whole text; all zeros for a null or empty one."""
-        compute = partial(self._fingerprints, refills=self.refills())
-        encoded = F.coalesce(text, F.lit("")).cast("binary")
-        return batch_function(compute, "binary", BATCH_BYTES)(encoded)
+        refills = self.refills()
+
+        def fingerprints(texts: pa.Array) -> pa.Array:
+            return self._fingerprints(texts, refills)
+
+        return F.arrow_udf(fingerprints, "binary")(text)
 
     def bands(self, fingerprint: Column) -> Column:
         """A fingerprint's band keys. Texts that share one are candidates for verification."""
