@@ -63,6 +63,12 @@ def test_fingerprints_equal_plain_walks(spark):
     assert found == [(at, plain_fingerprint(text or "")) for at, text in enumerate(texts)]
 
 
+def test_likeness_and_bands_compare_fingerprints_place_by_place(spark):
+    first, second = F.lit(bytes(256)), F.lit(bytes(20) + b"\x01" * 236)
+    shared = F.size(F.array_intersect(EMBEDDING.bands(first), EMBEDDING.bands(second)))
+    assert rows_of(spark.range(1), EMBEDDING.likeness(first, second), shared) == [(20 / 256, 2)]
+
+
 def test_likeness_falls_with_edit_distance_and_covers_the_whole_text():
     text, long = prose(0, 500), prose(1, 12_000)
     versions = [text, *(edited(text, edits, 1) for edits in (1, 10, 100)), prose(2, 500)]
