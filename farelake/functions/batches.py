@@ -54,11 +54,6 @@ def path_period(path: Column) -> Column:
     return F.regexp_extract(path, PERIOD_PATTERN, 0)
 
 
-def mentions_period(path: Column, batch: Batch) -> Column:
-    """A test that all paths of ``batch`` pass, and by which a Parquet scan can skip the others."""
-    return path.contains(f"year={batch.year}/month={batch.month}")
-
-
 def batch_columns(path: Column, period: Column | None = None) -> dict[str, Column]:
     """The three batch columns of a path, all null if it names no period.
 
