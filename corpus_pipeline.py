@@ -29,12 +29,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Documents with a ``key`` that sorts by id, nulls last, and repeats only with a row."""
-    key = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        "doc_id",
-        F.xxhash64(*DOCUMENT_COLUMNS).alias("contents"),
-    )
-    return docs.select(*DOCUMENT_COLUMNS, key.alias("key"))
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*DOCUMENT_COLUMNS))
+    # In the type that stored keys have, a join needs no cast and its partitioning can be reused.
+    stored = key.cast("struct<unnamed: boolean, doc_id: bigint, contents: bigint>")
+    return docs.select(*DOCUMENT_COLUMNS, stored.alias("key"))
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
