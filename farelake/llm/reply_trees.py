@@ -79,8 +79,8 @@ def best_branches(tree: DataFrame, branches: int | None = 1) -> DataFrame:
     return park(steps)
 
 
-def _format_branches(steps: DataFrame, contents: DataFrame, template: ChatTemplate) -> DataFrame:
-    """One row per branch, from the ``role`` and ``text`` rows of each ``node`` on it."""
+def _format_branches(steps: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per ``conv_id`` and ``branch``, from steps that have a ``role`` and ``text``."""
     branch, order = ["conv_id", "branch"], ["position", "role", "text"]
     so_far = Window.partitionBy(branch).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     turn = F.concat(template.header(F.col("role")), "body", F.lit(template.turn_end))
@@ -89,10 +89,7 @@ def _format_branches(steps: DataFrame, contents: DataFrame, template: ChatTempla
     span = F.struct(start.alias("start"), length.alias("length"))
     in_order = F.sort_array(F.collect_list(F.struct("end", "turn")))
     return (
-        contents.join(steps, "node")
-        .withColumn("conv_id", F.col("node.conv_id"))
-        .repartition(*branch)
-        .withColumn("body", template.escape(F.col("text")))
+        steps.withColumn("body", template.escape(F.col("text")))
         .withColumn("turn", turn)
         .withColumn("end", F.sum(F.octet_length("turn")).over(so_far))
         .withColumn("span", F.when(F.col("role").isin(*template.loss_roles), span))
@@ -130,7 +127,8 @@ def format_reply_trees(
     )
     said = F.min(F.struct("role", "text")).alias("said")
     contents = _contents(messages, "message_id").groupBy("node").agg(said).select("node", "said.*")
-    return _format_branches(best_branches(tree, branches), contents, template)
+    steps = contents.join(best_branches(tree, branches), "node").select("node.conv_id", "*")
+    return _format_branches(steps.repartition("conv_id", "branch"), template)
 
 
 def format_turn_logs(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -143,4 +141,9 @@ def format_turn_logs(turns: DataFrame, template: ChatTemplate = ChatTemplate())
     numbered = turns.select("conv_id", F.col("turn").alias("message_id")).distinct()
     previous = F.lag("message_id").over(in_order)
     tree = numbered.withColumns({"parent_id": previous, "score": F.lit(0)})
-    return _format_branches(best_branches(tree), _contents(turns, "turn"), template)
+    # All of a log's rows end in one task, so they can meet their steps there, in a single shuffle.
+    both = best_branches(tree).unionByName(_contents(turns, "turn"), allowMissingColumns=True)
+    together = both.select("node.*", "*").drop("node").repartition("conv_id")
+    same_turn = Window.partitionBy("conv_id", "id")
+    places = {name: F.max(name).over(same_turn) for name in ("branch", "score", "position")}
+    return _format_branches(together.withColumns(places).where(F.isnotnull("text")), template)
