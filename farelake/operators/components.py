@@ -2,44 +2,60 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. The number of passes
 grows with the logarithm of a component's size, not with the length of its longest chain, and the
-number of edges never grows.
+number of edges never grows. Links gather at a few hubs as stars form, so each pass splits those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import split_join
+from farelake.runtime.session import shuffle_partitions
 from farelake.runtime.workspace import checkpoint
 
+# Parts land on tasks at random, so they are kept well below a task's share of the links.
+PARTS_PER_TASK = 4
+MIN_PART_LINKS = 32
+
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """Hand each node's children on to its smallest parent."""
     grandparents = _smallest_parents(links).toDF("parent", "smallest")
-    return links.join(grandparents, "parent", "left").select(
-        "node", F.coalesce("smallest", "parent").alias("parent")
+    return split_join(links, grandparents, "parent", "node", hubs, "left").select(
+        "node", F.coalesce("smallest", "parent").alias("parent"), F.col("parent").alias("former")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """Attach each node, and all its other parents, to its smallest parent."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        links.join(_smallest_parents(links), "node")
+        split_join(links, _smallest_parents(links), "node", "former", hubs)
         .select(child.alias("node"), F.col("smallest").alias("parent"))
         .distinct()
     )
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node with a parent has just that one link."""
+def _census(links: DataFrame) -> tuple[int, dict[int, int]]:
+    """How many nodes have a parent and a further link, and the parts to split each hub into.
+
+    A link has two ends, so there are at most ``2 * PARTS_PER_TASK`` hubs per shuffle partition.
+    """
+    parts = PARTS_PER_TASK * shuffle_partitions(links.sparkSession)
+    part_links, degree = max(links.count() // parts, MIN_PART_LINKS), F.col("degree")
     ends = links.select(F.posexplode(F.array("node", "parent")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("links"))
-    return degrees.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
+    degrees = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("degree"))
+    hub = F.when(degree > part_links, F.struct(F.xxhash64("end"), F.ceil(degree / part_links)))
+    is_unsettled = (F.col("side") == 0) & (degree > 1)
+    unsettled, hubs = degrees.agg(F.count_if(is_unsettled), F.collect_list(hub)).first()
+    return unsettled, dict(hubs)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,6 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
-    return links.withColumnRenamed("parent", "component")
+    while True:
+        unsettled, hubs = _census(links)
+        if not unsettled:
+            return links.withColumnRenamed("parent", "component")
+        links = checkpoint(_small_star(_large_star(links, hubs), hubs))

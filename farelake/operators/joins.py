@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,33 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread: str,
+    hot: Mapping[int, int],
+    how: str = "inner",
+) -> DataFrame:
+    """Join on ``key``, splitting the ``rows`` of the few known ``hot`` keys by column ``spread``.
+
+    ``hot`` maps a key's ``xxhash64`` to its number of parts, and is broadcast. It decides only
+    which task joins a row, never the result.
+    """
+    if not hot:
+        return rows.join(table, key, how)
+    listed = pa.table({"_hash": list(hot), "_parts": list(hot.values())})
+    splits = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    rows, table = (
+        side.withColumn("_hash", F.xxhash64(key)).join(splits, "_hash", "left").drop("_hash")
+        for side in (rows, table)
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    split = rows.withColumn("_part", F.pmod(F.xxhash64(spread), parts)).drop("_parts")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return split.join(copies, [key, "_part"], how).drop("_part")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
 ) -> DataFrame:

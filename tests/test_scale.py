@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.layouts import TRIP_KEY, YELLOW
 from farelake.operators import queries
+from farelake.operators.components import connected_components
 from farelake.operators.duplicates import duplicate_groups, survivors
 from farelake.operators.joins import salted_join
 from farelake.operators.near_duplicates import near_duplicate_clusters
@@ -119,6 +120,24 @@ def test_no_task_receives_the_hot_group(spark, skewed, tmp_path, job):
     assert 0 < max(read) < ROWS / 6
 
 
+@pytest.mark.parametrize("hub", [1, 10**6], ids=["many children", "many parents"])
+def test_no_task_receives_all_links_of_a_hub(spark, tmp_path, hub):
+    spokes = 12_000
+    edges = spark.range(0, 2 * spokes, 2, 4).selectExpr("id AS source", f"{hub}L AS target")
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+
+    def run():
+        found = rows_of(connected_components(edges), "node", "component")
+        assert found == sorted((node, 0) for node in [hub, *range(2, 2 * spokes, 2)])
+
+    with scoped_settings(spark, settings):
+        assert 0 < max(task_figures(spark, tmp_path, run, "Total Records Read")) < spokes / 3
+
+
 def test_quartiles_of_large_close_ids_are_exact(spark):
     ids = spark.range(10**12, 10**12 + 20_001)
     (described,) = describe_numbers({"ids": ids}).collect()
