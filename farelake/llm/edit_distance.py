@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.llm.edit_embedding import code_points
+from farelake.llm.tasks import code_points
 
 CELLS_AT_ONCE = 1 << 20
 # Two numbers beyond all code points, which end the texts and match nothing.

@@ -22,6 +22,8 @@ from pyarrow.compute import binary_length
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.llm.tasks import code_points
+
 CHARACTERS_AT_ONCE = 3 << 20
 STEPS_AT_ONCE = 128
 # Twice the expected walk over the longest string that Spark can hold.
@@ -31,11 +33,6 @@ LONGEST_WALK = 1 << 33
 Refills = dict[int, list[tuple[int, int]]]
 
 
-def code_points(text: str) -> np.ndarray:
-    """A text as unsigned numbers."""
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
 @dataclass(frozen=True)
 class EditEmbedding:
     """Shared random walks, and the bands sampled from each. Only equal settings are comparable."""

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterable
-from itertools import chain
 from pathlib import Path
-from sys import intern
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.compute import binary_join
+from pyarrow.compute import binary_join, binary_length
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -20,11 +16,12 @@ from sentencepiece import SentencePieceProcessor
 from farelake.functions.names import column
 from farelake.llm.columns import bytes_of
 from farelake.llm.piece_model import SPACE, PieceModel
-from farelake.llm.tasks import batch_function, once_per_worker
-from farelake.llm.viterbi import StreamingViterbi
+from farelake.llm.step_table import StepTable, concatenated
+from farelake.llm.tasks import batch_function, code_points, once_per_worker
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-MEMO_ENTRIES, MEMO_LENGTH = 340_000, 40
+TEXT_BYTES_AT_ONCE = 2 << 20
+# A word has three parts in this order: spaces, other characters, and line breaks.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]*\n*")
 
 
@@ -34,70 +31,55 @@ def load_model(path: str | None = None) -> PieceModel:
     return PieceModel.parse(location.read_bytes())
 
 
-class _Memo(dict):
-    """The results of a function for up to ``MEMO_ENTRIES`` short texts."""
+def _distinct_words(characters: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The characters and cuts of the distinct words alone, and which of them each word is."""
+    buffers = [None, pa.py_buffer(cuts * characters.itemsize), pa.py_buffer(characters)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    lengths = binary_length(words.dictionary).to_numpy() // characters.itemsize
+    spelled = np.frombuffer(words.dictionary.buffers()[2], characters.dtype, lengths.sum())
+    return spelled, np.append(0, np.cumsum(lengths)), words.indices.to_numpy()
 
-    def __init__(self, compute: Callable[[str], object]) -> None:
-        super().__init__()
-        self.compute = compute
 
-    def __missing__(self, text: str) -> object:
-        result = self.compute(text)
-        if len(self) >= MEMO_ENTRIES:
-            # Frequent texts come early, so the latest are the ones to forget.
-            for _ in range(MEMO_ENTRIES // 4):
-                self.popitem()
-        if len(text) <= MEMO_LENGTH:
-            self[text] = result
-        return result
+def _without_runs(lists: pa.Array, value: int) -> pa.Array:
+    """The lists with every run of ``value`` cut to one."""
+    ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+    stays = (ids != value) | (np.diff(ids, prepend=-1) != 0)
+    stays[bounds[bounds < len(ids)]] = True
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(stays))[bounds], ids[stays])
 
 
 class PieceEncoder:
     """Turns texts into ids. The ``sentencepiece`` package only applies the model's normalisation.
 
-    After a commit, the search depends only on the text that is still pending, so its steps are
-    remembered. So are whole words, since all paths converge between words unless a piece spans two.
+    All paths converge between words unless a piece spans two, so each distinct word of a batch is
+    encoded once.
     """
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
-        self.search = StreamingViterbi(model.scores, model.merges)
+        self.table = StepTable(model)
         self.normalizer = SentencePieceProcessor(model_proto=model.serialized)
         self.by_word = all(_WORDS.fullmatch(piece) for piece in model.ids)
-        self.words, self.steps, self.endings = map(_Memo, (self._word, self._step, self._ending))
-
-    def _pack(self, pieces: Iterable[str]) -> bytes:
-        return array("i", chain.from_iterable(map(self.model.ids_of, pieces))).tobytes()
-
-    def _step(self, pending: str) -> tuple[bytes, str]:
-        pieces = self.search.certain(pending)
-        return self._pack(pieces), intern(pending[sum(map(len, pieces)) :])
-
-    def _ending(self, rest: str) -> bytes:
-        return self._pack(self.search.segment(rest))
-
-    def _word(self, word: str) -> bytes:
-        parts, pending, steps = [], "", self.steps
-        for character in word:
-            committed, pending = steps[pending + character]
-            parts.append(committed)
-            if len(pending) == MEMO_LENGTH:
-                break
-        return b"".join(parts) + self.endings[pending + word[len(parts) :]]
-
-    def _text(self, text: bytes) -> np.ndarray:
-        normal = self.normalizer.normalize(text.decode(errors="replace"))
-        words = _WORDS.findall(normal) if self.by_word else [normal]
-        ids = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
-        if self.model.byte_ids:
-            return ids
-        # A run of unknown characters is one unknown piece.
-        return ids[(ids != self.model.unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+
+    def _word_cuts(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The ``bounds`` of the texts, and all other places at which one of ``_WORDS`` starts."""
+        is_cut = np.zeros(len(characters) + 1, bool)
+        if self.by_word:
+            parts = (characters != ord(SPACE)).astype(np.int8) + (characters == ord("\n"))
+            is_cut[1:-1] = np.diff(parts) < 0
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text, which is given as UTF-8."""
-        lists = [self._text(text) for text in texts.to_pylist()]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)]), np.concatenate(lists))
+        normalize = self.normalizer.normalize
+        normal = [normalize(text.decode(errors="replace")) for text in texts.to_pylist()]
+        characters, bounds = code_points("".join(normal)), np.cumsum([0, *map(len, normal)])
+        cuts = self._word_cuts(characters, bounds)
+        *words, which = _distinct_words(characters, cuts)
+        lists = concatenated(self.table.encode(*words), which, cuts.searchsorted(bounds))
+        # Without byte fallback, a run of unknown characters is one unknown piece.
+        return lists if self.model.byte_ids else _without_runs(lists, self.model.unknown_id)
 
 
 class PieceDecoder:
@@ -128,7 +110,9 @@ def encode_pieces(
     named ``ids_column``. An empty table gives an empty result.
     """
     encoder = once_per_worker(docs.sparkSession, PieceEncoder(model))
-    encode = batch_function(lambda texts: encoder.value.encode(texts), "array<int>")
+    encode = batch_function(
+        lambda texts: encoder.value.encode(texts), "array<int>", TEXT_BYTES_AT_ONCE
+    )
     return docs.withColumn(ids_column, encode(bytes_of(text_column)))
 
 
@@ -158,6 +142,6 @@ def encode_and_decode(docs: DataFrame, model: PieceModel, text_column: str = "te
         ids = encoder.value.encode(texts)
         return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
-    compute = batch_function(there_and_back, "struct<ids: array<int>, decoded: string>")
-    both = compute(bytes_of(text_column))
+    fields = "struct<ids: array<int>, decoded: string>"
+    both = batch_function(there_and_back, fields, TEXT_BYTES_AT_ONCE)(bytes_of(text_column))
     return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

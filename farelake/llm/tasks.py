@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 4 << 20
 
 
+def code_points(text: str) -> np.ndarray:
+    """A text as unsigned numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of an array or batch, each within ``max_bytes`` or a single row."""
     if len(values) > 1 and values.nbytes > max_bytes:

@@ -2,7 +2,9 @@
 
 import struct
 from itertools import cycle, islice
+from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,6 +14,8 @@ from sentencepiece import SentencePieceProcessor
 from farelake.llm.piece_model import PieceModel
 from farelake.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, load_model
 from farelake.llm.queries import piece_round_trip
+from farelake.llm.step_table import StepTable
+from farelake.llm.tasks import code_points
 from farelake.llm.viterbi import StreamingViterbi
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, with_clashes
 from tests.support import rows_of
@@ -47,6 +51,11 @@ def merged(text, scores):
     return parts
 
 
+def random_texts(fragments, count, seed=0):
+    random = Random(seed)
+    return ["".join(random.choices(fragments, k=random.randrange(30))) for _ in range(count)]
+
+
 @quickly
 @given(VOCABULARIES, st.text("ab", max_size=12))
 def test_the_unigram_path_has_the_highest_score(vocabulary, text):
@@ -64,7 +73,7 @@ def test_the_constrained_path_is_what_merging_gives(vocabulary, text):
 
 
 def test_pieces_are_committed_while_an_endless_text_streams_in(encoder):
-    pieces = islice(encoder.search.segment(cycle("▁the▁information")), 4)
+    pieces = islice(encoder.table.search.segment(cycle("▁the▁information")), 4)
     assert list(pieces) == ["▁the", "▁information"] * 2
 
 
@@ -76,6 +85,23 @@ def test_ids_are_those_of_the_models_own_encoder(encoder, parts):
     assert found == encoder.normalizer.encode(text)
 
 
+def test_words_that_advance_together_get_the_models_own_ids(encoder):
+    fragments = [" ", "\n", "\0", "the", "ing", "é", "語", "🙂", "\U0010ffff", "=" * 45, "7"]
+    for seed in range(2):
+        texts = random_texts(fragments, 300, seed)
+        found = encoder.encode(pa.array(texts, pa.binary())).to_pylist()
+        assert found == encoder.normalizer.encode(texts)
+
+
+def test_a_full_step_table_stays_bounded_and_changes_no_id(model):
+    small, large = StepTable(model, max_steps=500), StepTable(model)
+    for seed in range(3):
+        words = random_texts("etaoinshr", 200, seed)
+        spelled = code_points("".join(words)), np.cumsum([0, *map(len, words)])
+        assert small.encode(*spelled) == large.encode(*spelled)
+        assert len(small.keys) <= 500 + len(words) < len(large.keys)
+
+
 def test_a_unigram_model_file_gives_its_own_encoders_ids():
     def entry(piece, score, kind=1):
         body = b"\n%c%s\x15%s\x18%c" % (len(piece), piece, struct.pack("<f", score), kind)
@@ -83,7 +109,7 @@ def test_a_unigram_model_file_gives_its_own_encoders_ids():
 
     scores = {"▁": -2, "a": -3, "b": -3.5, "aa": -4.25, "ab": -5, "▁a": -4.5, "b▁a": -1}
     serialized = entry(b"<unk>", 0, 2) + b"".join(entry(p.encode(), s) for p, s in scores.items())
-    texts = ["ab aab  aaa", "xy a?!b", "a" * 20_001]
+    texts = ["ab aab  aaa", "xy a?!b", "a" * 20_001, "", *random_texts("aab ?!", 300)]
     found = PieceEncoder(PieceModel.parse(serialized)).encode(pa.array(texts, pa.binary()))
     assert found.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts)
 
