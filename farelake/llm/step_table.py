@@ -51,32 +51,33 @@ class StepTable:
 
     def _forget(self) -> None:
         self.states, self.commits = _Numbering(), _Numbering()
-        # The keys are sorted and end in a guard. A step is its commit, its next state, and whether
-        # the word goes on in the table.
-        self.keys, self.steps = np.array([np.iinfo(np.int64).max]), np.zeros((1, 3), np.int32)
+        # The keys are sorted and end in a guard. A step packs its commit, its next state, and
+        # whether the word goes on in the table, since inserting rows of three is far slower.
+        self.keys, self.steps = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int64)
 
     def _ids(self, pieces: Iterable[str]) -> tuple[int, ...]:
         return tuple(chain.from_iterable(map(self.model.ids_of, pieces)))
 
-    def _search_step(self, key: int) -> tuple[int, int, bool]:
+    def _search_step(self, key: int) -> int:
         state, symbol = divmod(key, SYMBOLS)
         is_last = symbol == END_OF_WORD
         text = self.states.known[state] + ("" if is_last else chr(symbol))
         pieces = list(self.search.segment(text)) if is_last else self.search.certain(text)
         pending = text[sum(map(len, pieces)) :]
         goes_on = not is_last and len(pending) < MAX_PENDING
-        return self.commits[self._ids(pieces)], self.states[pending], goes_on
+        return self.commits[self._ids(pieces)] << 32 | self.states[pending] << 1 | goes_on
 
-    def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The step of each key, after searching those that are new."""
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The three parts of each key's step, after searching those that are new."""
         distinct, which = np.unique(keys, return_inverse=True)
         places = self.keys.searchsorted(distinct)
         if (is_new := self.keys[places] != distinct).any():
             searched = [self._search_step(key) for key in distinct[is_new].tolist()]
-            self.steps = np.insert(self.steps, places[is_new], searched, axis=0)
+            self.steps = np.insert(self.steps, places[is_new], searched)
             self.keys = np.insert(self.keys, places[is_new], distinct[is_new])
             places = self.keys.searchsorted(distinct)
-        return self.steps[places].take(which, axis=0)
+        steps = self.steps[places][which]
+        return steps >> 32, (steps & 0xFFFFFFFF) >> 1, (steps & 1) == 1
 
     def encode(self, characters: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """The list of ids of each word, which is the code points between two of the ``cuts``."""
@@ -89,10 +90,11 @@ class StepTable:
 
         moving = np.arange(len(ends))
         while len(moving) >= MIN_WORDS and len(self.keys) <= self.max_steps:
-            steps = self._look_up(states[moving] * SYMBOLS + symbols[cursors[moving]])
-            committed[cursors[moving]], states[moving], goes_on = steps.T
-            cursors[moving] += 1
-            moving = moving[goes_on > 0]
+            places = cursors[moving]
+            keys = states[moving] * SYMBOLS + symbols[places]
+            committed[places], states[moving], goes_on = self._look_up(keys)
+            cursors[moving] = places + 1
+            moving = moving[goes_on]
 
         commits = list(self.commits)
         for word in np.flatnonzero(cursors <= ends):
