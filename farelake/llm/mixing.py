@@ -6,7 +6,8 @@ block with the earliest deadline. In every prefix of the mixture, each source is
 block away from its weight (Baruah, Cohen, Plaxton and Varvel, 1996).
 
 With weights as whole shares of a period, the order repeats every period. So one period is worked
-out, and any block finds its slot by arithmetic and a join, however large the corpus is.
+out, and any block finds its slot by arithmetic and a join, however large the corpus is. With exact
+quotas, the whole mixture is one period. Its stretches are worked out side by side.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,30 +29,29 @@ from farelake.runtime.workspace import park
 
 Weights = Mapping[str | None, float]
 
-# The resolution of weights. It also bounds the weighted sources and the rows of a period.
+# The resolution and the largest number of relative weights. Quotas are not subject to it.
 MAX_PERIOD = 4096
+# The slots worked out in one row, which has no effect on the result.
+STRETCH = 512
 SCHEDULE = ["weight", "epoch", "block", "release", "deadline", "slot", "position", "selected"]
 
 
 def tempered_weights(
     docs: DataFrame, exponent: float = 0.5, source_column: str = "source"
-) -> dict[str | None, int]:
-    """Weights that tame the large sources without repeating the small ones.
+) -> DataFrame:
+    """A ``quota`` for each ``source`` that tames the large ones without repeating the small ones.
 
-    A source's quota is its share of the corpus by ``documents ** exponent``, or all that it has if
-    that is less. Sources of under a thousandth of the corpus are pooled under None, together with
-    the null source, so there are at most 1,001 weights.
+    A source's quota is its share of the corpus by ``documents ** exponent``, rounded up, or all
+    that it has if that is less. Every source has its own, however rare, and so has the null one.
     """
     counts = park(docs.groupBy(column(source_column).cast("string").alias("source")).count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    pooled = F.when(F.col("count") * 1000 >= total, F.col("source"))
-    sizes = dict(counts.groupBy(pooled).agg(F.sum("count")).collect())
-    whole = math.fsum(size**exponent for size in sizes.values())
-    quotas = {
-        name: min(size, math.ceil(total * size**exponent / whole)) for name, size in sizes.items()
-    }
-    unit = math.ceil(sum(quotas.values()) / MAX_PERIOD)
-    return {name: quota // unit for name, quota in quotas.items()}
+    # The sources of n documents have fewer than sqrt(2 n) different sizes.
+    sizes = counts.groupBy(F.col("count").alias("size")).count().collect()
+    total = sum(size * sources for size, sources in sizes)
+    whole = math.fsum(size**exponent * sources for size, sources in sizes)
+    # Floating-point error must not lift a whole number to the next.
+    tempered = F.ceil(F.pow("count", F.lit(exponent)) * total / whole * (1 - 1e-14))
+    return counts.select("source", F.least("count", tempered).alias("quota"))
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
@@ -65,18 +66,79 @@ def _constant(values: Sequence, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def _window(block: Column, share: Column, period: int) -> tuple[Column, Column]:
     """The release time and the deadline of a source's block, counted from 0."""
-    release = F.call_function("div", block * period, share)
-    return release, F.call_function("div", (block + 1) * period + share - 1, share)
+    return _div(block * period, share), _div((block + 1) * period + share - 1, share)
+
 
+def _served_before(starts: DataFrame, shares: Column, members: Column, period: int) -> DataFrame:
+    """For each slot ``start``, how many blocks of each stream have been ``served`` before it.
 
-def period_schedule(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """One period by earliest deadline first: the ``phase`` of each ``turn`` of each ``stream``."""
-    period, all_shares = sum(shares), _constant(shares, "bigint")
+    No slot is idle, so the backlog at any time is the blocks released less the slots gone by. Only
+    a source's latest block can be waiting, and of the blocks released up to it, no more than the
+    lowest backlog since. Within that ``room``, the latest deadlines are the ones left waiting.
+    """
+
+    def released(share: Column, time: Column) -> Column:
+        return _div(time * share + period - 1, period)
+
+    def backlog(time: Column) -> Column:
+        blocks = F.zip_with(shares, members, lambda share, many: released(share, time) * many)
+        return F.aggregate(blocks, -time, lambda total, more: total + more)
+
+    def leave_waiting(streams: Column, own: Column) -> Column:
+        def is_later(other: Column) -> Column:
+            return other["release"] >= own["release"]
+
+        def charge(other: Column, waiting: Column) -> Column:
+            room = other["room"] - waiting * is_later(other).cast("int")
+            served = other["served"] - waiting * (other["stream"] == own["stream"]).cast("int")
+            return other.withField("room", room).withField("served", served)
+
+        waiting = F.least(members[own["stream"]], F.array_min(F.filter(streams, is_later)["room"]))
+        return let(waiting, lambda many: F.transform(streams, lambda other: charge(other, many)))
+
+    start, share, blocks = F.col("start"), F.col("share"), F.col("blocks")
+    release, deadline = _window(blocks - 1, share, period)
+    backlogs = F.transform(F.sequence(start, F.greatest(start - STRETCH, F.lit(0))), backlog)
+    lowest = F.array_min(F.slice("backlogs", 1, F.least(start - release, F.lit(STRETCH))))
+    latest = (
+        starts.select("start", backlogs.alias("backlogs"))
+        .select("*", F.posexplode(shares).alias("stream", "share"))
+        .withColumn("blocks", released(share, start))
+        .withColumns({"release": release, "deadline": deadline, "lowest": lowest})
+        .withColumn("served", blocks * members[F.col("stream")])
+    )
+    room = F.min("lowest").over(Window.partitionBy("stream", "blocks").orderBy("start"))
+    stream = F.struct("deadline", "stream", "release", "room", "served")
+    settled = F.aggregate("streams", F.col("streams"), leave_waiting)
+    in_order = F.array_sort(settled, lambda one, other: one["stream"] - other["stream"])
+    return (
+        latest.withColumn("room", room)
+        .repartition(shuffle_partitions(starts.sparkSession), "start")
+        .groupBy("start")
+        .agg(F.sort_array(F.collect_list(stream), asc=False).alias("streams"))
+        .select("start", in_order["served"].alias("served"))
+    )
+
+
+def period_schedule(
+    spark: SparkSession, shares: Sequence[int], members: Sequence[int] | None = None
+) -> DataFrame:
+    """One period by earliest deadline first: the ``phase`` of each ``turn`` of each ``stream``.
+
+    A stream is one source, or as many ``members`` with the same share, which take turns.
+    """
+    members = members or [1] * len(shares)
+    period = sum(share * many for share, many in zip(shares, members))
+    all_shares, all_members = _constant(shares, "bigint"), _constant(members, "bigint")
 
     def next_block(served: Column, stream: Column) -> Column:
-        release, deadline = _window(served, all_shares[stream], period)
+        release, deadline = _window(_div(served, all_members[stream]), all_shares[stream], period)
         return F.struct(
             deadline.alias("deadline"),
             stream.alias("stream"),
@@ -88,18 +150,22 @@ def period_schedule(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
         def record(due: Column) -> Column:
             chosen = due["stream"]
             served = F.transform(state["served"], lambda n, at: n + (at == chosen).cast("int"))
-            order = F.array_append(state["order"], chosen * period + due["turn"])
+            order = F.array_append(state["order"], chosen.cast("bigint") * period + due["turn"])
             return F.struct(served.alias("served"), order.alias("order"))
 
         waiting = F.transform(state["served"], next_block)
         return let(F.array_min(F.filter(waiting, lambda block: block["release"] <= slot)), record)
 
-    start = F.struct(
-        _constant([0] * len(shares), "int").alias("served"), _constant([], "int").alias("order")
+    start = F.col("start")
+    starts = spark.range(0, period, STRETCH).toDF("start")
+    opening = F.struct("served", _constant([], "bigint").alias("order"))
+    stretch = F.sequence(start, F.least(start + STRETCH, F.lit(period)) - 1)
+    slots = _served_before(starts, all_shares, all_members, period).select(
+        "start", F.posexplode(F.aggregate(stretch, opening, serve)["order"]).alias("step", "code")
+    )
+    return slots.selectExpr(
+        f"code div {period} AS stream", f"code % {period} AS turn", "start + step AS phase"
     )
-    order = F.aggregate(_constant(list(range(period)), "int"), start, serve)["order"]
-    slots = spark.range(0, 1, 1, 1).select(F.posexplode(order).alias("phase", "code"))
-    return slots.selectExpr(f"code div {period} AS stream", f"code % {period} AS turn", "phase")
 
 
 def _stream_names(weights: Weights) -> list[str | None]:
@@ -108,34 +174,106 @@ def _stream_names(weights: Weights) -> list[str | None]:
     return [None, *sorted(name for name in weights if name is not None)]
 
 
-def _shuffled(docs: DataFrame, names: Sequence[str | None]) -> tuple[DataFrame, dict[int, int]]:
-    """Each row's ``offset`` in the random order of its ``pool``, and the size of every pool.
+def _with_range(rows: DataFrame) -> DataFrame:
+    bits = shuffle_partitions(rows.sparkSession).bit_length()
+    return rows.withColumn("range", F.shiftright("draw", 62 - bits))
 
-    A pool is the place of a source in ``names``. Offsets add up over ranges of the random ``draw``
-    and then within each, so even the largest source is ordered by all tasks.
+
+def _ranges(rows: DataFrame) -> DataFrame:
+    """Per ``pool`` and ``range`` of the random ``draw``: the size ``before`` it, and ``whole``."""
+    ranges = _with_range(rows).groupBy("pool", "range").agg(F.sum("size").alias("held"))
+    in_pool = Window.partitionBy("pool")
+    before = F.sum("held").over(in_pool.orderBy("range")) - F.col("held")
+    whole = F.sum("held").over(in_pool)
+    return park(ranges.select("pool", "range", before.alias("before"), whole.alias("whole")))
+
+
+def _shuffled(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add each row's ``offset`` in the random order of its ``pool``, and the columns of its range.
+
+    Offsets add up over ranges and then within each, so even the largest pool is ordered by all
+    tasks.
     """
-    spark = docs.sparkSession
-    listed = spark.range(1).select(F.posexplode(_constant(names, "string")).alias("pool", "source"))
-    drawn = docs.join(F.broadcast(listed), "source", "left").withColumns(
-        {
-            "pool": F.coalesce("pool", F.lit(0)),
-            "range": F.shiftright("draw", 62 - shuffle_partitions(spark).bit_length()),
-        }
-    )
-    ranges = drawn.groupBy("pool", "range").agg(F.sum("size").alias("held"))
-    before = F.sum("held").over(Window.partitionBy("pool").orderBy("range")) - F.col("held")
-    ranges = park(ranges.withColumn("before", before))
     in_range = Window.partitionBy("pool", "range").orderBy("draw", "key", "size")
     through = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    placed = drawn.join(broadcast_if_small(ranges), ["pool", "range"])
-    offset = F.col("before") + through - F.col("size")
-    sizes = dict(ranges.groupBy("pool").agg(F.sum("held")).collect())
-    return placed.select("row", "pool", offset.alias("offset")), sizes
+    placed = _with_range(rows).join(broadcast_if_small(ranges), ["pool", "range"])
+    return placed.withColumn("offset", F.col("before") + through - F.col("size"))
+
+
+class _Plan(NamedTuple):
+    """Shuffled ``rows`` with their pool's ``share`` and its place as a ``member`` of a ``stream``.
+
+    Then each stream's share and number of members, and the condition for being in the mixture.
+    """
+
+    rows: DataFrame
+    shares: list[int]
+    members: list[int]
+    selected: Column
+
+
+def _plan_weights(rows: DataFrame, weights: Weights, block_size: int, epochs: int) -> _Plan:
+    """One stream for each weighted source, until the first runs out."""
+    spark, names = rows.sparkSession, _stream_names(weights)
+    listed = spark.range(1).select(F.posexplode(_constant(names, "string")).alias("pool", "source"))
+    rows = rows.join(F.broadcast(listed), "source", "left").fillna(0, "pool")
+    ranges = _ranges(rows)
+    sizes = dict(ranges.where("before = 0").select("pool", "whole").collect())
+
+    pools = [pool for pool in sorted(sizes) if weights.get(names[pool], 0) > 0]
+    shares = whole_shares([weights[names[pool]] for pool in pools])
+    period = sum(shares)
+    blocks = [math.ceil(Fraction(epochs * sizes[pool], block_size)) for pool in pools]
+    horizon = min((held * period // share for held, share in zip(blocks, shares)), default=0)
+    plan = [
+        {"pool": pool, "stream": stream, "share": shares[stream], "member": 0}
+        for stream, pool in enumerate(pools)
+    ]
+    fields = "struct<pool: int, stream: int, share: bigint, member: bigint>"
+    streams = spark.range(1).select(F.inline(_constant(plan, fields)))
+    placed = _shuffled(rows, ranges).join(F.broadcast(streams), "pool", "left")
+    return _Plan(placed, shares, [1] * len(shares), F.col("slot") < horizon)
+
+
+def _plan_quotas(
+    rows: DataFrame, quotas: DataFrame, block_size: int, epochs: int, seed: int
+) -> _Plan:
+    """A single period, in which the share of each source is the blocks that its quota fills.
+
+    Sources with equal shares form a stream, so n blocks have fewer than sqrt(2 n) streams.
+    """
+    # The prefix keeps the null source apart from every named one.
+    pool = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))
+    rows = rows.withColumn("pool", pool)
+    ranges = _ranges(rows)
+    quota = F.least(F.col("quota").cast("bigint"), F.col("whole") * epochs)
+    sources = park(
+        ranges.where("before = 0")
+        .join(quotas.where("quota > 0").select(pool.alias("pool"), "quota"), "pool")
+        .select(
+            F.col("pool").alias("key"),
+            quota.alias("quota"),
+            _div(quota + block_size - 1, block_size).alias("share"),
+        )
+    )
+    streams = sorted(sources.groupBy("share").count().collect(), reverse=True)
+    shares, members = [share for share, _ in streams], [many for _, many in streams]
+    numbered = F.posexplode(_constant(shares, "bigint")).alias("stream", "share")
+    peers = sources.withColumns(
+        {"pool": F.col("share"), "draw": F.xxhash64("key", F.lit(seed)), "size": F.lit(1)}
+    )
+    places = (
+        _shuffled(peers, _ranges(peers))
+        .join(F.broadcast(rows.sparkSession.range(1).select(numbered)), "share")
+        .selectExpr("key AS pool", "quota", "share", "stream", "offset AS member")
+    )
+    placed = _shuffled(rows, park(ranges.join(places, "pool", "left")))
+    return _Plan(placed, shares, members, F.col("offset") < F.col("quota"))
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights,
+    weights: Weights | DataFrame,
     block_size: int = 4,
     size_column: str | None = None,
     epochs: int = 1,
@@ -151,6 +289,11 @@ def mix_sources(
     run out after ``epochs`` passes. Every document has a row for pass 0, selected or not, and one
     for each later pass that it is selected in.
 
+    ``weights`` may instead be a table with one ``quota`` per ``source``, of any length, as from
+    :func:`tempered_weights`. Each source then gives exactly its quota, or ``epochs`` passes if that
+    is less, and weighs as many blocks as that fills; a part-filled last block leaves positions
+    unused. Equal deadlines then go to the heavier source, and among equals in a seeded order.
+
     Sources without a weight are not selected and have no slot; weights without documents are left
     out. Null and non-positive sizes count as 1, and texts are not looked at. Rows with equal or
     null ids are all kept, next to each other in their source. Equal deadlines go to the first
@@ -159,7 +302,6 @@ def mix_sources(
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
-    spark, names = docs.sparkSession, _stream_names(weights)
     size = F.greatest(column(size_column).cast("bigint"), F.lit(1)) if size_column else F.lit(1)
     rows = docs.drop(*SCHEDULE).select(
         F.struct("*").alias("row"),
@@ -168,33 +310,26 @@ def mix_sources(
         F.xxhash64(column(id_column), F.lit(seed)).alias("draw"),
         size.alias("size"),
     )
-    offsets, sizes = _shuffled(rows, names)
-
-    pools = [pool for pool in sorted(sizes) if weights.get(names[pool], 0) > 0]
-    shares = whole_shares([weights[names[pool]] for pool in pools])
-    period = sum(shares)
-    blocks = [math.ceil(Fraction(epochs * sizes[pool], block_size)) for pool in pools]
-    horizon = min((held * period // share for held, share in zip(blocks, shares)), default=0)
-    plan = [
-        {"pool": pool, "stream": stream, "share": shares[stream], "whole": sizes[pool]}
-        for stream, pool in enumerate(pools)
-    ]
-    fields = "struct<pool: int, stream: bigint, share: bigint, whole: bigint>"
-    streams = spark.range(1).select(F.inline(_constant(plan, fields)))
+    if isinstance(weights, DataFrame):
+        plan = _plan_quotas(rows, weights, block_size, epochs, seed)
+    else:
+        plan = _plan_weights(rows, weights, block_size, epochs)
+    period = sum(share * many for share, many in zip(plan.shares, plan.members))
+    phases = park(period_schedule(docs.sparkSession, plan.shares, plan.members))
 
     block, share = F.col("block"), F.col("share")
     release, deadline = _window(block, share, period)
+    turn = block % share * _constant(plan.members, "bigint")[F.col("stream")] + F.col("member")
     return (
-        offsets.join(F.broadcast(streams), "pool", "left")
-        .withColumn("weight", F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)))
+        plan.rows.withColumn("weight", F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("offset", F.col("epoch") * F.col("whole") + F.col("offset"))
-        .withColumn("block", F.expr(f"offset div {block_size}"))
-        .withColumns({"turn": block % share, "release": release, "deadline": deadline})
-        .join(F.broadcast(park(period_schedule(spark, shares))), ["stream", "turn"], "left")
+        .withColumn("block", F.when(share.isNotNull(), F.expr(f"offset div {block_size}")))
+        .withColumns({"turn": turn, "release": release, "deadline": deadline})
+        .join(broadcast_if_small(phases), ["stream", "turn"], "left")
         .withColumn("slot", F.expr(f"block div share * {period} + phase"))
         .withColumn("position", F.col("slot") * block_size + F.col("offset") % block_size)
-        .withColumn("selected", F.coalesce(F.col("slot") < horizon, F.lit(False)))
+        .withColumn("selected", F.coalesce(plan.selected, F.lit(False)))
         .where(F.col("selected") | (F.col("epoch") == 0))
         .select("row.*", *SCHEDULE)
     )

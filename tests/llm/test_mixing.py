@@ -6,10 +6,10 @@ from fractions import Fraction
 
 import pytest
 
-from farelake.llm.mixing import mix_sources, tempered_weights, whole_shares
+from farelake.llm.mixing import mix_sources, period_schedule, tempered_weights, whole_shares
 from farelake.runtime.session import scoped_settings
 from tests.llm.support import assert_built_in, documents, with_clashes
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def corpus_of(spark, sizes):
@@ -60,9 +60,40 @@ def test_odd_rows_and_weights_have_defined_places(spark):
     assert rows_of(mixed.where("NOT selected"), "source", "slot", "row") == [("off", None, "extra")]
 
 
-def test_tempered_weights_cut_only_large_sources_and_pool_the_tiny(spark):
-    docs = corpus_of(spark, {"hot": 1600, "a": 100, "b": 100, None: 2, "t1": 1, "t2": 1})
-    assert tempered_weights(docs) == {"hot": 1164, "a": 100, "b": 100, None: 4}
+def test_tempered_weights_cut_only_large_sources_and_keep_the_tiny_apart(spark):
+    sizes = {"hot": 1600, "a": 100, "b": 100, None: 2, "t1": 1, "t2": 1}
+    assert dict(tempered_weights(corpus_of(spark, sizes)).collect()) == {**sizes, "hot": 1138}
+
+
+def test_a_long_tail_stays_whole_and_the_hot_source_is_cut(spark):
+    sizes = {"hot": 3000, **{f"small{n}": 3 for n in range(2000)}}
+    docs = corpus_of(spark, sizes)
+    mixed = mix_sources(docs, tempered_weights(docs))
+    assert_built_in(mixed)
+    found = mixed.where("selected").collect()
+    assert Counter(row.source for row in found) == {**sizes, "hot": 141}
+    assert all(row.release <= row.slot < row.deadline for row in found)
+    assert len({row.position for row in found}) == len(found) and mixed.count() == 9000
+
+
+@pytest.mark.parametrize("stretch", [7, 512])
+def test_stretches_join_up_to_one_run_of_earliest_deadlines(spark, monkeypatch, stretch):
+    monkeypatch.setattr("farelake.llm.mixing.STRETCH", stretch)
+    shares, members = [701, 150, 37, 11, 3, 2, 1], [1, 2, 3, 1, 5, 4, 9]
+    weights = {(at, n): share for at, share in enumerate(shares) for n in range(members[at])}
+    found = rows_of(period_schedule(spark, shares, members), "phase", "stream", "turn")
+    wanted = list(enumerate(earliest_deadline_first(weights, sum(weights.values()))))
+    assert [(slot, (at, turn % members[at])) for slot, at, turn in found] == wanted
+
+
+def test_quotas_cover_odd_sources_and_repeats_without_broadcasts(spark):
+    docs = corpus_of(spark, {None: 5, "": 9, "short": 2, "off": 1, "unlisted": 1})
+    listed = [(None, 7), ("", 3), ("short", 50), ("off", 0), ("absent", 4)]
+    quotas = frame(spark, listed, source="string", quota="bigint")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = mix_sources(docs, quotas, epochs=2).collect()
+    assert Counter(row.source for row in found if row.selected) == {None: 7, "": 3, "short": 4}
+    assert {row.source for row in found if row.slot is None} == {"off", "unlisted"}
 
 
 def test_weights_become_exact_shares_where_a_period_allows():
