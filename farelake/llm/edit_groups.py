@@ -16,6 +16,7 @@ from farelake.functions.names import column
 from farelake.llm.columns import text_of
 from farelake.llm.edit_distance import edit_distance, verified_distance
 from farelake.llm.edit_embedding import EditEmbedding
+from farelake.llm.edit_segments import segment_bands
 from farelake.llm.groups import with_component_ids
 from farelake.llm.tiles import tiles
 from farelake.operators.components import connected_components
@@ -95,8 +96,9 @@ def edit_distance_groups(
 ) -> DataFrame:
     """One row per document: its id, and as ``component_id`` the smallest id that it reaches.
 
-    Texts link if they share a band and their edit distance is at most ``max_edit_share`` of the
-    longer one. Every link is exact; the chance of sharing a band falls as edits get denser.
+    Texts link if they share a band, of their fingerprints or of their segments, and their edit
+    distance is at most ``max_edit_share`` of the longer one. Every link is exact. At 2% edits about
+    99 in 100 pairs share a band, however long they are; the chance falls as edits get denser.
     ``block_rows`` sizes the work of a task and has no effect on the result.
 
     A null text is empty, equal texts are always one group, and long texts are read whole. Repeated
@@ -106,9 +108,11 @@ def edit_distance_groups(
     text = F.make_valid_utf8(text_of(text_column))
     named = docs.select(column(id_column).alias("id"), text.alias("text"))
     named = named.withColumn("node", F.unhex(F.sha2("text", 256)))
-    members = park(named.select("id", "node", embedding.fingerprint(F.col("text")).alias("walks")))
-    distinct = members.drop("id").distinct()
-    contents = park(distinct.select("node", embedding.bands(F.col("walks")).alias("bands")))
+    walks = embedding.fingerprint(F.col("text")).alias("walks")
+    segments = segment_bands(F.col("text"), embedding.seed).alias("segments")
+    members = park(named.select("id", "node", walks, segments))
+    bands = F.concat(embedding.bands(F.col("walks")), "segments")
+    contents = park(members.drop("id").distinct().select("node", bands.alias("bands")))
 
     postings = _shared_postings(contents)
     candidates = park(contents.join(postings, "node", "semi"))
@@ -117,5 +121,5 @@ def edit_distance_groups(
 
     known = park(connected_components(park(_pivot_links(postings, texts, max_edit_share))))
     further = _remaining_links(postings, texts, known, max_edit_share, block_rows)
-    groups = with_component_ids(members.drop("walks"), further.union(known))
+    groups = with_component_ids(members.select("id", "node"), further.union(known))
     return groups.select(F.col("id").alias(id_column), "component_id")

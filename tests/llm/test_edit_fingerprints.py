@@ -4,6 +4,7 @@ from itertools import count
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from farelake.llm.edit_distance import edit_distance
 from farelake.llm.edit_embedding import EditEmbedding
 from farelake.llm.edit_groups import edit_distance_groups
+from farelake.llm.edit_segments import segment_keys
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashes
 from tests.support import rows_of
 
@@ -86,6 +88,31 @@ def test_banding_finds_near_copies_and_no_strangers():
     assert not any(map(share_a_band, prints, others[1:]))
 
 
+@pytest.mark.parametrize("length", [100, 2000, 10_000, 30_000, 130_000])
+def test_segments_find_copies_at_the_threshold_at_any_length(length):
+    texts = [prose(seed, length // 4)[:length] for seed in range(20)]
+    keys = np.array([segment_keys(text) for text in texts])
+    scattered = [edited(text, length // 50, seed) for seed, text in enumerate(texts)]
+    # Made-up damage: evenly spaced edits spoil the most segments, and a cut shifts all the rest.
+    spaced = ["".join(text[at : at + 49] + "#" for at in range(0, length, 50)) for text in texts]
+    for copies in (scattered, spaced, [text[length // 50 :] for text in texts]):
+        assert (keys == [segment_keys(copy) for copy in copies]).any(axis=1).mean() >= 0.9
+    assert len(np.unique(keys)) == keys.size
+
+
+def test_segments_find_copies_of_repetitive_texts():
+    texts = [prose(seed, 5) * 300 for seed in range(20)]
+    pairs = [(text, edited(text, len(text) // 50, 0)) for text in texts]
+    assert sum((segment_keys(one) == segment_keys(other)).any() for one, other in pairs) >= 18
+
+
+def test_long_copies_at_the_threshold_are_grouped(spark):
+    texts = [prose(size, size // 4)[:size] for size in (2000, 10_000, 30_000, 60_000, 130_000)]
+    copies = [edited(text, len(text) // 50, 0) for text in texts]
+    found = rows_of(edit_distance_groups(documents(spark, texts + copies)))
+    assert found == [(at, at % 5) for at in range(10)]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text("ab😀\0", max_size=30), st.text("ab😀\0", max_size=30), st.floats(0, 1))
 def test_the_distance_is_exact_up_to_its_limit(first, second, share):
