@@ -59,7 +59,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut dominant sources down to tempered weights, and store the rest in interleaved order.
 
-    Repeated rows count as documents of their own.
+    Each source keeps exactly its quota, however rare. Repeated rows count as separate documents.
     """
     mixed = mix_sources(docs.select(*DOCUMENT_COLUMNS), tempered_weights(docs))
     return mixed.where("selected").orderBy("position").select(*DOCUMENT_COLUMNS)

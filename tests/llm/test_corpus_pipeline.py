@@ -61,6 +61,14 @@ def test_the_mixture_is_stored_in_order_and_encoded_with_its_positions(spark, ru
     assert found == [(at, doc, int(doc is not None)) for at, (doc, _) in enumerate(order)]
 
 
+def test_rare_sources_keep_their_whole_quota_in_a_large_corpus(run_stage):
+    sizes = {**{f"large{n}": 2000 for n in range(20)}, "rare": 5, None: 1}
+    rows = [(n, "a", None, source) for n, source in enumerate(Counter(sizes).elements())]
+    mixed = run_stage(corpus_pipeline.mix_to_weights, rows)
+    wanted = {source: min(size, 1994) for source, size in sizes.items()}
+    assert dict(mixed.groupBy("source").count().collect()) == wanted
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_an_empty_table(run_stage, name, stage):
     assert rows_of(run_stage(stage, [])) == []
