@@ -1,61 +1,155 @@
 """Exact edit distance up to a limit, for verifying candidate pairs of long texts.
 
 Spark's ``levenshtein`` takes time with the product of the lengths. Following diagonals (Ukkonen,
-1985) takes time with the square of the distance, which is small for the pairs that matter.
+1985) takes time with the square of the distance, which is small for the pairs that matter. A step
+of one pair is too little work for an array operation, so many pairs advance together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.llm.tasks import code_points
+from farelake.llm.tasks import code_points, slices
 
 CELLS_AT_ONCE = 1 << 20
+DIAGONALS_AT_ONCE = 1 << 16
+LONGEST_SLIDE = 1 << 12
+BIGRAM_BITS = 10
 # Two numbers beyond all code points, which end the texts and match nothing.
 ENDS = np.array([0x110000, 0x110001], np.uint32)
+TOO_FAR = -1
+
 
+def _slide(left: np.ndarray, right: np.ndarray, reach: np.ndarray, across: np.ndarray) -> None:
+    """Advance each ``reach`` in ``left`` over the characters that match ``across`` in ``right``.
 
-def _slide(left: np.ndarray, right: np.ndarray, reach: np.ndarray, diagonals: np.ndarray) -> None:
-    """Advance each diagonal's ``reach`` over the characters that match there."""
-    moving, width = np.arange(len(reach)), 4
+    Row ``n`` of either side is a view of its characters from place ``n`` on.
+    """
+    moving = np.flatnonzero(
+        left[:, 0].take(reach, mode="clip") == right[:, 0].take(across, mode="clip")
+    )
+    reach[moving] += 1
+    # Most matches are by chance and end here, before the dearer comparison of whole stretches.
+    moving = moving[left[:, 0].take(reach[moving]) == right[:, 1].take(across[moving])]
+    matched, width = 1, 32
     while len(moving):
-        ahead = reach[moving, None] + np.arange(width)
-        across = ahead + diagonals[moving, None]
-        same = left.take(ahead, mode="clip") == right.take(across, mode="clip")
-        through = same.all(axis=1)
-        reach[moving] += np.where(through, width, same.argmin(axis=1))
-        moving = moving[through]
-        width = min(16 * width, CELLS_AT_ONCE // (len(moving) + 1) + 1)
+        same = left[reach[moving], :width] == right[across[moving] + matched, :width]
+        run = same.argmin(axis=1)
+        through = same[:, 0] & (run == 0)
+        reach[moving] += np.where(through, width, run)
+        moving, matched = moving[through], matched + width
+        width = min(8 * width, LONGEST_SLIDE, CELLS_AT_ONCE // (len(moving) + 1) + 1)
+
+
+class Verifier:
+    """Compares pairs among some texts, up to ``max_share`` of the longer text of each pair.
+
+    Pairs are given as two arrays of places in ``texts``.
+    """
+
+    def __init__(self, texts: Sequence[str], max_share: float) -> None:
+        self.lengths = np.array([len(text) for text in texts], np.int64)
+        self.limits = (max_share * self.lengths).astype(np.int64)
+        self.ends = np.cumsum(self.lengths + 1) - 1
+        self.starts = self.ends - self.lengths
+        sides = np.tile(code_points("\0".join([*texts, "\0" * LONGEST_SLIDE])), (2, 1))
+        sides[:, self.ends] = ENDS[:, None]
+        self.left, self.right = sliding_window_view(sides, LONGEST_SLIDE, axis=1)
+
+    def _bigram_counts(self) -> np.ndarray:
+        """Per text, how many of its pairs of adjacent characters have each hash."""
+        counts = np.empty((len(self.ends), 1 << BIGRAM_BITS), np.int32)
+        for row, start, end in zip(counts, self.starts, self.ends):
+            symbols = self.left[start : end + 1, 0]
+            hashes = (symbols[:-1] * np.uint32(0x85EBCA6B) + symbols[1:]) * np.uint32(0x9E3779B1)
+            row[:] = np.bincount(hashes >> 32 - BIGRAM_BITS, minlength=len(row))
+        return counts
+
+    def may_be_close(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """A cheap test that every pair within its limit passes.
+
+        An edit takes at most two bigrams from a text and adds at most two (Ukkonen, 1992).
+        """
+        counts = self._bigram_counts()
+        counts -= counts.min(axis=0, initial=np.iinfo(counts.dtype).max)
+        counts = counts.compress(counts.any(axis=0), axis=1)
+        counts = counts.astype(np.min_scalar_type(-1 - counts.max(initial=0)))
+        # The gap in length plus all unshared bigrams is twice those of the longer text.
+        doubled = np.abs(self.lengths[first] - self.lengths[second])
+        step = CELLS_AT_ONCE >> BIGRAM_BITS
+        for at in range(0, len(first), step):
+            some = slice(at, at + step)
+            doubled[some] += np.abs(counts[first[some]] - counts[second[some]]).sum(axis=1)
+        return doubled <= 4 * np.maximum(self.limits[first], self.limits[second])
+
+    def distances(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Each pair's Levenshtein distance in code points, or ``TOO_FAR`` beyond its limit."""
+        gaps = self.lengths[second] - self.lengths[first]
+        shorter, longer = np.where(gaps < 0, [second, first], [first, second])
+        gaps, limits = np.abs(gaps), self.limits[longer]
+        found = np.full(len(gaps), TOO_FAR)
+        waiting = np.lexsort([gaps, -limits])
+        waiting = waiting[gaps[waiting] <= limits[waiting]]
+        while len(waiting):
+            alike, waiting = np.split(waiting, [DIAGONALS_AT_ONCE // (limits[waiting[0]] + 1) + 1])
+            found[alike] = self._follow_diagonals(shorter[alike], longer[alike])
+        return found
+
+    def _follow_diagonals(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        """``reach`` has a row per diagonal from ``low`` on, and a column per undecided pair."""
+        found, pairs = np.full(len(shorter), TOO_FAR), np.arange(len(shorter))
+        goals, limits = self.lengths[longer] - self.lengths[shorter], self.limits[longer]
+        shifts, ends = self.starts[longer] - self.starts[shorter], self.ends[shorter]
+        reach, low, edits = self.starts[shorter][None], 0, 0
+        while True:
+            offsets = shifts + np.arange(low, low + len(reach))[:, None]
+            across = np.minimum(np.minimum(reach, ends) + offsets, ends + shifts + goals).ravel()
+            reach = across - offsets.ravel()
+            _slide(self.left, self.right, reach, across)
+            at_goal = reach.take((goals - low) * len(pairs) + np.arange(len(pairs)), mode="clip")
+            arrived = (goals <= edits) & (at_goal == ends)
+            found[pairs[arrived]] = edits
+            reach, going = reach.reshape(offsets.shape), ~arrived & (edits < limits)
+            if not going.all():
+                if not going.any():
+                    return found
+                reach, pairs, goals, limits, shifts, ends = (
+                    one.compress(going, -1) for one in (reach, pairs, goals, limits, shifts, ends)
+                )
+            last = np.full((len(reach) + 4, len(pairs)), -2)
+            last[2:-2] = reach
+            low, edits = low - 1, edits + 1
+            # Diagonals from which no pair can get to its goal with the edits left are given up.
+            skipped = max((goals - limits).min() + edits - low, 0)
+            last = last[skipped : (goals + limits).max() - edits - low + 3]
+            reach, low = np.maximum(last[:-2], np.maximum(last[1:-1], last[2:]) + 1), low + skipped
 
 
 def edit_distance(first: str, second: str, max_share: float) -> int | None:
     """The Levenshtein distance in code points, or None beyond ``max_share`` of the longer text."""
-    limit, goal = int(max_share * max(len(first), len(second))), len(second) - len(first)
-    if abs(goal) > limit:
-        return None
-    left, right = np.append(code_points(first), ENDS[0]), np.append(code_points(second), ENDS[1])
-    reach = np.zeros(1, np.int64)
-    for edits in range(limit + 1):
-        diagonals = np.arange(-edits, edits + 1)
-        if edits:
-            last = np.concatenate([[-2, -2], reach, [-2, -2]])
-            reach = np.maximum(last[:-2], np.maximum(last[1:-1], last[2:]) + 1)
-            reach = np.minimum(reach, np.minimum(len(first), len(second) - diagonals))
-        _slide(left, right, reach, diagonals)
-        if abs(goal) <= edits and reach[goal + edits] == len(first):
-            return edits
-    return None
+    (distance,) = Verifier([first, second], max_share).distances(np.array([0]), np.array([1]))
+    return None if distance == TOO_FAR else int(distance)
 
 
 def verified_distance(first: Column, second: Column, max_share: float) -> Column:
     """:func:`edit_distance` of two text columns; null if either text is."""
 
+    def verify(pairs: pa.RecordBatch) -> pa.Array:
+        left, right = pairs.to_pydict().values()
+        whole = np.flatnonzero([None not in pair for pair in zip(left, right)])
+        verifier = Verifier([text or "" for text in left + right], max_share)
+        found = np.full(len(pairs), TOO_FAR)
+        found[whole] = verifier.distances(whole, whole + len(pairs))
+        return pa.array(found, pa.int64(), mask=found == TOO_FAR)
+
     def distances(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left.to_pylist(), right.to_pylist())
-        found = [None if None in pair else edit_distance(*pair, max_share) for pair in pairs]
-        return pa.array(found, pa.int64())
+        parts = slices(pa.record_batch([left, right], ["left", "right"]))
+        return pa.chunked_array(map(verify, parts), pa.int64()).combine_chunks()
 
     return F.arrow_udf(distances, "bigint")(F.make_valid_utf8(first), F.make_valid_utf8(second))

@@ -2,7 +2,7 @@
 
 Texts that share a band key form a bucket. Each is first verified against one text of its bucket,
 which joins a family of copies in linear time. Buckets that still hold several components are then
-searched in bounded tiles, so every candidate that could change a group is verified.
+pooled and searched in bounded tiles, so every candidate that could change a group is verified.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from farelake.functions.names import column
 from farelake.llm.columns import text_of
-from farelake.llm.edit_distance import edit_distance, verified_distance
+from farelake.llm.edit_distance import TOO_FAR, Verifier, verified_distance
 from farelake.llm.edit_embedding import EditEmbedding
 from farelake.llm.edit_segments import segment_bands
-from farelake.llm.groups import with_component_ids
-from farelake.llm.tiles import tiles
+from farelake.llm.groups import local_roots, with_component_ids
+from farelake.llm.tiles import tiles_with_blocks
 from farelake.operators.components import connected_components
 from farelake.operators.joins import look_up
+from farelake.runtime.session import shuffle_partitions
 from farelake.runtime.workspace import park
 
 MAX_EDIT_SHARE = 0.02
@@ -48,39 +49,94 @@ def _pivot_links(postings: DataFrame, texts: DataFrame, max_share: float) -> Dat
     )
 
 
-def _remaining_links(
-    postings: DataFrame, texts: DataFrame, known: DataFrame, max_share: float, block_rows: int
-) -> DataFrame:
-    """Verified links between the different ``known`` components that meet in a bucket."""
+def _unsettled_postings(postings: DataFrame, known: DataFrame) -> DataFrame:
+    """The postings of buckets with several ``known`` components, each with the ``largest`` one.
 
-    def link(tile: pa.Table) -> pa.Table:
-        rows, bands = tile.to_pydict(), np.array(tile["bands"].to_pylist())
-        earlier = bands[:, : rows["bands"][0].index(rows["bucket"][0])]
-        roots = tile["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
-        found = []
-        for one, text in enumerate(rows["text"]):
-            # A pair that shares several bands is verified in the first of them.
-            for other in np.flatnonzero(~(earlier[:one] == earlier[one]).any(axis=1)):
-                apart = roots[one] != roots[other]
-                if apart and edit_distance(text, rows["text"][other], max_share) is not None:
-                    roots[roots == roots[one]] = roots[other]
-                    found.append((one, other))
-        ends = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table([tile["node"].take(places) for places in ends], ["source", "target"])
-
-    placed = look_up(postings, known, ["node"], "bucket", "left")
-    placed = placed.select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    A pivot has been verified against its whole bucket already, and is left out.
+    """
+    others = postings.where("node != pivot").drop("pivot")
+    placed = look_up(others, known, ["node"], "bucket", "left")
+    placed = park(placed.withColumn("component", F.coalesce("component", "node")))
+    largest = F.max(F.struct("count", "component"))["component"]
     unsettled = (
         placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+        .agg(largest.alias("largest"), F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
-    members = park(look_up(placed, park(unsettled), ["bucket"], "node"))
+    return park(look_up(placed, park(unsettled.drop("components")), ["bucket"], "node"))
+
+
+def _pooled(postings: DataFrame, block_rows: int) -> DataFrame:
+    """Pool the buckets around one ``largest`` component, if that deals fewer texts into tiles.
+
+    A family of similar texts fills a bucket in nearly every band, and is then searched once rather
+    than once per band. Each member of a new ``bucket`` lists the ``keys`` that brought it there.
+    """
+
+    def dealt(sizes: DataFrame, name: str) -> DataFrame:
+        copies = F.greatest(F.ceil(F.col("count") / block_rows) - 1, F.lit(1))
+        return sizes.groupBy("largest").agg(F.sum(F.col("count") * copies).alias(name))
+
+    apart = dealt(postings.groupBy("largest", "bucket").count(), "apart")
+    members = postings.select("largest", "node").distinct()
+    pooled = dealt(members.groupBy("largest").count(), "pooled")
+    cheaper = apart.join(pooled, "largest").where("pooled < apart")
+    pools = park(cheaper.select("largest", F.xxhash64("largest").alias("pool")))
+    return park(
+        look_up(postings.withColumnRenamed("bucket", "key"), pools, ["largest"], "node", "left")
+        .groupBy(F.coalesce("pool", "key").alias("bucket"), "node", "component", "largest")
+        .agg(F.collect_list("key").alias("keys"))
+    )
+
+
+def _own_pairs(tile: pa.Table, components: np.ndarray) -> np.ndarray:
+    """The candidates that this tile and no other verifies, as two rows of places in it."""
+    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    is_own = np.isin(bands, tile["keys"].combine_chunks().flatten().to_numpy())
+    blocks, is_first = tile["block"].to_numpy(), tile["is_first_tile"].to_numpy()
+    is_new = (blocks[:, None] != blocks) | is_first
+    pairs = np.array(np.nonzero(np.tril(is_new & (components[:, None] != components))))
+    # A pair that shares several bands is verified in the first of them.
+    shared = (bands[:, None] == bands)[pairs[0], pairs[1]]
+    return pairs[:, shared.any(axis=1) & is_own[pairs[0], shared.argmax(axis=1)]]
+
+
+def _tile_links(tile: pa.Table, max_share: float) -> pa.Table:
+    """Links that connect a tile's components just as all its verified pairs would."""
+    encoded = tile["component"].combine_chunks().dictionary_encode()
+    names, components = encoded.dictionary, encoded.indices.to_numpy()
+    roots, pairs = np.arange(len(names)), _own_pairs(tile, components)
+    if pairs.size:
+        verifier, at_once = Verifier(tile["text"].to_pylist(), max_share), 2 * len(tile)
+        pairs = pairs[:, verifier.may_be_close(*pairs)]
+        # A few pairs from all over the tile connect a dense family, which spares all its others.
+        pairs = np.random.default_rng(0).permutation(pairs, axis=1)
+        while pairs.size:
+            tried, pairs = np.split(pairs, [at_once], axis=1)
+            linked = tried[:, verifier.distances(*tried) != TOO_FAR]
+            roots = local_roots(len(roots), *roots[components[linked]])[roots]
+            pairs, at_once = pairs[:, np.not_equal(*roots[components[pairs]])], 16 * at_once
+    joined = np.flatnonzero(roots != np.arange(len(roots)))
+    return pa.table([names.take(joined), names.take(roots[joined])], ["source", "target"])
+
+
+def _remaining_links(
+    postings: DataFrame, texts: DataFrame, known: DataFrame, max_share: float, block_rows: int
+) -> DataFrame:
+    """Verified links between the different ``known`` components that meet in a bucket."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _tile_links(tile, max_share)
+
+    members = _pooled(_unsettled_postings(postings, known), block_rows)
     return (
-        tiles(members, block_rows, settled=F.col("component") == F.col("largest"))
+        tiles_with_blocks(members, block_rows, settled=F.col("component") == F.col("largest"))
         .join(texts, "node")
+        .drop("node", "largest")
+        # Similar texts compress so well that their size in a shuffle says little about the work.
+        .repartition(shuffle_partitions(texts.sparkSession), "bucket", "tile")
         .groupBy("bucket", "tile")
         .applyInArrow(link, "source binary, target binary")
     )

@@ -16,6 +16,16 @@ def tiles(members: DataFrame, block_rows: int, settled: Column | None = None) ->
     pair of blocks is a tile, so no task holds much over two blocks. Members for which ``settled``
     holds need not meet each other.
     """
+    return tiles_with_blocks(members, block_rows, settled).drop("block", "is_first_tile")
+
+
+def tiles_with_blocks(
+    members: DataFrame, block_rows: int, settled: Column | None = None
+) -> DataFrame:
+    """:func:`tiles`, with each row's ``block`` and whether this ``is_first_tile`` of that block.
+
+    The rows of one block meet in all its tiles, and need comparing in the first only.
+    """
     members = members.withColumn("_settled", F.lit(False) if settled is None else settled)
     is_settled = F.col("_settled")
     large = (
@@ -36,5 +46,7 @@ def tiles(members: DataFrame, block_rows: int, settled: Column | None = None) ->
     return (
         look_up(members, park(large), ["bucket"], "node", "left")
         .withColumn("tile", F.explode(F.when(opened.isNull(), F.array(F.lit(0))).otherwise(pairs)))
+        .withColumn("block", F.coalesce(own, F.lit(0)))
+        .withColumn("is_first_tile", F.col("tile") <= F.greatest("block", F.lit(1)))
         .drop("_settled", "_open", "_closed")
     )

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from farelake.llm.edit_distance import edit_distance
+from farelake.llm.edit_distance import TOO_FAR, Verifier, edit_distance, verified_distance
 from farelake.llm.edit_embedding import EditEmbedding
-from farelake.llm.edit_groups import edit_distance_groups
+from farelake.llm.edit_groups import _pooled, edit_distance_groups
 from farelake.llm.edit_segments import segment_keys
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashes
 from tests.support import rows_of
@@ -121,6 +121,44 @@ def test_the_distance_is_exact_up_to_its_limit(first, second, share):
     assert edit_distance(first, second, share) == (wanted if within else None)
 
 
+@settings(deadline=None, database=None, max_examples=100)
+@given(st.lists(st.text("ab😀\0", max_size=30), max_size=6), st.floats(0, 1))
+def test_pairs_verified_together_are_exact_and_pass_the_cheap_test(texts, share):
+    pairs, verifier = np.indices((len(texts), len(texts))).reshape(2, -1), Verifier(texts, share)
+    wanted = np.array([plain_distance(one, other) for one in texts for other in texts])
+    within = wanted <= [share * max(len(one), len(other)) for one in texts for other in texts]
+    assert verifier.distances(*pairs).tolist() == np.where(within, wanted, TOO_FAR).tolist()
+    assert verifier.may_be_close(*pairs)[within].all()
+
+
+def test_the_distance_column_is_null_for_null_and_distant_texts(spark):
+    distance = verified_distance(F.col("text"), F.lit("abcd"), 0.5)
+    found = rows_of(documents(spark, ["abcd", None, "axd", "", "wxyz"]), "doc_id", distance)
+    assert found == list(enumerate([0, None, 2, None, None]))
+
+
+def test_a_loose_family_loses_no_link(spark):
+    # Drafts are too far from each other, but most are close enough to their own revisions.
+    drafts = [edited(prose(0, 80), 8, seed) for seed in range(24)]
+    texts = [edited(draft, 4 * n, 100 + n) for draft in drafts for n in range(4)]
+    items = list(zip(texts, EMBEDDING.walk(texts, REFILLS), map(segment_keys, texts)))
+
+    def linked(one, other):
+        is_candidate = share_a_band(one[1], other[1]) or (one[2] == other[2]).any()
+        return is_candidate and edit_distance(one[0], other[0], 0.02) is not None
+
+    found = rows_of(edit_distance_groups(documents(spark, texts), block_rows=8))
+    assert found == list(enumerate(smallest_reachable(items, linked)))
+
+
+def test_a_family_is_searched_once_but_a_chain_bucket_by_bucket(spark):
+    family = spark.range(30 * 40).selectExpr("id div 40 AS bucket", "id % 40 AS node", "0 largest")
+    chain = spark.range(200, 400).selectExpr("id div 2", "(id + 1) div 2", "100")
+    members = _pooled(family.union(chain).withColumn("component", F.col("node")), 8)
+    sizes = members.groupBy("bucket", F.size("keys").alias("keys")).count()
+    assert rows_of(sizes, "keys", "count") == [(1, 2)] * 100 + [(30, 40)]
+
+
 def test_groups_join_exactly_the_verified_candidates(spark):
     copies = [edited(prose(seed, 300), n, n) for seed in range(3) for n in range(0, 12, 2)]
     # These share their bands through a long passage, but only twins are close enough.

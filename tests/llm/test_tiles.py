@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from farelake.llm.groups import local_roots
-from farelake.llm.tiles import tiles
+from farelake.llm.tiles import tiles, tiles_with_blocks
 from tests.llm.support import smallest_reachable
 from tests.support import rows_of
 
@@ -23,6 +23,14 @@ def test_tiles_are_bounded_and_let_every_unsettled_pair_meet(spark):
     assert dealt[1, 0] == [200, 201, 202, 203, 204]
 
 
+def test_each_member_has_one_first_tile_and_shares_it_with_its_block(spark):
+    members = spark.range(205).selectExpr("id AS node", "id div 200 AS bucket")
+    firsts = tiles_with_blocks(members, 20, settled=F.col("node") >= 50).where("is_first_tile")
+    assert rows_of(firsts, "node") == rows_of(members, "node")
+    places = set(rows_of(firsts, "bucket", "block", "tile"))
+    assert len(places) == len({place[:2] for place in places}) == 3 + 8 + 1
+
+
 def test_local_roots_are_the_smallest_connected_nodes():
     left, right = np.random.default_rng(0).integers(300, size=(2, 220))
     links = {frozenset(pair) for pair in zip(left, right)}
