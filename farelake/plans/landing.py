@@ -23,6 +23,7 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.operators.trips import with_batch
 from farelake.runtime import files
 from farelake.runtime.session import run_together
+from farelake.runtime.task_memory import write_folders
 from farelake.runtime.workspace import checkpoint, park
 from farelake.sources import tables
 from farelake.sources.batch_folders import batch_folder
@@ -61,7 +62,7 @@ def _with_versions(inventory: DataFrame, recorded: DataFrame) -> DataFrame:
 
 
 def _stage(rows: DataFrame, folder: str) -> None:
-    rows.withColumn("_key", _path_key()).write.partitionBy("_key").parquet(folder)
+    write_folders(rows.withColumn("_key", _path_key()), "_key", folder)
 
 
 def _publish(spark: SparkSession, delivery: Row, staging: str, lake: Lake) -> None:

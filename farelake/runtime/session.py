@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -30,6 +31,10 @@ DEFAULT_SETTINGS = {
 MAX_CONCURRENT_JOBS = 8
 MAX_CONTROL_ROWS = 100_000
 
+_SHARED_LOCK = Lock()
+# Per session and set of keys: the blocks under way, and what restores the settings after them.
+_shared_scopes: dict[tuple, tuple[int, ExitStack]] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -67,6 +72,26 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shared_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """:func:`scoped_settings` for concurrent blocks: the first applies them, the last restores."""
+    scope = (spark, *settings)
+    with _SHARED_LOCK:
+        blocks, restore = _shared_scopes.get(scope, (0, ExitStack()))
+        if not blocks:
+            restore.enter_context(scoped_settings(spark, settings))
+        _shared_scopes[scope] = (blocks + 1, restore)
+    try:
+        yield
+    finally:
+        with _SHARED_LOCK:
+            blocks, restore = _shared_scopes.pop(scope)
+            if blocks > 1:
+                _shared_scopes[scope] = (blocks - 1, restore)
+            else:
+                restore.close()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
