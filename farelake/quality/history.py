@@ -18,6 +18,7 @@ from farelake.layouts import PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
 from farelake.operators.frames import any_of
 from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.runtime.session import collect_bounded, run_together
+from farelake.runtime.task_memory import small_tasks
 from farelake.runtime.workspace import checkpoint, park
 from farelake.sources.raw import read_raw_trips
 from farelake.sources.stored import StoredTable
@@ -56,6 +57,10 @@ class MetricHistory:
         The months before the earliest of them keep their metrics, and later ones are brought up
         to date from the stored keys.
         """
+        with small_tasks(trips.sparkSession):
+            self._add(trips)
+
+    def _add(self, trips: DataFrame) -> None:
         totals, _ = run_together(
             trips.sparkSession,
             [

@@ -4,6 +4,7 @@ import pytest
 
 from farelake.layouts import YELLOW
 from farelake.plans.landing import land_deliveries
+from farelake.quality.history import MetricHistory
 from farelake.runtime import task_memory
 from farelake.runtime.session import scoped_settings
 from farelake.sources.lake import Lake
@@ -28,6 +29,18 @@ def busy_cluster(spark):
         yield
 
 
+@pytest.fixture
+def in_miniature(monkeypatch):
+    """Task sizes that are as small beside ``ROWS`` trips as the real ones beside a large table."""
+    monkeypatch.setitem(task_memory.TASK_BYTES, SCAN_BYTES, 64 << 10)
+    monkeypatch.setitem(task_memory.TASK_BYTES, SHUFFLE_BYTES, 32 << 10)
+    monkeypatch.setattr(task_memory, "ROW_GROUP_BYTES", 32 << 10)
+
+
+def most_rows_in_a_task(spark, folder, run):
+    return max(task_figures(spark, folder, run, "Records Read", "Total Records Read"))
+
+
 def distinct_trips(spark, rows, name="trips"):
     """One file's trips, all of one day and in one partition."""
     time = "TIMESTAMP_NTZ '2024-01-05' + INTERVAL '0.1' SECOND * id"
@@ -70,3 +83,11 @@ def test_overlapping_blocks_keep_smaller_sizes_and_restore_the_session(spark):
             first.__exit__(None, None, None)
             assert sizes() == (str(32 << 20), str(1 << 20))
         assert sizes() == own
+
+
+def test_a_large_batch_joins_the_history_in_small_tasks(spark, lake, tmp_path, in_miniature):
+    batches = land_deliveries(spark, {YELLOW.table: distinct_trips(spark, ROWS)}, lake)
+    history = MetricHistory(spark, f"{lake.live}/history")
+    most = most_rows_in_a_task(spark, tmp_path, lambda: history.add_raw_batches(lake.raw, batches))
+    assert most < ROWS / 4
+    assert rows_of(history.read(), "row_count", "uniqueness") == [(ROWS, 1.0)]
