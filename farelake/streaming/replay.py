@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.runtime import files
 from farelake.runtime.session import run_together
+from farelake.runtime.task_memory import write_folders
 from farelake.runtime.workspace import new_workspace
 from farelake.streaming.runner import StreamJob
 
@@ -31,7 +32,7 @@ def replay(
 
     def deal(name: str) -> None:
         rows = tables[name].withColumn("increment", F.pmod(F.hash("*"), F.lit(increments)))
-        rows.write.partitionBy("increment").parquet(f"{root}/waiting/{name}")
+        write_folders(rows, "increment", f"{root}/waiting/{name}")
         files.make_folder(spark, f"{root}/inbox/{name}")
 
     run_together(spark, (partial(deal, name) for name in tables))

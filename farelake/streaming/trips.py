@@ -30,6 +30,7 @@ from farelake.operators.frames import all_present
 from farelake.operators.trips import in_period, is_kept, with_batch
 from farelake.operators.zones import with_borough
 from farelake.reports.from_summary import MIN_ROUTE_TRIPS
+from farelake.runtime.task_memory import small_tasks
 from farelake.streaming.runner import StreamJob, TripFeed
 
 PICKUP_FEED = TripFeed(METERED, [PICKUP, "pulocationid", "passenger_count"])
@@ -122,5 +123,6 @@ def update_distinct_trips(job: StreamJob, layout: TripLayout = YELLOW) -> DataFr
     table = job.table("distinct-trips", schema, ["pickup_day"])
     arriving = job.read(layout.table, layout.schema)
     stream = arriving.withColumn("pickup_day", day_label(F.col(layout.pickup)))
-    job.run(stream.select(table.columns), lambda rows, _number: table.append_distinct(rows))
+    with small_tasks(job.spark):
+        job.run(stream.select(table.columns), lambda rows, _number: table.append_distinct(rows))
     return table.read().drop("pickup_day")

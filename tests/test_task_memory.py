@@ -8,6 +8,9 @@ from farelake.quality.history import MetricHistory
 from farelake.runtime import task_memory
 from farelake.runtime.session import scoped_settings
 from farelake.sources.lake import Lake
+from farelake.streaming.replay import replay
+from farelake.streaming.runner import StreamJob
+from farelake.streaming.trips import update_distinct_trips
 from tests.support import raw_path, rows_of
 from tests.test_scale import task_figures
 
@@ -85,6 +88,20 @@ def test_overlapping_blocks_keep_smaller_sizes_and_restore_the_session(spark):
         assert sizes() == own
 
 
+def test_dealing_increments_does_not_hold_the_rows_of_a_task(spark, tmp_path_factory):
+    def deal(trips):
+        replay(spark, {YELLOW.table: trips}, lambda _job: trips)
+
+    assert memory_growth(spark, tmp_path_factory, deal) < 10 << 20
+
+
+def test_a_large_increment_is_deduplicated_in_small_tasks(spark, tmp_path, in_miniature):
+    job = StreamJob(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    distinct_trips(spark, ROWS).repartition(12).write.parquet(f"{job.inbox}/{YELLOW.table}/first")
+    assert most_rows_in_a_task(spark, tmp_path, lambda: update_distinct_trips(job)) < ROWS / 4
+    assert update_distinct_trips(job).count() == ROWS
+
+
 def test_a_large_batch_joins_the_history_in_small_tasks(spark, lake, tmp_path, in_miniature):
     batches = land_deliveries(spark, {YELLOW.table: distinct_trips(spark, ROWS)}, lake)
     history = MetricHistory(spark, f"{lake.live}/history")
