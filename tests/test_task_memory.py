@@ -4,14 +4,16 @@ import pytest
 
 from farelake.layouts import YELLOW
 from farelake.plans.landing import land_deliveries
+from farelake.plans.monthly import run_file_etl
 from farelake.quality.history import MetricHistory
 from farelake.runtime import task_memory
 from farelake.runtime.session import scoped_settings
 from farelake.sources.lake import Lake
+from farelake.sources.zones import write_zone_csv
 from farelake.streaming.replay import replay
 from farelake.streaming.runner import StreamJob
 from farelake.streaming.trips import update_distinct_trips
-from tests.support import raw_path, rows_of
+from tests.support import raw_path, rows_of, zone_frame
 from tests.test_scale import task_figures
 
 SCAN_BYTES, SHUFFLE_BYTES = task_memory.TASK_BYTES
@@ -88,6 +90,17 @@ def test_overlapping_blocks_keep_smaller_sizes_and_restore_the_session(spark):
         assert sizes() == own
 
 
+def test_a_large_file_is_validated_in_small_tasks(spark, lake, tmp_path, in_miniature):
+    land_deliveries(spark, {YELLOW.table: distinct_trips(spark, ROWS)}, lake)
+    write_zone_csv(zone_frame(spark), lake.zones)
+
+    def load():
+        assert run_file_etl(spark, lake, *raw_path().rsplit("/", 1)).row_counts["raw"] == ROWS
+
+    keys = task_figures(spark, tmp_path, load, "Shuffle Records Written", "Total Records Read")
+    assert max(keys) < ROWS / 4
+
+
 def test_dealing_increments_does_not_hold_the_rows_of_a_task(spark, tmp_path_factory):
     def deal(trips):
         replay(spark, {YELLOW.table: trips}, lambda _job: trips)
