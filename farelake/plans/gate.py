@@ -47,7 +47,7 @@ def publish_if_good(
     validation, summary = run_together(
         spark,
         [
-            partial(checkpoint, validate_batches(enriched, batches)),
+            partial(validate_batches, enriched, batches),
             partial(checkpoint, summarise(enriched)),
         ],
     )

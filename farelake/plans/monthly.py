@@ -20,7 +20,6 @@ from farelake.quality.records import Run, append_audit_log, write_quality_report
 from farelake.quality.suites import batch_verdicts, validate_batches
 from farelake.runtime import files
 from farelake.runtime.session import collect_bounded, run_together
-from farelake.runtime.task_memory import small_tasks
 from farelake.runtime.workspace import checkpoint
 from farelake.sources.batch_folders import batch_folder, list_batches
 from farelake.sources.lake import Lake
@@ -132,10 +131,7 @@ def load_batches(trips: DataFrame, batches: Sequence[Batch], lake: Lake, run: Ru
 
     def validate() -> dict[Batch, str]:
         expected = text_frame(spark, BATCH_COLUMNS, batches)
-        # The duplicates check holds every trip key that a task reads.
-        with small_tasks(spark):
-            validation = checkpoint(validate_batches(enrich(trips, zones), expected))
-        return record_validation(validation, lake, run)
+        return record_validation(validate_batches(enrich(trips, zones), expected), lake, run)
 
     store = partial(_store_summary, trips, zones, batches, StageTable.of(spark, lake))
     statuses, trip_counts, zone_count = run_together(spark, [validate, store, zones.count])

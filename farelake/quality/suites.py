@@ -11,6 +11,8 @@ from farelake.functions.batches import BATCH_COLUMNS
 from farelake.layouts import DROPOFF, PICKUP, TRIP_KEY
 from farelake.operators.zones import BOROUGHS
 from farelake.quality.checks import ERROR, FAILURE, SUCCESS, WARNING, Check, verify
+from farelake.runtime.task_memory import small_tasks_for
+from farelake.runtime.workspace import checkpoint
 
 TRIP_CHECKS = (
     Check(ERROR, "Data Validation - Nullity Checks")
@@ -26,8 +28,13 @@ TRIP_CHECKS = (
 
 
 def validate_batches(enriched: DataFrame, batches: DataFrame) -> DataFrame:
-    """Verify the trip checks per batch. One of ``batches`` that kept no trip fails them all."""
-    return verify(enriched, TRIP_CHECKS, BATCH_COLUMNS, batches)
+    """Verify the trip checks per batch, now. One of ``batches`` that kept no trip fails them all.
+
+    The duplicates check holds every trip key that a task reads or receives, so the number of tasks
+    on both sides of its shuffle follows the size of the input.
+    """
+    with small_tasks_for(enriched):
+        return checkpoint(verify(enriched, TRIP_CHECKS, BATCH_COLUMNS, batches))
 
 
 def batch_verdicts(validation: DataFrame) -> DataFrame:

@@ -6,19 +6,26 @@ takes over ten times its room in a file, so a task of the default size can need
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.runtime.session import shared_settings
+from farelake.runtime.session import shared_settings, shuffle_partitions
 
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 TASK_BYTES = {
-    "spark.sql.files.maxPartitionBytes": 32 << 20,
+    SCAN_BYTES: 32 << 20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
 }
 ROW_GROUP_BYTES = 16 << 20
 OPEN_FILES = 32
 
+_PARTITIONS_LOCK = Lock()
+
 
 def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which more input gives more tasks, for jobs that hold about every row they read.
@@ -30,6 +37,40 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return shared_settings(spark, sizes)
 
 
+@contextmanager
+def small_tasks_for(rows: DataFrame) -> Iterator[None]:
+    """:func:`small_tasks` in which a shuffle gets a partition per full scan task of ``rows``.
+
+    A task after the shuffle then holds about the rows of one such scan task, however large the
+    files. The number is only ever raised, so concurrent blocks get the largest that any needs, and
+    adaptive execution merges the surplus. A session that does not merge keeps its own number.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(_stored_bytes(rows) / TASK_BYTES[SCAN_BYTES])
+
+    def enough() -> str:
+        present = spark.conf.get(INITIAL_PARTITIONS, None) or shuffle_partitions(spark)
+        return str(max(int(present), needed))
+
+    with small_tasks(spark), shared_settings(spark, {INITIAL_PARTITIONS: enough()}):
+        with _PARTITIONS_LOCK:
+            spark.conf.set(INITIAL_PARTITIONS, enough())
+        yield
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` reads, where it is known.
+
+    Spark's estimate for the frame itself is of no use, as it multiplies the sides of a join.
+    """
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    tables = (source for source in sources if source.nodeName() == "LogicalRelation")
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables)
+    return sum(size for size in sizes if size < unknown)
+
+
 def write_folders(rows: DataFrame, by: str, path: str) -> None:
     """Write ``rows`` to a new Parquet folder per value of ``by``, from the tasks that read them.
 

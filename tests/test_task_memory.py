@@ -3,12 +3,15 @@
 import pytest
 
 from farelake.layouts import YELLOW
+from farelake.operators.trips import enrich
 from farelake.plans.landing import land_deliveries
 from farelake.plans.monthly import run_file_etl
 from farelake.quality.history import MetricHistory
+from farelake.quality.suites import validate_batches
 from farelake.runtime import task_memory
 from farelake.runtime.session import scoped_settings
 from farelake.sources.lake import Lake
+from farelake.sources.raw import read_raw_trips
 from farelake.sources.zones import write_zone_csv
 from farelake.streaming.replay import replay
 from farelake.streaming.runner import StreamJob
@@ -101,6 +104,45 @@ def test_a_large_file_is_validated_in_small_tasks(spark, lake, tmp_path, in_mini
     assert max(keys) < ROWS / 4
 
 
+def test_few_shuffle_partitions_do_not_enlarge_a_loads_tasks(spark, lake, tmp_path, in_miniature):
+    land_deliveries(spark, {YELLOW.table: distinct_trips(spark, ROWS)}, lake)
+    write_zone_csv(zone_frame(spark), lake.zones)
+
+    def load():
+        assert run_file_etl(spark, lake, *raw_path().rsplit("/", 1)).row_counts["raw"] == ROWS
+
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert max(task_figures(spark, tmp_path, load, "Total Records Read")) < ROWS / 4
+
+
+def test_validation_alone_finds_copies_across_small_tasks(spark, lake, tmp_path, in_miniature):
+    delivered = distinct_trips(spark, ROWS).union(distinct_trips(spark, ROWS // 4, "copies"))
+    land_deliveries(spark, {YELLOW.table: delivered}, lake)
+    trips = read_raw_trips(spark, lake.raw)
+
+    def validate():
+        validation = validate_batches(enrich(trips, zone_frame(spark)), trips)
+        assert ("unique_trip", 0.6) in rows_of(validation, "constraint_name", "metric")
+
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert most_rows_in_a_task(spark, tmp_path, validate) < ROWS / 4
+
+
+def test_overlapping_blocks_shuffle_as_widely_as_the_largest_needs(spark, tmp_path, in_miniature):
+    def partitions():
+        return spark.conf.get(task_memory.INITIAL_PARTITIONS, None)
+
+    distinct_trips(spark, ROWS).write.parquet(f"{tmp_path}/trips")
+    large = spark.read.parquet(f"{tmp_path}/trips")
+    of_unknown_size = spark.createDataFrame(spark.range(1).rdd)
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with task_memory.small_tasks_for(of_unknown_size):
+            assert partitions() == "2"
+            with task_memory.small_tasks_for(large), task_memory.small_tasks_for(of_unknown_size):
+                assert int(partitions()) >= large.rdd.getNumPartitions() > 2
+        assert partitions() is None
+
+
 def test_dealing_increments_does_not_hold_the_rows_of_a_task(spark, tmp_path_factory):
     def deal(trips):
         replay(spark, {YELLOW.table: trips}, lambda _job: trips)
