duplicate_trip_groups: hold whole rows only for keys that repeat

Symptom: Every task held each of its trips twice at full width, although few trip keys repeat, so large tables spilled to disk.
Evidence: On 0.11 GB the grouping sets turned 3.0 million yellow trips into 5.8 million aggregated rows, with 252 MB in one task, and nearly all of them were shuffled twice.
Fix: Count key hashes first, and compare files and versions only for rows whose hash repeats; the rows stream through that join, hot keys are split, and partitions grow with the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 279 s, shuffle 6.56 -> 0.68 GB, spill 2.36 -> 0.00 GB, read 1.14 -> 1.92 GB, longest task 23 -> 4 s, peak JVM execution memory of a task 885 -> 134 MB; at 6 GB of input CPU 3419 -> 1051 s, shuffle 38.77 -> 14.36 GB, spill 18.20 -> 0.00 GB, read 6.83 -> 11.50 GB, longest task 34 -> 3 s, peak JVM execution memory of a task 940 -> 134 MB; with hot keys, at 1 GB of input CPU 614 -> 264 s, shuffle 6.58 -> 0.63 GB, spill 2.34 -> 0.00 GB, read 1.13 -> 1.90 GB, longest task 21 -> 3 s, peak JVM execution memory of a task 885 -> 134 MB.

@@ -8,19 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frames import all_present
+from farelake.operators.joins import broadcast_if_small
+from farelake.runtime.task_memory import even_joins, small_tasks_for
+from farelake.runtime.workspace import park
 
 
 def duplicate_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per complete key that repeats: its ``copies``, ``files`` and distinct ``versions``.
 
-    Versions differ in any column but ``source_path``, so 1 means plain copies. A key's files and
-    versions are first spread over the cluster and counted there, so a hot key is never gathered.
+    Versions differ in any column but ``source_path``, so 1 means plain copies. Whole rows are held
+    only for keys that repeat. The result is computed at once, in tasks sized by the input.
     """
+    with small_tasks_for(rows), even_joins(rows.sparkSession):
+        repeated = _with_repeated_key(rows.where(all_present(key)), key)
+        return park(_count_copies(repeated, key))
+
+
+def _with_repeated_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, and by rare chance others.
+
+    The repeated hashes are parked, so that they can be broadcast if they are few, and otherwise
+    joined by a shuffle in which adaptive execution can split a hot key.
+    """
+    digest = F.xxhash64(*key)
+    hashes = park(rows.groupBy(digest.alias("_hash")).count().where("count > 1").select("_hash"))
+    wanted = broadcast_if_small(hashes)
+    if wanted is hashes:
+        # A merge join would hold every row to sort it; this holds a partition's hashes only.
+        wanted = hashes.hint("shuffle_hash")
+    return rows.join(wanted, digest == hashes["_hash"], "left_semi")
+
+
+def _count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spread each key's files and versions over the cluster, and count them there."""
     record = [name for name in rows.columns if name != "source_path"]
     is_file = F.col("source_path").isNotNull()
     return (
-        rows.where(all_present(key))
-        .groupingSets([[*key, "source_path"], record], *rows.columns)
+        rows.groupingSets([[*key, "source_path"], record], *rows.columns)
         .count()
         .groupBy(*key)
         .agg(

@@ -71,6 +71,19 @@ def _stored_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
+def even_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a join splits a partition once a hot key has made it twice the usual size.
+
+    By default Spark waits for five times that size and 256 MB, more than a task can hold unpacked.
+    """
+    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_size,
+    }
+    return shared_settings(spark, settings)
+
+
 def write_folders(rows: DataFrame, by: str, path: str) -> None:
     """Write ``rows`` to a new Parquet folder per value of ``by``, from the tasks that read them.
 

@@ -3,10 +3,11 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.layouts import YELLOW
 from farelake.operators import queries
-from farelake.operators.duplicates import survivors
+from farelake.operators.duplicates import duplicate_groups, survivors
 from farelake.operators.near_duplicates import near_duplicate_clusters
 from farelake.operators.ranks import exact_quantiles, linear_buckets, log_buckets
 from farelake.operators.summary import SUMMARY_COLUMNS, summarise, summary_changes
@@ -82,6 +83,31 @@ def test_a_lookup_too_large_to_broadcast_joins_by_shuffle(spark):
             assert rows_of(joined, "puborough", "doborough") == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_duplicate_groups_of_odd_rows(spark, broadcast_limit):
+    def groups(rows):
+        found = duplicate_groups(delivery(spark, rows), YELLOW.key)
+        return rows_of(found, "pulocationid", "copies", "files", "versions")
+
+    rows = [
+        *[trip(None), trip(route=(None, 2)), {}] * 2,
+        trip(route=(1, 2)),
+        *(trip(route=(2, 2), vendorid=None, source_path=raw_path(name=name)) for name in "aab"),
+        *(trip(route=(3, 2), extra=extra) for extra in (0.0, -0.0, np.nan, np.nan, None)),
+        *(trip(route=(4, 2), source_path=path) for path in ("", "", None)),
+        *(trip(route=(5, 2), source_path=path) for path in ("", None)),
+    ]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert groups(rows) == [(2, 3, 2, 1), (3, 5, 1, 3), (4, 2, 1, 2)]
+        assert groups([]) == []
+
+
+def test_keys_that_share_a_hash_are_no_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_key: F.col("pulocationid"))
+    trips = delivery(spark, [trip(), trip(), trip(minutes=3), trip(minutes=4)])
+    assert rows_of(duplicate_groups(trips, YELLOW.key), "copies", "versions") == [(2, 1)]
+
+
 def test_a_charge_outlives_its_refund_and_deduplicating_again_removes_nothing(spark):
     rows = [
         trip(total_amount=-13.0, source_path=raw_path(name="a")),

@@ -120,6 +120,23 @@ def test_no_task_receives_the_hot_group(spark, skewed, tmp_path, job):
     assert 0 < max(read) < ROWS / 6
 
 
+def test_a_hot_key_is_split_when_repeated_keys_are_joined_by_shuffle(spark, skewed, tmp_path):
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    versions = skewed.withColumn("tip_amount", F.rand(1))
+
+    def run():
+        found = rows_of(duplicate_groups(versions, TRIP_KEY), "copies", "files", "versions")
+        assert found == [(ROWS // 3, 1, ROWS // 3)]
+
+    with scoped_settings(spark, settings):
+        assert 0 < max(task_figures(spark, tmp_path, run, "Total Records Read")) < ROWS / 6
+
+
 @pytest.mark.parametrize("hub", [1, 10**6], ids=["many children", "many parents"])
 def test_no_task_receives_all_links_of_a_hub(spark, tmp_path, hub):
     spokes = 12_000

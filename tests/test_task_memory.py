@@ -3,6 +3,7 @@
 import pytest
 
 from farelake.layouts import YELLOW
+from farelake.operators.duplicates import duplicate_groups
 from farelake.operators.trips import enrich
 from farelake.plans.landing import land_deliveries
 from farelake.plans.monthly import run_file_etl
@@ -143,6 +144,30 @@ def test_overlapping_blocks_shuffle_as_widely_as_the_largest_needs(spark, tmp_pa
         assert partitions() is None
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_duplicate_groups_do_not_hold_unique_rows(spark, tmp_path_factory, broadcast_limit):
+    def find(trips):
+        resent = trips.union(distinct_trips(spark, 1, "copy"))
+        assert rows_of(duplicate_groups(resent, YELLOW.key), "copies", "files") == [(2, 2)]
+
+    # The keys' hashes are held, and Spark grants them a whole page of memory.
+    page = spark.sparkContext._jsc.sc().env().memoryManager().pageSizeBytes()
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert memory_growth(spark, tmp_path_factory, find) < page + (10 << 20)
+
+
+def test_a_table_sent_twice_is_grouped_in_small_tasks(spark, tmp_path, in_miniature):
+    twice = distinct_trips(spark, ROWS).union(distinct_trips(spark, ROWS, "copies"))
+    twice.repartition(24).write.parquet(f"{tmp_path}/trips")
+
+    def find():
+        assert duplicate_groups(spark.read.parquet(f"{tmp_path}/trips"), YELLOW.key).count() == ROWS
+
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, settings):
+        assert max(task_figures(spark, tmp_path, find, "Total Records Read")) < ROWS / 4
+
+
 def test_dealing_increments_does_not_hold_the_rows_of_a_task(spark, tmp_path_factory):
     def deal(trips):
         replay(spark, {YELLOW.table: trips}, lambda _job: trips)
