stream_match_refunds: search the history only for refunded payments

Symptom: Matching 3.6 million trips read 24.5 million rows.
Evidence: After the first increment, each one's 1.15 million payment counts were scanned three times and their hashes twice, although only about 1% of the keys had a refund.
Fix: Mark the keys with a new or an earlier refund while counting, park them in their own folder, and hash, look up and total only those; other charges are just stored. An increment smaller than the stored matches is still looked up whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 688 -> 464 s, shuffle 4.60 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.44 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 3361 -> 2076 s, shuffle 26.89 -> 11.60 GB, spill 3.25 -> 3.16 GB, read 21.72 -> 14.50 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 803 -> 585 s, shuffle 4.61 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.45 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -40,6 +40,11 @@ def text_frame(
     return spark.createDataFrame(pa.table(columns, names=list(names)))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size, from the files that it reads. No job is run."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.runtime import files
+from farelake.runtime.task_memory import write_folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,3 +56,10 @@ def park(frame: DataFrame) -> DataFrame:
     can decide whether to broadcast it.
     """
     return write_and_read(frame, f"{new_workspace(frame.sparkSession, 'parked')}/rows")
+
+
+def park_in_folders(frame: DataFrame, by: str) -> DataFrame:
+    """:func:`park` with a folder per value of ``by``, so a filter on it reads no other rows."""
+    path = f"{new_workspace(frame.sparkSession, 'parked')}/rows"
+    write_folders(frame, by, path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -2,7 +2,8 @@
 
 A refund may come at any time, so no charge can ever be forgotten. Charges are therefore kept in a
 Parquet table rather than in the stream's state: it takes a fraction of the space, needs no loading
-after a restart, and is searched only in the pickup days that an increment touches.
+after a restart, and is searched only in the pickup days that an increment touches. Most charges are
+never refunded, so a large increment just stores those and searches for the others.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import day_label
 from farelake.functions.exact import to_cents
 from farelake.layouts import METERED, PICKUP, TRIP_KEY, TRIP_KEY_SCHEMA
-from farelake.operators.frames import all_present
-from farelake.runtime.workspace import park
+from farelake.operators.frames import all_present, estimated_bytes
+from farelake.runtime.workspace import park_in_folders
 from farelake.streaming.runner import StreamJob, TripFeed
 
 REFUND_FEED = TripFeed(METERED, [*TRIP_KEY, "total_amount"])
@@ -27,6 +28,30 @@ _SCHEMA = (
 )
 
 
+def _count_payments(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """An increment's counts per key, and whether the key ``may_match``.
+
+    A key needs a refund to match, in ``rows`` or among the stored ``matches``. An increment smaller
+    than those is cheaper to look up whole than to compare with them, so all its keys may match.
+    """
+    amount = F.col("total_amount")
+    if estimated_bytes(matches.select(_KEY)) <= estimated_bytes(rows.select(_KEY)):
+        refunded = matches.select(_KEY).withColumn("may_match", F.lit(True))
+        marked = rows.withColumn("may_match", amount < 0)
+        marked = marked.unionByName(refunded, allowMissingColumns=True)
+    else:
+        marked = rows.withColumn("may_match", F.lit(True))
+    return (
+        marked.groupBy(_KEY)
+        .agg(
+            F.count_if(amount < 0).alias("refunds"),
+            F.count_if(amount > 0).alias("charges"),
+            F.max("may_match").alias("may_match"),
+        )
+        .where(F.col("refunds") + F.col("charges") > 0)
+    )
+
+
 def update_refund_matches(job: StreamJob) -> DataFrame:
     """Per refunded trip and amount: ``refunds``, ``charges`` and the uncovered ``open_refunds``.
 
@@ -40,14 +65,14 @@ def update_refund_matches(job: StreamJob) -> DataFrame:
     amount = F.col("total_amount")
 
     def take_in(rows: DataFrame, number: int) -> None:
-        arrived = park(
-            rows.groupBy(*_KEY, day_label(F.col(PICKUP)).alias("pickup_day"))
-            .agg(F.count_if(amount < 0).alias("refunds"), F.count_if(amount > 0).alias("charges"))
-            .withColumn("increment", F.lit(number))
-        )
-        earlier = payments.resembling(arrived, [*_KEY, "pickup_day"]).where(f"increment < {number}")
+        is_earlier = F.col("increment") < number
+        folders = {"pickup_day": day_label(F.col(PICKUP)), "increment": F.lit(number)}
+        counts = _count_payments(rows, matches.read().where(is_earlier))
+        arrived = park_in_folders(counts.withColumns(folders), "may_match")
+        wanted = arrived.where("may_match").drop("may_match")
+        earlier = payments.resembling(wanted, [*_KEY, "pickup_day"]).where(is_earlier)
         changed = (
-            arrived.unionByName(earlier)
+            wanted.unionByName(earlier)
             .groupBy(_KEY)
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .where(F.col("refunds") > 0)

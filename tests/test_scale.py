@@ -201,6 +201,31 @@ def test_an_increment_costs_what_it_brings(spark, tmp_path, update, table, rows)
     assert update(job).count() == rows
 
 
+def rows_read_by_a_large_increment(spark, folder, update, result_rows):
+    """What an increment of 20,000 trips reads, half of them also in a history of as many."""
+    job = StreamJob(spark, f"{folder}/inbox", f"{folder}/job")
+    arrivals(spark, 0, 20_000).write.parquet(f"{job.inbox}/{YELLOW.table}/history")
+    update(job)
+    arrivals(spark, 10_000, 30_000).write.parquet(f"{job.inbox}/{YELLOW.table}/increment")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        read = sum(task_figures(spark, folder, lambda: update(job), "Records Read"))
+    assert update(job).count() == result_rows
+    return read
+
+
+def test_charges_without_a_refund_are_read_only_to_be_stored(spark, tmp_path):
+    assert rows_read_by_a_large_increment(spark, tmp_path, update_refund_matches, 3_000) < 80_000
+
+
+def test_a_small_increment_does_not_read_all_matches(spark, tmp_path):
+    job = StreamJob(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    arrivals(spark, 0, 50_000).write.parquet(f"{job.inbox}/{YELLOW.table}/history")
+    update_refund_matches(job)
+    arrivals(spark, 90_000, 90_100).coalesce(1).write.parquet(f"{job.inbox}/{YELLOW.table}/small")
+    read = task_figures(spark, tmp_path, lambda: update_refund_matches(job), "Records Read")
+    assert 0 < sum(read) < 1_000
+
+
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
     rows = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 9, 3)) AS key")
     table = spark.range(6).selectExpr("id AS key", "id * 10 AS value")

@@ -124,6 +124,28 @@ def test_a_refund_is_covered_by_a_charge_that_comes_after_a_failure(job, monkeyp
     assert matches() == [(2, 3, 0)]
 
 
+@pytest.mark.parametrize("other_charges", [0, 3000], ids=["small increments", "large increments"])
+def test_refunds_match_across_odd_increments_and_a_failure(job, monkeypatch, other_charges):
+    def send(name, *rows):
+        others = [trip(route=(9, place)) for place in range(other_charges)]
+        send_trips(job, name, [*rows, *others])
+
+    def paid(origin, amount):
+        return trip(route=(origin, 2), total_amount=amount)
+
+    def matches():
+        return rows_of(refunds.update_refund_matches(job), "pulocationid", "refunds", "charges")
+
+    unusable = [{}, trip(None, total_amount=-5.0), paid(None, -5.0), paid(1, None), paid(1, -0.004)]
+    send("first", paid(1, 5.0), paid(2, -5.0), paid(2, -5.0), paid(3, 5.0), paid(3, -5.0))
+    assert matches() == [(2, 2, 0), (3, 1, 1)]
+    send("unusable", *unusable)
+    assert matches() == [(2, 2, 0), (3, 1, 1)]
+    send("other sides", paid(1, -5.0), paid(1, 5.0), paid(2, 5.0), paid(3, 6.0))
+    die_after(monkeypatch, StoredTable, "replace_partitions", matches)
+    assert matches() == [(1, 1, 2), (2, 2, 1), (3, 1, 1)]
+
+
 def test_a_late_trip_updates_its_hour_after_a_future_one_and_a_failure(spark, job, monkeypatch):
     def pickups():
         return rows_of(trips.update_hourly_pickups(job, zone_frame(spark)), "hour_start", "trips")
