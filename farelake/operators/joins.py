@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.names import column
-from farelake.operators.frames import all_of
+from farelake.operators.frames import all_of, estimated_bytes
 from farelake.runtime.session import shuffle_partitions
 
 
@@ -24,6 +24,12 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if size <= limit else frame
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the estimated size of ``frame`` is within the session's limit for broadcasts."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

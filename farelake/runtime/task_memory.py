@@ -71,6 +71,26 @@ def _stored_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
+def wide_shuffles_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which a task after a shuffle gets at most about half a scan task of ``rows``.
+
+    Unlike :func:`small_tasks_for`, this counts a stream's increment, and of a table only the
+    folders that are read. Adaptive execution merges the surplus partitions.
+    """
+    spark = rows.sparkSession
+    scan_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+    def full_tasks(source) -> float:
+        if source.getClass().getSimpleName() == "FileSourceScanExec":
+            return source.selectedPartitions().totalFileSize() / scan_bytes
+        return source.execute().getNumPartitions()
+
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    needed = math.ceil(2 * sum(full_tasks(leaves.apply(place)) for place in range(leaves.size())))
+    present = spark.conf.get(INITIAL_PARTITIONS, None) or shuffle_partitions(spark)
+    return shared_settings(spark, {INITIAL_PARTITIONS: str(max(int(present), needed))})
+
+
 def even_joins(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which a join splits a partition once a hot key has made it twice the usual size.
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators.frames import empty_frame
-from farelake.operators.joins import broadcast_if_small, join_null_safe
+from farelake.operators.joins import broadcast_if_small, fits_broadcast, join_null_safe
 from farelake.runtime import files
 from farelake.runtime.session import collect_bounded
+from farelake.runtime.task_memory import wide_shuffles_for
 from farelake.runtime.workspace import checkpoint, park
 
 
@@ -56,15 +57,20 @@ class StoredTable:
         touched = collect_bounded(rows.select(partition).distinct(), "partitions in one update")
         return self.read().where(partition.isin([name for (name,) in touched]))
 
-    def resembling(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def resembling(self, rows: DataFrame, key: Sequence[str], shuffle: bool = True) -> DataFrame:
         """The stored rows that have the ``key`` of one of ``rows``, and by rare chance others.
 
         Only the partitions of ``rows`` are scanned, against a broadcast of their keys' hashes if
         that is small enough. So the history stays out of the shuffle that compares the rest.
+
+        Hashes too many for a broadcast are joined by a ``shuffle``. Turn that off to get the whole
+        partitions instead, when a single shuffle of your own can sort them out.
         """
         if self.is_new():
             return self.read()
         digest, folders = F.xxhash64(*key), [name for name in self.partition_by if name in key]
+        if not shuffle and not fits_broadcast(rows.select(digest)):
+            return self.partitions_of(rows.select(*folders))
         hashes = park(rows.select(*folders, digest.alias("_hash")).distinct())
         wanted = broadcast_if_small(hashes.select("_hash"))
         return self.partitions_of(hashes).join(wanted, digest == F.col("_hash"), "left_semi")
@@ -82,12 +88,14 @@ class StoredTable:
         """Add one copy of each of ``rows`` that is not stored yet.
 
         New and stored rows meet in one aggregation, which collapses copies before the shuffle.
+        Many ``rows`` meet all stored rows of their partitions there, so it is spread by their size.
         """
         arriving = rows.select(*self.columns, F.lit(False).alias("_stored"))
-        stored = self.resembling(rows, self.columns).withColumn("_stored", F.lit(True))
-        both = arriving.unionByName(stored)
+        stored = self.resembling(rows, self.columns, shuffle=False)
+        both = arriving.unionByName(stored.withColumn("_stored", F.lit(True)))
         known = both.groupBy(self.columns).agg(F.max("_stored").alias("_stored"))
-        self.append(known.where(~F.col("_stored")))
+        with wide_shuffles_for(both):
+            self.append(known.where(~F.col("_stored")))
 
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the whole content of the partitions into which they fall.

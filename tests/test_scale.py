@@ -213,6 +213,10 @@ def rows_read_by_a_large_increment(spark, folder, update, result_rows):
     return read
 
 
+def test_a_large_increment_is_deduplicated_without_a_table_of_hashes(spark, tmp_path):
+    assert rows_read_by_a_large_increment(spark, tmp_path, update_distinct_trips, 30_000) <= 60_000
+
+
 def test_charges_without_a_refund_are_read_only_to_be_stored(spark, tmp_path):
     assert rows_read_by_a_large_increment(spark, tmp_path, update_refund_matches, 3_000) < 80_000
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from farelake.layouts import YELLOW
 from farelake.plans.landing import land_deliveries
 from farelake.quality.records import read_audit_log
+from farelake.runtime.session import scoped_settings
 from farelake.runtime.workspace import checkpoint
 from farelake.sources.stage import StageTable
 from farelake.sources.stored import StoredTable
@@ -165,6 +166,18 @@ def test_a_replayed_increment_emits_no_trip_twice(job, monkeypatch):
     assert trips.update_distinct_trips(job).count() == 3
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_odd_trips_are_emitted_once_across_a_failure(spark, job, monkeypatch, broadcast_limit):
+    odd = [{}, trip(), trip(None), trip(store_and_fwd_flag=""), trip(extra=float("nan"))]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        send_trips(job, "first", [*odd, *odd, trip(extra=0.0)])
+        assert trips.update_distinct_trips(job).count() == 6
+        send_trips(job, "second", [*odd, trip(extra=-0.0), trip(extra=None)])
+        die_after(monkeypatch, StoredTable, "append", lambda: trips.update_distinct_trips(job))
+        send_trips(job, "empty", [])
+        assert trips.update_distinct_trips(job).count() == 7
+
+
 @pytest.mark.parametrize("failing_step", ["replace_partitions", "merge", "append"])
 def test_the_ledger_counts_a_message_once_wherever_it_fails(job, monkeypatch, failing_step):
     monkeypatch.setattr(ledger, "INCREMENTS_PER_COMPACTION", 1)

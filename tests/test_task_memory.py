@@ -182,6 +182,17 @@ def test_a_large_increment_is_deduplicated_in_small_tasks(spark, tmp_path, in_mi
     assert update_distinct_trips(job).count() == ROWS
 
 
+def test_a_large_history_is_compared_in_small_tasks(spark, tmp_path, in_miniature):
+    job = StreamJob(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    distinct_trips(spark, ROWS).repartition(12).write.parquet(f"{job.inbox}/{YELLOW.table}/first")
+    update_distinct_trips(job)
+    distinct_trips(spark, ROWS // 10).write.parquet(f"{job.inbox}/{YELLOW.table}/copies")
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, settings):
+        assert most_rows_in_a_task(spark, tmp_path, lambda: update_distinct_trips(job)) < ROWS / 4
+    assert update_distinct_trips(job).count() == ROWS
+
+
 def test_a_large_batch_joins_the_history_in_small_tasks(spark, lake, tmp_path, in_miniature):
     batches = land_deliveries(spark, {YELLOW.table: distinct_trips(spark, ROWS)}, lake)
     history = MetricHistory(spark, f"{lake.live}/history")
